@@ -47,7 +47,8 @@ def learn_features(rows: DataFrame, columns: Sequence[str]) -> FeatureSpec:
     spec = FeatureSpec.fit_for_trees(rows, columns, MAX_BINS)
     named = zip(spec.values(dict(rows.dtypes)), spec.columns)
     prepared = rows.selectExpr(LABEL, *(f"{value} AS {quote(name)}" for value, name in named))
-    return spec.subset(select_features(prepared, spec.columns, LABEL).features)
+    means = {name: fill for name, fill, categories in spec.features if not categories}
+    return spec.subset(select_features(prepared, spec.columns, LABEL, means).features)
 
 
 def train_from_export(
@@ -66,7 +67,7 @@ def train_from_export(
     rows = labelled(table)
     report = _describe_input(export, table, usable.columns)
 
-    columns = [name for name in candidates(dict(usable.dtypes)) if name in RECORD or not record_only]
+    columns = candidates(RECORD if record_only else dict(usable.dtypes))
     spec = learn_features(rows.where(IS_TRAINING), columns)
     with training_set(rows.where(IS_TRAINING), spec, ["fold_no"]) as training:
         models = training.fit_each(MODEL_NAMES)

@@ -12,6 +12,7 @@ from exosift.operators.categories import leading_categories
 from exosift.operators.fill import mean_fills
 from exosift.operators.profile import estimate_distinct
 from exosift.schema import CATALOG, LABEL, Fields, is_numeric
+from exosift.session import run_side_by_side
 
 # A sketched count of categories that exceeds a limit by this factor is surely above it.
 _SKETCH_SLACK = 1.2
@@ -40,10 +41,13 @@ class FeatureSpec:
         types = dict(frame.dtypes)
         texts = [name for name in columns if types[name] == "string"]
         numbers = [name for name in columns if types[name] != "string"]
-        features = {
-            name: Feature(name, fill) for name, fill in mean_fills(frame, numbers, 0.0).items()
-        }
-        for name, categories in leading_categories(frame, texts, codes).items():
+        fills, vocabulary = run_side_by_side(
+            frame.sparkSession,
+            lambda: mean_fills(frame, numbers, 0.0),
+            lambda: leading_categories(frame, texts, codes),
+        )
+        features = {name: Feature(name, fill) for name, fill in fills.items()}
+        for name, categories in vocabulary.items():
             features[name] = Feature(name, float(len(categories)), tuple(categories))
         return cls([features[name] for name in columns])
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exosift.functions.sql import quote
 from exosift.operators.categories import INDEXED_SUFFIX, Vocabulary
+from exosift.operators.correlation import VERDICT_FIELDS, Verdict
 from exosift.operators.fill import Fills, fill_gaps, fill_with_group_means, mean_fills
 from exosift.operators.reshape import column_name_of, melt_numbers, small_frame
 from exosift.operators.selection import FEATURE_COUNT, select_features
@@ -26,6 +27,7 @@ from exosift.schema import (
     record_fields,
     text_candidates,
 )
+from exosift.session import run_side_by_side
 from exosift.storage import latest_version, materialize, new_version
 
 
@@ -53,15 +55,19 @@ class Preparation:
     def fit(cls, rows: DataFrame) -> "Preparation":
         """Learn mean fills (0 if there is no value) and frequency codes for all candidates."""
         fields = dict(rows.dtypes)
-        fills = mean_fills(rows, numeric_candidates(fields), 0.0)
-        return cls(candidates(fields), fills, Vocabulary.fit(rows, text_candidates(fields)))
+        fills, vocabulary = run_side_by_side(
+            rows.sparkSession,
+            lambda: mean_fills(rows, numeric_candidates(fields), 0.0),
+            lambda: Vocabulary.fit(rows, text_candidates(fields)),
+        )
+        return cls(candidates(fields), fills, vocabulary)
 
     @classmethod
     def fit_and_select(cls, rows: DataFrame, keep: int = FEATURE_COUNT) -> "Preparation":
         """Fit on labelled rows, prune redundant columns and keep the best by chi-square test."""
         whole = cls.fit(rows)
         prepared = materialize(whole.transform(rows, KEY, [LABEL]), "prepared")
-        features, dropped = select_features(prepared, whole.features, LABEL, keep)
+        features, dropped = select_features(prepared, whole.features, LABEL, whole.fills, keep)
         fills = {name: fill for name, fill in whole.fills.items() if name in features}
         texts = [name for name in features if name not in fills]
         return cls(features, fills, whole.vocabulary.subset(texts), dropped)
@@ -94,7 +100,7 @@ class Preparation:
         return fill_gaps(coded.withColumnsRenamed(names), self.fills).selectExpr(*shown)
 
     def feature_table(self, rows: DataFrame, row_key: str, keep: Sequence[str] = ()) -> DataFrame:
-        """Return one row per row and feature: ``feature_no``, ``column_name``, ``feature_value``."""
+        """Melt the prepared rows into ``feature_no``, ``column_name`` and ``feature_value``."""
         cells = melt_numbers(self.transform(rows, row_key, keep), self.features, [row_key, *keep])
         return cells.selectExpr(
             row_key,
@@ -105,12 +111,12 @@ class Preparation:
         )
 
 
-def save_drop_list(verdicts: DataFrame, path: str) -> DataFrame:
-    """Save the output of `find_redundant` for scoring to apply, and return it as saved."""
-    spark = verdicts.sparkSession
+def save_drop_list(spark: SparkSession, verdicts: Sequence[Verdict], path: str) -> DataFrame:
+    """Save the outcome of pruning for scoring to apply, and return it as saved."""
+    table = small_frame(spark, verdicts, VERDICT_FIELDS)
     with new_version(spark, path) as version:
-        verdicts.write.parquet(version)
-    return spark.read.schema(verdicts.schema).parquet(version)
+        table.write.parquet(version)
+    return spark.read.schema(table.schema).parquet(version)
 
 
 def load_drop_list(spark: SparkSession, path: str) -> list[str]:

@@ -46,6 +46,11 @@ _ESTIMATORS = {
     LOGISTIC_REGRESSION: (LogisticRegression, {"family": "multinomial", "maxIter": 10}),
 }
 
+# For up to 8 categories MLlib tests every row against every subset, up to 127 of them, which
+# then takes most of the fit. Declared a little wider, such a feature is counted once per row
+# and split along its categories' impurity, as all wider ones are.
+_SUBSET_SEARCH_TOO_SLOW = range(6, 9)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -127,6 +132,8 @@ def _describe(features: Sequence[Feature], bins: int) -> dict:
     for position, (_, fill_value, categories) in enumerate(features):
         arity = max(len(categories), int(fill_value) + 1)
         if categories and arity <= bins and fill_value in range(arity):
-            nominal.append({"idx": position, "num_vals": arity})
+            declared = min(_SUBSET_SEARCH_TOO_SLOW.stop, bins)
+            declared = declared if arity in _SUBSET_SEARCH_TOO_SLOW else arity
+            nominal.append({"idx": position, "num_vals": declared})
     attributes = {"nominal": nominal} if nominal else {}
     return {"ml_attr": {"num_attrs": len(features), "attrs": attributes}}

@@ -172,9 +172,8 @@ class Forest:
             shares += [dict(zip(PROBABILITIES, node.shares)) for node in tree.nodes]
         fields = column_list(dict.fromkeys(PROBABILITIES, "double"))
         table = constant(shares, f"array<struct<{fields}>>")
-        reached = frame.selectExpr(
-            "*", f"explode_outer(array(transform({array(leaves)}, leaf -> {table}[leaf]))) AS _leaves"
-        )
+        all_shares = f"transform({array(leaves)}, leaf -> {table}[leaf])"
+        reached = with_struct_fields(frame, f"struct({all_shares} AS _leaves)")
 
         def mean(name: str) -> str:
             total = " + ".join(f"_leaves[{no}].{name}" for no in range(len(self.trees)))

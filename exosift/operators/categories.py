@@ -21,6 +21,9 @@ INDEXED_SUFFIX = "_indexed"
 _ENTRY_COLUMNS = "column_name string, category string, row_count bigint, code bigint"
 _BYTES_PER_ENTRY = 64
 
+# Each join copies the whole row, so beyond this many columns one shuffle costs less.
+_DIRECT_JOINS = 4
+
 
 def count_categories(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count a table or a stream by `by`, ``column_name`` and ``category``, null included."""
@@ -111,17 +114,19 @@ class Vocabulary:
         """Replace each text column with a double column named with ``_indexed``, added last.
 
         The smallest vocabularies, as many as measure up to `broadcast_bytes` together, are
-        looked up without a shuffle. The others share one salted join, and find their rows
-        again by `row_key`, which must be unique.
+        broadcast, and the others share one salted join. Texts are looked up as melted cells,
+        which find their rows again by `row_key`; it must be unique. Only a few small
+        vocabularies are joined to the rows directly, which needs no shuffle at all.
         """
         small, large = [], []
         for name in sorted(self.extents, key=lambda name: self.extents[name].size_bytes):
             broadcast_bytes -= self.extents[name].size_bytes
             (small if broadcast_bytes >= 0 else large).append(name)
         coded = frame
-        if large:
-            coded = coded.join(self._codes_by_shuffle(frame, large, row_key), row_key, "left")
-        coded = self._with_broadcast_codes(coded, small)
+        if len(small) <= _DIRECT_JOINS:
+            coded, small = self._join_directly(frame, small), []
+        if small or large:
+            coded = coded.join(self._codes_by_row(frame, small, large, row_key), row_key, "left")
         others = [quote(name) for name in frame.columns if name not in self.extents]
         codes = [
             f"coalesce({quote(name + INDEXED_SUFFIX)}, {double(extent.texts)})"
@@ -139,7 +144,7 @@ class Vocabulary:
             "CAST(code AS DOUBLE) AS _code",
         )
 
-    def _with_broadcast_codes(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _join_directly(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         lookup = F.broadcast(self._lookup(columns))
         for column_no, name in enumerate(columns):
             frame = (
@@ -149,17 +154,23 @@ class Vocabulary:
             )
         return frame
 
-    def _codes_by_shuffle(
-        self, frame: DataFrame, columns: Sequence[str], row_key: str
+    def _codes_by_row(
+        self, frame: DataFrame, small: list[str], large: list[str], row_key: str
     ) -> DataFrame:
-        cells = melt_texts(frame, columns, [row_key, *self.by])
-        if not self.by:
-            cells = cells.where("value IS NOT NULL")
-        terms = cells.withColumn("_term", F.expr(_term("column_no", "value"))).drop("value")
-        coded = salted_join(terms, self._lookup(columns), [*self.by, "_term"], row_key)
+        def cells(columns: list[str]) -> DataFrame:
+            melted = melt_texts(frame, columns, [row_key, *self.by])
+            wanted = melted if self.by else melted.where("value IS NOT NULL")
+            return wanted.withColumn("_term", F.expr(_term("column_no", "value")))
+
+        on = [*self.by, "_term"]
+        coded = cells(small).join(F.broadcast(self._lookup(small)), on, "left")
+        if large:
+            shuffled = salted_join(cells(large), self._lookup(large), on, row_key)
+            renumbered = shuffled.withColumn("column_no", F.col("column_no") + len(small))
+            coded = coded.unionByName(renumbered)
         codes = [
-            F.expr(f"max(IF(column_no = {column_no}, _code, NULL))").alias(name + INDEXED_SUFFIX)
-            for column_no, name in enumerate(columns)
+            F.expr(f"max(_code) FILTER (WHERE column_no = {no})").alias(name + INDEXED_SUFFIX)
+            for no, name in enumerate(small + large)
         ]
         return coded.groupBy(row_key).agg(*codes)
 

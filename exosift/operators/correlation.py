@@ -1,80 +1,104 @@
 """Pearson correlation of all pairs of columns, and the pruning of redundant columns."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exosift.functions.numbers import known_value
 from exosift.functions.sql import array, double
-from exosift.operators.profile import summarize_numbers
+from exosift.operators.fill import Fills
 from exosift.operators.reshape import small_frame
 
 REDUNDANCY_THRESHOLD = 0.9
 
-_PAIR = {
-    "column_a": "string",
-    "column_b": "string",
+VERDICT_FIELDS = {
+    "column_name": "string",
+    "dropped": "boolean",
+    "caused_by": "string",
     "correlation": "double",
-    "position_a": "int",
-    "position_b": "int",
 }
 
 
-def correlate(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return ``column_a``, ``column_b``, their ``correlation`` and their positions in `columns`.
+class Verdict(NamedTuple):
+    """Whether a column is redundant and, if so, the earliest column that makes it so."""
 
-    Gaps count as the column's mean fill. The diagonal is 1; elsewhere a column that is constant
-    or empty has no correlation. Tasks add up cross products, so the work is linear in the rows
-    and only a matrix of columns by columns is collected.
-    """
-    summary = summarize_numbers(frame, columns).where("min_value < max_value").collect()
-    coefficients = {}
-    if len(summary) > 1:
-        vectors = frame.select(array_to_vector(F.expr(array(map(_rescaled, summary)))).alias("row"))
-        matrix = Correlation.corr(vectors, "row").first()[0].toArray().clip(-1, 1)
-        coefficients = {
-            (a.column_name, b.column_name): matrix[i, j]
-            for i, a in enumerate(summary)
-            for j, b in enumerate(summary)
-        }
-    pairs = [
-        (a, b, 1.0 if i == j else coefficients.get((a, b)), i, j)
-        for i, a in enumerate(columns)
-        for j, b in enumerate(columns)
-    ]
-    return small_frame(frame.sparkSession, pairs, _PAIR)
-
-
-def _rescaled(column: Row) -> str:
-    """Centre a column on its fill and stretch it to a variance of at least one half.
-
-    The correlation stays the same, but MLlib would take a variance below 1e-12 for zero.
-    """
-    rows = column.value_count + column.missing_count
-    unit = (column.max_value - column.min_value) / math.sqrt(rows)
-    centred = f"{known_value(column.column_name)} - {double(column.fill_value)}"
-    return f"coalesce(({centred}) * {double(1 / unit)}, 0D)"
+    column_name: str
+    dropped: bool = False
+    caused_by: str | None = None
+    correlation: float | None = None
 
 
-def find_redundant(pairs: DataFrame, threshold: float = REDUNDANCY_THRESHOLD) -> DataFrame:
-    """Mark the columns that correlate beyond `threshold` with an earlier one, dropped or not.
+class Correlations(NamedTuple):
+    """A symmetric matrix with 1 on the diagonal, and NaN elsewhere for a constant column."""
 
-    Takes the output of `correlate`. Returns ``column_name``, ``dropped``, the earliest such
-    column as ``caused_by``, and the signed ``correlation`` with it.
-    """
-    too_close = f"position_a < position_b AND abs(correlation) > {double(threshold)}"
-    cause = f"min(struct(position_a, column_a, correlation)) FILTER (WHERE {too_close}) AS cause"
-    return (
-        pairs.groupBy("column_b")
-        .agg(F.expr(cause))
-        .selectExpr(
-            "column_b AS column_name",
-            "cause IS NOT NULL AS dropped",
-            "cause.column_a AS caused_by",
-            "cause.correlation",
+    columns: Sequence[str]
+    matrix: np.ndarray
+
+    def pairs(self, spark: SparkSession) -> DataFrame:
+        """Return ``column_a``, ``column_b`` and ``correlation``, which is null if undefined."""
+        rows = [
+            (name, dict(zip(self.columns, row)))
+            for name, row in zip(self.columns, self.matrix.tolist())
+        ]
+        return (
+            small_frame(spark, rows, {"column_a": "string", "row": "map<string, double>"})
+            .selectExpr("column_a", "explode(row) AS (column_b, correlation)")
+            .withColumn("correlation", F.expr(known_value("correlation")))
         )
+
+    def find_redundant(self, threshold: float = REDUNDANCY_THRESHOLD) -> list[Verdict]:
+        """Drop each column that correlates beyond `threshold` with an earlier one, kept or not."""
+        verdicts = []
+        for position, (name, row) in enumerate(zip(self.columns, self.matrix)):
+            causes = np.flatnonzero(np.abs(row[:position]) > threshold)
+            if causes.size:
+                verdicts.append(Verdict(name, True, self.columns[causes[0]], float(row[causes[0]])))
+            else:
+                verdicts.append(Verdict(name))
+        return verdicts
+
+
+def correlate(frame: DataFrame, columns: Sequence[str], means: Fills) -> Correlations:
+    """Correlate columns in one scan, with their gaps filled from `means`.
+
+    Columns are centred on their means first, which keeps the sums accurate and makes a constant
+    column exactly zero. One without an entry is centred on 0, which suits frequency codes.
+    MLlib's ``Correlation`` would take two scans, and takes a variance below 1e-12 for zero.
+    """
+    centred = (
+        f"coalesce({known_value(name)} - {double(means.get(name) or 0.0)}, 0D)" for name in columns
     )
+    sums = _sum_of_products(frame, ["1D", *centred])
+    rows, totals = sums[0, 0], sums[0, 1:]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        comoments = sums[1:, 1:] - np.outer(totals, totals) / rows
+        spreads = np.sqrt(np.diag(comoments))
+        spreads[spreads == 0] = np.nan
+        matrix = np.clip(comoments / np.outer(spreads, spreads), -1, 1)
+    np.fill_diagonal(matrix, 1)
+    return Correlations(columns, matrix)
+
+
+def _sum_of_products(frame: DataFrame, values: Sequence[str]) -> np.ndarray:
+    """Sum the product of every pair of expressions. Each task shuffles one matrix of sums."""
+    width = len(values)
+
+    # Nested, so that it is sent by value and executors need not have this package installed.
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            block = batch.column(0).flatten().to_numpy().reshape(-1, width)
+            total += block.T @ block
+        yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
+
+    partial = frame.selectExpr(array(values)).toDF("row")
+    cells = partial.mapInArrow(multiply, "cell bigint, product double").groupBy("cell")
+    sums = np.zeros(width * width)
+    for cell, product in cells.sum("product").collect():
+        sums[cell] = product
+    upper = np.triu(sums.reshape(width, width))
+    return upper + np.triu(upper, 1).T

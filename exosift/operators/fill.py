@@ -14,7 +14,7 @@ from exosift.functions.sql import double, quote
 from exosift.operators.columns import replace_columns
 from exosift.operators.joins import BROADCAST_BYTES, salted_join
 from exosift.operators.profile import aggregate_numbers
-from exosift.operators.quantiles import exact_quantiles
+from exosift.operators.quantiles import find_quantiles
 from exosift.schema import WHOLE_TYPES
 from exosift.storage import materialize
 
@@ -38,7 +38,7 @@ def mean_fills(frame: DataFrame, columns: Sequence[str], default: float | None =
 
 def median_fills(frame: DataFrame, columns: Sequence[str]) -> Fills:
     """Learn each column's exact lower median."""
-    medians = exact_quantiles(frame, columns, [0.5])
+    medians = find_quantiles(frame, columns, [0.5])
     return {name: median.values[0] for name, median in medians.items()}
 
 

@@ -30,9 +30,6 @@ _BRACKET = {
     "high": "double",
 }
 
-# Merging sketches adds to their error, so each is kept finer than the promised bound.
-_SKETCH_MARGIN = 5
-
 
 class Quantiles(NamedTuple):
     """The number of a column's values, and their quantiles, which are None if there are none."""
@@ -41,15 +38,19 @@ class Quantiles(NamedTuple):
     values: tuple[float | None, ...]
 
 
-def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float] = OUTER_QUARTILES
+def find_quantiles(
+    frame: DataFrame,
+    columns: Sequence[str],
+    fractions: Sequence[float] = OUTER_QUARTILES,
+    rank_error: float = 0.0,
 ) -> dict[str, Quantiles]:
-    """Find exact quantiles by narrowing histograms.
+    """Find exact quantiles, or values whose places are within `rank_error` * n of them.
 
     The first scan counts values in logarithmic buckets, which brackets every quantile. Each
     further scan cuts the open brackets into 65,536 parts, until a bracket holds one distinct
-    value: two or three scans in practice, five at most. Only bucket counts are shuffled, and
-    their number is bounded by the precision of a double, whatever the size or skew of the data.
+    value or is within the error. That is five scans at most; in practice two or three for exact
+    results, and one for estimates. Only bucket counts are shuffled, and their number is bounded
+    by the precision of a double, whatever the size or skew of the data.
     """
     spark = frame.sparkSession
     cells = melt_numbers(frame, columns).where("value IS NOT NULL")
@@ -63,7 +64,11 @@ def exact_quantiles(
     found = {}
     while True:
         found |= {(bracket.column_no, bracket.fraction): bracket.low for bracket in brackets}
-        still_open = {bracket for bracket in brackets if bracket.low < bracket.high}
+        still_open = {
+            bracket
+            for bracket in brackets
+            if bracket.low < bracket.high and bracket.place - 1 > rank_error * bracket.value_count
+        }
         if not still_open:
             break
         inside = cells.join(F.broadcast(small_frame(spark, still_open, _BRACKET)), "column_no")
@@ -91,25 +96,6 @@ def _bracket_of_place(histogram: DataFrame) -> list[Row]:
     return within.where("place BETWEEN 1 AND size").select(*_BRACKET).collect()
 
 
-def approximate_quantiles(
-    frame: DataFrame,
-    columns: Sequence[str],
-    fractions: Sequence[float] = OUTER_QUARTILES,
-    rank_error: float = 0.05,
-) -> dict[str, Quantiles]:
-    """Find, in one scan, values whose places are within `rank_error` * n of the exact ones."""
-    accuracy = round(_SKETCH_MARGIN / rank_error)
-    sketched = (
-        melt_numbers(frame, columns)
-        .where("value IS NOT NULL")
-        .groupBy("column_no")
-        .agg(F.count("*"), F.percentile_approx("value", list(fractions), accuracy))
-    )
-    found = {no: Quantiles(count, tuple(values)) for no, count, values in sketched.collect()}
-    nothing = Quantiles(0, (None,) * len(fractions))
-    return {name: found.get(no, nothing) for no, name in enumerate(columns)}
-
-
 def quartile_table(spark: SparkSession, quartiles: Mapping[str, Quantiles]) -> DataFrame:
     """Lay out outer quartiles as ``column_name``, ``value_count``, ``q1``, ``q3`` and ``iqr``."""
     rows = [(name, found.value_count, *found.values) for name, found in quartiles.items()]

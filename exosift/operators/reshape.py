@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exosift.functions.numbers import known_value
+from exosift.functions.numbers import as_double, known_value
 from exosift.functions.sql import array, column_list, constant, quote
 from exosift.schema import Fields
 
@@ -23,14 +23,19 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -
 
 def melt(frame: DataFrame, expressions: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Return one row per row and expression: `keep`, ``column_no`` and ``value``."""
-    cells = f"posexplode({array(expressions)}) AS (column_no, value)"
-    return frame.selectExpr(*map(quote, keep), cells)
+    kept, values = [quote(name) for name in keep], list(expressions)
+    if not values:
+        return frame.selectExpr(*kept, "0 AS column_no", "NULL AS value").where("false")
+    # Packing first keeps the generator narrow enough to be fused with what follows it. The
+    # outer form spares the check for an empty array, which would build the array twice.
+    packed = frame.selectExpr(*kept, f"{array(values)} AS _cells")
+    return packed.selectExpr(*kept, "posexplode_outer(_cells) AS (column_no, value)")
 
 
 def melt_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Melt numeric columns into doubles, which are null wherever a number is missing."""
-    cells = melt(frame, map(known_value, columns), keep)
-    return cells if columns else cells.withColumn("value", F.lit(None).cast("double"))
+    cells = melt(frame, map(as_double, columns), keep)
+    return cells.withColumn("value", F.expr(known_value("value")))
 
 
 def melt_texts(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -64,4 +69,5 @@ def with_struct_fields(frame: DataFrame, struct: str) -> DataFrame:
     A plain projection would be copied into every later filter on one of its fields. Filters
     do not move through a generator.
     """
-    return frame.selectExpr("*", f"inline_outer(array({struct}))")
+    packed = frame.selectExpr("*", f"array({struct}) AS _fields")
+    return packed.selectExpr(*map(quote, frame.columns), "inline_outer(_fields)")

@@ -10,8 +10,9 @@ from exosift.functions.chi_square import upper_tail
 from exosift.functions.numbers import cuts_below
 from exosift.functions.sql import double
 from exosift.operators.columns import replace_columns
-from exosift.operators.correlation import REDUNDANCY_THRESHOLD, correlate, find_redundant
-from exosift.operators.quantiles import exact_quantiles
+from exosift.operators.correlation import correlate
+from exosift.operators.fill import Fills
+from exosift.operators.quantiles import find_quantiles
 from exosift.operators.reshape import melt_numbers, melt_texts, small_frame
 
 FEATURE_COUNT = 15
@@ -100,25 +101,21 @@ def ranking_table(
 
 def cut_at_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each value with the number of its column's three quartiles that lie below it."""
-    quartiles = exact_quantiles(frame, columns, [0.25, 0.5, 0.75])
+    quartiles = find_quantiles(frame, columns, [0.25, 0.5, 0.75])
     return replace_columns(
         frame, {name: cuts_below(name, cuts.values) for name, cuts in quartiles.items()}
     )
 
 
 def select_features(
-    prepared: DataFrame,
-    columns: Sequence[str],
-    label: str,
-    keep: int = FEATURE_COUNT,
-    threshold: float = REDUNDANCY_THRESHOLD,
+    prepared: DataFrame, columns: Sequence[str], label: str, means: Fills, keep: int = FEATURE_COUNT
 ) -> Selection:
-    """Drop the redundant ones among filled and coded columns, and keep the best of the rest."""
-    verdicts = find_redundant(correlate(prepared, columns), threshold)
-    dropped = {row.column_name for row in verdicts.where("dropped").collect()}
+    """Drop the redundant ones among filled and coded columns, and keep the best of the rest.
+
+    `means` holds the fills of the numeric columns.
+    """
+    verdicts = correlate(prepared, columns, means).find_redundant()
+    dropped = [verdict.column_name for verdict in verdicts if verdict.dropped]
     remaining = [name for name in columns if name not in dropped]
     best = {test.column_name for test in rank_by_chi_square(prepared, remaining, label)[:keep]}
-    return Selection(
-        features=[name for name in columns if name in best],
-        dropped=[name for name in columns if name in dropped],
-    )
+    return Selection([name for name in remaining if name in best], dropped)

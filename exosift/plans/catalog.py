@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from exosift.models.training import MAX_BINS
 from exosift.operators.columns import cast_columns, drop_unused, preview, text_list
 from exosift.operators.correlation import correlate
+from exosift.operators.fill import mean_fills
 from exosift.operators.profile import (
     count_gaps,
     describe_columns,
     estimate_distinct,
     summarize_numbers,
 )
-from exosift.plans.common import lists_beyond_record
+from exosift.plans.common import lists_beyond_record, read_catalog
 from exosift.schema import KEY, LABEL, RECORD, candidates, numeric_candidates, text_candidates
-from exosift.sources.dataset import read_catalog
 
 
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlation of every ordered pair of mean-filled numeric candidates."""
     catalog = read_catalog(spark, data_dir)
-    pairs = correlate(catalog, numeric_candidates(dict(catalog.dtypes)))
-    return pairs.select("column_a", "column_b", "correlation")
+    numbers = numeric_candidates(dict(catalog.dtypes))
+    return correlate(catalog, numbers, mean_fills(catalog, numbers)).pairs(spark)
 
 
 def category_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

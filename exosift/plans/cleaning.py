@@ -13,9 +13,11 @@ from exosift.operators.fill import (
     median_fills,
 )
 from exosift.operators.outliers import draw_fences, inside_fences, loss_by_column
-from exosift.operators.quantiles import approximate_quantiles, exact_quantiles, quartile_table
+from exosift.operators.quantiles import find_quantiles, quartile_table
+from exosift.plans.common import read_catalog
 from exosift.schema import KEY, LABEL, RECORD, measurements, numeric_candidates, text_candidates
-from exosift.sources.dataset import read_catalog
+
+RANK_ERROR = 0.05
 
 
 def fill_with_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +47,13 @@ def impute_median_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles and interquartile range of every numeric candidate."""
-    return quartile_table(spark, exact_quantiles(*_catalog_and_numbers(spark, data_dir)))
+    return quartile_table(spark, find_quantiles(*_catalog_and_numbers(spark, data_dir)))
 
 
 def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the same quartiles in one scan, with a rank error of at most 5%."""
-    return quartile_table(spark, approximate_quantiles(*_catalog_and_numbers(spark, data_dir)))
+    """Estimate the same quartiles in fewer scans, with a rank error of at most 5%."""
+    catalog, numbers = _catalog_and_numbers(spark, data_dir)
+    return quartile_table(spark, find_quantiles(catalog, numbers, rank_error=RANK_ERROR))
 
 
 def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +64,21 @@ def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, numbers = _catalog_and_numbers(spark, data_dir)
     fills = {name: fill for name, fill in mean_fills(catalog, numbers).items() if fill is not None}
     filled = fill_gaps(catalog, fills)
-    fences = draw_fences(exact_quantiles(filled, list(fills)))
+    fences = draw_fences(find_quantiles(filled, list(fills)))
     return filled.where(inside_fences(fences)).select(KEY, "p_name", LABEL)
 
 
 def filter_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the planets whose record is fully measured and inside approximate fences."""
     catalog = read_catalog(spark, data_dir)
-    fences = draw_fences(approximate_quantiles(catalog, measurements(RECORD)))
+    fences = draw_fences(find_quantiles(catalog, measurements(RECORD), rank_error=RANK_ERROR))
     return catalog.where(inside_fences(fences)).select(KEY, "p_name", LABEL)
 
 
 def outlier_loss_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many planets, and how many habitable ones, each column's fences would remove."""
     catalog, numbers = _catalog_and_numbers(spark, data_dir)
-    fences = draw_fences(exact_quantiles(catalog, numbers))
+    fences = draw_fences(find_quantiles(catalog, numbers))
     losses = loss_by_column(catalog, fences, valued=F.col(LABEL).isin(1, 2))
     return losses.withColumnRenamed("valued_count", "habitable_outside")
 

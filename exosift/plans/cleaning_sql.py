@@ -1,7 +1,6 @@
 """DuckDB statements of the queries in `cleaning`."""
 
 from exosift.plans.common_sql import (
-    KNOWN_VALUE,
     NUMBERS,
     TEXTS,
     each,
@@ -9,6 +8,7 @@ from exosift.plans.common_sql import (
     names_table,
     number_cells,
     quartiles,
+    value_or,
 )
 
 _CELLS = number_cells("planet_catalog", NUMBERS, "row_id, p_habitable,")
@@ -16,7 +16,7 @@ _MEASURED = f"[{each('{name}::DOUBLE', NUMBERS)}] AS measured"
 
 
 def _filled_columns(fill: str, suffix: str = "") -> str:
-    return each(f"coalesce({KNOWN_VALUE}, {fill})::{{type}} AS {{name}}{suffix}", NUMBERS)
+    return each(value_or(fill) + "::{type} AS {name}" + suffix, NUMBERS)
 
 
 _MEAN = "(SELECT fill_value FROM means WHERE column_name = '{name}')"

@@ -4,22 +4,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from exosift.operators.columns import number_list, text_list
 from exosift.schema import BEYOND_RECORD, Fields, is_numeric
-from exosift.sources.dataset import MESSAGE_TABLE, table_path
+from exosift.session import tune_for_wide_rows
+from exosift.sources.dataset import spread, table_path
 from exosift.sources.messages import decode
 from exosift.sources.topics import FolderTopic
 from exosift.sources.warehouse import Table, ensure_database
 from exosift.storage import scratch_path, unique_name
 from exosift.streaming.sinks import StreamRun
 
+CATALOG_TABLE = "planet_catalog"
+MESSAGE_TABLE = "planet_messages"
+CSV_LINE_TABLE = "catalog_csv_lines"
+HOLDOUT_TABLE = "holdout_pairs"
+TUNING_TABLE = "tuning_pairs"
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, spread_by: str | None = None
+) -> DataFrame:
+    """Read a table. Give its key as `spread_by` if costly work per row follows (see `spread`)."""
+    path = table_path(data_dir, table)
+    frame = tune_for_wide_rows(spark).read.parquet(path)
+    return spread(frame, path, spread_by) if spread_by else frame
+
+
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the typed planet catalog."""
+    return read_table(spark, data_dir, CATALOG_TABLE)
+
 
 def feed(spark: SparkSession, data_dir: str) -> FolderTopic:
     """Return the feed: the planet topic in the data folder's message log."""
-    return FolderTopic(spark, table_path(data_dir, MESSAGE_TABLE))
+    return FolderTopic(tune_for_wide_rows(spark), table_path(data_dir, MESSAGE_TABLE))
 
 
 def feed_records(spark: SparkSession, data_dir: str, fields: Fields) -> DataFrame:
     """Return ``message_id``, ``batch_no`` and the decoded `fields` of every feed message."""
-    return decode(feed(spark, data_dir).read(), fields).selectExpr("message_id", "batch_no", *fields)
+    records = decode(feed(spark, data_dir).read(), fields)
+    return records.selectExpr("message_id", "batch_no", *fields)
 
 
 def lists_beyond_record() -> list[Column]:

@@ -11,9 +11,6 @@ from exosift.schema import BEYOND_RECORD, CATALOG, RECORD, numeric_candidates, t
 NUMBERS = numeric_candidates(CATALOG)
 TEXTS = text_candidates(CATALOG)
 
-# A template for `each`: the column as a double, with NaN as null.
-KNOWN_VALUE = "IF(isnan({name}::DOUBLE), NULL, {name}::DOUBLE)"
-
 LABELLED = "labelled AS (SELECT * FROM planet_catalog WHERE p_habitable IN (0, 1, 2))"
 
 
@@ -22,6 +19,15 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.format(name=name, type=CATALOG[name]) for name in names)
 
 
+def value_or(fill: str) -> str:
+    """Return a template for `each`: the column as a double, or `fill` where it is missing.
+
+    NaN is told by its text, because DuckDB answers ``isnan`` from Parquet statistics, which
+    leave NaN out.
+    """
+    return f"IF(lower({{name}}::VARCHAR) NOT LIKE '%nan', {{name}}::DOUBLE, {fill})"
+
+
 def names_table(columns: Sequence[str]) -> str:
     """Return ``names``, with the ``column_no`` and ``column_name`` of each column."""
     rows = ", ".join(f"({no}, '{name}')" for no, name in enumerate(columns))
@@ -30,7 +36,7 @@ def names_table(columns: Sequence[str]) -> str:
 
 def number_cells(source: str, columns: Sequence[str], keep: str = "", name: str = "numbers") -> str:
     """Return one row per number, with a null ``value`` where it is missing."""
-    return _cells(name, source, columns, KNOWN_VALUE, keep)
+    return _cells(name, source, columns, value_or("NULL"), keep)
 
 
 def text_cells(source: str, columns: Sequence[str], keep: str = "", name: str = "texts") -> str:

@@ -14,7 +14,7 @@ from exosift.operators.metrics import (
     tally,
     with_overall_metrics,
 )
-from exosift.sources.dataset import HOLDOUT_TABLE, TUNING_TABLE, read_table
+from exosift.plans.common import HOLDOUT_TABLE, TUNING_TABLE, read_table
 
 _MODEL = ("run_id", "model_name")
 

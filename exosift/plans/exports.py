@@ -8,11 +8,16 @@ from exosift.jobs.publish import publish_export
 from exosift.jobs.score import score_topic
 from exosift.jobs.train import train_from_export
 from exosift.models.store import SavedModels
-from exosift.plans.common import lists_beyond_record, scratch_run, scratch_table
+from exosift.plans.common import (
+    CSV_LINE_TABLE,
+    lists_beyond_record,
+    read_table,
+    scratch_run,
+    scratch_table,
+)
 from exosift.schema import LABEL, RECORD
 from exosift.sources.csv_archive import restored
 from exosift.sources.csv_export import infer_types, is_blank, line_fault, read_fields, split_lines
-from exosift.sources.dataset import CSV_LINE_TABLE, read_table
 from exosift.sources.messages import decode
 from exosift.sources.topics import FolderTopic
 from exosift.storage import materialize, scratch_path

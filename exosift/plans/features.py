@@ -12,10 +12,10 @@ from exosift.models.preparation import (
 from exosift.models.store import SavedModels
 from exosift.operators.categories import Vocabulary, assign_codes, count_categories
 from exosift.operators.columns import labelled, number_list, select_by_role
-from exosift.operators.correlation import correlate, find_redundant
+from exosift.operators.correlation import correlate
 from exosift.operators.fill import fill_constant
 from exosift.operators.selection import cut_at_quartiles, rank_by_chi_square, ranking_table
-from exosift.plans.common import feed_records
+from exosift.plans.common import CSV_LINE_TABLE, feed_records, read_catalog, read_table
 from exosift.schema import (
     CATALOG,
     KEY,
@@ -29,7 +29,6 @@ from exosift.schema import (
 )
 from exosift.sources.csv_archive import data_lines
 from exosift.sources.csv_export import convert, split_lines
-from exosift.sources.dataset import CSV_LINE_TABLE, read_catalog, read_table
 from exosift.storage import materialize, scratch_path
 
 
@@ -58,8 +57,9 @@ def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the candidates that correlate beyond 0.9 with an earlier one, and save that list."""
     catalog = read_catalog(spark, data_dir)
     preparation = Preparation.fit(catalog)
-    pairs = correlate(preparation.transform(catalog, KEY), preparation.features)
-    return save_drop_list(find_redundant(pairs), scratch_path(spark, "drop_list"))
+    prepared = preparation.transform(catalog, KEY)
+    verdicts = correlate(prepared, preparation.features, preparation.fills).find_redundant()
+    return save_drop_list(spark, verdicts, scratch_path(spark, "drop_list"))
 
 
 def rank_features_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:

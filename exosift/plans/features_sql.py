@@ -2,7 +2,6 @@
 
 from exosift.plans.common_sql import (
     CSV_ROWS,
-    KNOWN_VALUE,
     LABELLED,
     NUMBERS,
     RECORDS,
@@ -16,6 +15,7 @@ from exosift.plans.common_sql import (
     quartiles,
     saved_vectors,
     text_cells,
+    value_or,
 )
 from exosift.schema import CATALOG, RECORD, REDUNDANT_COLUMNS
 
@@ -66,7 +66,9 @@ _RANKING = """
                 ORDER BY round(p_value, 9), IF(dof = 0, 0, round(chi_square / dof, 6)) DESC,
                     column_name
             )::INT AS feature_rank, feature_rank <= 15 AS selected
-        FROM (SELECT column_name, chi_square, dof, IF(tail < 1e-9, 0, tail) AS p_value FROM tails))"""
+        FROM (
+            SELECT column_name, chi_square, dof, IF(tail < 1e-9, 0, tail) AS p_value
+            FROM tails))"""
 
 # `chosen` numbers the 15 features that the whole preparation keeps.
 _CHOSEN = f"""
@@ -93,7 +95,7 @@ CODED_TEXTS = f"""
 
 NUMERIC_VECTORS = f"""
     SELECT row_id, p_habitable,
-        [{each(f"coalesce({KNOWN_VALUE}, 0)", NUMBERS)}] AS features
+        [{each(value_or("0"), NUMBERS)}] AS features
     FROM planet_catalog"""
 
 REDUNDANT_CANDIDATES = f"""

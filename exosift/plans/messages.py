@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exosift.operators.drift import compare_numbers, count_unseen
-from exosift.plans.common import feed, feed_records
+from exosift.plans.common import (
+    CATALOG_TABLE,
+    MESSAGE_TABLE,
+    feed,
+    feed_records,
+    read_catalog,
+    read_table,
+)
 from exosift.schema import KEY, RECORD, numeric_candidates, record_fields, text_candidates
-from exosift.sources.dataset import CATALOG_TABLE, MESSAGE_TABLE, read_catalog, read_table
 from exosift.sources.message_audit import audit_fields, unknown_keys
 from exosift.sources.messages import inspect_payloads, to_payload
 

@@ -17,9 +17,8 @@ from exosift.models.store import SavedModels
 from exosift.operators.categories import INDEXED_SUFFIX
 from exosift.operators.columns import labelled
 from exosift.operators.metrics import compare_models
-from exosift.plans.common import feed_records, scratch_table
+from exosift.plans.common import feed_records, read_catalog, scratch_table
 from exosift.schema import KEY, LABEL
-from exosift.sources.dataset import read_catalog
 from exosift.storage import materialize
 
 

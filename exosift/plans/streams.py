@@ -16,9 +16,8 @@ from exosift.jobs.train import retrain_for_messages
 from exosift.models.preparation import Preparation, scoring_fields
 from exosift.operators.categories import INDEXED_SUFFIX, Vocabulary, assign_codes
 from exosift.operators.reshape import one_row_per_column
-from exosift.plans.common import feed, scratch_run, scratch_table
+from exosift.plans.common import feed, read_catalog, scratch_run, scratch_table
 from exosift.schema import LABEL, RECORD, numeric_candidates, text_candidates
-from exosift.sources.dataset import read_catalog
 from exosift.sources.topics import FolderTopic
 from exosift.storage import scratch_path
 from exosift.streaming.replay import replay

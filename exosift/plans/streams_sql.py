@@ -1,7 +1,6 @@
 """DuckDB statements of what the jobs in `streams` have stored once the log is used up."""
 
 from exosift.plans.common_sql import (
-    KNOWN_VALUE,
     MEMBERS,
     RECORDS,
     REFITTED_FEED,
@@ -14,6 +13,7 @@ from exosift.plans.common_sql import (
     number_cells,
     saved_vectors,
     text_cells,
+    value_or,
 )
 from exosift.plans.features_sql import SCORING_NUMBERS, SCORING_TEXTS
 from exosift.schema import RECORD, numeric_candidates, text_candidates
@@ -34,7 +34,7 @@ UNREADABLE_MESSAGES = f"""
     END AS reason
     FROM feed WHERE NOT readable"""
 
-_ZERO_FILLED = f"coalesce({KNOWN_VALUE}, 0)::{{type}} AS {{name}}"
+_ZERO_FILLED = value_or("0") + "::{type} AS {name}"
 _CODED = learned_code("'{name}'", "{name}") + "::DOUBLE AS {name}_indexed"
 
 PREPARED_WITH_CATALOG_CODES = f"""

@@ -22,7 +22,7 @@ from exosift.models.tuning import best_setting, cross_validate, fit_tuned_tree
 from exosift.operators.columns import labelled
 from exosift.operators.metrics import WEIGHTED_METRICS, compare_models, tally, with_overall_metrics
 from exosift.operators.outliers import draw_fences, inside_fences
-from exosift.operators.quantiles import exact_quantiles
+from exosift.operators.quantiles import find_quantiles
 from exosift.operators.reshape import small_frame
 from exosift.operators.splits import (
     FOLDS,
@@ -32,8 +32,8 @@ from exosift.operators.splits import (
     with_folds,
     with_split,
 )
+from exosift.plans.common import read_catalog
 from exosift.schema import KEY, LABEL, measurements
-from exosift.sources.dataset import read_catalog
 from exosift.storage import scratch_path
 
 
@@ -147,7 +147,7 @@ def train_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     continuous = measurements(dict(rows.dtypes))
     tested = [output for output, name in zip(spec.outputs, spec.columns) if name in continuous]
     prepared = spec.apply(rows)
-    fences = draw_fences(exact_quantiles(prepared.where(IS_TRAINING), tested))
+    fences = draw_fences(find_quantiles(prepared.where(IS_TRAINING), tested))
     marked = prepared.withColumn("used", F.expr(IS_TRAINING) & inside_fences(fences))
     with training_set(marked.where("used"), spec) as training:
         tree = training.fit(DECISION_TREE)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,13 +11,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # The JVM never compiles a method above 8000 bytes, which a stage over a hundred columns
-    # can exceed. This makes Spark split such a stage instead of having it interpreted.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
+DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+
+# Fused stages over dozens of columns have methods that are too long, or take too many
+# arguments, for the JVM to optimise. Leaving such operators unfused is up to six times faster.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "24"}
 
 
 def build_session(
@@ -33,7 +31,15 @@ def build_session(
         builder = builder.master(master)
     if hive:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    return tune_for_wide_rows(builder.getOrCreate())
+
+
+def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Apply `WIDE_ROW_SETTINGS` to a session, except where its owner has chosen a value."""
+    for key, value in WIDE_ROW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -59,3 +65,8 @@ def map_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps, len(steps))

@@ -16,10 +16,12 @@ from exosift.storage import temporary_folder
 
 LINES_PER_PART = 250_000
 
-# Write each line as it is. No line holds the separator, so none is ever quoted.
+# Write each line as it is. No line holds a line break, so with line breaks as the separator
+# and as the comment mark, nothing ever needs quoting.
 _VERBATIM = {
     "header": "true",
     "sep": "\r",
+    "comment": "\n",
     "quote": "",
     "escapeQuotes": "false",
     "ignoreLeadingWhiteSpace": "false",

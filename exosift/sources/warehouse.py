@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from exosift.functions.sql import column_list, quote
 from exosift.schema import Fields
-from exosift.storage import Location, latest_version, new_version, unique_name
+from exosift.storage import Location, latest_version, new_version
 
 # Readers skip folders whose names start with an underscore.
 _APPEND_LOG = "_appends"
