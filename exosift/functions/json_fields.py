@@ -34,6 +34,16 @@ def is_clean(frame: str) -> str:
     return f"coalesce({frame}.error IS NULL AND {frame}.end AND {one_object}, false)"
 
 
+def is_readable(text: str, frame: str) -> str:
+    """Return whether `text` is one JSON object, given the frame that it was parsed into.
+
+    A frame can also fail over a value, since a VARIANT refuses an object with a repeated key.
+    Such text is skimmed once more, with no value converted.
+    """
+    skimmed = parse_framed(text, "struct<>")
+    return f"({is_clean(frame)} OR exists(array({skimmed}), skim -> {is_clean('skim')}))"
+
+
 def from_variant(value: str, data_type: str) -> str:
     """Return a VARIANT as the type, or null if its JSON form is a misfit.
 
@@ -42,9 +52,11 @@ def from_variant(value: str, data_type: str) -> str:
     """
     if data_type in ("string", "date"):
         return text_fields.converted(f"CAST({value} AS STRING)", data_type)
-    kinds = "'BIGINT'" if data_type in WHOLE_TYPES else "'BIGINT', 'DECIMAL', 'DOUBLE'"
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return f"IF({kind} IN ({kinds}), try_cast({value} AS {data_type}), NULL)"
+    kind = f"schema_of_variant({value})"
+    suits = f"{kind} = 'BIGINT'"
+    if data_type not in WHOLE_TYPES:
+        suits = f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    return f"IF({suits}, try_cast({value} AS {data_type}), NULL)"
 
 
 def is_bare_nan(value: str) -> str:

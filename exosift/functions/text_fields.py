@@ -4,6 +4,8 @@ Spark's casts forgive too much to validate an export: they take ' 5', '1d', 'inf
 '2020-1-1'. A field *fits* a type here only if it is spelled in that type's plain form.
 """
 
+from collections.abc import Mapping
+
 # The plain spelling of each type.
 _SPELLINGS = {
     "int": r"[+-]?\d++",
@@ -17,15 +19,28 @@ def _spelled_as(field: str, data_type: str) -> str:
     return rf"{field} RLIKE r'\A(?:{_SPELLINGS[data_type]})\z'"
 
 
-def fits(field: str, data_type: str) -> str:
-    """Return whether the non-null text expression `field` is a value of the type."""
-    if data_type == "string":
-        return "true"
+def _fits(field: str, data_type: str) -> str:
     if data_type == "double":
         return f"({_spelled_as(field, data_type)})"
     return f"({converted(field, data_type)} IS NOT NULL)"
 
 
+def all_fit(types: Mapping[str, str]) -> str:
+    """Return whether each of the one-line text expressions is null or fits its type.
+
+    The doubles are joined and matched at once, which costs far less than a match for each.
+    """
+    doubles = [field for field, data_type in types.items() if data_type == "double"]
+    joined = ", ".join([r"'\n'", "''", *doubles])
+    checks = [rf"concat_ws({joined}) RLIKE r'\A(?:\n(?:{_SPELLINGS['double']}))*+\z'"]
+    checks += [
+        f"({field} IS NULL OR {_fits(field, data_type)})"
+        for field, data_type in types.items()
+        if data_type not in ("double", "string")
+    ]
+    return f"({' AND '.join(checks)})"
+
+
 def converted(field: str, data_type: str) -> str:
     """Return the text expression `field` as the type, or null where it does not fit."""
     if data_type == "string":
@@ -37,9 +52,9 @@ def narrowest_type(field: str) -> str:
     """Return the name of the first of int, bigint, double, date and string that `field` fits."""
     return f"""
         CASE
-            WHEN NOT {fits(field, "double")} THEN IF({fits(field, "date")}, 'date', 'string')
+            WHEN NOT {_fits(field, "double")} THEN IF({_fits(field, "date")}, 'date', 'string')
             WHEN contains({field}, '.') THEN 'double'
-            WHEN {fits(field, "int")} THEN 'int'
-            WHEN {fits(field, "bigint")} THEN 'bigint'
+            WHEN {_fits(field, "int")} THEN 'int'
+            WHEN {_fits(field, "bigint")} THEN 'bigint'
             ELSE 'double'
         END"""

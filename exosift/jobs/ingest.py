@@ -55,9 +55,9 @@ def store_messages(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery
 
 
 def store_or_quarantine(
-    topic: Topic, records: Table, quarantine: Table, run: StreamRun
+    topic: Topic, table: Table, quarantine: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Append readable messages to `records`, and all others, bytes unchanged, to `quarantine`."""
+    """Append readable messages to `table`, and all others, bytes unchanged, to `quarantine`."""
 
     def readable(decoded: DataFrame) -> DataFrame:
         return decoded.where("fault IS NULL").selectExpr("message_id", *RECORD)
@@ -69,12 +69,12 @@ def store_or_quarantine(
 
     def store(batch: MicroBatch) -> None:
         with cached(batch.rows) as decoded:
-            records.append_once(readable(decoded), batch.token)
+            table.append_once(readable(decoded), batch.token)
             quarantine.append_once(unreadable(decoded), batch.token)
 
     kept_bytes = F.when(F.isnotnull("fault"), F.col("payload"))
     stream = decode(topic.read_stream()).withColumn("payload", kept_bytes)
-    records.ensure(dict(readable(stream).dtypes))
+    table.ensure(dict(readable(stream).dtypes))
     quarantine.ensure(dict(unreadable(stream).dtypes))
     return run.start(stream, store)
 

@@ -20,6 +20,8 @@ from exosift.storage import cached
 from exosift.streaming.sinks import MicroBatch, StreamRun, append_to_table, merge_into
 from exosift.streaming.state import append_first_copies
 
+SERVICE_INTERVAL = "5 seconds"
+
 
 def score_catalog(
     catalog: DataFrame, model_path: str, table: Table, model_name: str = DECISION_TREE
@@ -64,7 +66,7 @@ def score_topic(
 
 
 def serve_topic(
-    topic: Topic, model_path: str, table: Table, checkpoint: str, interval: str = "5 seconds"
+    topic: Topic, model_path: str, table: Table, checkpoint: str, interval: str = SERVICE_INTERVAL
 ) -> StreamingQuery:
     """Run `score_topic` as a standing service.
 

@@ -27,6 +27,7 @@ from exosift.operators.splits import (
     with_split,
 )
 from exosift.schema import KEY, LABEL, RECORD, candidates
+from exosift.session import run_side_by_side
 from exosift.sources.csv_export import Export, read_inferred
 from exosift.storage import materialize
 
@@ -65,13 +66,19 @@ def train_from_export(
     keyed = with_folds(with_split(with_content_key(usable, KEY), KEY), KEY)
     table = materialize(keyed, "export")
     rows = labelled(table)
-    report = _describe_input(export, table, usable.columns)
-
+    training_rows = rows.where(IS_TRAINING)
     columns = candidates(RECORD if record_only else dict(usable.dtypes))
-    spec = learn_features(rows.where(IS_TRAINING), columns)
-    with training_set(rows.where(IS_TRAINING), spec, ["fold_no"]) as training:
-        models = training.fit_each(MODEL_NAMES)
-        best, models[TUNED_TREE] = fit_tuned_tree(training)
+    report, spec = run_side_by_side(
+        spark,
+        lambda: _describe_input(export, table, usable.columns),
+        lambda: learn_features(training_rows, columns),
+    )
+
+    with training_set(training_rows, spec, ["fold_no"]) as training:
+        models, (best, tuned) = run_side_by_side(
+            spark, lambda: training.fit_each(MODEL_NAMES), lambda: fit_tuned_tree(training)
+        )
+    models[TUNED_TREE] = tuned
 
     predictions = predict_each(models, rows.where(IS_TEST), spec)
     results = with_overall_metrics(tally_models(predictions, list(models)))
@@ -81,8 +88,7 @@ def train_from_export(
         row.model_name: {name: row[name] for name in ("confusion", "accuracy", *WEIGHTED_METRICS)}
         for row in results.collect()
     }
-    tree = export_model(spark, models[TUNED_TREE])
-    save_models(spark, model_path, spec, {DECISION_TREE: tree}, report)
+    save_models(spark, model_path, spec, {DECISION_TREE: export_model(spark, tuned)}, report)
     _log.info("saved the tuned tree at %s: %s", model_path, json.dumps(report))
     return TrainingRun(report, rows)
 

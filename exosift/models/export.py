@@ -40,7 +40,9 @@ def read_mllib_trees(spark: SparkSession, path: str) -> list[Tree]:
     nodes = defaultdict(list)
     for row in saved.collect():
         nodes[row.treeID].append(_node(row.nodeData))
-    return [Tree(nodes[tree_no]) for tree_no in sorted(nodes)]
+    trees = [Tree(nodes[tree_no]) for tree_no in sorted(nodes)]
+    # On very few rows a forest's tree may have drawn none, and then has no vote.
+    return [tree for tree in trees if any(tree.nodes[0].class_counts)]
 
 
 def _node(saved: Row) -> Node:

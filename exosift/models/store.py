@@ -26,7 +26,7 @@ from exosift.models.features import Feature, FeatureSpec
 from exosift.models.logistic import WEIGHT_FIELDS, ClassWeights, Logistic
 from exosift.models.trees import NODE_FIELDS, Forest, Node, Tree
 from exosift.operators.reshape import small_frame
-from exosift.session import map_concurrently
+from exosift.session import map_concurrently, run_side_by_side
 from exosift.sources.dataset import table_path
 from exosift.storage import latest_version, new_version
 
@@ -106,7 +106,7 @@ class SavedModels:
 
     def scorer(self, name: str = DECISION_TREE) -> Scorer:
         """Load a model together with its inputs."""
-        return Scorer(self.features(), self.model(name))
+        return Scorer(*run_side_by_side(self._spark, self.features, lambda: self.model(name)))
 
     def details(self) -> dict[str, Any]:
         """Load what was saved as `details`."""

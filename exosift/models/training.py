@@ -46,10 +46,8 @@ _ESTIMATORS = {
     LOGISTIC_REGRESSION: (LogisticRegression, {"family": "multinomial", "maxIter": 10}),
 }
 
-# For up to 8 categories MLlib tests every row against every subset, up to 127 of them, which
-# then takes most of the fit. Declared a little wider, such a feature is counted once per row
-# and split along its categories' impurity, as all wider ones are.
-_SUBSET_SEARCH_TOO_SLOW = range(6, 9)
+# Every task ships a histogram per tree node, which only pays off from about this many rows.
+_ROWS_WORTH_A_TASK = 30_000
 
 
 @dataclass(frozen=True)
@@ -69,8 +67,6 @@ class TrainingSet:
 
     def fit(self, name: str = DECISION_TREE, **settings: int) -> ClassificationModel:
         """Fit one classifier. `settings` are MLlib parameters that override the defaults."""
-        if self.row_count == 0:
-            raise ValueError("there are no labelled rows to learn from")
         bins = min(MAX_BINS, self.row_count)
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
         described = self.vectors.select(
@@ -92,9 +88,12 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Cache the vectors of labelled rows, and the columns in `keep`, for the length of a block."""
     with cached(rows.select(LABEL, *keep, feature_vector(rows, spec))) as vectors:
-        sizes = vectors.groupBy(F.spark_partition_id()).count()
-        tasks, row_count = sizes.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-        yield TrainingSet(vectors, spec, row_count, max(tasks, 1))
+        row_count, partitions = vectors.count(), vectors.rdd.getNumPartitions()
+        if row_count == 0:
+            raise ValueError("there are no labelled rows to learn from")
+        tasks = min(partitions, math.ceil(row_count / _ROWS_WORTH_A_TASK))
+        merged = vectors.coalesce(tasks) if tasks < partitions else vectors
+        yield TrainingSet(merged, spec, row_count, tasks)
 
 
 def feature_vector(rows: DataFrame, spec: FeatureSpec) -> Column:
@@ -132,8 +131,6 @@ def _describe(features: Sequence[Feature], bins: int) -> dict:
     for position, (_, fill_value, categories) in enumerate(features):
         arity = max(len(categories), int(fill_value) + 1)
         if categories and arity <= bins and fill_value in range(arity):
-            declared = min(_SUBSET_SEARCH_TOO_SLOW.stop, bins)
-            declared = declared if arity in _SUBSET_SEARCH_TOO_SLOW else arity
-            nominal.append({"idx": position, "num_vals": declared})
+            nominal.append({"idx": position, "num_vals": arity})
     attributes = {"nominal": nominal} if nominal else {}
     return {"ml_attr": {"num_attrs": len(features), "attrs": attributes}}

@@ -46,7 +46,7 @@ def melt_texts(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 
 def column_name_of(columns: Sequence[str]) -> str:
     """Return the expression that turns a melted ``column_no`` back into the column's name."""
-    return f"{constant(list(columns), 'array<string>')}[column_no]"
+    return f"get({constant(list(columns), 'array<string>')}, column_no)"
 
 
 def one_row_per_column(

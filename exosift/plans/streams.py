@@ -50,7 +50,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set unreadable messages aside, so that they are not taken for empty planets; list them."""
     records, quarantine = scratch_table(spark, "records"), scratch_table(spark, "quarantine")
     log = feed(spark, data_dir)
-    _run_with_restart(log, ingest.store_or_quarantine, records=records, quarantine=quarantine)
+    _run_with_restart(log, ingest.store_or_quarantine, table=records, quarantine=quarantine)
     return quarantine.read().drop("payload")
 
 

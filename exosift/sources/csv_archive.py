@@ -14,16 +14,15 @@ from exosift.schema import CATALOG
 from exosift.sources.csv_export import is_blank
 from exosift.storage import temporary_folder
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 5_000
 
-# Write each line as it is. No line holds a line break, so with line breaks as the separator
-# and as the comment mark, nothing ever needs quoting.
+# Write each line as it is. No line holds a line break, so with line breaks as the separator,
+# the quote and the comment mark, nothing is ever quoted or escaped.
 _VERBATIM = {
     "header": "true",
     "sep": "\r",
     "comment": "\n",
-    "quote": "",
-    "escapeQuotes": "false",
+    "quote": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

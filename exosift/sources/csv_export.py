@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exosift.functions.sql import column_list, quote
-from exosift.functions.text_fields import converted, fits, narrowest_type
-from exosift.operators.columns import replace_columns
+from exosift.functions.text_fields import all_fit, converted, narrowest_type
+from exosift.operators.columns import cast_columns, replace_columns
 from exosift.operators.reshape import melt_texts, one_row_per_column
 from exosift.schema import CATALOG, Fields
 
@@ -55,7 +55,9 @@ class Export(NamedTuple):
         types = {
             name: declared.get(name) or found or "string" for name, found in self.inferred.items()
         }
-        return convert(self.fields, types)
+        # Inference has seen every value, so only columns with a misfit need checking again.
+        doubtful = {name: types.pop(name) for name in self.misfit_columns(declared)}
+        return convert(cast_columns(self.fields, types), doubtful)
 
 
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
@@ -103,8 +105,8 @@ def convert(fields: DataFrame, types: Fields) -> DataFrame:
 def read_checked(spark: SparkSession, path: str, declared: Fields = CATALOG) -> DataFrame:
     """Read the files under `path` with declared types, and judge every line.
 
-    Beside the typed columns come ``file_path``, ``fault`` (see `line_fault`) and, for faulty
-    lines only, ``line_text``.
+    Each line has its ``file_path`` and ``fault`` (see `line_fault`). A sound line has the typed
+    columns, and a faulty one has ``line_text`` instead.
     """
     reader = spark.read.schema(_as_text(declared)).options(**_LINE_OPTIONS, **_FILE_OPTIONS)
     untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -114,13 +116,17 @@ def read_checked(spark: SparkSession, path: str, declared: Fields = CATALOG) ->
         .select("*", "_metadata.file_path", line_fault(declared).alias("fault"))
         .withColumn("line_text", F.when(F.isnotnull("fault"), F.coalesce(_UNEVEN_LINE, rejoined)))
     )
-    return convert(judged.drop(_UNEVEN_LINE), declared)
+    typed = {
+        name: f"IF(fault IS NULL, CAST({quote(name)} AS {data_type}), NULL)"
+        for name, data_type in declared.items()
+    }
+    return replace_columns(judged.drop(_UNEVEN_LINE), typed)
 
 
 def split_lines(lines: DataFrame, names: Iterable[str] = CATALOG) -> DataFrame:
     """Add the fields of column ``line_text``, for lines that come from a table, not from files."""
     fields = F.from_csv("line_text", _as_text(names), _LINE_OPTIONS)
-    return lines.select("*", F.inline_outer(F.array(fields)))
+    return lines.withColumn("_fields", fields).select(*lines.columns, "_fields.*")
 
 
 def is_blank(line: str) -> Column:
@@ -131,16 +137,13 @@ def is_blank(line: str) -> Column:
 def line_fault(declared: Fields = CATALOG) -> Column:
     """Return 'short', 'long' or 'misfit' for a line that was split, or null if it is sound."""
     separators = f"""length(regexp_replace({_UNEVEN_LINE}, '"[^"]*+"?|[^,"]++', ''))"""
-    misfits = [
-        f"({quote(name)} IS NOT NULL AND NOT {fits(quote(name), data_type)})"
-        for name, data_type in declared.items()
-    ]
+    sound = all_fit({quote(name): data_type for name, data_type in declared.items()})
     return F.expr(
         f"""
         CASE
             WHEN {separators} + 1 < {len(declared)} THEN 'short'
             WHEN {_UNEVEN_LINE} IS NOT NULL THEN 'long'
-            WHEN {" OR ".join(misfits)} THEN 'misfit'
+            WHEN NOT {sound} THEN 'misfit'
         END"""
     )
 

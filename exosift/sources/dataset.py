@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from exosift.storage import Location
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 256 * 1024
 
 
@@ -18,10 +18,10 @@ def table_path(data_dir: str, table: str) -> str:
 def spread(frame: DataFrame, path: str, key: str) -> DataFrame:
     """Share the rows read from a small `path` among the cores.
 
-    Spark cannot split a Parquet row group, so an input smaller than a usual one may be scanned
-    by a single task. Larger inputs are left as they are and pay for no shuffle.
+    Spark cannot split a Parquet row group, so a small file is usually scanned by a single task.
+    Larger inputs, and those that come in enough files, pay for no shuffle.
     """
     spark = frame.sparkSession
-    size = Location(spark, path).size()
+    files, size = Location(spark, path).usage()
     tasks = min(math.ceil(size / _BYTES_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, key) if tasks > 1 and size < _ROW_GROUP_BYTES else frame
+    return frame.repartition(tasks, key) if tasks > files and size < _SMALL_INPUT_BYTES else frame

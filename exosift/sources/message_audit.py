@@ -8,11 +8,11 @@ from exosift.functions.json_fields import (
     content,
     from_variant,
     is_bare_nan,
-    is_clean,
+    is_readable,
     parse_framed,
 )
 from exosift.functions.sql import column_list, constant, quote
-from exosift.operators.reshape import melt, one_row_per_column
+from exosift.operators.reshape import melt, one_row_per_column, with_struct_fields
 from exosift.schema import RECORD, Fields
 from exosift.sources.messages import PAYLOAD_TEXT
 
@@ -71,6 +71,8 @@ def unknown_keys(messages: DataFrame, fields: Fields = RECORD) -> DataFrame:
 
 def _readable_as(messages: DataFrame, object_type: str) -> DataFrame:
     """Return the readable payloads, parsed, as column ``object``."""
-    parsed = parse_framed(PAYLOAD_TEXT, object_type)
-    frames = messages.selectExpr(f"explode(array({parsed})) AS frame")
-    return frames.where(is_clean("frame")).selectExpr(f"{content('frame')} AS object")
+    frames = messages.selectExpr(f"{PAYLOAD_TEXT} AS text").selectExpr(
+        "text", f"{parse_framed('text', object_type)} AS frame"
+    )
+    judged = with_struct_fields(frames, f"struct({is_readable('text', 'frame')} AS readable)")
+    return judged.where("readable").selectExpr(f"{content('frame')} AS object")

@@ -15,10 +15,10 @@ from exosift.functions.json_fields import (
     content,
     from_variant,
     is_clean,
+    is_readable,
     parse_framed,
 )
-from exosift.functions.sql import column_list, quote
-from exosift.operators.reshape import with_struct_fields
+from exosift.functions.sql import array, column_list, quote
 from exosift.schema import FLOATING_TYPES, RECORD, Fields, is_numeric
 
 PAYLOAD_TEXT = "try_validate_utf8(CAST(payload AS STRING))"
@@ -66,27 +66,41 @@ def decode(messages: DataFrame, fields: Fields = RECORD) -> DataFrame:
     """
     quick = parse_framed("_text", _object_type(fields, doubles_as="double"))
     careful = parse_framed("_text", _object_type(fields, doubles_as="variant"))
-    trusted = f"{is_clean('_quick')} AND NOT {_MAY_QUOTE_A_NUMBER}"
+    readable = is_readable("_text", "_careful")
+    fault = f"""
+        CASE
+            WHEN coalesce(length(payload), 0) = 0 THEN 'no_payload'
+            WHEN _text IS NULL THEN 'not_utf8'
+            WHEN _careful IS NOT NULL AND NOT {readable} THEN 'not_json_object'
+        END"""
+    kept = [quote(name) for name in messages.columns]
     parsed = (
         messages.selectExpr("*", f"{PAYLOAD_TEXT} AS _text")
         .selectExpr("*", f"{quick} AS _quick")
-        .selectExpr("*", f"IF({trusted}, NULL, {careful}) AS _careful")
+        .selectExpr("*", f"IF({_is_trusted('_quick', fields)}, NULL, {careful}) AS _careful")
+        # Every field depends on this generator's output, which stops later filters here.
+        # Pushed any further, they would parse each message over and over.
+        .selectExpr("*", f"explode_outer(array({fault})) AS fault")
         .selectExpr(
-            "*",
-            f"IF(_careful IS NULL, {content('_quick')}, NULL) AS _first",
-            f"IF({is_clean('_careful')}, {content('_careful')}, NULL) AS _second",
+            *kept,
+            "fault",
+            f"IF(fault IS NULL AND _careful IS NULL, {content('_quick')}, NULL) AS _first",
+            f"IF(fault IS NULL, {content('_careful')}, NULL) AS _second",
         )
     )
-    fault = """
-        CASE
-            WHEN _first IS NOT NULL OR _second IS NOT NULL THEN NULL
-            WHEN coalesce(length(payload), 0) = 0 THEN 'no_payload'
-            WHEN _text IS NULL THEN 'not_utf8'
-            ELSE 'not_json_object'
-        END AS fault"""
     values = [f"{_field(name, data_type)} AS {quote(name)}" for name, data_type in fields.items()]
-    decoded = with_struct_fields(parsed, f"struct({', '.join([fault, *values])})")
-    return decoded.drop("_text", "_quick", "_careful", "_first", "_second")
+    return parsed.selectExpr(*kept, "fault", *values)
+
+
+def _is_trusted(frame: str, fields: Fields) -> str:
+    """Return whether the quick parse is right. Only NaN and infinity can come from quoted text."""
+    magnitudes = [
+        f"abs({content(frame)}.{quote(name.upper())})"
+        for name, data_type in fields.items()
+        if data_type == "double"
+    ]
+    all_finite = f"array_max({array(['0D', *magnitudes])}) < double('inf')"
+    return f"{is_clean(frame)} AND ({all_finite} OR NOT {_MAY_QUOTE_A_NUMBER})"
 
 
 def _object_type(fields: Fields, doubles_as: str) -> str:

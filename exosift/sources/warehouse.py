@@ -42,8 +42,10 @@ class Table:
         return self.spark.table(_identifier(self.name))
 
     def ensure(self, fields: Fields) -> None:
-        """Create the database and the table where absent; fail if the table has other columns."""
-        if not self.spark.catalog.tableExists(_identifier(self.name)):
+        """Create the database and the table where absent; fail if it exists in another form."""
+        if self.spark.catalog.tableExists(_identifier(self.name)):
+            self._parquet_folder()
+        else:
             root = self.root()
             folder = Location(self.spark, latest_version(self.spark, root) or root)
             folder.make_folder()
@@ -72,7 +74,7 @@ class Table:
         are their files moved into the table. A call that follows a crash at any point finishes
         the moves instead of writing again. Returns whether `rows` was computed.
         """
-        folder = self._folder()
+        folder = self._parquet_folder()
         attempts = (folder / _APPEND_LOG / token).path
         written = latest_version(self.spark, attempts)
         is_new = written is None
@@ -101,7 +103,8 @@ class Table:
             f"ALTER TABLE {_identifier(self.name)} SET LOCATION {_path_literal(place.url)}"
         )
 
-    def _folder(self) -> Location:
+    def _parquet_folder(self) -> Location:
+        """Return where the table's files are now; fail unless they are plain Parquet."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(self.name)}").collect()
         details = {row.col_name: row.data_type for row in described}
         file_format = details.get("Provider", "") + details.get("Serde Library", "")

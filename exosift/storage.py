@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,12 +28,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @functools.cached_property
+    def _system(self) -> JavaObject:
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     @property
     def url(self) -> str:
         """The absolute path, with the scheme of its file system."""
@@ -48,9 +52,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
-    def size(self) -> int:
-        """Return the number of bytes stored here and below."""
-        return self._system.getContentSummary(self._handle).getLength()
+    def usage(self) -> tuple[int, int]:
+        """Return the number of files, and of bytes, stored here and below."""
+        summary = self._system.getContentSummary(self._handle)
+        return summary.getFileCount(), summary.getLength()
 
     def make_folder(self) -> None:
         """Create this folder, and its parents, if absent."""

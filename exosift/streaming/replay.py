@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from exosift.sources.topics import FolderTopic
 from exosift.storage import Location, temporary_folder
+from exosift.streaming.sinks import wait_until_idle
 
 _PREFIX = "instalment="
 
@@ -39,9 +40,7 @@ class Replay:
         try:
             for instalment in self.instalments():
                 self.deliver(instalment)
-                # The first wait may end on a look at the folder that began before the delivery.
-                query.processAllAvailable()
-                query.processAllAvailable()
+                wait_until_idle(query)
         finally:
             query.stop()
 

@@ -62,6 +62,13 @@ class StreamRun:
             StreamRun(self.checkpoint).start(source, lambda batch: None).awaitTermination()
 
 
+def wait_until_idle(query: StreamingQuery) -> None:
+    """Wait until a running query has processed everything that has arrived by now."""
+    # The first wait may end on a look at the source that began before the last arrival.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def append_to_folder(stream: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Append a stream to a Parquet folder that it has to itself."""
     return run.writer(stream).format("parquet").start(folder)
