@@ -69,3 +69,25 @@ def assert_same_table(actual, expected):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def saved_vector(record, features):
+    """Return a record's input to the models whose ``saved_features`` rows are given."""
+    vector = []
+    for feature in sorted(features, key=lambda feature: feature["feature_no"]):
+        value, categories = record[feature["column_name"]], feature["categories"]
+        if isinstance(value, str):
+            value = categories.index(value) if value in categories else None
+        vector.append(feature["fill_value"] if is_missing(value) else float(value))
+    return vector
+
+
+def path_through(nodes, vector):
+    """Return the nodes of a tree that a vector passes, from the root to its leaf."""
+    by_number = {node.node_no: node for node in nodes}
+    path = [by_number[0]]
+    while (node := path[-1]).left_child >= 0:
+        value = vector[node.feature_no]
+        goes_left = value in node.left_codes if node.left_codes else value <= node.threshold
+        path.append(by_number[node.left_child if goes_left else node.right_child])
+    return path
