@@ -11,7 +11,7 @@ from exosift.sources.csv_export import read_checked
 from exosift.sources.messages import decode
 from exosift.sources.topics import Topic
 from exosift.sources.warehouse import Table
-from exosift.storage import cached, new_version
+from exosift.storage import Location, cached, unique_name
 from exosift.streaming.sinks import MicroBatch, StreamRun, append_to_folder, append_to_table
 
 
@@ -19,7 +19,8 @@ def load_export(csv_path: str, accepted: Table, quarantine: Table) -> None:
     """Load an export under the catalog's types, replacing an earlier load.
 
     Sound lines become rows of `accepted`, after their ``file_name``. Every other line goes to
-    `quarantine` with its ``file_name`` and ``reason``. One pass over the files writes both.
+    `quarantine` with its ``file_name`` and ``reason``. One pass over the files writes both,
+    so the two tables must lie on the same file system.
     """
     spark = accepted.spark
     accepted.ensure({"file_name": "string", **CATALOG})
@@ -31,10 +32,12 @@ def load_export(csv_path: str, accepted: Table, quarantine: Table) -> None:
             "accepted": F.isnull("fault"),
         }
     )
-    with new_version(spark, f"{accepted.root()}/_loads") as version:
-        lines.drop("file_path", "fault").write.partitionBy("accepted").parquet(version)
-    quarantine.point_at(f"{version}/accepted=false")
-    accepted.point_at(f"{version}/accepted=true")
+    staged = Location(spark, accepted.root()) / unique_name("_load")
+    lines.drop("file_path", "fault").write.partitionBy("accepted").parquet(staged.path)
+    for table, part in ((quarantine, "accepted=false"), (accepted, "accepted=true")):
+        with table.next_version() as version:
+            if (staged / part).exists():
+                (staged / part).move_to(version)
 
 
 def decode_to_folder(topic: Topic, folder: str, run: StreamRun) -> StreamingQuery:

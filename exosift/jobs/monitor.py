@@ -19,7 +19,7 @@ from exosift.sources.messages import decode
 from exosift.sources.topics import Topic
 from exosift.sources.warehouse import Table
 from exosift.streaming.sinks import StreamRun
-from exosift.streaming.state import FEW_KEYS, MANY_KEYS, keep_current
+from exosift.streaming.state import keep_current
 
 
 def track_confusion(topic: Topic, model_path: str, table: Table, run: StreamRun) -> StreamingQuery:
@@ -28,7 +28,7 @@ def track_confusion(topic: Topic, model_path: str, table: Table, run: StreamRun)
         f"{LABEL} AS true_class", "prediction AS predicted_class"
     )
     counts = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("message_count"))
-    return keep_current(counts, pairs.columns, table, run, FEW_KEYS)
+    return keep_current(counts, pairs.columns, table, run)
 
 
 def track_hours(topic: Topic, model_path: str, table: Table, run: StreamRun) -> StreamingQuery:
@@ -43,7 +43,7 @@ def track_hours(topic: Topic, model_path: str, table: Table, run: StreamRun) ->
             F.avg(F.greatest(*PROBABILITIES)).alias("mean_confidence"),
         )
     )
-    return keep_current(hours, ["hour_start", "prediction"], table, run, FEW_KEYS)
+    return keep_current(hours, ["hour_start", "prediction"], table, run)
 
 
 def track_means(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
@@ -51,14 +51,14 @@ def track_means(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
     columns = numeric_candidates(RECORD)
     statistics = aggregate_numbers(_records(topic, columns), columns)
     named = statistics.selectExpr(f"{column_name_of(columns)} AS column_name", "*")
-    return keep_current(named, ["column_name"], table, run, FEW_KEYS)
+    return keep_current(named, ["column_name"], table, run)
 
 
 def track_categories(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
     """Count the messages that hold each text, for every text field of the record."""
     columns = text_candidates(RECORD)
     counts = count_categories(_records(topic, columns), columns).where("category IS NOT NULL")
-    return keep_current(counts, ["column_name", "category"], table, run, MANY_KEYS)
+    return keep_current(counts, ["column_name", "category"], table, run, many_keys=True)
 
 
 def _records(topic: Topic, columns: list[str]) -> DataFrame:

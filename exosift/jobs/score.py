@@ -11,7 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from exosift.models.classifier import DECISION_TREE, PROBABILITIES, Scorer
 from exosift.models.features import FeatureSpec
+from exosift.models.preparation import Preparation
 from exosift.models.store import SavedModels
+from exosift.models.trees import Tree
+from exosift.operators.categories import MAX_LEADING_CODES
 from exosift.schema import KEY, RECORD
 from exosift.sources.messages import decode
 from exosift.sources.topics import Topic
@@ -84,14 +87,9 @@ def score_topic_refitting(
     """Score each micro-batch with the saved tree, but with fills and codes learned from itself.
 
     Predictions then depend on how the stream is cut, so `score_topic` is the better default.
-    Codes beyond those that the tree tests all take the same way through it. They need not be
-    told apart, which keeps what is learned small however many texts a batch has.
     """
     saved = SavedModels(topic.spark, model_path).scorer()
-    columns = saved.features.columns
     fields = saved.message_fields("p_name")
-    texts = [feature_no for feature_no, name in enumerate(columns) if fields[name] == "string"]
-    codes = saved.model.codes_told_apart(texts)
     stored = {
         "message_id": "bigint",
         "batch_no": "int",
@@ -103,11 +101,26 @@ def score_topic_refitting(
 
     def score(batch: MicroBatch) -> None:
         with cached(batch.rows) as records:
-            scorer = Scorer(FeatureSpec.fit(records, columns, codes), saved.model)
-            table.append_once(scorer.score(records).selectExpr(*stored), batch.token)
+            scored = _score_refitted(records, saved.features.columns, saved.model)
+            table.append_once(scored.selectExpr(*stored), batch.token)
 
-    records = decode(topic.read_stream(), fields).selectExpr("message_id", "batch_no", *fields)
-    return run.start(records, score)
+    stream = decode(topic.read_stream(), fields).selectExpr("message_id", "batch_no", *fields)
+    return run.start(stream, score)
+
+
+def _score_refitted(records: DataFrame, columns: Sequence[str], tree: Tree) -> DataFrame:
+    """Score records with a tree whose input `columns` are filled and coded from the records.
+
+    Codes beyond those that the tree tests all take the same way through it. Usually it tests
+    few, and only those are learned. Otherwise every text of the batch is ranked.
+    """
+    texts = [feature_no for feature_no, name in enumerate(columns) if RECORD[name] == "string"]
+    codes = tree.codes_told_apart(texts)
+    if codes <= MAX_LEADING_CODES:
+        return Scorer(FeatureSpec.fit(records, columns, codes), tree).score(records)
+    preparation = Preparation.fit(records.select(*columns))
+    scored = tree.score(preparation.transform(records, "message_id"), columns)
+    return records.join(scored.drop(*columns), "message_id")
 
 
 def score_first_copies(

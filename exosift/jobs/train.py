@@ -8,13 +8,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from exosift.functions.sql import quote
-from exosift.models.classifier import DECISION_TREE, MODEL_NAMES
+from exosift.models.classifier import DECISION_TREE, MODEL_NAMES, Scorer
 from exosift.models.export import export_model
 from exosift.models.features import FeatureSpec
-from exosift.models.store import save_models
-from exosift.models.training import MAX_BINS, predict_each, training_set
+from exosift.models.store import SavedModels, save_models
+from exosift.models.training import MAX_BINS, predict, predict_each, training_set
 from exosift.models.tuning import fit_tuned_tree
 from exosift.operators.columns import labelled, select_by_role
+from exosift.operators.correlation import correlate
 from exosift.operators.metrics import WEIGHTED_METRICS, tally_models, with_overall_metrics
 from exosift.operators.profile import count_gaps
 from exosift.operators.selection import select_features
@@ -49,7 +50,8 @@ def learn_features(rows: DataFrame, columns: Sequence[str]) -> FeatureSpec:
     named = zip(spec.values(dict(rows.dtypes)), spec.columns)
     prepared = rows.selectExpr(LABEL, *(f"{value} AS {quote(name)}" for value, name in named))
     means = {name: fill for name, fill, categories in spec.features if not categories}
-    return spec.subset(select_features(prepared, spec.columns, LABEL, means).features)
+    correlations = correlate(prepared, spec.columns, means)
+    return spec.subset(select_features(prepared, correlations, LABEL).features)
 
 
 def train_from_export(
@@ -95,13 +97,28 @@ def train_from_export(
 
 def retrain_for_messages(catalog: DataFrame, model_path: str) -> None:
     """Fit a tree on all labelled rows, using only what a message carries, and save it."""
-    spark = catalog.sparkSession
     columns = candidates(RECORD)
-    rows = labelled(catalog).select(KEY, LABEL, *columns)
-    spec = learn_features(rows, columns)
+    rows = labelled(catalog).selectExpr(LABEL, *columns)
+    fit_and_save_tree(rows, learn_features(rows, columns), model_path)
+
+
+def fit_and_save_tree(rows: DataFrame, spec: FeatureSpec, model_path: str) -> Scorer:
+    """Fit a tree on labelled rows and save it, superseding an older save.
+
+    Returns the tree as loaded again, after checking that it predicts as the fitted one does.
+    """
+    spark = rows.sparkSession
     with training_set(rows, spec) as training:
-        tree = export_model(spark, training.fit(DECISION_TREE))
-    save_models(spark, model_path, spec, {DECISION_TREE: tree}, {"row_count": training.row_count})
+        fitted = training.fit(DECISION_TREE)
+    details = {"row_count": training.row_count}
+    save_models(spark, model_path, spec, {DECISION_TREE: export_model(spark, fitted)}, details)
+
+    loaded = SavedModels(spark, model_path).scorer()
+    before = predict(fitted, rows, spec).selectExpr(*spec.columns, "prediction AS before_saving")
+    changed = loaded.score(before).where("prediction != before_saving").count()
+    if changed:
+        raise RuntimeError(f"the tree saved at {model_path} changes {changed} predictions")
+    return loaded
 
 
 def _describe_input(export: Export, table: DataFrame, columns: Sequence[str]) -> dict[str, Any]:

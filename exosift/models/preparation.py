@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exosift.functions.sql import quote
 from exosift.operators.categories import INDEXED_SUFFIX, Vocabulary
-from exosift.operators.correlation import VERDICT_FIELDS, Verdict
+from exosift.operators.correlation import VERDICT_FIELDS, Correlations, Verdict, correlate
 from exosift.operators.fill import Fills, fill_gaps, fill_with_group_means, mean_fills
 from exosift.operators.reshape import column_name_of, melt_numbers, small_frame
 from exosift.operators.selection import FEATURE_COUNT, select_features
@@ -28,7 +28,7 @@ from exosift.schema import (
     text_candidates,
 )
 from exosift.session import run_side_by_side
-from exosift.storage import latest_version, materialize, new_version
+from exosift.storage import latest_version, new_version
 
 
 def scoring_fields(dropped: Sequence[str] = REDUNDANT_COLUMNS) -> Fields:
@@ -66,8 +66,8 @@ class Preparation:
     def fit_and_select(cls, rows: DataFrame, keep: int = FEATURE_COUNT) -> "Preparation":
         """Fit on labelled rows, prune redundant columns and keep the best by chi-square test."""
         whole = cls.fit(rows)
-        prepared = materialize(whole.transform(rows, KEY, [LABEL]), "prepared")
-        features, dropped = select_features(prepared, whole.features, LABEL, whole.fills, keep)
+        filled = fill_gaps(rows, whole.fills)
+        features, dropped = select_features(filled, whole.correlations(rows), LABEL, keep)
         fills = {name: fill for name, fill in whole.fills.items() if name in features}
         texts = [name for name in features if name not in fills]
         return cls(features, fills, whole.vocabulary.subset(texts), dropped)
@@ -99,6 +99,10 @@ class Preparation:
         names = {name + INDEXED_SUFFIX: name for name in self.vocabulary.extents}
         return fill_gaps(coded.withColumnsRenamed(names), self.fills).selectExpr(*shown)
 
+    def correlations(self, rows: DataFrame) -> Correlations:
+        """Correlate the prepared features of the catalog rows that this was fitted on."""
+        return correlate(self.transform(rows, KEY), self.features, self.fills)
+
     def feature_table(self, rows: DataFrame, row_key: str, keep: Sequence[str] = ()) -> DataFrame:
         """Melt the prepared rows into ``feature_no``, ``column_name`` and ``feature_value``."""
         cells = melt_numbers(self.transform(rows, row_key, keep), self.features, [row_key, *keep])

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import (
     ClassificationModel,
@@ -47,7 +47,7 @@ _ESTIMATORS = {
 }
 
 # Every task ships a histogram per tree node, which only pays off from about this many rows.
-_ROWS_WORTH_A_TASK = 30_000
+_ROWS_WORTH_A_TASK = 3_000
 
 
 @dataclass(frozen=True)
@@ -57,13 +57,18 @@ class TrainingSet:
     vectors: DataFrame
     spec: FeatureSpec
     row_count: int
-    tasks: int
 
-    @property
-    def concurrent_fits(self) -> int:
-        """How many fits it takes to keep all cores busy, also while one of them is planning."""
+    def shared_by(self, fits: int) -> tuple["TrainingSet", int]:
+        """Return the set laid out for several fits, and how many of them should run at once.
+
+        Small sets are fitted all at once, each in few tasks. A large one fills the cluster by
+        itself, so two fits suffice: one computes while the other plans its next level.
+        """
         cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(cores / self.tasks) + 1
+        tasks = math.ceil(self.row_count / (_ROWS_WORTH_A_TASK * fits))
+        if tasks >= cores:
+            return self, 2
+        return replace(self, vectors=self.vectors.coalesce(tasks)), fits
 
     def fit(self, name: str = DECISION_TREE, **settings: int) -> ClassificationModel:
         """Fit one classifier. `settings` are MLlib parameters that override the defaults."""
@@ -79,7 +84,7 @@ class TrainingSet:
     def fit_each(self, names: Sequence[str]) -> dict[str, ClassificationModel]:
         """Fit several classifiers side by side."""
         spark = self.vectors.sparkSession
-        return dict(zip(names, map_concurrently(spark, self.fit, names, self.concurrent_fits)))
+        return dict(zip(names, map_concurrently(spark, self.fit, names, len(names))))
 
 
 @contextmanager
@@ -87,23 +92,30 @@ def training_set(
     rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()
 ) -> Iterator[TrainingSet]:
     """Cache the vectors of labelled rows, and the columns in `keep`, for the length of a block."""
-    with cached(rows.select(LABEL, *keep, feature_vector(rows, spec))) as vectors:
-        row_count, partitions = vectors.count(), vectors.rdd.getNumPartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    examples = rows.select(LABEL, *keep, _feature_array(rows, spec))
+    if examples.rdd.getNumPartitions() < cores:
+        # Sorted, because a forest's random draws follow the order of the rows.
+        examples = examples.repartition(cores).sortWithinPartitions(*examples.columns)
+    with cached(examples.withColumn("features", array_to_vector("features"))) as vectors:
+        row_count = vectors.count()
         if row_count == 0:
             raise ValueError("there are no labelled rows to learn from")
-        tasks = min(partitions, math.ceil(row_count / _ROWS_WORTH_A_TASK))
-        merged = vectors.coalesce(tasks) if tasks < partitions else vectors
-        yield TrainingSet(merged, spec, row_count, tasks)
+        tasks = math.ceil(row_count / _ROWS_WORTH_A_TASK)
+        yield TrainingSet(vectors.coalesce(tasks) if tasks < cores else vectors, spec, row_count)
+
+
+def _feature_array(rows: DataFrame, spec: FeatureSpec) -> Column:
+    return F.expr(array(spec.values(dict(rows.dtypes)))).alias("features")
 
 
-def feature_vector(rows: DataFrame, spec: FeatureSpec) -> Column:
-    """Return the rows' features as a dense MLlib vector named ``features``."""
-    return array_to_vector(F.expr(array(spec.values(dict(rows.dtypes))))).alias("features")
+def _feature_vector(rows: DataFrame, spec: FeatureSpec) -> Column:
+    return array_to_vector(_feature_array(rows, spec)).alias("features")
 
 
 def predict(model: ClassificationModel, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add a fitted model's probabilities and ``prediction`` to unprepared rows."""
-    scored = model.transform(rows.select("*", feature_vector(rows, spec)))
+    scored = model.transform(rows.select("*", _feature_vector(rows, spec)))
     shares = scored.withColumn("shares", vector_to_array("probability")).selectExpr(
         *rows.columns, *(f"shares[{each}] AS {name}" for each, name in zip(CLASSES, PROBABILITIES))
     )
@@ -114,7 +126,7 @@ def predict_each(
     models: Mapping[str, ClassificationModel], rows: DataFrame, spec: FeatureSpec
 ) -> DataFrame:
     """Return the rows' labels beside one column of predictions per model, under its name."""
-    scored = rows.select(LABEL, feature_vector(rows, spec))
+    scored = rows.select(LABEL, _feature_vector(rows, spec))
     for name, model in models.items():
         outputs = {model.predictionCol: name, model.rawPredictionCol: "", model.probabilityCol: ""}
         scored = model.transform(scored, outputs)

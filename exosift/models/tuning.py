@@ -47,6 +47,8 @@ def cross_validate(
     fold_sizes = dict(training.vectors.groupBy("fold_no").count().collect())
     if set(fold_sizes) != set(range(folds)):
         raise ValueError(f"each of the {folds} folds needs rows, but they have {fold_sizes}")
+    trials = list(itertools.product(leaf_sizes, range(folds)))
+    training, threads = training.shared_by(len(trials))
 
     def validate(trial: tuple[int, int]) -> dict[int, float]:
         min_rows, fold = trial
@@ -67,8 +69,7 @@ def cross_validate(
 
         return {depth: correct(depth) / fold_sizes[fold] for depth in depths}
 
-    trials = list(itertools.product(leaf_sizes, range(folds)))
-    results = dict(zip(trials, map_concurrently(spark, validate, trials, training.concurrent_fits)))
+    results = dict(zip(trials, map_concurrently(spark, validate, trials, threads)))
     return [
         SettingScore(depth, min_rows, [results[min_rows, fold][depth] for fold in range(folds)])
         for depth, min_rows in itertools.product(depths, leaf_sizes)

@@ -18,6 +18,9 @@ from exosift.operators.reshape import column_name_of, melt_texts
 
 INDEXED_SUFFIX = "_indexed"
 
+# Up to this rank Spark, by default, cuts a ranking short in each task before it shuffles.
+MAX_LEADING_CODES = 1000
+
 _ENTRY_COLUMNS = "column_name string, category string, row_count bigint, code bigint"
 _BYTES_PER_ENTRY = 64
 
@@ -46,6 +49,8 @@ def leading_categories(
 
     Every task passes on only its own leading texts, so the final sort is small.
     """
+    if codes > MAX_LEADING_CODES:
+        raise ValueError(f"more than {MAX_LEADING_CODES} codes need a Vocabulary")
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "category")
     leading = (
         count_categories(frame, columns)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exosift.functions.sql import quote
+from exosift.operators.reshape import small_frame
 from exosift.storage import materialize
 
 _COPIES_PER_TASK = 100_000
@@ -37,7 +38,9 @@ def number_within(
     )
     earlier = F.sum("size").over(Window.partitionBy(*groups).orderBy("_block")) - F.col("size")
     shifts = spans.select(*groups, "_block", (earlier - F.col("first_row")).alias("_shift"))
-    shifted = blocks.join(F.broadcast(shifts) if few_groups else shifts, [*groups, "_block"])
+    if few_groups:
+        shifts = F.broadcast(small_frame(frame.sparkSession, shifts.collect(), dict(shifts.dtypes)))
+    shifted = blocks.join(shifts, [*groups, "_block"])
     return shifted.select(*frame.columns, F.expr("_row + _shift").alias(name))
 
 

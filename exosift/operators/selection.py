@@ -10,8 +10,7 @@ from exosift.functions.chi_square import upper_tail
 from exosift.functions.numbers import cuts_below
 from exosift.functions.sql import double
 from exosift.operators.columns import replace_columns
-from exosift.operators.correlation import correlate
-from exosift.operators.fill import Fills
+from exosift.operators.correlation import Correlations
 from exosift.operators.quantiles import find_quantiles
 from exosift.operators.reshape import melt_numbers, melt_texts, small_frame
 
@@ -108,14 +107,13 @@ def cut_at_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def select_features(
-    prepared: DataFrame, columns: Sequence[str], label: str, means: Fills, keep: int = FEATURE_COUNT
+    filled: DataFrame, correlations: Correlations, label: str, keep: int = FEATURE_COUNT
 ) -> Selection:
-    """Drop the redundant ones among filled and coded columns, and keep the best of the rest.
+    """Drop the redundant ones among the correlated columns, and keep the best of the rest.
 
-    `means` holds the fills of the numeric columns.
+    Texts in `filled` need not be coded, since codes only rename their categories.
     """
-    verdicts = correlate(prepared, columns, means).find_redundant()
-    dropped = [verdict.column_name for verdict in verdicts if verdict.dropped]
-    remaining = [name for name in columns if name not in dropped]
-    best = {test.column_name for test in rank_by_chi_square(prepared, remaining, label)[:keep]}
+    dropped = [verdict.column_name for verdict in correlations.find_redundant() if verdict.dropped]
+    remaining = [name for name in correlations.columns if name not in dropped]
+    best = {test.column_name for test in rank_by_chi_square(filled, remaining, label)[:keep]}
     return Selection([name for name in remaining if name in best], dropped)

@@ -12,7 +12,6 @@ from exosift.models.preparation import (
 from exosift.models.store import SavedModels
 from exosift.operators.categories import Vocabulary, assign_codes, count_categories
 from exosift.operators.columns import labelled, number_list, select_by_role
-from exosift.operators.correlation import correlate
 from exosift.operators.fill import fill_constant
 from exosift.operators.selection import cut_at_quartiles, rank_by_chi_square, ranking_table
 from exosift.plans.common import CSV_LINE_TABLE, feed_records, read_catalog, read_table
@@ -56,9 +55,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the candidates that correlate beyond 0.9 with an earlier one, and save that list."""
     catalog = read_catalog(spark, data_dir)
-    preparation = Preparation.fit(catalog)
-    prepared = preparation.transform(catalog, KEY)
-    verdicts = correlate(prepared, preparation.features, preparation.fills).find_redundant()
+    verdicts = Preparation.fit(catalog).correlations(catalog).find_redundant()
     return save_drop_list(spark, verdicts, scratch_path(spark, "drop_list"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exosift.functions.sql import column_list, constant
+from exosift.jobs.train import fit_and_save_tree
 from exosift.models.classifier import (
     DECISION_TREE,
     LOGISTIC_REGRESSION,
@@ -93,11 +94,8 @@ def export_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_and_export_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree on all labelled rows, save it, load it again and list its nodes."""
     rows, spec = _split_rows(spark, data_dir)
-    with training_set(rows, spec) as training:
-        tree = export_model(spark, training.fit(DECISION_TREE))
-    path = scratch_path(spark, "model")
-    save_models(spark, path, spec, {DECISION_TREE: tree})
-    return small_frame(spark, SavedModels(spark, path).model(DECISION_TREE).nodes, NODE_FIELDS)
+    loaded = fit_and_save_tree(rows, spec, scratch_path(spark, "model"))
+    return small_frame(spark, loaded.model.nodes, NODE_FIELDS)
 
 
 def tune_tree_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,5 +122,7 @@ def _field(name: str, data_type: str) -> str:
     if is_numeric(data_type):
         return from_variant(value, data_type)
     if data_type == "string":
-        return f"IF({value} = {BARE_NAN_AS_TEXT}, 'NaN', {value})"
+        # Text that itself reads "NaN" with quotes has them escaped in the payload.
+        was_bare = rf"{value} = {BARE_NAN_AS_TEXT} AND NOT contains(string(payload), 'NaN\\')"
+        return f"IF({was_bare}, 'NaN', {value})"
     return text_fields.converted(value, data_type)

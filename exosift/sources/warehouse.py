@@ -4,7 +4,9 @@ Spark's own file sink is not enough for a shared table: its log hides the rows t
 writers put there, and it cannot feed two tables from one pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from exosift.storage import Location, latest_version, new_version
 # Readers skip folders whose names start with an underscore.
 _APPEND_LOG = "_appends"
 
+_CONCURRENT_MOVES = 32
+
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is absent."""
@@ -44,18 +48,17 @@ class Table:
     def ensure(self, fields: Fields) -> None:
         """Create the database and the table where absent; fail if it exists in another form."""
         if self.spark.catalog.tableExists(_identifier(self.name)):
-            self._parquet_folder()
-        else:
-            root = self.root()
-            folder = Location(self.spark, latest_version(self.spark, root) or root)
-            folder.make_folder()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {_identifier(self.name)} ({column_list(fields)}) "
-                f"USING parquet LOCATION {_path_literal(folder.url)}"
-            )
-        found = self.spark.table(_identifier(self.name)).dtypes
-        if column_list(dict(found)).lower() != column_list(fields).lower():
-            raise ValueError(f"table {self.name} has the columns {found}, not {dict(fields)}")
+            found, _ = self._describe()
+            if column_list(found).lower() != column_list(fields).lower():
+                raise ValueError(f"table {self.name} has the columns {found}, not {dict(fields)}")
+            return
+        root = self.root()
+        folder = Location(self.spark, latest_version(self.spark, root) or root)
+        folder.make_folder()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_identifier(self.name)} ({column_list(fields)}) "
+            f"USING parquet LOCATION {_path_literal(folder.url)}"
+        )
 
     def root(self) -> str:
         """Return the folder for the table's files and versions, creating its database if absent."""
@@ -74,43 +77,54 @@ class Table:
         are their files moved into the table. A call that follows a crash at any point finishes
         the moves instead of writing again. Returns whether `rows` was computed.
         """
-        folder = self._parquet_folder()
+        _, folder = self._describe()
         attempts = (folder / _APPEND_LOG / token).path
         written = latest_version(self.spark, attempts)
         is_new = written is None
         if is_new:
             with new_version(self.spark, attempts) as written:
+                # A partitioned write leaves no empty file behind when there are no rows.
                 rows.withColumn("_part", F.lit(0)).write.partitionBy("_part").parquet(written)
-        # A partitioned write leaves no empty file behind when there are no rows.
         files = Location(self.spark, written) / "_part=0"
-        for name in files.names():
-            if not (folder / name).exists():
-                (files / name).move_to(folder / name)
+
+        def move_in(name: str) -> None:
+            target = folder / name
+            if not target.exists():
+                (files / name).move_to(target)
+
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(move_in, files.names()))
         return is_new
 
     def replace(self, rows: DataFrame) -> None:
         """Write rows as a new version, and switch the table over once all are stored."""
         self.ensure(dict(rows.dtypes))
-        with new_version(self.spark, self.root()) as version:
-            rows.write.parquet(version)
-        self.point_at(version)
-
-    def point_at(self, folder: str) -> None:
-        """Make the table show the Parquet files in `folder`. Its earlier files stay in place."""
-        place = Location(self.spark, folder)
-        place.make_folder()
+        with self.next_version() as version:
+            rows.write.parquet(version.path)
+
+    @contextmanager
+    def next_version(self) -> Iterator[Location]:
+        """Yield an unused path, whose files the table shows if the block succeeds.
+
+        The table's earlier files stay in place.
+        """
+        with new_version(self.spark, self.root()) as path:
+            version = Location(self.spark, path)
+            yield version
         self.spark.sql(
-            f"ALTER TABLE {_identifier(self.name)} SET LOCATION {_path_literal(place.url)}"
+            f"ALTER TABLE {_identifier(self.name)} SET LOCATION {_path_literal(version.url)}"
         )
 
-    def _parquet_folder(self) -> Location:
-        """Return where the table's files are now; fail unless they are plain Parquet."""
+    def _describe(self) -> tuple[Fields, Location]:
+        """Return the columns and the current folder; fail unless the files are plain Parquet."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(self.name)}").collect()
-        details = {row.col_name: row.data_type for row in described}
+        lines = [(row.col_name, row.data_type) for row in described]
+        end_of_columns = lines.index(("", ""))
+        columns, details = dict(lines[:end_of_columns]), dict(lines[end_of_columns:])
         file_format = details.get("Provider", "") + details.get("Serde Library", "")
-        if "parquet" not in file_format.lower() or "# Partition Information" in details:
+        if "parquet" not in file_format.lower() or "# Partition Information" in columns:
             raise ValueError(f"{self.name} is not an unpartitioned Parquet table")
-        return Location(self.spark, details["Location"])
+        return columns, Location(self.spark, details["Location"])
 
 
 @dataclass(frozen=True)

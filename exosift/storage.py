@@ -16,6 +16,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from exosift.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _VERSION_NAME = re.compile(r"v(\d{8})-\w+")
@@ -54,6 +56,8 @@ class Location:
 
     def usage(self) -> tuple[int, int]:
         """Return the number of files, and of bytes, stored here and below."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
         summary = self._system.getContentSummary(self._handle)
         return summary.getFileCount(), summary.getLength()
 
@@ -82,10 +86,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     The cluster names that folder in ``spark.checkpoint.dir``. Only a local session may leave
     it unset, and then gets a temporary folder that goes away with the process.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _local_scratch()
     return f"{shared.rstrip('/')}/{unique_name(purpose)}"
@@ -110,11 +113,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame once into shared scratch space, where it outlives any executor."""
+    """Compute a frame once into a new scratch folder, where it outlives any executor.
+
+    The folder is removed when the application ends.
+    """
     spark = frame.sparkSession
-    path = scratch_path(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = Location(spark, scratch_path(spark, purpose))
+    frame.write.parquet(folder.path)
+    folder._system.deleteOnExit(folder._handle)
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from exosift.session import temporary_settings
+from exosift.session import is_local, temporary_settings
 from exosift.sources.warehouse import KeyedTable, Table
 from exosift.streaming.sinks import MicroBatch, StreamRun, compact_now_and_then
 
 REVISION = "revision"
 
-# State with few keys needs one partition; each further one adds files to every micro-batch.
-FEW_KEYS = {"spark.sql.shuffle.partitions": "1"}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that grows with the data lives off the heap, and only its changes are checkpointed.
-MANY_KEYS = {
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,12 +33,14 @@ def keep_current(
     keys: Sequence[str],
     table: Table,
     run: StreamRun,
-    state_settings: dict[str, str],
+    *,
+    many_keys: bool = False,
 ) -> StreamingQuery:
     """Keep `table` equal to a streaming aggregate by `keys`, writing only the rows that change.
 
-    Column ``revision`` tells which micro-batch changed a row last. The table belongs to its
-    checkpoint: a new checkpoint needs a new table.
+    Set `many_keys` if their number grows with the data. Column ``revision`` tells which
+    micro-batch changed a row last. The table belongs to its checkpoint: a new checkpoint needs
+    a new table.
     """
     keyed = KeyedTable(table, keys, [REVISION])
     keyed.ensure({**dict(aggregate.dtypes), REVISION: "bigint"})
@@ -49,7 +50,7 @@ def keep_current(
         _append_and_advance_state(keyed.revisions, changes, batch.token)
         compact_now_and_then(keyed, batch)
 
-    return _start_with_state(aggregate, store, run, state_settings)
+    return _start_with_state(aggregate, store, run, many_keys)
 
 
 def append_first_copies(
@@ -74,17 +75,22 @@ def append_first_copies(
     def store(batch: MicroBatch) -> None:
         _append_and_advance_state(table, batch.rows, batch.token)
 
-    return _start_with_state(new, store, run, MANY_KEYS)
+    return _start_with_state(new, store, run, many_keys=True)
 
 
 def _start_with_state(
-    stream: DataFrame,
-    handle: Callable[[MicroBatch], None],
-    run: StreamRun,
-    settings: dict[str, str],
+    stream: DataFrame, handle: Callable[[MicroBatch], None], run: StreamRun, many_keys: bool
 ) -> StreamingQuery:
-    """Start in update mode. A stream copies the session's settings at the moment it starts."""
-    with temporary_settings(stream.sparkSession, settings):
+    """Start in update mode. A stream copies the session's settings at the moment it starts.
+
+    Every partition of the state writes files in every micro-batch. So few keys get a single
+    partition, and a local session gets one per core. A cluster's own setting is left alone.
+    """
+    spark = stream.sparkSession
+    settings = dict(_LARGE_STATE) if many_keys else {_PARTITIONS: "1"}
+    if many_keys and is_local(spark):
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, settings):
         return run.start(stream, handle, mode="update")
 
 

@@ -32,6 +32,7 @@ READABLE = {
     b'{"X": "-Infinity"}': {},
     b'{"X": "", "D": ""}': {},
     b'{"X": NaN, "T": "NaN"}': {"x": NAN, "t": "NaN"},
+    b'{"T": "\\"NaN\\""}': {"t": '"NaN"'},
     b'{"X": 1, "X": "one", "N": "two", "N": 2, "T": "a", "T": null}': {"n": 2},
     b'{"X": {"X": 1}, "N": [[1], {"N": 2}], "T": ["a"], "other": {"T": "b"}}': {"t": '["a"]'},
     b'{"N": {"twice": 1, "twice": 2}, "T": "kept"}': {"t": "kept"},

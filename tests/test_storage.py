@@ -84,8 +84,9 @@ def test_an_append_that_broke_off_is_finished_without_doubling(spark, new_table,
     move = Location.move_to
 
     def move_one_then_fail(source, target):
+        if "part-00000" not in source.path:
+            raise OSError("process lost")
         move(source, target)
-        raise OSError("process lost")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "move_to", move_one_then_fail)

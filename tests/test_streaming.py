@@ -94,6 +94,20 @@ def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_repeat(topic, new_
     assert stored(table, "p_name") == [("small",)] * 2
 
 
+@pytest.mark.parametrize("last_left", [2, 1100, 1200])
+def test_refitting_codes_texts_exactly_as_far_as_the_tree_looks(
+    spark, topic, new_table, run, tmp_path, last_left
+):
+    root, *leaves = SMALL_IS_HABITABLE.nodes
+    tree = Tree([root._replace(threshold=last_left + 0.5), *leaves])
+    path, table = str(tmp_path / "model"), new_table()
+    save_models(spark, path, FeatureSpec([Feature("p_name", 1.0, ["x"])]), {DECISION_TREE: tree})
+    send(topic, {code: {"P_NAME": f"{code:04}"} for code in range(1200)} | {1200: {}})
+    score.score_topic_refitting(topic, path, table, run).awaitTermination()
+    expected = [(code, int(code <= last_left)) for code in range(1201)]
+    assert stored(table, "message_id", "prediction") == expected
+
+
 def test_an_empty_batch_writes_nothing(topic, model, new_table, run):
     table = new_table()
     send(topic, {1: SMALL}, name="another topic")
