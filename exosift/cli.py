@@ -45,6 +45,8 @@ _OPTIONS = {
     "--catalog": {"required": True, "help": "the planet catalog in Parquet"},
     "--data": {"required": True, "help": "data folder with one <table>.parquet per table"},
     "--model": {"required": True, "help": "folder of the saved model"},
+    "--tree": {"required": True, "help": "folder of a tree that MLlib saved"},
+    "--features": {"required": True, "nargs": "+", "help": "the tree's input columns, in order"},
     "--messages": {"required": True, "help": "kafka://host:port, or the path of a message log"},
     "--table": {"required": True, "help": "output table, as [database.]table"},
     "--quarantine": {"required": True, "help": "table for faulty input"},
@@ -90,6 +92,11 @@ def _retrain(spark: SparkSession, args: Arguments) -> None:
     train.retrain_for_messages(spark.read.parquet(args.catalog), args.model)
 
 
+def _import_tree(spark: SparkSession, args: Arguments) -> None:
+    """Save a decision tree in MLlib's format as a model that the other commands can load."""
+    train.import_tree(spark.read.parquet(args.catalog), args.tree, args.features, args.model)
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Send every row of a CSV export as a JSON message."""
     publish.publish_export(spark, args.csv, _topic(spark, args))
@@ -125,8 +132,9 @@ def _score(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 def _serve(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Score as a standing service that begins at the end of the topic."""
+    topic = open_topic(spark, args.messages, args.topic, starting_offsets="latest")
     table = Table(spark, args.table)
-    return score.serve_topic(_topic(spark, args), args.model, table, args.checkpoint, args.interval)
+    return score.serve_topic(topic, args.model, table, args.checkpoint, args.interval)
 
 
 def _score_refit(spark: SparkSession, args: Arguments) -> StreamingQuery:
@@ -182,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("train", _train, "--csv", "--model", "--record-only")
     command("retrain", _retrain, "--catalog", "--model")
+    command("import-tree", _import_tree, "--tree", "--features", "--catalog", "--model")
     command("publish", _publish, "--csv", "--messages", "--topic")
     command("load", _load, "--csv", "--table", "--quarantine")
     command("store", _store, *_STREAM)

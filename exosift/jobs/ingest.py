@@ -1,5 +1,7 @@
 """Ingestion: CSV exports and messages become typed tables, and faulty input is set aside."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,13 +90,13 @@ def store_prepared(
     """Append each message's ``message_id`` and its features under a saved `Preparation`."""
     preparation = Preparation.load(topic.spark, preparation_path)
     stream = decode(topic.read_stream(), record_fields(preparation.features))
-    table.ensure(
-        {"message_id": "bigint"}
-        | {name: RECORD[name].replace("string", "double") for name in preparation.features}
-    )
+    numbers = record_fields(preparation.fills)
+    stored = {name: numbers.get(name, "double") for name in preparation.features}
+    table.ensure({"message_id": "bigint", **stored})
 
     def store(batch: MicroBatch) -> None:
         with cached(batch.rows) as records:
-            table.append_once(preparation.transform(records, "message_id"), batch.token)
+            trimmed = replace(preparation, vocabulary=preparation.vocabulary.trimmed_to(records))
+            table.append_once(trimmed.transform(records, "message_id"), batch.token)
 
     return run.start(stream.select("message_id", *preparation.features), store)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exosift.functions.sql import quote
 from exosift.models.classifier import DECISION_TREE, MODEL_NAMES, Scorer
-from exosift.models.export import export_model
+from exosift.models.export import export_model, read_mllib_trees
 from exosift.models.features import FeatureSpec
 from exosift.models.store import SavedModels, save_models
 from exosift.models.training import MAX_BINS, predict, predict_each, training_set
 from exosift.models.tuning import fit_tuned_tree
+from exosift.operators.categories import MAX_LEADING_CODES
 from exosift.operators.columns import labelled, select_by_role
 from exosift.operators.correlation import correlate
 from exosift.operators.metrics import WEIGHTED_METRICS, tally_models, with_overall_metrics
@@ -27,7 +28,7 @@ from exosift.operators.splits import (
     with_folds,
     with_split,
 )
-from exosift.schema import KEY, LABEL, RECORD, candidates
+from exosift.schema import CLASSES, KEY, LABEL, RECORD, candidates
 from exosift.session import run_side_by_side
 from exosift.sources.csv_export import Export, read_inferred
 from exosift.storage import materialize
@@ -69,7 +70,9 @@ def train_from_export(
     table = materialize(keyed, "export")
     rows = labelled(table)
     training_rows = rows.where(IS_TRAINING)
-    columns = candidates(RECORD if record_only else dict(usable.dtypes))
+    columns = candidates(dict(usable.dtypes))
+    if record_only:
+        columns = [name for name in columns if name in RECORD]
     report, spec = run_side_by_side(
         spark,
         lambda: _describe_input(export, table, usable.columns),
@@ -121,6 +124,28 @@ def fit_and_save_tree(rows: DataFrame, spec: FeatureSpec, model_path: str) -> Sc
     return loaded
 
 
+def import_tree(
+    catalog: DataFrame, mllib_path: str, columns: Sequence[str], model_path: str
+) -> None:
+    """Turn a decision tree that MLlib saved into a model that the scoring jobs can load.
+
+    MLlib stores neither the names of a tree's features nor how they were prepared. So they are
+    named, in order, by `columns`, and their fills and codes are learned from its training catalog.
+    """
+    spark = catalog.sparkSession
+    saved = spark.read.json(f"{mllib_path.rstrip('/')}/metadata").first()
+    if (saved.numFeatures, saved.numClasses) != (len(columns), len(CLASSES)):
+        raise ValueError(
+            f"the tree has {saved.numFeatures} features and {saved.numClasses} classes,"
+            f" not {len(columns)} and {len(CLASSES)}"
+        )
+    [tree] = read_mllib_trees(spark, mllib_path)
+    spec = FeatureSpec.fit(catalog, columns, MAX_LEADING_CODES)
+    if any(len(feature.categories) == MAX_LEADING_CODES for feature in spec.features):
+        raise ValueError(f"a text feature must have fewer than {MAX_LEADING_CODES} categories")
+    save_models(spark, model_path, spec, {DECISION_TREE: tree}, {"imported_from": mllib_path})
+
+
 def _describe_input(export: Export, table: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     gaps = count_gaps(table, columns).collect()
     classes = sorted(count_classes(labelled(table), LABEL).collect())

@@ -46,8 +46,10 @@ _ESTIMATORS = {
     LOGISTIC_REGRESSION: (LogisticRegression, {"family": "multinomial", "maxIter": 10}),
 }
 
-# Every task ships a histogram per tree node, which only pays off from about this many rows.
-_ROWS_WORTH_A_TASK = 3_000
+# Every task shuffles a histogram per tree node, up to 256 MB in all, however few rows it has.
+# So a task gets at least some thousand rows and, once all cores have work, some million.
+_FEWEST_ROWS_PER_TASK = 3_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class TrainingSet:
         itself, so two fits suffice: one computes while the other plans its next level.
         """
         cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(self.row_count / (_ROWS_WORTH_A_TASK * fits))
+        tasks = math.ceil(self.row_count / (_FEWEST_ROWS_PER_TASK * fits))
         if tasks >= cores:
             return self, 2
         return replace(self, vectors=self.vectors.coalesce(tasks)), fits
@@ -94,15 +96,20 @@ def training_set(
     """Cache the vectors of labelled rows, and the columns in `keep`, for the length of a block."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     examples = rows.select(LABEL, *keep, _feature_array(rows, spec))
-    if examples.rdd.getNumPartitions() < cores:
+    partitions = examples.rdd.getNumPartitions()
+    if partitions < cores:
         # Sorted, because a forest's random draws follow the order of the rows.
         examples = examples.repartition(cores).sortWithinPartitions(*examples.columns)
     with cached(examples.withColumn("features", array_to_vector("features"))) as vectors:
         row_count = vectors.count()
         if row_count == 0:
             raise ValueError("there are no labelled rows to learn from")
-        tasks = math.ceil(row_count / _ROWS_WORTH_A_TASK)
-        yield TrainingSet(vectors.coalesce(tasks) if tasks < cores else vectors, spec, row_count)
+        tasks = min(
+            math.ceil(row_count / _FEWEST_ROWS_PER_TASK),
+            max(cores, math.ceil(row_count / _MOST_ROWS_PER_TASK)),
+        )
+        merged = vectors.coalesce(tasks) if tasks < max(partitions, cores) else vectors
+        yield TrainingSet(merged, spec, row_count)
 
 
 def _feature_array(rows: DataFrame, spec: FeatureSpec) -> Column:

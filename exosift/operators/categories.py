@@ -23,6 +23,7 @@ MAX_LEADING_CODES = 1000
 
 _ENTRY_COLUMNS = "column_name string, category string, row_count bigint, code bigint"
 _BYTES_PER_ENTRY = 64
+_BYTES_PER_HASH = 16
 
 # Each join copies the whole row, so beyond this many columns one shuffle costs less.
 _DIRECT_JOINS = 4
@@ -109,6 +110,21 @@ class Vocabulary:
         entries = self.entries.where(F.col("column_name").isin(list(columns)))
         return Vocabulary(entries, {name: self.extents[name] for name in columns}, self.by)
 
+    def trimmed_to(self, batch: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Vocabulary":
+        """Return a vocabulary that encodes `batch` as this one does, with less to shuffle.
+
+        If the vocabulary is too large to broadcast but the hashes of the batch's texts are not,
+        they filter it as it is read. A stream then does not shuffle all of it for every batch.
+        """
+        if sum(extent.size_bytes for extent in self.extents.values()) <= broadcast_bytes:
+            return self
+        if batch.count() * len(self.extents) * _BYTES_PER_HASH > broadcast_bytes:
+            return self
+        hashes = melt_texts(batch, list(self.extents)).select(F.xxhash64("value").alias("hash"))
+        is_used = F.xxhash64("category") == F.col("hash")
+        used = self.entries.join(F.broadcast(hashes.distinct()), is_used, "left_semi")
+        return Vocabulary(used, self.extents, self.by)
+
     def save(self, path: str) -> None:
         """Write the codes to a new folder."""
         self.entries.write.parquet(path)

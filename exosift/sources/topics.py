@@ -19,6 +19,9 @@ MESSAGE_COLUMNS = (
     "message_id bigint, topic string, batch_no int, sent_at timestamp_ntz, payload binary"
 )
 
+# Decoding costs far more than reading, so a log has small row groups that many tasks can share.
+LOG_FILE_OPTIONS = {"parquet.block.size": str(2 * 1024 * 1024)}
+
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_LIMIT = 2**16
 
@@ -66,7 +69,7 @@ class FolderTopic:
             F.lit(next_batch).alias("batch_no"),
             F.expr(_on_utc_clock("current_timestamp()")).alias("sent_at"),
             F.col("payload").cast("binary"),
-        ).write.mode("append").parquet(self.path)
+        ).write.mode("append").options(**LOG_FILE_OPTIONS).parquet(self.path)
 
     def read(self) -> DataFrame:
         """Return the messages logged so far as a table."""
@@ -99,7 +102,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str = PLANET_TOPIC
-    starting_offsets: str = "latest"
+    starting_offsets: str = "earliest"
 
     def publish(self, payloads: DataFrame) -> None:
         """Send the payloads from the executors. A task that is retried sends its rows again."""
@@ -135,10 +138,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str, name: str = PLANET_TOPIC) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, name: str = PLANET_TOPIC, starting_offsets: str = "earliest"
+) -> Topic:
     """Return the topic at ``kafka://host:port[,host:port]``, or in the log at any other path."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopic(spark, address.removeprefix(_KAFKA_SCHEME), name)
+        return KafkaTopic(spark, address.removeprefix(_KAFKA_SCHEME), name, starting_offsets)
     return FolderTopic(spark, address, name)
 
 

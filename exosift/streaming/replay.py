@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql.streaming import StreamingQuery
 
-from exosift.sources.topics import FolderTopic
+from exosift.sources.topics import LOG_FILE_OPTIONS, FolderTopic
 from exosift.storage import Location, temporary_folder
 from exosift.streaming.sinks import wait_until_idle
 
@@ -54,6 +54,6 @@ def replay(log: FolderTopic, instalment: Column) -> Iterator[Replay]:
     with temporary_folder(log.spark, "replay") as scratch:
         waiting, inbox = (Location(log.spark, scratch) / name for name in ("waiting", "inbox"))
         messages = log.read().withColumn("instalment", instalment.cast("int"))
-        messages.write.partitionBy("instalment").parquet(waiting.path)
+        messages.write.options(**LOG_FILE_OPTIONS).partitionBy("instalment").parquet(waiting.path)
         inbox.make_folder()
         yield Replay(FolderTopic(log.spark, inbox.path, log.name, split_backlog=False), waiting)

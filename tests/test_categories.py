@@ -69,6 +69,14 @@ def test_each_group_has_codes_of_its_own(frame, rows, broadcast_bytes):
     assert_same_rows(encoded.collect(), [row for group in groups for row in coded(group, group)])
 
 
+def test_a_large_vocabulary_is_trimmed_to_a_small_batch_only(frame, rows):
+    vocabulary, batch = Vocabulary.fit(frame.where("id < 300"), COLUMNS), frame.where("id >= 590")
+    trimmed = vocabulary.trimmed_to(batch, broadcast_bytes=1_000)
+    assert trimmed.entries.count() < vocabulary.entries.count()
+    assert_same_rows(trimmed.encode(batch, "id", 1_000).collect(), coded(rows[590:], rows[:300]))
+    assert vocabulary.trimmed_to(frame, broadcast_bytes=1_000) is vocabulary
+
+
 def test_codes_agree_with_mllib(frame):
     indexer = StringIndexer(inputCol="a", outputCol="a_indexed", handleInvalid="keep").fit(frame)
     encoded = Vocabulary.fit(frame, ["a"]).encode(frame, "id")

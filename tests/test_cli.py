@@ -1,9 +1,13 @@
 """The command line, from CSV files to stored predictions."""
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 
 from exosift.cli import main
-from exosift.plans.common import read_table
+from exosift.operators.columns import labelled
+from exosift.plans.common import read_catalog, read_table
 from exosift.sources.csv_archive import data_lines, restore_files
 
 
@@ -36,6 +40,31 @@ def test_retrain_and_score_the_catalog(spark, awkward_dir, new_table, tmp_path):
     assert table.read().count() == spark.read.parquet(catalog).count()
 
 
+def test_an_imported_tree_predicts_as_its_mllib_pipeline(spark, sample_dir, new_table, tmp_path):
+    rows = labelled(read_catalog(spark, sample_dir))
+    stages = [
+        Imputer(inputCol="p_radius", outputCol="radius"),
+        StringIndexer(inputCol="p_type_temp", outputCol="warmth", handleInvalid="keep"),
+        VectorAssembler(inputCols=["warmth", "radius"], outputCol="features"),
+        DecisionTreeClassifier(labelCol="p_habitable"),
+    ]
+    pipeline = Pipeline(stages=stages).fit(rows)
+    paths = {name: str(tmp_path / name) for name in ("catalog", "model")}
+    tree, table = str(tmp_path / "tree"), new_table()
+    pipeline.stages[-1].save(tree)
+    rows.write.parquet(paths["catalog"])
+
+    with pytest.raises(ValueError, match="has 2 features"):
+        cli("import-tree", "--features", "p_radius", tree=tree, **paths)
+    cli("import-tree", "--features", "p_type_temp", "p_radius", tree=tree, **paths)
+    cli("score-catalog", table=table.name, **paths)
+    ours, theirs = (
+        dict(scored.select("row_id", "prediction").collect())
+        for scored in (table.read(), pipeline.transform(rows))
+    )
+    assert ours == theirs
+
+
 @pytest.mark.parametrize(
     "command",
     [

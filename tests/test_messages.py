@@ -154,7 +154,7 @@ def test_kafka_records_become_messages(spark):
 
 def test_an_address_chooses_the_kind_of_topic(spark):
     # The broker's address is made up, and nothing connects to it.
-    kafka = open_topic(spark, "kafka://broker.invalid:9092", "planets")
-    assert kafka == KafkaTopic(spark, "broker.invalid:9092", "planets")
+    kafka = open_topic(spark, "kafka://broker.invalid:9092", "planets", "latest")
+    assert kafka == KafkaTopic(spark, "broker.invalid:9092", "planets", "latest")
     assert kafka.subscription()["startingOffsets"] == "latest"
     assert open_topic(spark, "some/log") == FolderTopic(spark, "some/log")
