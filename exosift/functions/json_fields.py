@@ -53,12 +53,10 @@ def from_variant(value: str, data_type: str) -> str:
     if data_type in ("string", "date"):
         return text_fields.converted(f"CAST({value} AS STRING)", data_type)
     kind = f"schema_of_variant({value})"
-    suits = f"{kind} = 'BIGINT'"
-    if data_type not in WHOLE_TYPES:
-        suits = f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    suits = f"{kind} = 'BIGINT'" if data_type in WHOLE_TYPES else is_number(kind)
     return f"IF({suits}, try_cast({value} AS {data_type}), NULL)"
 
 
-def is_bare_nan(value: str) -> str:
-    """Return whether a VARIANT is the unquoted word NaN."""
-    return f"IF(schema_of_variant({value}) = 'DOUBLE', isnan(try_cast({value} AS DOUBLE)), false)"
+def is_number(kind: str) -> str:
+    """Return whether a result of ``schema_of_variant`` stands for an unquoted number."""
+    return f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"

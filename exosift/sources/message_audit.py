@@ -7,7 +7,7 @@ from exosift.functions.json_fields import (
     BARE_NAN_AS_TEXT,
     content,
     from_variant,
-    is_bare_nan,
+    is_number,
     is_readable,
     parse_framed,
 )
@@ -21,24 +21,26 @@ _OUTCOMES = ("absent", "null", "nan", "misfit", "usable")
 
 def audit_fields(messages: DataFrame, fields: Fields = RECORD) -> DataFrame:
     """Count, per ``column_name``, the messages where it is absent, null, NaN, misfit or usable."""
-    keys = [name.upper() for name in fields]
+    keys, types = [name.upper() for name in fields], list(fields.values())
     objects = _readable_as(messages, f"struct<{column_list(dict.fromkeys(keys, 'variant'))}>")
-    is_misfit = " ".join(
-        f"WHEN '{data_type}' THEN {from_variant('value', data_type)} IS NULL"
-        for data_type in sorted(set(fields.values()) - {"string"})
-    )
-    declared_type = f"{constant(list(fields.values()), 'array<string>')}[column_no]"
+    fits = {data_type: f"{from_variant('value', data_type)} IS NOT NULL" for data_type in types}
+    fits |= {"string": "true", "double": is_number("kind")}
+    fits_declared_type = f"""
+        CASE {constant(types, "array<string>")}[column_no]
+            {" ".join(f"WHEN '{data_type}' THEN {test}" for data_type, test in fits.items())}
+        END"""
     outcome = f"""
         CASE
-            WHEN value IS NULL THEN 'absent'
-            WHEN is_variant_null(value) THEN 'null'
-            WHEN {is_bare_nan("value")} THEN 'nan'
-            WHEN CASE {declared_type} WHEN 'string' THEN false {is_misfit} END THEN 'misfit'
-            ELSE 'usable'
+            WHEN kind IS NULL THEN 'absent'
+            WHEN kind = 'VOID' THEN 'null'
+            WHEN kind = 'DOUBLE' AND isnan(try_cast(value AS DOUBLE)) THEN 'nan'
+            WHEN {fits_declared_type} THEN 'usable'
+            ELSE 'misfit'
         END AS outcome"""
     counts = {f"{name}_count": F.count_if(F.col("outcome") == name) for name in _OUTCOMES}
     audited = (
         melt(objects, (f"object.{quote(key)}" for key in keys))
+        .selectExpr("*", "schema_of_variant(value) AS kind")
         .selectExpr("column_no", outcome)
         .groupBy("column_no")
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -55,11 +57,12 @@ def unknown_keys(messages: DataFrame, fields: Fields = RECORD) -> DataFrame:
     is_last = "array_position(reverse(map_keys(object)), entry.key) = size(object) - place"
     last_entries = f"""
         IF(size(array_distinct(map_keys(object))) = size(object),
-            map_entries(object),
-            filter(map_entries(object), (entry, place) -> {is_last}))"""
+            object,
+            map_from_entries(filter(map_entries(object), (entry, place) -> {is_last})))"""
     return (
         _readable_as(messages, "map<string, string>")
-        .selectExpr(f"inline({last_entries}) AS (key_name, value)")
+        .selectExpr(f"{last_entries} AS members")
+        .selectExpr("explode_outer(members) AS (key_name, value)")
         .where(~F.col("key_name").isin([name.upper() for name in fields]))
         .groupBy("key_name")
         .agg(
