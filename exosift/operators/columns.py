@@ -51,6 +51,11 @@ def labelled(frame: DataFrame) -> DataFrame:
     return frame.where(F.col(LABEL).isin(*CLASSES))
 
 
-def preview(frame: DataFrame, order_by: str, rows: int = 20) -> DataFrame:
-    """Return the first rows in the order of a key. Each task keeps only its own first rows."""
-    return frame.orderBy(order_by).limit(rows)
+def preview(frame: DataFrame, key: str, rows: int = 20) -> DataFrame:
+    """Return the rows with the lowest values of a key that is never null.
+
+    The key is scanned alone first. Its cut-off then lets the wide scan skip nearly all row groups.
+    """
+    lowest = frame.select(key).orderBy(key).take(rows)
+    near_start = frame.where(F.col(key) <= lowest[-1][key]) if lowest else frame
+    return near_start.orderBy(key).limit(rows)

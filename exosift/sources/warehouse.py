@@ -42,9 +42,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the rows, including those that other sessions have added."""
-        self.spark.catalog.refreshTable(_identifier(self.name))
+        self.refresh()
         return self.spark.table(_identifier(self.name))
 
+    def refresh(self) -> None:
+        """Forget the list of files that the session has cached for the table."""
+        self.spark.catalog.refreshTable(_identifier(self.name))
+
     def ensure(self, fields: Fields) -> None:
         """Create the database and the table where absent; fail if it exists in another form."""
         if self.spark.catalog.tableExists(_identifier(self.name)):
@@ -147,7 +151,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        self.revisions.read()
+        self.revisions.refresh()
         return self.table.read()
 
     def ensure(self, fields: Fields) -> None:

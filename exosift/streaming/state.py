@@ -5,6 +5,7 @@ makes up much of the stream costs no more than any other. There is no watermark:
 counts, and a replay is recognised, however late it comes.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams that start at the same time must not take, or restore, each other's settings.
+_STARTING = threading.Lock()
+
 
 def keep_current(
     aggregate: DataFrame,
@@ -90,7 +94,7 @@ def _start_with_state(
     settings = dict(_LARGE_STATE) if many_keys else {_PARTITIONS: "1"}
     if many_keys and is_local(spark):
         settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, settings):
+    with _STARTING, temporary_settings(spark, settings):
         return run.start(stream, handle, mode="update")
 
 

@@ -41,6 +41,13 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    awkward.write_tables(folder, with_rows=False)
+    return str(folder)
+
+
 @pytest.fixture
 def new_table(spark):
     """Return a maker of tables in a database that does not exist yet."""

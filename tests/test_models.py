@@ -30,6 +30,13 @@ def test_small_and_large_trees_reach_the_same_leaves_as_a_plain_walk(spark, dept
         assert row.leaf_no == path_through(nodes, row)[-1].node_no
 
 
+def test_a_deep_and_narrow_tree_is_scored(spark):
+    splits = [Node(no, 100 + no, no + 1, 0, float(no), [], [1, 1, 1]) for no in range(60)]
+    leaves = [LEAF._replace(node_no=no) for no in (60, *range(100, 160))]
+    scored = Tree(splits + leaves).score(spark.range(61), ["id"])
+    assert [row.leaf_no for row in scored.collect()] == [*range(100, 160), 60]
+
+
 def test_a_tie_goes_to_the_lowest_class():
     assert LEAF.prediction == 1
 

@@ -52,7 +52,8 @@ def test_saved_models_are_compared_in_one_scan(spark, sample_dir):
     assert physical_plan(scoring.compare_saved_models(spark, sample_dir)).count("FileScan") == 1
 
 
-def test_fences_and_the_topic_reach_the_scan(spark, sample_dir):
+def test_filters_reach_the_scan(spark, sample_dir):
+    assert "LessThanOrEqual(row_id," in physical_plan(catalog.preview_catalog(spark, sample_dir))
     filtered = cleaning.filter_outliers_approx(spark, sample_dir)
     assert "LessThanOrEqual(p_radius," in physical_plan(filtered)
     assert "EqualTo(topic,topic2)" in physical_plan(feed(spark, sample_dir).read())

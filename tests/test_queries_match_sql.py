@@ -1,5 +1,8 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+import itertools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from exosift.plans import (
@@ -82,9 +85,45 @@ STATED_IN_SQL = {
     streams.stream_category_codes: streams_sql.FEED_VOCABULARY,
 }
 
+# Queries that must cope with having nothing to count, mostly by still giving a row per column.
+ALSO_ON_EMPTY_TABLES = [
+    catalog.null_counts,
+    catalog.column_means,
+    catalog.correlation_matrix,
+    catalog.preview_catalog,
+    cleaning.outlier_loss_by_column,
+    exports.infer_csv_schema,
+    exports.load_csv_validated,
+    features.fit_preprocessor,
+    features.rank_features_by_quartile,
+    messages.training_serving_skew,
+    scoring.compare_saved_models,
+    streams.stream_running_means,
+]
+
+CASES = [
+    *itertools.product(["sample_dir", "awkward_dir"], STATED_IN_SQL),
+    *itertools.product(["empty_dir"], ALSO_ON_EMPTY_TABLES),
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Run the selected cases a few at a time, since on tiny inputs each keeps one core busy."""
+
+    def compute(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            folder, query = test.callspec.params["folder"], test.callspec.params["query"]
+            futures[folder, query] = pool.submit(compute, query, request.getfixturevalue(folder))
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_query_matches_its_sql(spark, request, folder, query):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(STATED_IN_SQL[query], data_dir))
+@pytest.mark.parametrize("folder, query", CASES)
+def test_query_matches_its_sql(results, request, folder, query):
+    expected = run_sql(STATED_IN_SQL[query], request.getfixturevalue(folder))
+    assert_same_table(results[folder, query].result(), expected)

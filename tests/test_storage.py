@@ -1,5 +1,6 @@
 """Scratch space, versions, and tables whose appends are safe to repeat."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -66,8 +67,8 @@ def test_setting_up_again_keeps_the_rows_and_checks_the_columns(spark, new_table
         table.ensure({"id": "string"})
 
 
-def test_a_token_appends_once(spark, new_table):
-    table = new_table()
+def test_a_token_appends_once(spark, new_table, tmp_path):
+    table = replace(new_table(), location=str(tmp_path / "it's 100% odd"))
     table.ensure({"id": "bigint"})
     outcomes = [table.append_once(spark.range(2), token) for token in ("a", "a", "b")]
     assert outcomes == [True, False, True]
