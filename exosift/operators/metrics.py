@@ -83,7 +83,7 @@ def compare_models(scored: DataFrame, models: Sequence[str]) -> DataFrame:
 
 
 def score_settings(pairs: DataFrame, run: str, setting: Sequence[str]) -> DataFrame:
-    """Judge the settings of each tuning run from its predictions per ``fold_no``.
+    """Score the settings of each tuning run from its predictions per ``fold_no``.
 
     ``mean_accuracy`` weighs all folds alike. ``is_best`` marks the most accurate of the
     settings with the run's highest ``fold_count``; the lowest setting wins a tie.

@@ -37,12 +37,12 @@ def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_blank("line_text"), "blank")
         .otherwise(F.coalesce(line_fault(), F.lit("valid")))
     )
-    judged = split_lines(_lines(spark, data_dir)).select("file_name", verdict.alias("verdict"))
+    checked = split_lines(_lines(spark, data_dir)).select("file_name", verdict.alias("verdict"))
     counts = [
         F.count_if(F.col("verdict") == kind).alias(f"{kind}_count")
         for kind in ("blank", "short", "long", "misfit", "valid")
     ]
-    return judged.groupBy("file_name").agg(F.count("verdict").alias("line_count"), *counts)
+    return checked.groupBy("file_name").agg(F.count("verdict").alias("line_count"), *counts)
 
 
 def load_csv_validated(spark: SparkSession, data_dir: str) -> DataFrame:

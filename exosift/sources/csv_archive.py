@@ -55,6 +55,7 @@ def restore_files(
         parts = checked.repartition("file_name", F.expr(f"line_no DIV {lines_per_part}"))
         source = F.concat(F.lit("x"), F.hex("file_name")).alias("source")
         writer = parts.select(text, source).write.partitionBy("source")
+        writer = writer.option("maxRecordsPerFile", lines_per_part)
     else:
         writer = checked.select(text).write
     writer.options(**_VERBATIM).csv(folder)

@@ -2,7 +2,7 @@
 
 Every file starts with a header. Fields that hold a comma or a quote are double-quoted, with
 their quotes doubled, and no field holds a line break, so large files can be split. Text is not
-trimmed, an empty field is null, and blank lines are skipped.
+trimmed, an empty field is null, and lines of nothing but white space are skipped.
 
 Spark splits the lines into text fields, which `text_fields` then converts strictly.
 """
@@ -103,7 +103,7 @@ def convert(fields: DataFrame, types: Fields) -> DataFrame:
 
 
 def read_checked(spark: SparkSession, path: str, declared: Fields = CATALOG) -> DataFrame:
-    """Read the files under `path` with declared types, and judge every line.
+    """Read the files under `path` with declared types, and check every line.
 
     Each line has its ``file_path`` and ``fault`` (see `line_fault`). A sound line has the typed
     columns, and a faulty one has ``line_text`` instead.
@@ -111,7 +111,7 @@ def read_checked(spark: SparkSession, path: str, declared: Fields = CATALOG) ->
     reader = spark.read.schema(_as_text(declared)).options(**_LINE_OPTIONS, **_FILE_OPTIONS)
     untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     rejoined = F.to_csv(F.expr(f"struct({', '.join(map(quote, declared))})"), DIALECT | untrimmed)
-    judged = (
+    checked = (
         reader.csv(path)
         .select("*", "_metadata.file_path", line_fault(declared).alias("fault"))
         .withColumn("line_text", F.when(F.isnotnull("fault"), F.coalesce(_UNEVEN_LINE, rejoined)))
@@ -120,7 +120,7 @@ def read_checked(spark: SparkSession, path: str, declared: Fields = CATALOG) ->
         name: f"IF(fault IS NULL, CAST({quote(name)} AS {data_type}), NULL)"
         for name, data_type in declared.items()
     }
-    return replace_columns(judged.drop(_UNEVEN_LINE), typed)
+    return replace_columns(checked.drop(_UNEVEN_LINE), typed)
 
 
 def split_lines(lines: DataFrame, names: Iterable[str] = CATALOG) -> DataFrame:

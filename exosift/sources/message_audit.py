@@ -77,5 +77,5 @@ def _readable_as(messages: DataFrame, object_type: str) -> DataFrame:
     frames = messages.selectExpr(f"{PAYLOAD_TEXT} AS text").selectExpr(
         "text", f"{parse_framed('text', object_type)} AS frame"
     )
-    judged = with_struct_fields(frames, f"struct({is_readable('text', 'frame')} AS readable)")
-    return judged.where("readable").selectExpr(f"{content('frame')} AS object")
+    checked = with_struct_fields(frames, f"struct({is_readable('text', 'frame')} AS readable)")
+    return checked.where("readable").selectExpr(f"{content('frame')} AS object")

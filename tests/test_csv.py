@@ -10,7 +10,6 @@ from exosift.jobs.publish import publish_export
 from exosift.plans import exports
 from exosift.plans.common_sql import CSV_ROWS
 from exosift.schema import CATALOG, RECORD
-from exosift.session import temporary_settings
 from exosift.sources.csv_archive import restore_files
 from exosift.sources.csv_export import read_inferred
 from tests.support import assert_same_rows, frame_of, is_missing, run_sql
@@ -58,10 +57,9 @@ def test_a_single_value_in_any_file_decides_a_type(spark, tmp_path):
 def test_restored_lines_are_unchanged_and_a_large_file_comes_in_parts(spark, tmp_path):
     texts = ['"a ""b""", c', "#not a comment", " padded ,", "\\", "é,\t", "\0,\0"] * 40
     lines = frame_of(spark, [("f", no, text) for no, text in enumerate(["A,B", *texts])], LINES)
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        restore_files(lines, str(tmp_path / "out"), by_file=True, lines_per_part=10)
+    restore_files(lines, str(tmp_path / "out"), by_file=True, lines_per_part=10)
     parts = [path.read_text("utf-8").splitlines() for path in Path(tmp_path).rglob("*.csv")]
-    assert len(parts) > 1 and all(part[0] == "A,B" for part in parts)
+    assert all(part[0] == "A,B" and len(part) <= 11 for part in parts)
     assert sorted(text for part in parts for text in part[1:]) == sorted(texts)
 
 
