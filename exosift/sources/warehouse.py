@@ -115,9 +115,10 @@ class Table:
         with new_version(self.spark, self.root()) as path:
             version = Location(self.spark, path)
             yield version
-        self.spark.sql(
-            f"ALTER TABLE {_identifier(self.name)} SET LOCATION {_path_literal(version.url)}"
-        )
+            # Switched before the version counts as complete, so a complete one is always in use.
+            self.spark.sql(
+                f"ALTER TABLE {_identifier(self.name)} SET LOCATION {_path_literal(version.url)}"
+            )
 
     def _describe(self) -> tuple[Fields, Location]:
         """Return the columns and the current folder; fail unless the files are plain Parquet."""

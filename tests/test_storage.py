@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from exosift.session import WIDE_ROW_SETTINGS, temporary_settings, tune_for_wide_rows
+from exosift.sources.warehouse import KeyedTable
 from exosift.storage import (
     SHARED_FOLDER_SETTING,
     Location,
@@ -115,3 +116,19 @@ def test_a_replaced_table_is_found_again_by_a_catalog_that_forgot_it(spark, new_
     spark.sql(f"DROP TABLE {table.name}")
     table.ensure({"id": "bigint"})
     assert ids(table) == [1, 2]
+
+
+def test_seeding_that_broke_off_before_the_switch_is_done_again(spark, new_table, monkeypatch):
+    table, rows = KeyedTable(new_table(), ["id"], ["n"]), spark.range(2).selectExpr("id", "1 AS n")
+    run_statement = spark.sql
+
+    def fail_to_switch(statement, **frames):
+        if statement.startswith("ALTER TABLE"):
+            raise OSError("process lost")
+        return run_statement(statement, **frames)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(spark, "sql", fail_to_switch)
+        table.seed(rows)
+    table.seed(rows)
+    assert ids(table) == [0, 1]
