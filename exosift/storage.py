@@ -112,14 +112,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder._system.delete(folder._handle, True)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once into a new scratch folder, where it outlives any executor.
 
     The folder is removed when the application ends.
     """
     spark = frame.sparkSession
     folder = Location(spark, scratch_path(spark, purpose))
-    frame.write.parquet(folder.path)
+    frame.write.parquet(folder.path, compression=compression)
     folder._system.deleteOnExit(folder._handle)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
