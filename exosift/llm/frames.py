@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exosift.llm.text import WHITE_SPACE
 from exosift.storage import materialize
 
 _LAST_ID = 2**63 - 1
@@ -40,6 +41,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
+def has_words() -> Column:
+    """Return whether ``text`` holds anything but white space, or null if it is null."""
+    return F.ltrim("text", F.lit(WHITE_SPACE)) != ""
+
+
 def document_key() -> list[Column]:
     """Return ``doc_key`` and ``text_key``, which tell documents apart and put them in order.
 
@@ -64,3 +70,8 @@ def unpack(frame: DataFrame, results: Mapping[str, Column]) -> DataFrame:
         for name in frame.schema["row"].dataType.names
     ]
     return frame.select(*fields, *replacing.values())
+
+
+def is_finite_vector() -> Column:
+    """Return whether ``embedding`` is there and holds only finite numbers."""
+    return F.coalesce(F.forall("embedding", lambda x: F.abs(x) < float("inf")), F.lit(False))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from exosift.llm.arrays import mix
 from exosift.llm.batches import SLICE_BYTES
-from exosift.llm.frames import document_key, stage, unpack, whole_row
+from exosift.llm.frames import document_key, has_words, stage, unpack, whole_row
 from exosift.llm.similarity import BLOCK_TEXTS, similarity_classes
-from exosift.llm.text import WHITE_SPACE, code_points, shingles
+from exosift.llm.text import code_points, shingles
 
 _EMPTY_BIN = np.iinfo(np.uint32).max
 
@@ -76,7 +76,7 @@ def repeated_lines(
     lines = (
         keyed.select("doc_key", "text_key", F.posexplode(F.split("text", "\n")))
         .toDF("doc_key", "text_key", "line_no", "text")
-        .where(F.ltrim("text", F.lit(WHITE_SPACE)) != "")
+        .where(has_words())
         .select(F.struct("doc_key", "text_key", "line_no").alias("place"), "text")
     )
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
@@ -113,3 +113,10 @@ def remove_repeated_lines(
     staying = "transform(array_except(sequence(0, size(lines) - 1), cut), n -> lines[n])"
     text = F.expr(rf"IF(cut IS NULL, row.text, array_join({staying}, '\n'))")
     return unpack(rows, {"text": text, "removed_lines": F.expr("coalesce(array_size(cut), 0)")})
+
+
+def drop_repeated_lines(docs: DataFrame, measure: CharacterShingles = CharacterShingles()) -> DataFrame:
+    """Apply `remove_repeated_lines` but add no column, and drop the rows that it leaves blank."""
+    cleaned = remove_repeated_lines(docs.select(whole_row(), "doc_id", "text"), measure)
+    emptied = (F.col("removed_lines") > 0) & ~has_words()
+    return unpack(cleaned.where(~emptied), {"text": F.col("text")})

@@ -4,23 +4,115 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic) for some of them, and ``embeddings`` (vec_id, embedding, label).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from exosift.llm.embedding_dedup import embedding_classes
+from exosift.llm.frames import stage
 from exosift.llm.line_dedup import remove_repeated_lines
+from exosift.llm.mixing import Mix, cycling_weights, plan_mix, word_count
 from exosift.llm.near_duplicates import near_duplicate_classes
+from exosift.llm.packing import cut_pieces, place_pieces
+from exosift.llm.pivot_search import quantised, top_inner_products
+from exosift.llm.pseudonyms import pseudonymise
+from exosift.llm.quality import QualityModel
+from exosift.llm.repeats import remove_repeated_passages
+from exosift.llm.toxicity import ToxicityModel
 from exosift.plans.common import read_table
 
+# Sources weigh 5, 2, 1 in turn and share 150% of the corpus; no document is used more than twice.
+TRAINING_MIX = Mix(cycling_weights([5, 2, 1]), total_share=1.5, max_copies=2)
+
+# Spark hides settings with "secret" in their name from its logs. The fallback key is public, so
+# anyone can undo its pseudonyms: it is for trying the query out.
+PSEUDONYM_KEY_SETTING = "spark.exosift.pseudonyms.secret"
+_TRIAL_KEY = "public trial key"
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """Return the byte-level vocabulary in `folder`, by default that named by ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the corpus."""
     return read_table(spark, data_dir, "documents", spread_by="doc_id")
 
 
+def is_held_out() -> Column:
+    """Mark the fifth of the documents whose labels no model may learn from."""
+    return F.expr("crc32(string(doc_id)) % 5 <=> 0").alias("held_out")
+
+
+def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Learn from the ratings that are not held out. They have two grades: junk and good."""
+    ratings = _training_labels(spark, data_dir).selectExpr("doc_id", "quality AS grade")
+    return QualityModel.fit(read_documents(spark, data_dir), ratings, grades=2)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near duplicates, and tell which one of each is kept."""
     return near_duplicate_classes(read_documents(spark, data_dir))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its expected grade and chance of being good, and tell if it is kept."""
+    docs = read_documents(spark, data_dir).select("doc_id", is_held_out(), "text")
+    return fit_quality_model(spark, data_dir).grade(docs).drop("text")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of every document `TRAINING_MIX` takes, beside its source's target."""
+    sized = stage(read_documents(spark, data_dir).select("doc_id", "source", word_count()), "sizes")
+    return plan_mix(sized, TRAINING_MIX).selectExpr(
+        "doc_id", "size", "source_size", "target", "copies * size AS taken", "rate", "copies"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where each piece of every document lies in sequences of 1024 tokens, with a checksum."""
+    pieces = cut_pieces(read_documents(spark, data_dir), tokenizer_file())
+    return place_pieces(
+        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document with pseudonyms under the key in `PSEUDONYM_KEY_SETTING`."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY).encode()
+    return pseudonymise(read_documents(spark, data_dir).select("doc_id", "text"), key)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every vector its links and component at a cosine of 0.93, within its label."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. Harmless labels serve only to estimate the prior."""
+    labels, docs = _training_labels(spark, data_dir), read_documents(spark, data_dir)
+    (prior,) = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 3)").first()
+    model = ToxicityModel.fit(docs.where(~is_held_out()), labels.where("toxic = 1"), prior)
+    return model.score(docs.select("doc_id", is_held_out(), "text")).drop("text")
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the lines that an earlier line nearly equals."""
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, return the 10 highest inner products."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the passages of 50 words or more that occur earlier."""
+    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
