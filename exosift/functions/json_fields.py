@@ -1,62 +1,108 @@
 """Strict reading of JSON objects with ``from_json``.
 
-Left alone, ``from_json`` ignores whatever follows the first object and takes a quoted "NaN"
-for a number. The expressions here close those gaps without leaving the JVM.
+Left alone, ``from_json`` ignores whatever follows the first object, takes a quoted "NaN" for a
+number, accepts words for infinity and respells the values that it is asked to give as text. The
+expressions here close those gaps without leaving the JVM.
 """
 
+import uuid
+
 from exosift.functions import text_fields
-from exosift.schema import WHOLE_TYPES
+from exosift.functions.sql import column_list, let
+from exosift.schema import Fields
+
+# A key that no sender can know, so no payload can close or reopen the frame around it.
+_SEAL = f"seal{uuid.uuid4().hex}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BRACKET_OR_REST = rf'[{{}}\[\]]|(?:{_STRING}|[^"{{}}\[\]]++)++'
+_UP_TO_SEPARATOR = rf'\G((?:{_STRING}|[^",:]++)*+)[,:]'
+
+# Outside strings, only the words for infinity have a capital I.
+_BARE_INFINITY = rf'\A(?:{_STRING}|[^"I]++)*+I'
+
+
+def parse_fields(text: str, fields: Fields) -> str:
+    """Parse some keys of `text` straight to their types. The result is a frame."""
+    return _parse_framed(text, f"struct<{column_list({**fields, _SEAL: 'string'})}>")
+
 
-# What from_json makes of a bare NaN when it is asked for text: the word with its quotes.
-BARE_NAN_AS_TEXT = """'"NaN"'"""
+def parse_members(text: str) -> str:
+    """Parse all keys of `text`, with their values as text. The result is a frame."""
+    return _parse_framed(text, "map<string, string>")
 
 
-def parse_framed(text: str, object_type: str) -> str:
-    """Parse `text` as `object_type`, inside a frame that shows whether all of it was read.
+def _parse_framed(text: str, object_type: str) -> str:
+    """Parse `text` as the first element of a list whose second element is a seal.
 
-    The result is a struct for `is_clean` and `content`. Text that is cut off, or that goes on
-    after its object, keeps the parser from reaching the end of the frame.
+    Text that is cut off, or that goes on after its object, keeps the seal from its place.
     """
-    framed = f"""concat('{{"content":[', {text}, '],"end":true}}')"""
-    frame_type = f"content array<{object_type}>, end boolean, error string"
-    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error')"
+    framed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":"intact"}}]}}')"""
+    frame_type = f"{_SEAL} array<{object_type}>, {_SEAL}_error string"
+    options = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{_SEAL}_error')"
     return f"from_json({framed}, r'{frame_type}', {options})"
 
 
 def content(frame: str) -> str:
-    """Return the object inside a parsed frame."""
-    return f"get({frame}.content, 0)"
+    """Return the object inside a frame."""
+    return f"get({frame}.{_SEAL}, 0)"
 
 
 def is_clean(frame: str) -> str:
-    """Return whether the frame held exactly one object, whose values all suited their types."""
-    one_object = f"size({frame}.content) = 1 AND {content(frame)} IS NOT NULL"
-    return f"coalesce({frame}.error IS NULL AND {frame}.end AND {one_object}, false)"
+    """Return whether a frame held exactly one object, whose values all suited their types."""
+    sealed = f"get({frame}.{_SEAL}, 1)['{_SEAL}'] IS NOT NULL"
+    return f"({frame}.{_SEAL}_error IS NULL AND {sealed} AND {content(frame)} IS NOT NULL)"
+
+
+def mentions_infinity(text: str) -> str:
+    """Return whether `text` holds a word for infinity, quoted or not."""
+    return f"(contains({text}, 'INF') OR contains({text}, 'Infinity'))"
 
 
 def is_readable(text: str, frame: str) -> str:
-    """Return whether `text` is one JSON object, given the frame that it was parsed into.
+    """Return whether `text` is one JSON object, given its `parse_members` frame."""
+    bare_infinity = f"{mentions_infinity(text)} AND {text} RLIKE r'{_BARE_INFINITY}'"
+    return f"({is_clean(frame)} AND NOT ({bare_infinity}))"
 
-    A frame can also fail over a value, since a VARIANT refuses an object with a repeated key.
-    Such text is skimmed once more, with no value converted.
-    """
-    skimmed = parse_framed(text, "struct<>")
-    return f"({is_clean(frame)} OR exists(array({skimmed}), skim -> {is_clean('skim')}))"
 
+def members(text: str, frame: str) -> str:
+    """Return a map from each top-level key of readable `text` to its last value.
 
-def from_variant(value: str, data_type: str) -> str:
-    """Return a VARIANT as the type, or null if its JSON form is a misfit.
+    A value is a struct of its ``source``, exactly as it is spelled, and its unescaped ``text``.
+    The sources are cut at the commas and colons of the top level, which are marked with a
+    control character that JSON cannot hold.
+    """
+    marked = f"""
+        aggregate(
+            regexp_extract_all({text}, r'{_BRACKET_OR_REST}', 0),
+            struct(0 AS depth, '' AS text),
+            (so_far, piece) -> struct(
+                so_far.depth + int(piece IN ('{{', '[')) - int(piece IN ('}}', ']')) AS depth,
+                so_far.text || CASE
+                    WHEN so_far.depth > 1 THEN piece
+                    WHEN so_far.depth = 0 OR piece = '}}' THEN ''
+                    ELSE regexp_replace(piece, r'{_UP_TO_SEPARATOR}', '$1' || chr(1))
+                END AS text),
+            all -> split(all.text, chr(1)))"""
+    parsed = content(frame)
+    entry = r"""struct(
+        entry.key, struct(btrim(parts[2 * no + 1], ' \t\r\n') AS source, entry.value AS text))"""
+    entries = f"transform(map_entries({parsed}), (entry, no) -> {entry})"
+    is_last = "array_position(reverse(entries.key), entry.key) = size(entries) - no"
+    last_entries = f"""
+        IF(size(array_distinct(entries.key)) = size(entries),
+            entries,
+            filter(entries, (entry, no) -> {is_last}))"""
+    return f"map_from_entries({let('entries', let('parts', marked, entries), last_entries)})"
+
+
+def typed_member(member: str, data_type: str) -> str:
+    """Return a value of `members` as the type, or null if its JSON form is a misfit.
 
     Whole types take numbers without point or exponent, doubles take any unquoted number,
-    dates take "yyyy-mm-dd", and text takes everything.
+    dates take "yyyy-mm-dd", and text takes strings unescaped and other values as spelled.
     """
-    if data_type in ("string", "date"):
-        return text_fields.converted(f"CAST({value} AS STRING)", data_type)
-    kind = f"schema_of_variant({value})"
-    suits = f"{kind} = 'BIGINT'" if data_type in WHOLE_TYPES else is_number(kind)
-    return f"IF({suits}, try_cast({value} AS {data_type}), NULL)"
-
-
-def is_number(kind: str) -> str:
-    """Return whether a result of ``schema_of_variant`` stands for an unquoted number."""
-    return f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    if data_type == "string":
+        return f"""IF({member}.source LIKE '"%', {member}.text, nullif({member}.source, 'null'))"""
+    spelling = f"{member}.text" if data_type == "date" else f"{member}.source"
+    return text_fields.converted(spelling, data_type)

@@ -29,6 +29,17 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def string(value: str) -> str:
+    """Return a literal of a text, whatever characters it holds."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Return `body`, in which `name` stands for a value that is computed only once per row."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def constant(value: Any, data_type: str) -> str:
     """Return a list or dict as one expression, which the optimizer folds into a literal.
 

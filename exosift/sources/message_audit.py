@@ -3,44 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exosift.functions.json_fields import (
-    BARE_NAN_AS_TEXT,
-    content,
-    from_variant,
-    is_number,
-    is_readable,
-    parse_framed,
-)
-from exosift.functions.sql import column_list, constant, quote
+from exosift.functions.json_fields import is_readable, members, parse_members, typed_member
+from exosift.functions.sql import constant
 from exosift.operators.reshape import melt, one_row_per_column, with_struct_fields
 from exosift.schema import RECORD, Fields
-from exosift.sources.messages import PAYLOAD_TEXT
+from exosift.sources.messages import PAYLOAD_TEXT, member_of
 
 _OUTCOMES = ("absent", "null", "nan", "misfit", "usable")
 
 
 def audit_fields(messages: DataFrame, fields: Fields = RECORD) -> DataFrame:
     """Count, per ``column_name``, the messages where it is absent, null, NaN, misfit or usable."""
-    keys, types = [name.upper() for name in fields], list(fields.values())
-    objects = _readable_as(messages, f"struct<{column_list(dict.fromkeys(keys, 'variant'))}>")
-    fits = {data_type: f"{from_variant('value', data_type)} IS NOT NULL" for data_type in types}
-    fits |= {"string": "true", "double": is_number("kind")}
-    fits_declared_type = f"""
-        CASE {constant(types, "array<string>")}[column_no]
-            {" ".join(f"WHEN '{data_type}' THEN {test}" for data_type, test in fits.items())}
-        END"""
+    types = list(fields.values())
+    tests = (f"WHEN '{kind}' THEN {typed_member('value', kind)} IS NOT NULL" for kind in set(types))
+    fits = f"CASE {constant(types, 'array<string>')}[column_no] {' '.join(sorted(tests))} END"
     outcome = f"""
         CASE
-            WHEN kind IS NULL THEN 'absent'
-            WHEN kind = 'VOID' THEN 'null'
-            WHEN kind = 'DOUBLE' AND isnan(try_cast(value AS DOUBLE)) THEN 'nan'
-            WHEN {fits_declared_type} THEN 'usable'
+            WHEN value IS NULL THEN 'absent'
+            WHEN value.source = 'null' THEN 'null'
+            WHEN value.source = 'NaN' THEN 'nan'
+            WHEN {fits} THEN 'usable'
             ELSE 'misfit'
         END AS outcome"""
     counts = {f"{name}_count": F.count_if(F.col("outcome") == name) for name in _OUTCOMES}
     audited = (
-        melt(objects, (f"object.{quote(key)}" for key in keys))
-        .selectExpr("*", "schema_of_variant(value) AS kind")
+        melt(_readable_members(messages), (member_of("members", name) for name in fields))
         .selectExpr("column_no", outcome)
         .groupBy("column_no")
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -52,30 +39,24 @@ def unknown_keys(messages: DataFrame, fields: Fields = RECORD) -> DataFrame:
     """Return each top-level ``key_name`` that is no field, with two counts of messages.
 
     ``message_count`` counts those that have the key, and ``value_count`` those where its last
-    value is neither null nor NaN.
+    value is neither null nor a bare NaN.
     """
-    is_last = "array_position(reverse(map_keys(object)), entry.key) = size(object) - place"
-    last_entries = f"""
-        IF(size(array_distinct(map_keys(object))) = size(object),
-            object,
-            map_from_entries(filter(map_entries(object), (entry, place) -> {is_last})))"""
     return (
-        _readable_as(messages, "map<string, string>")
-        .selectExpr(f"{last_entries} AS members")
+        _readable_members(messages)
         .selectExpr("explode_outer(members) AS (key_name, value)")
         .where(~F.col("key_name").isin([name.upper() for name in fields]))
         .groupBy("key_name")
         .agg(
             F.count("*").alias("message_count"),
-            F.count_if(F.expr(f"value != {BARE_NAN_AS_TEXT}")).alias("value_count"),
+            F.count_if(F.expr("value.source NOT IN ('null', 'NaN')")).alias("value_count"),
         )
     )
 
 
-def _readable_as(messages: DataFrame, object_type: str) -> DataFrame:
-    """Return the readable payloads, parsed, as column ``object``."""
+def _readable_members(messages: DataFrame) -> DataFrame:
+    """Return the ``members`` of each readable payload."""
     frames = messages.selectExpr(f"{PAYLOAD_TEXT} AS text").selectExpr(
-        "text", f"{parse_framed('text', object_type)} AS frame"
+        "text", f"{parse_members('text')} AS frame"
     )
     checked = with_struct_fields(frames, f"struct({is_readable('text', 'frame')} AS readable)")
-    return checked.where("readable").selectExpr(f"{content('frame')} AS object")
+    return checked.where("readable").selectExpr(f"{members('text', 'frame')} AS members")

@@ -3,7 +3,8 @@
 A payload is *readable* if it is valid UTF-8 that holds exactly one JSON object; bare NaN is
 allowed. Each field is taken from the top-level key that is its name in upper case, and of a
 repeated key the last counts. A value of the wrong kind, a *misfit*, gives null in that field
-alone: 2019.0 is no int, and a quoted number is no double. Text fields take any value.
+alone: 2019.0 is no int, and a quoted number is no double. Text fields take any value, and
+keep one that is no string as it is spelled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,22 +12,26 @@ from pyspark.sql import functions as F
 
 from exosift.functions import text_fields
 from exosift.functions.json_fields import (
-    BARE_NAN_AS_TEXT,
     content,
-    from_variant,
     is_clean,
     is_readable,
-    parse_framed,
+    members,
+    mentions_infinity,
+    parse_fields,
+    parse_members,
+    typed_member,
 )
-from exosift.functions.sql import array, column_list, quote
-from exosift.schema import FLOATING_TYPES, RECORD, Fields, is_numeric
+from exosift.functions.sql import array, quote, string
+from exosift.schema import FLOATING_TYPES, RECORD, WHOLE_TYPES, Fields
 
 PAYLOAD_TEXT = "try_validate_utf8(CAST(payload AS STRING))"
 
 # Whether a message may hold a quoted word, plain or escaped, that Spark would take for a double.
 _MAY_QUOTE_A_NUMBER = r"""(
-    contains(_text, 'NaN"') OR contains(_text, 'INF"') OR contains(_text, 'Infinity"')
-    OR (contains(_text, r'\u00') AND _text RLIKE r'\\u00[4-7]'))"""
+    contains(_text, 'NaN"') OR (contains(_text, r'\u00') AND _text RLIKE r'\\u00[4-7]'))"""
+
+# A line that may be Spark's respelling of a list, an object, a bare NaN or a number.
+_RESPELLED = r'\n(?:[\[{"]|-?\d++(?:\.\d++(?:E-?\d++)?)?\n)'
 
 
 def to_payload(fields: Fields) -> Column:
@@ -40,8 +45,8 @@ def to_payload(fields: Fields) -> Column:
             return f"IF(abs({quote(name)}) < double('inf'), {quote(name)}, NULL)"
         return quote(name)
 
-    members = ", ".join(f"{value(name)} AS {quote(name.upper())}" for name in fields)
-    return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "false"})
+    named = ", ".join(f"{value(name)} AS {quote(name.upper())}" for name in fields)
+    return F.to_json(F.expr(f"struct({named})"), {"ignoreNullFields": "false"})
 
 
 def inspect_payloads(messages: DataFrame) -> DataFrame:
@@ -60,69 +65,71 @@ def decode(messages: DataFrame, fields: Fields = RECORD) -> DataFrame:
     The fault is null for a readable message. Otherwise it is 'no_payload', 'not_utf8' or
     'not_json_object', and all fields are null.
 
-    Most messages need only a quick parse straight to doubles. The few for which that reports
-    an error, or could be fooled, are parsed again with each number as a VARIANT, which keeps
-    its JSON kind but takes more than twice as long.
+    Most messages need only a quick parse straight to the fields' types. The few for which that
+    reports an error, or could be fooled, are cut into their members as spelled.
     """
-    quick = parse_framed("_text", _object_type(fields, doubles_as="double"))
-    careful = parse_framed("_text", _object_type(fields, doubles_as="variant"))
-    readable = is_readable("_text", "_careful")
+    quick = parse_fields("_text", {name.upper(): _parsed_as(kind) for name, kind in fields.items()})
+    careful = f"IF({_is_trusted('_quick', fields)}, NULL, {parse_members('_text')})"
     fault = f"""
         CASE
             WHEN coalesce(length(payload), 0) = 0 THEN 'no_payload'
             WHEN _text IS NULL THEN 'not_utf8'
-            WHEN _careful IS NOT NULL AND NOT {readable} THEN 'not_json_object'
+            WHEN _careful IS NOT NULL AND NOT {is_readable("_text", "_careful")}
+                THEN 'not_json_object'
         END"""
     kept = [quote(name) for name in messages.columns]
+    spelled = members("_text", "_careful")
     parsed = (
         messages.selectExpr("*", f"{PAYLOAD_TEXT} AS _text")
         .selectExpr("*", f"{quick} AS _quick")
-        .selectExpr("*", f"IF({_is_trusted('_quick', fields)}, NULL, {careful}) AS _careful")
+        .selectExpr("*", f"{careful} AS _careful")
         # Every field depends on this generator's output, which stops later filters here.
         # Pushed any further, they would parse each message over and over.
         .selectExpr("*", f"explode_outer(array({fault})) AS fault")
         .selectExpr(
             *kept,
             "fault",
-            f"IF(fault IS NULL AND _careful IS NULL, {content('_quick')}, NULL) AS _first",
-            f"IF(fault IS NULL, {content('_careful')}, NULL) AS _second",
+            f"IF(fault IS NULL AND _careful IS NULL, {content('_quick')}, NULL) AS _typed",
+            f"IF(fault IS NULL AND _careful IS NOT NULL, {spelled}, NULL) AS _members",
         )
     )
     values = [f"{_field(name, data_type)} AS {quote(name)}" for name, data_type in fields.items()]
     return parsed.selectExpr(*kept, "fault", *values)
 
 
+def member_of(all_members: str, name: str) -> str:
+    """Return the member that the field `name` is taken from, or null if the key is absent."""
+    return f"try_element_at({all_members}, {string(name.upper())})"
+
+
+def _parsed_as(data_type: str) -> str:
+    """Whole numbers are parsed as VARIANT, since a misfit like 2019.0 is too common to be slow."""
+    if data_type in WHOLE_TYPES:
+        return "variant"
+    return data_type if data_type in FLOATING_TYPES else "string"
+
+
 def _is_trusted(frame: str, fields: Fields) -> str:
     """Return whether the quick parse is right. Only NaN and infinity can come from quoted text."""
-    magnitudes = [
-        f"abs({content(frame)}.{quote(name.upper())})"
-        for name, data_type in fields.items()
-        if data_type == "double"
-    ]
-    all_finite = f"array_max({array(['0D', *magnitudes])}) < double('inf')"
-    return f"{is_clean(frame)} AND ({all_finite} OR NOT {_MAY_QUOTE_A_NUMBER})"
 
+    def values(*types: str) -> list[str]:
+        names = (name for name in fields if fields[name] in types)
+        return [f"{content(frame)}.{quote(name.upper())}" for name in names]
 
-def _object_type(fields: Fields, doubles_as: str) -> str:
-    def parsed_as(data_type: str) -> str:
-        if data_type == "double":
-            return doubles_as
-        return "variant" if is_numeric(data_type) else "string"
-
-    members = {name.upper(): parsed_as(data_type) for name, data_type in fields.items()}
-    return f"struct<{column_list(members)}>"
+    magnitudes = [f"abs({value})" for value in values(*FLOATING_TYPES)]
+    all_finite = f"array_max({array(['0D', *magnitudes])}) < double('inf')"
+    texts = ", ".join([r"'\n'", "''", *values("string"), "''"])
+    return f"""
+        {is_clean(frame)} AND NOT {mentions_infinity("_text")}
+        AND ({all_finite} OR NOT {_MAY_QUOTE_A_NUMBER})
+        AND NOT concat_ws({texts}) RLIKE r'{_RESPELLED}'"""
 
 
 def _field(name: str, data_type: str) -> str:
     """Return a field from whichever of the two parses counts; the other one is null."""
-    first, second = (f"{parse}.{quote(name.upper())}" for parse in ("_first", "_second"))
-    if data_type == "double":
-        return f"coalesce({first}, {from_variant(second, data_type)})"
-    value = f"coalesce({first}, {second})"
-    if is_numeric(data_type):
-        return from_variant(value, data_type)
-    if data_type == "string":
-        # Text that itself reads "NaN" with quotes has them escaped in the payload.
-        was_bare = rf"{value} = {BARE_NAN_AS_TEXT} AND NOT contains(string(payload), 'NaN\\')"
-        return f"IF({was_bare}, 'NaN', {value})"
-    return text_fields.converted(value, data_type)
+    quick = f"_typed.{quote(name.upper())}"
+    if data_type in WHOLE_TYPES:
+        quick = f"IF(schema_of_variant({quick}) = 'BIGINT', try_cast({quick} AS {data_type}), NULL)"
+    elif data_type not in FLOATING_TYPES:
+        quick = text_fields.converted(quick, data_type)
+    return f"IF(_members IS NULL, {quick}, {typed_member(member_of('_members', name), data_type)})"

@@ -38,6 +38,16 @@ READABLE = {
     b'{"N": {"twice": 1, "twice": 2}, "T": "kept"}': {"t": "kept"},
     b'{"n": 1, "D": "2023-02-29", "error": "x", "end": false}': {},
     b'{"D": "2023-01-05T00:00:00"}': {},
+    b'{"T":12345678.5}': {"t": "12345678.5"},
+    b'{"T": 1e2}': {"t": "1e2"},
+    b'{"T": 1.50 , "D": "\\u0032024-02-29"}': {"t": "1.50", "d": datetime.date(2024, 2, 29)},
+    b'{"T": -0}': {"t": "-0"},
+    b'{"a:,": "]", "T": { "k": [1.0, "}:,\\"" ] }, "N": 3}': {"t": '{ "k": [1.0, "}:,\\"" ] }', "n": 3},
+    b'{"T": "1.50", "X": 1.50}': {"t": "1.50", "x": 1.5},
+    b'{"T":NaN,"Z":"NaN\\n"}': {"t": "NaN"},
+    b'{"N":5,"N":{"a":1,"a":2}}': {},
+    b'{"T": "+INF to Infinity"}': {"t": "+INF to Infinity"},
+    b'{"T": 1.0, "long": "' + b'\\"[,' * 50_000 + b'"}': {"t": "1.0"},
 }
 
 UNREADABLE = {
@@ -46,6 +56,8 @@ UNREADABLE = {
     "not_json_object": [
         *(b" ", b"null", b"NaN", b"[{}]", b'"{}"', b"{},{}", b"{}\n{}", b"{}]", b"{}}", b"{},"),
         *(b'{"N": 1,}', b"{N: 1}", b'{"N": 01}', b'{"T": "a\nb"}', b'{"T": "\\q"}', b'{"X": nan}'),
+        *(b'{"T":"x"}],"end":true} junk', b'{"T":"x"}],"z":[1', b'{"T":"x"},{}]}', b"{},null"),
+        *(b'{"X": +INF}', b'{"X": -Infinity}', b'{"other": [Infinity]}', b'{"T": "a", "b": -INF}'),
     ],
 }
 
@@ -98,6 +110,16 @@ def test_the_audit_counts_every_readable_message(spark):
     assert {sum(row[1:]) for row in audit} == {len(READABLE)}
 
 
+def test_an_object_with_a_repeated_key_is_a_misfit_and_not_absent(spark):
+    audit = audit_fields(payload_frame(spark, [b'{"N":{"a":1,"a":2}}', b"{}"]), {"n": "int"})
+    assert audit.collect() == [("n", 1, 0, 0, 1, 0)]
+
+
+def test_text_that_reads_nan_in_quotes_is_a_value(spark):
+    found = unknown_keys(payload_frame(spark, [b'{"k":"\\"NaN\\""}']), FIELDS).collect()
+    assert found == [("k", 1, 1)]
+
+
 def test_a_repeated_unknown_key_counts_once_by_its_last_value(spark):
     payloads = [b'{"a": 1, "N": 1, "a": NaN, "b": null, "b": {"c": 1}}', b'{"a": "NaN"}', b'{"d"']
     found = unknown_keys(payload_frame(spark, payloads), FIELDS).collect()
