@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from exosift.models.preparation import Preparation
 from exosift.schema import CATALOG, RECORD, record_fields
-from exosift.sources.csv_archive import original_file_name
+from exosift.sources.csv_archive import with_file_names
 from exosift.sources.csv_export import read_checked
 from exosift.sources.messages import decode
 from exosift.sources.topics import Topic
@@ -27,15 +27,11 @@ def load_export(csv_path: str, accepted: Table, quarantine: Table) -> None:
     spark = accepted.spark
     accepted.ensure({"file_name": "string", **CATALOG})
     quarantine.ensure({"file_name": "string", "reason": "string", "line_text": "string"})
-    lines = read_checked(spark, csv_path).withColumns(
-        {
-            "file_name": original_file_name("file_path"),
-            "reason": F.col("fault"),
-            "accepted": F.isnull("fault"),
-        }
+    lines = with_file_names(read_checked(spark, csv_path), csv_path).withColumns(
+        {"reason": F.col("fault"), "accepted": F.isnull("fault")}
     )
     staged = Location(spark, accepted.root()) / unique_name("_load")
-    lines.drop("file_path", "fault").write.partitionBy("accepted").parquet(staged.path)
+    lines.drop("fault").write.partitionBy("accepted").parquet(staged.path)
     for table, part in ((quarantine, "accepted=false"), (accepted, "accepted=true")):
         with table.next_version() as version:
             if (staged / part).exists():

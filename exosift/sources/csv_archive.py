@@ -7,15 +7,18 @@ is restored in parts that each start with the header, and no task has to write a
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exosift.schema import CATALOG
 from exosift.sources.csv_export import is_blank
-from exosift.storage import temporary_folder
+from exosift.storage import Location, temporary_folder
 
 LINES_PER_PART = 5_000
 
+# Where a restored export lists the file name behind each digest. Readers of the export skip it.
+_FILE_NAMES = "_archive/file_names"
+
 # Write each line as it is. No line holds a line break, so with line breaks as the separator,
 # the quote and the comment mark, nothing is ever quoted or escaped.
 _VERBATIM = {
@@ -39,7 +42,7 @@ def restore_files(
     """Write archived lines to a new folder as CSV files with headers.
 
     Lines of different files are mixed, which needs no shuffle. With `by_file` they are kept
-    apart, and `original_file_name` tells where each came from. All files must share one header.
+    apart, and `with_file_names` tells where each came from. All files must share one header.
     """
     is_header = F.col("line_no") == 0
     first = lines.where(is_header).select("line_text").first()
@@ -51,14 +54,16 @@ def restore_files(
         )
     )
     text = F.col("line_text").alias(header)
-    if by_file:
-        parts = checked.repartition("file_name", F.expr(f"line_no DIV {lines_per_part}"))
-        source = F.concat(F.lit("x"), F.hex("file_name")).alias("source")
-        writer = parts.select(text, source).write.partitionBy("source")
-        writer = writer.option("maxRecordsPerFile", lines_per_part)
-    else:
-        writer = checked.select(text).write
-    writer.options(**_VERBATIM).csv(folder)
+    if not by_file:
+        checked.select(text).write.options(**_VERBATIM).csv(folder)
+        return
+    # A name may be too long or too odd for a folder, so folders are named by its digest.
+    source = F.sha2("file_name", 256).alias("source")
+    parts = checked.repartition("file_name", F.expr(f"line_no DIV {lines_per_part}"))
+    writer = parts.select(text, source).write.partitionBy("source")
+    writer.options(**_VERBATIM, maxRecordsPerFile=lines_per_part).csv(folder)
+    names = lines.where(is_header).select(source, "file_name").distinct()
+    names.write.parquet(f"{folder}/{_FILE_NAMES}")
 
 
 @contextmanager
@@ -69,10 +74,13 @@ def restored(lines: DataFrame, *, by_file: bool = False) -> Iterator[str]:
         yield f"{scratch}/files"
 
 
-def original_file_name(file_path: str) -> Column:
-    """Return the name of the file in a column of URLs or, for a restored part, of its source."""
-    source = F.regexp_extract(file_path, r"/source=(x[0-9A-F]*)/[^/]*\z", 1)
-    last_part = F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.when(source == "", F.url_decode(last_part)).otherwise(
-        F.unhex(F.substr(source, F.lit(2))).cast("string")
-    )
+def with_file_names(lines: DataFrame, csv_path: str) -> DataFrame:
+    """Replace the URLs in ``file_path`` with ``file_name``: for a restored part, its source's."""
+    spark = lines.sparkSession
+    listed = Location(spark, csv_path) / _FILE_NAMES
+    if listed.exists():
+        source = F.regexp_extract("file_path", r"/source=(\w+)/[^/]*\z", 1)
+        names = spark.read.parquet(listed.path)
+        return lines.withColumn("source", source).join(names, "source").drop("source", "file_path")
+    last_part = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return lines.withColumn("file_name", F.url_decode(last_part)).drop("file_path")

@@ -2,14 +2,18 @@
 
 Every file starts with a header. Fields that hold a comma or a quote are double-quoted, with
 their quotes doubled, and no field holds a line break, so large files can be split. Text is not
-trimmed, an empty field is null, and lines of nothing but white space are skipped.
+trimmed, an empty field is null, and lines that are empty or only spaces are skipped.
 
-Spark splits the lines into text fields, which `text_fields` then converts strictly.
+Files are read as lines, because Spark's CSV reader would also skip a line that holds only a tab.
+``from_csv`` splits the lines into text fields, which `text_fields` then converts strictly.
 """
 
-from collections.abc import Iterable
+import csv
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +29,6 @@ DIALECT = {"quote": '"', "escape": '"'}
 _UNEVEN_LINE = "_uneven_line"
 _LINE_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": _UNEVEN_LINE}
 
-# With enforceSchema off, each file's header is checked against the expected column names.
-_FILE_OPTIONS = {"header": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
-
 # The types whose values all fit another type as well.
 _NARROWER_TYPES = {"bigint": ("int",), "double": ("int", "bigint")}
 
@@ -62,7 +63,42 @@ class Export(NamedTuple):
 
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
     """Read the files under `path` as text fields, named by their header."""
-    return spark.read.options(**DIALECT, **_FILE_OPTIONS).csv(path)
+    header = _all_lines(spark, path).first()
+    if header is None:
+        raise ValueError(f"there is no header in {path}")
+    [names] = csv.reader([header.line_text])
+    return split_lines(read_lines(spark, path, names), names).selectExpr(*map(quote, names))
+
+
+def read_lines(spark: SparkSession, path: str, names: Iterable[str]) -> DataFrame:
+    """Return ``file_path`` and ``line_text`` of the lines that are neither a header nor blank.
+
+    The read fails on a file whose header does not list `names`, in any case.
+    """
+
+    # Text files have no line numbers, but a task reads each of its splits from start to end.
+    @F.arrow_udf("boolean")
+    def begins_split(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in splits:
+            keys = batch.to_numpy()
+            yield pa.array(np.append(keys[0] != previous, keys[1:] != keys[:-1]))
+            previous = keys[-1]
+
+    is_first = begins_split.asNondeterministic()(F.xxhash64("file_path", "split_start"))
+    lines = _all_lines(spark, path).withColumn("is_header", is_first & (F.col("split_start") == 0))
+    expected = ",".join(names).replace('"', "").lower()
+    differs = F.lower(F.replace("line_text", F.lit('"'))) != expected
+    refusal = F.raise_error(F.concat(F.lit("a different header is in "), "file_path"))
+    is_data = F.when(F.col("is_header") & differs, refusal).otherwise(~F.col("is_header"))
+    return lines.where(is_data).select("file_path", "line_text")
+
+
+def _all_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text"
+    )
+    return lines.where(~is_blank("line_text"))
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -108,13 +144,10 @@ def read_checked(spark: SparkSession, path: str, declared: Fields = CATALOG) ->
     Each line has its ``file_path`` and ``fault`` (see `line_fault`). A sound line has the typed
     columns, and a faulty one has ``line_text`` instead.
     """
-    reader = spark.read.schema(_as_text(declared)).options(**_LINE_OPTIONS, **_FILE_OPTIONS)
-    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    rejoined = F.to_csv(F.expr(f"struct({', '.join(map(quote, declared))})"), DIALECT | untrimmed)
     checked = (
-        reader.csv(path)
-        .select("*", "_metadata.file_path", line_fault(declared).alias("fault"))
-        .withColumn("line_text", F.when(F.isnotnull("fault"), F.coalesce(_UNEVEN_LINE, rejoined)))
+        split_lines(read_lines(spark, path, declared), declared)
+        .withColumn("fault", line_fault(declared))
+        .withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
     )
     typed = {
         name: f"IF(fault IS NULL, CAST({quote(name)} AS {data_type}), NULL)"
@@ -124,7 +157,7 @@ def read_checked(spark: SparkSession, path: str, declared: Fields = CATALOG) ->
 
 
 def split_lines(lines: DataFrame, names: Iterable[str] = CATALOG) -> DataFrame:
-    """Add the fields of column ``line_text``, for lines that come from a table, not from files."""
+    """Add the fields of column ``line_text``, as text."""
     fields = F.from_csv("line_text", _as_text(names), _LINE_OPTIONS)
     return lines.withColumn("_fields", fields).select(*lines.columns, "_fields.*")
 

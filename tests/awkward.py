@@ -132,7 +132,7 @@ def csv_lines(draw):
         *({"p_update": "2021-02-30"}, {"p_update": "2021-2-3"}, {"s_log_g_limit": "0.5"}),
     ]
     odd = [
-        *("", "   ", "only one", '"a, b",c', "," * 95, "," * 94, header),
+        *("", "   ", "\t", "only one", '"a, b",c', "," * 95, "," * 94, header),
         *(line() + ",", line() + ',"x, y"', line(p_radius="+.5e1", p_year="+7", p_period="3.")),
         *(line(**changes) for changes in misfits),
     ]

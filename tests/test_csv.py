@@ -10,8 +10,10 @@ from exosift.jobs.publish import publish_export
 from exosift.plans import exports
 from exosift.plans.common_sql import CSV_ROWS
 from exosift.schema import CATALOG, RECORD
+from exosift.session import temporary_settings
 from exosift.sources.csv_archive import restore_files
 from exosift.sources.csv_export import read_inferred
+from tests import awkward
 from tests.support import assert_same_rows, frame_of, is_missing, run_sql
 
 HEADER = ",".join(CATALOG).upper()
@@ -90,10 +92,31 @@ def test_faulty_lines_are_set_aside_and_a_second_load_replaces_the_first(new_tab
 
 def test_a_file_whose_columns_are_in_another_order_is_refused(new_table, tmp_path):
     path = write_export(tmp_path, {"a.csv": [",".join(reversed(CATALOG)), line()]})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="a different header"):
         load_export(path, new_table("accepted"), new_table("quarantine"))
 
 
+def test_a_split_file_loses_its_header_and_no_other_line(spark, tmp_path):
+    lines = ["\ufeffA,B", *["A,B", "\t", "1,2", "  "] * 100]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        rows = read_inferred(spark, write_export(tmp_path, {"a.csv": lines})).fields.collect()
+    assert_same_rows(rows, [("A", "B"), ("\t", None), ("1", "2")] * 100)
+
+
+def test_audit_load_and_publish_agree_on_a_tab_only_line_in_a_file_with_a_long_name(spark, tmp_path):
+    name, data_dir = "天" * 196 + ".csv", str(tmp_path)
+    rows = [
+        {"line_id": no, "file_name": name, "line_no": no, "line_text": text}
+        for no, text in enumerate([HEADER, "\t", line(p_name="ok"), " "])
+    ]
+    types = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"}
+    awkward.write_table(tmp_path, "catalog_csv_lines", rows, **types)
+    assert exports.audit_csv_files(spark, data_dir).collect() == [(name, 3, 1, 1, 0, 0, 1)]
+    assert [row[:2] for row in exports.load_csv_validated(spark, data_dir).collect()] == [(name, "ok")]
+    published = exports.publish_csv_as_messages(spark, data_dir).collect()
+    assert sorted(row.p_name for row in published) == ["\t", "ok"]
+
+
 def test_publishing_keeps_the_types_of_the_record_and_loses_nothing_else(spark, topic, tmp_path):
     lines = ["P_NAME,P_YEAR,P_OMEGA,EXTRA", "007,2019,n/a,1", "008,soon,NaN,2", "009,,1.5"]
     publish_export(spark, write_export(tmp_path / "csv", {"a.csv": lines}), topic)
