@@ -5,7 +5,7 @@ unseen texts take the next free code. Text compares exactly, and '' is a categor
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,9 +25,6 @@ _ENTRY_COLUMNS = "column_name string, category string, row_count bigint, code bi
 _BYTES_PER_ENTRY = 64
 _BYTES_PER_HASH = 16
 
-# Each join copies the whole row, so beyond this many columns one shuffle costs less.
-_DIRECT_JOINS = 4
-
 
 def count_categories(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count a table or a stream by `by`, ``column_name`` and ``category``, null included."""
@@ -77,17 +74,20 @@ class Vocabulary:
     """Learned codes, held as a table because names have as many categories as there are rows.
 
     With `by`, each group of rows has codes of its own. Such a vocabulary describes the rows it
-    was learned from and is meant to encode only those.
+    was learned from and is meant to encode only those. One that `is_fresh` from `fit` takes its
+    own counts as a guide to the hot texts, where a loaded one counts them in the new rows.
     """
 
     entries: DataFrame
     extents: Mapping[str, Extent]
     by: Sequence[str] = ()
+    is_fresh: bool = False
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> "Vocabulary":
         """Learn the codes of all the columns in one scan."""
-        return cls._measure(assign_codes(count_categories(frame, columns, by), by), columns, by)
+        entries = assign_codes(count_categories(frame, columns, by), by)
+        return replace(cls._measure(entries, columns, by), is_fresh=True)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "Vocabulary":
@@ -108,7 +108,7 @@ class Vocabulary:
     def subset(self, columns: Sequence[str]) -> "Vocabulary":
         """Return the vocabulary of some of the columns."""
         entries = self.entries.where(F.col("column_name").isin(list(columns)))
-        return Vocabulary(entries, {name: self.extents[name] for name in columns}, self.by)
+        return replace(self, entries=entries, extents={name: self.extents[name] for name in columns})
 
     def trimmed_to(self, batch: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Vocabulary":
         """Return a vocabulary that encodes `batch` as this one does, with less to shuffle.
@@ -135,19 +135,17 @@ class Vocabulary:
         """Replace each text column with a double column named with ``_indexed``, added last.
 
         The smallest vocabularies, as many as measure up to `broadcast_bytes` together, are
-        broadcast, and the others share one salted join. Texts are looked up as melted cells,
-        which find their rows again by `row_key`; it must be unique. Only a few small
-        vocabularies are joined to the rows directly, which needs no shuffle at all.
+        broadcast and joined to the rows where they lie. The others share one salted join, as
+        melted cells that find their rows again by `row_key`; it must be unique.
         """
         small, large = [], []
         for name in sorted(self.extents, key=lambda name: self.extents[name].size_bytes):
             broadcast_bytes -= self.extents[name].size_bytes
             (small if broadcast_bytes >= 0 else large).append(name)
         coded = frame
-        if len(small) <= _DIRECT_JOINS:
-            coded, small = self._join_directly(frame, small), []
-        if small or large:
-            coded = coded.join(self._codes_by_row(frame, small, large, row_key), row_key, "left")
+        if large:
+            coded = coded.join(self._codes_by_row(frame, large, row_key), row_key, "left")
+        coded = self._join_directly(coded, small)
         others = [quote(name) for name in frame.columns if name not in self.extents]
         codes = [
             f"coalesce({quote(name + INDEXED_SUFFIX)}, {double(extent.texts)})"
@@ -163,10 +161,11 @@ class Vocabulary:
             *self.by,
             f"{_term(f'{positions}[column_name]', 'category')} AS _term",
             "CAST(code AS DOUBLE) AS _code",
+            "row_count",
         )
 
     def _join_directly(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-        lookup = F.broadcast(self._lookup(columns))
+        lookup = F.broadcast(self._lookup(columns).drop("row_count"))
         for column_no, name in enumerate(columns):
             frame = (
                 frame.withColumn("_term", F.expr(_term(str(column_no), quote(name))))
@@ -175,23 +174,20 @@ class Vocabulary:
             )
         return frame
 
-    def _codes_by_row(
-        self, frame: DataFrame, small: list[str], large: list[str], row_key: str
-    ) -> DataFrame:
-        def cells(columns: list[str]) -> DataFrame:
-            melted = melt_texts(frame, columns, [row_key, *self.by])
-            wanted = melted if self.by else melted.where("value IS NOT NULL")
-            return wanted.withColumn("_term", F.expr(_term("column_no", "value")))
-
-        on = [*self.by, "_term"]
-        coded = cells(small).join(F.broadcast(self._lookup(small)), on, "left")
-        if large:
-            shuffled = salted_join(cells(large), self._lookup(large), on, row_key)
-            renumbered = shuffled.withColumn("column_no", F.col("column_no") + len(small))
-            coded = coded.unionByName(renumbered)
+    def _codes_by_row(self, frame: DataFrame, columns: list[str], row_key: str) -> DataFrame:
+        cells = melt_texts(frame, columns, [row_key, *self.by])
+        wanted = cells if self.by else cells.where("value IS NOT NULL")
+        lookup = self._lookup(columns)
+        coded = salted_join(
+            wanted.withColumn("_term", F.expr(_term("column_no", "value"))),
+            lookup.drop("row_count"),
+            [*self.by, "_term"],
+            row_key,
+            key_counts=lookup if self.is_fresh else None,
+        )
         codes = [
             F.expr(f"max(_code) FILTER (WHERE column_no = {no})").alias(name + INDEXED_SUFFIX)
-            for no, name in enumerate(small + large)
+            for no, name in enumerate(columns)
         ]
         return coded.groupBy(row_key).agg(*codes)
 

@@ -21,16 +21,22 @@ def salted_join(
     on: Sequence[str],
     row_key: str,
     rows_per_salt: int = ROWS_PER_SALT,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a lookup table of any size, spreading each hot key over several tasks.
 
     A key with more than `rows_per_salt` facts is cut into pieces of that size by a hash of
     `row_key`, and its lookup row is copied once per piece. All other keys join as usual.
+    If the keys' ``row_count`` is known, pass it as `key_counts` to spare a pass over the facts.
     """
     digest = F.xxhash64(*on)
+    if key_counts is None:
+        counted = facts.withColumn("row_count", F.lit(1))
+    else:
+        counted = key_counts.where(F.col("row_count") > rows_per_salt)
     hot_keys = F.broadcast(
-        facts.groupBy(digest.alias("_digest"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_pieces"))
+        counted.groupBy(digest.alias("_digest"))
+        .agg(F.ceil(F.sum("row_count") / rows_per_salt).alias("_pieces"))
         .where("_pieces > 1")
         .orderBy(F.desc("_pieces"), "_digest")
         .limit(_HOT_KEY_LIST_LENGTH)

@@ -49,17 +49,15 @@ def number_copies(
 ) -> DataFrame:
     """Add column `name`, which counts from 0 through each set of equal rows.
 
-    Equal rows are counted before the shuffle and written out again in runs of bounded length,
-    so a row that makes up much of the table is spread over many tasks.
+    Equal rows are counted before the one shuffle and written out again after it. Only a row with
+    more than `copies_per_task` copies is dealt out once more, in runs of that length.
     """
-    runs = (
-        frame.groupBy(*map(quote, frame.columns))
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr("*", f"explode(sequence(0, _copies - 1, {copies_per_task})) AS _first")
+    counted = frame.groupBy(*map(quote, frame.columns)).agg(F.count("*").alias("_copies"))
+    later_starts = f"explode(sequence({copies_per_task}, _copies - 1, {copies_per_task})) AS _first"
+    later_runs = counted.where(f"_copies > {copies_per_task}").selectExpr("*", later_starts)
+    runs = counted.selectExpr("*", "0L AS _first").union(
+        later_runs.repartition(*map(quote, later_runs.columns))
     )
     last = f"least(_first + {copies_per_task}, _copies) - 1"
-    return (
-        runs.repartition(*map(quote, runs.columns))
-        .selectExpr("*", f"explode(sequence(_first, {last})) AS {name}")
-        .drop("_copies", "_first")
-    )
+    numbered = runs.selectExpr("*", f"explode(sequence(_first, {last})) AS {name}")
+    return numbered.drop("_copies", "_first")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from exosift.operators.categories import Vocabulary
+from exosift.operators.splits import with_content_key
 from exosift.plans import catalog, cleaning, evaluation, features, scoring, training
 from exosift.plans.common import feed, read_catalog
 from exosift.session import temporary_settings
@@ -62,14 +63,28 @@ def test_filters_reach_the_scan(spark, sample_dir):
 def test_a_filter_on_decoded_fields_does_not_parse_again(spark, sample_dir):
     records = decode(feed(spark, sample_dir).read())
     filtered = records.where("fault IS NULL AND p_year > 2000 AND p_radius < 2 AND p_name != ''")
-    # The quick parse, and the two fallbacks that only doubtful messages reach.
-    assert [physical_plan(frame).count("from_json") for frame in (records, filtered)] == [3, 3]
+    # The quick parse, and the fallback that only doubtful messages reach.
+    assert [physical_plan(frame).count("from_json") for frame in (records, filtered)] == [2, 2]
 
 
-def test_a_few_small_vocabularies_do_not_shuffle_the_rows(spark, sample_dir):
+def test_vocabularies_within_the_broadcast_budget_do_not_shuffle_the_rows(spark, sample_dir):
+    encoded = features.index_categories(spark, sample_dir)
+    assert (len(encoded.columns), shuffles(encoded)) == (1 + 18, 0)
+
+
+def test_hot_keys_of_the_fitted_rows_come_from_the_vocabulary(spark, sample_dir):
     rows = read_catalog(spark, sample_dir)
-    encoded = Vocabulary.fit(rows, ["p_type", "s_type"]).encode(rows, "row_id")
-    assert "hashpartitioning(row_id" not in physical_plan(encoded)
+    encoded = Vocabulary.fit(rows, ["p_name", "s_name"]).encode(rows, "row_id", broadcast_bytes=0)
+    # One scan for the rows and one for their texts, but none to count the texts again.
+    assert physical_plan(encoded).count("planet_catalog.parquet") == 2
+
+
+def test_keying_rows_by_content_shuffles_them_once(spark, sample_dir):
+    rows = read_catalog(spark, sample_dir).select("p_name", "p_radius")
+    keyed = with_content_key(rows, "row_id")
+    assert len({row.row_id for row in keyed.collect()}) == rows.count()
+    as_run = physical_plan(keyed).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"\bExchange ", as_run)) == 1
 
 
 @pytest.mark.parametrize("query", [features.index_categories, features.preprocess_batch])
