@@ -8,8 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from exosift.jobs import ingest, monitor, publish, score, train
+from exosift.jobs import ingest, monitor, prepare, publish, score, train
 from exosift.models.classifier import DECISION_TREE, MODEL_NAMES
+from exosift.models.store import SavedModels
+from exosift.models.training import MAX_BINS
+from exosift.operators.columns import labelled
 from exosift.plans import (
     catalog,
     cleaning,
@@ -22,8 +25,8 @@ from exosift.plans import (
     training,
 )
 from exosift.session import build_session
-from exosift.sources.topics import PLANET_TOPIC, Topic, open_topic
-from exosift.sources.warehouse import Table
+from exosift.sources.topics import PLANET_TOPIC, FolderTopic, Topic, open_topic
+from exosift.sources.warehouse import KEY_BUCKETS, Table
 from exosift.streaming.sinks import StreamRun
 
 Arguments = argparse.Namespace
@@ -54,7 +57,15 @@ _OPTIONS = {
     "--topic": {"default": PLANET_TOPIC, "help": "topic name (default: %(default)s)"},
     "--interval": {"help": "keep running with this pause, such as '10 seconds'"},
     "--model-name": {"choices": MODEL_NAMES, "default": DECISION_TREE},
-    "--record-only": {"action": "store_true", "help": "use only columns that messages carry"},
+    "--inputs-of": {"required": True, "help": "folder of the saved model whose features to use"},
+    "--drop-list": {"required": True, "help": "folder of the saved list of redundant columns"},
+    "--preparation": {"required": True, "help": "folder of the saved fills, codes and features"},
+    "--record-only": {"action": "store_true", "help": "use only the 53 columns of the record"},
+    "--max-bins": {"type": int, "default": MAX_BINS, "help": "texts need fewer values than this"},
+    "--buckets": {"type": int, "default": KEY_BUCKETS, "help": "partitions; the same in each run"},
+    "--provider": {"default": "parquet", "help": "format of a new table, such as orc or hive"},
+    "--partition-by": {"nargs": "+", "default": (), "help": "partition columns of a new table"},
+    "--with-origin": {"action": "store_true", "help": "the table is one that store-catalog made"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 _STREAM = ("--messages", "--topic", "--table", "--checkpoint", "--interval")
@@ -84,12 +95,41 @@ def _stream(spark: SparkSession, args: Arguments) -> dict:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train, compare and tune classifiers on a CSV export, and save the tuned tree."""
-    train.train_from_export(spark, args.csv, args.model, record_only=args.record_only)
+    train.train_from_export(
+        spark, args.csv, args.model, record_only=args.record_only, max_bins=args.max_bins
+    )
 
 
 def _retrain(spark: SparkSession, args: Arguments) -> None:
     """Fit a tree for messages on all labelled catalog rows, and save it."""
-    train.retrain_for_messages(spark.read.parquet(args.catalog), args.model)
+    train.retrain_for_messages(spark.read.parquet(args.catalog), args.model, args.max_bins)
+
+
+def _tune(spark: SparkSession, args: Arguments) -> None:
+    """Tune a tree on all labelled catalog rows, with the features of a saved model, and save it."""
+    spec = SavedModels(spark, args.inputs_of).features()
+    train.tune_and_save_tree(labelled(spark.read.parquet(args.catalog)), spec, args.model)
+
+
+def _prune(spark: SparkSession, args: Arguments) -> None:
+    """Find the catalog's redundant columns, and save them as a drop list."""
+    prepare.learn_drop_list(spark.read.parquet(args.catalog), args.drop_list)
+
+
+def _prepare_batches(spark: SparkSession, args: Arguments) -> None:
+    """Fill and code each batch of a message log from its own rows, applying a saved drop list."""
+    logged = FolderTopic(spark, args.messages, args.topic).read()
+    Table(spark, args.table).replace(prepare.prepare_with_drop_list(logged, args.drop_list))
+
+
+def _fit_preparation(spark: SparkSession, args: Arguments) -> None:
+    """Learn fills, codes and the best features from the catalog, and save them."""
+    prepare.learn_preparation(spark.read.parquet(args.catalog), args.preparation)
+
+
+def _prepare(spark: SparkSession, args: Arguments) -> StreamingQuery:
+    """Append the features of every message under a saved preparation."""
+    return ingest.store_prepared(preparation_path=args.preparation, **_stream(spark, args))
 
 
 def _import_tree(spark: SparkSession, args: Arguments) -> None:
@@ -107,9 +147,16 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     ingest.load_export(args.csv, Table(spark, args.table), Table(spark, args.quarantine))
 
 
+def _store_catalog(spark: SparkSession, args: Arguments) -> None:
+    """Set up a planet table in any format and partitioning, and store the catalog's records."""
+    rows, table = spark.read.parquet(args.catalog), Table(spark, args.table)
+    ingest.store_catalog_with_origin(rows, table, args.provider, args.partition_by)
+
+
 def _store(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Append the record of every message to the planet table."""
-    return ingest.store_messages(**_stream(spark, args))
+    store = ingest.store_messages_with_origin if args.with_origin else ingest.store_messages
+    return store(**_stream(spark, args))
 
 
 def _sift(spark: SparkSession, args: Arguments) -> StreamingQuery:
@@ -138,7 +185,7 @@ def _serve(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 
 def _score_refit(spark: SparkSession, args: Arguments) -> StreamingQuery:
-    """Score with fills and codes learned from each micro-batch."""
+    """Score with fills and codes learned from each logged batch."""
     return score.score_topic_refitting(model_path=args.model, **_stream(spark, args))
 
 
@@ -150,7 +197,10 @@ def _score_once(spark: SparkSession, args: Arguments) -> StreamingQuery:
 def _score_latest(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep one current prediction per planet, from the catalog and the messages."""
     rows = spark.read.parquet(args.catalog)
-    return score.keep_latest_predictions(rows, model_path=args.model, **_stream(spark, args))
+    stream = _stream(spark, args)
+    return score.keep_latest_predictions(
+        rows, model_path=args.model, buckets=args.buckets, **stream
+    )
 
 
 def _watch_model(spark: SparkSession, args: Arguments) -> StreamingQuery:
@@ -188,19 +238,25 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
-    command("train", _train, "--csv", "--model", "--record-only")
-    command("retrain", _retrain, "--catalog", "--model")
+    command("train", _train, "--csv", "--model", "--record-only", "--max-bins")
+    command("retrain", _retrain, "--catalog", "--model", "--max-bins")
+    command("tune", _tune, "--catalog", "--inputs-of", "--model")
+    command("prune", _prune, "--catalog", "--drop-list")
+    command("prepare-batches", _prepare_batches, "--messages", "--topic", "--drop-list", "--table")
+    command("fit-preparation", _fit_preparation, "--catalog", "--preparation")
+    command("prepare", _prepare, *_STREAM, "--preparation")
     command("import-tree", _import_tree, "--tree", "--features", "--catalog", "--model")
     command("publish", _publish, "--csv", "--messages", "--topic")
     command("load", _load, "--csv", "--table", "--quarantine")
-    command("store", _store, *_STREAM)
+    command("store-catalog", _store_catalog, "--catalog", "--table", "--provider", "--partition-by")
+    command("store", _store, *_STREAM, "--with-origin")
     command("sift", _sift, *_STREAM, "--quarantine")
     command("score-catalog", _score_catalog, "--catalog", "--model", "--model-name", "--table")
     command("score", _score, *_STREAM, "--model", "--model-name")
     command("serve", _serve, *_STREAM, "--model").set_defaults(interval=score.SERVICE_INTERVAL)
     command("score-refit", _score_refit, *_STREAM, "--model")
     command("score-once", _score_once, *_STREAM, "--model")
-    command("score-latest", _score_latest, *_STREAM, "--model", "--catalog")
+    command("score-latest", _score_latest, *_STREAM, "--model", "--catalog", "--buckets")
     watch_model = command("watch-model", _watch_model, *_STREAM, "--model")
     watch_model.add_argument("statistic", choices=["confusion", "hours"])
     watch_feed = command("watch-feed", _watch_feed, *_STREAM)

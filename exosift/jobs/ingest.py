@@ -1,5 +1,6 @@
 """Ingestion: CSV exports and messages become typed tables, and faulty input is set aside."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -7,35 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from exosift.models.preparation import Preparation
-from exosift.schema import CATALOG, RECORD, record_fields
+from exosift.schema import CATALOG, KEY, RECORD
 from exosift.sources.csv_archive import with_file_names
 from exosift.sources.csv_export import read_checked
 from exosift.sources.messages import decode
 from exosift.sources.topics import Topic
 from exosift.sources.warehouse import Table
-from exosift.storage import Location, cached, unique_name
+from exosift.storage import cached, temporary_folder
 from exosift.streaming.sinks import MicroBatch, StreamRun, append_to_folder, append_to_table
 
+# Where a row of the table of origins came from: 'catalog' or 'feed', and its id there.
+ORIGIN_FIELDS = {"origin": "string", "origin_id": "bigint"}
+
 
 def load_export(csv_path: str, accepted: Table, quarantine: Table) -> None:
     """Load an export under the catalog's types, replacing an earlier load.
 
     Sound lines become rows of `accepted`, after their ``file_name``. Every other line goes to
-    `quarantine` with its ``file_name`` and ``reason``. One pass over the files writes both,
-    so the two tables must lie on the same file system.
+    `quarantine` with its ``file_name`` and ``reason``. The files are parsed only once.
     """
     spark = accepted.spark
-    accepted.ensure({"file_name": "string", **CATALOG})
-    quarantine.ensure({"file_name": "string", "reason": "string", "line_text": "string"})
-    lines = with_file_names(read_checked(spark, csv_path), csv_path).withColumns(
-        {"reason": F.col("fault"), "accepted": F.isnull("fault")}
-    )
-    staged = Location(spark, accepted.root()) / unique_name("_load")
-    lines.drop("fault").write.partitionBy("accepted").parquet(staged.path)
-    for table, part in ((quarantine, "accepted=false"), (accepted, "accepted=true")):
-        with table.next_version() as version:
-            if (staged / part).exists():
-                (staged / part).move_to(version)
+    lines = with_file_names(read_checked(spark, csv_path), csv_path)
+    with temporary_folder(spark, "load") as scratch:
+        lines.write.partitionBy("fault").parquet(f"{scratch}/lines")
+        lines = spark.read.schema(lines.schema).parquet(f"{scratch}/lines")
+        faulty = lines.where("fault IS NOT NULL")
+        quarantine.replace(faulty.selectExpr("file_name", "fault AS reason", "line_text"))
+        accepted.replace(lines.where("fault IS NULL").select("file_name", *CATALOG))
 
 
 def decode_to_folder(topic: Topic, folder: str, run: StreamRun) -> StreamingQuery:
@@ -46,13 +45,35 @@ def decode_to_folder(topic: Topic, folder: str, run: StreamRun) -> StreamingQuer
 
 def store_catalog(catalog: DataFrame, table: Table) -> None:
     """Set up the planet table where absent, and store the catalog's records in it once."""
-    table.ensure(RECORD)
+    table.ensure_for_appends(RECORD)
     table.append_once(catalog.selectExpr(*RECORD), "catalog")
 
 
 def store_messages(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
-    """Set up the planet table where absent, and append every message's decoded record."""
-    return append_to_table(decode(topic.read_stream()).selectExpr(*RECORD), table, run)
+    """Set up the planet table where absent, and append every message's decoded record.
+
+    The records have no key. So a table that was set up elsewhere, without a partition for each
+    append, gets a batch twice if the job dies between storing and checkpointing it.
+    """
+    return append_to_table(decode(topic.read_stream()).selectExpr(*RECORD), table, run, keys=())
+
+
+def store_catalog_with_origin(
+    catalog: DataFrame, table: Table, provider: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Set up a table of `ORIGIN_FIELDS` and the record where absent, and store the catalog once."""
+    table.ensure({**ORIGIN_FIELDS, **RECORD}, provider, partition_by)
+    table.append_once(_with_origin(catalog, "catalog", KEY), "catalog", list(ORIGIN_FIELDS))
+
+
+def store_messages_with_origin(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
+    """Append every message's record to such a table, whatever its format and partitions."""
+    records = _with_origin(decode(topic.read_stream()), "feed", "message_id")
+    return append_to_table(records, table, run, list(ORIGIN_FIELDS))
+
+
+def _with_origin(records: DataFrame, origin: str, key: str) -> DataFrame:
+    return records.selectExpr(f"'{origin}' AS origin", f"{key} AS origin_id", *RECORD)
 
 
 def store_or_quarantine(
@@ -70,13 +91,13 @@ def store_or_quarantine(
 
     def store(batch: MicroBatch) -> None:
         with cached(batch.rows) as decoded:
-            table.append_once(readable(decoded), batch.token)
-            quarantine.append_once(unreadable(decoded), batch.token)
+            batch.append(readable(decoded), table)
+            batch.append(unreadable(decoded), quarantine)
 
     kept_bytes = F.when(F.isnotnull("fault"), F.col("payload"))
     stream = decode(topic.read_stream()).withColumn("payload", kept_bytes)
-    table.ensure(dict(readable(stream).dtypes))
-    quarantine.ensure(dict(unreadable(stream).dtypes))
+    table.ensure_for_appends(dict(readable(stream).dtypes))
+    quarantine.ensure_for_appends(dict(unreadable(stream).dtypes))
     return run.start(stream, store)
 
 
@@ -85,14 +106,14 @@ def store_prepared(
 ) -> StreamingQuery:
     """Append each message's ``message_id`` and its features under a saved `Preparation`."""
     preparation = Preparation.load(topic.spark, preparation_path)
-    stream = decode(topic.read_stream(), record_fields(preparation.features))
-    numbers = record_fields(preparation.fills)
+    stream = decode(topic.read_stream(), {name: CATALOG[name] for name in preparation.features})
+    numbers = {name: CATALOG[name] for name in preparation.fills}
     stored = {name: numbers.get(name, "double") for name in preparation.features}
-    table.ensure({"message_id": "bigint", **stored})
+    table.ensure_for_appends({"message_id": "bigint", **stored})
 
     def store(batch: MicroBatch) -> None:
         with cached(batch.rows) as records:
             trimmed = replace(preparation, vocabulary=preparation.vocabulary.trimmed_to(records))
-            table.append_once(trimmed.transform(records, "message_id"), batch.token)
+            batch.append(trimmed.transform(records, "message_id"), table)
 
     return run.start(stream.select("message_id", *preparation.features), store)

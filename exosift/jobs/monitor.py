@@ -17,13 +17,14 @@ from exosift.operators.reshape import column_name_of
 from exosift.schema import LABEL, RECORD, numeric_candidates, record_fields, text_candidates
 from exosift.sources.messages import decode
 from exosift.sources.topics import Topic
-from exosift.sources.warehouse import Table
+from exosift.sources.warehouse import KEY_BUCKETS, Table
 from exosift.streaming.sinks import StreamRun
-from exosift.streaming.state import keep_current
+from exosift.streaming.state import for_state, keep_current
 
 
 def track_confusion(topic: Topic, model_path: str, table: Table, run: StreamRun) -> StreamingQuery:
     """Count labelled messages by ``true_class`` and ``predicted_class``."""
+    topic = for_state(topic, many_keys=False)
     pairs = labelled(scored_stream(topic, model_path, [LABEL])).selectExpr(
         f"{LABEL} AS true_class", "prediction AS predicted_class"
     )
@@ -36,7 +37,7 @@ def track_hours(topic: Topic, model_path: str, table: Table, run: StreamRun) ->
     # date_trunc would pass the zoneless clock through the session's time zone.
     start_of_hour = "timestampadd(HOUR, hour(sent_at), CAST(to_date(sent_at) AS TIMESTAMP_NTZ))"
     hours = (
-        scored_stream(topic, model_path)
+        scored_stream(for_state(topic, many_keys=True), model_path)
         .groupBy(F.expr(start_of_hour).alias("hour_start"), "prediction")
         .agg(
             F.count("*").alias("message_count"),
@@ -49,7 +50,7 @@ def track_hours(topic: Topic, model_path: str, table: Table, run: StreamRun) ->
 def track_means(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
     """Count the gaps and average the values of each numeric candidate of the record."""
     columns = numeric_candidates(RECORD)
-    statistics = aggregate_numbers(_records(topic, columns), columns)
+    statistics = aggregate_numbers(_records(for_state(topic, many_keys=False), columns), columns)
     named = statistics.selectExpr(f"{column_name_of(columns)} AS column_name", "*")
     return keep_current(named, ["column_name"], table, run)
 
@@ -57,8 +58,9 @@ def track_means(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
 def track_categories(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
     """Count the messages that hold each text, for every text field of the record."""
     columns = text_candidates(RECORD)
-    counts = count_categories(_records(topic, columns), columns).where("category IS NOT NULL")
-    return keep_current(counts, ["column_name", "category"], table, run, many_keys=True)
+    records = _records(for_state(topic, many_keys=True), columns)
+    counts = count_categories(records, columns).where("category IS NOT NULL")
+    return keep_current(counts, ["column_name", "category"], table, run, KEY_BUCKETS)
 
 
 def _records(topic: Topic, columns: list[str]) -> DataFrame:

@@ -9,19 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from exosift.models.classifier import DECISION_TREE, PROBABILITIES, Scorer
-from exosift.models.features import FeatureSpec
-from exosift.models.preparation import Preparation
+from exosift.functions.sql import array
+from exosift.models.classifier import DECISION_TREE, PROBABILITIES
+from exosift.models.preparation import prepare_within_groups, prepared_names
 from exosift.models.store import SavedModels
-from exosift.models.trees import Tree
-from exosift.operators.categories import MAX_LEADING_CODES
 from exosift.schema import KEY, RECORD
 from exosift.sources.messages import decode
 from exosift.sources.topics import Topic
-from exosift.sources.warehouse import KeyedTable, Table
-from exosift.storage import cached
+from exosift.sources.warehouse import KEY_BUCKETS, KeyedTable, Table
+from exosift.storage import materialize, scratch_scope
 from exosift.streaming.sinks import MicroBatch, StreamRun, append_to_table, merge_into
-from exosift.streaming.state import append_first_copies
+from exosift.streaming.state import append_first_copies, for_state
 
 SERVICE_INTERVAL = "5 seconds"
 
@@ -41,10 +39,16 @@ def scored_stream(
     """Return a topic's messages with the record's `fields` and the model's outputs.
 
     The features use the fills and codes of training, so a prediction depends on its own message
-    alone. An unreadable message is scored from the fills.
+    alone. An unreadable message is scored from the fills. Among the outputs are the model's
+    ``feature_names`` and the message's ``features``, which cost nothing unless they are selected.
     """
     scorer = SavedModels(topic.spark, model_path).scorer(model_name)
-    return scorer.score(decode(topic.read_stream(), scorer.message_fields(*fields)))
+    decoded = scorer.message_fields(*fields)
+    inputs = {
+        "feature_names": F.lit(scorer.features.columns),
+        "features": F.expr(array(scorer.features.values(decoded))),
+    }
+    return scorer.score(decode(topic.read_stream(), decoded)).withColumns(inputs)
 
 
 def score_topic(
@@ -84,12 +88,13 @@ def serve_topic(
 def score_topic_refitting(
     topic: Topic, model_path: str, table: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Score each micro-batch with the saved tree, but with fills and codes learned from itself.
+    """Score each logged batch with the saved tree, but with fills and codes learned from itself.
 
-    Predictions then depend on how the stream is cut, so `score_topic` is the better default.
+    Predictions then depend on which messages share a ``batch_no``, so `score_topic` is the better
+    default. Kafka logs no batches, so there every micro-batch is one.
     """
     saved = SavedModels(topic.spark, model_path).scorer()
-    fields = saved.message_fields("p_name")
+    features, fields = saved.message_fields(), saved.message_fields("p_name")
     stored = {
         "message_id": "bigint",
         "batch_no": "int",
@@ -97,48 +102,43 @@ def score_topic_refitting(
         "leaf_no": "int",
         "prediction": "int",
     }
-    table.ensure(stored)
+    table.ensure_for_appends(stored)
 
     def score(batch: MicroBatch) -> None:
-        with cached(batch.rows) as records:
-            scored = _score_refitted(records, saved.features.columns, saved.model)
-            table.append_once(scored.selectExpr(*stored), batch.token)
-
-    stream = decode(topic.read_stream(), fields).selectExpr("message_id", "batch_no", *fields)
-    return run.start(stream, score)
-
+        with scratch_scope(topic.spark):
+            records = materialize(batch.rows.withColumn("name", F.col("p_name")), "records")
+            prepared = prepare_within_groups(records, features, by="batch_no", row_key="message_id")
+            scored = saved.model.score(prepared, prepared_names(features))
+            batch.append(scored.withColumn("p_name", F.col("name")).select(*stored), table)
 
-def _score_refitted(records: DataFrame, columns: Sequence[str], tree: Tree) -> DataFrame:
-    """Score records with a tree whose input `columns` are filled and coded from the records.
-
-    Codes beyond those that the tree tests all take the same way through it. Usually it tests
-    few, and only those are learned. Otherwise every text of the batch is ranked.
-    """
-    texts = [feature_no for feature_no, name in enumerate(columns) if RECORD[name] == "string"]
-    codes = tree.codes_told_apart(texts)
-    if codes <= MAX_LEADING_CODES:
-        return Scorer(FeatureSpec.fit(records, columns, codes), tree).score(records)
-    preparation = Preparation.fit(records.select(*columns))
-    scored = tree.score(preparation.transform(records, "message_id"), columns)
-    return records.join(scored.drop(*columns), "message_id")
+    records = decode(topic.read_stream(whole_batches=True), fields)
+    return run.start(records.select("message_id", "batch_no", *fields), score)
 
 
 def score_first_copies(
     topic: Topic, model_path: str, table: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append one prediction per distinct readable payload, however often it is sent."""
-    scored = scored_stream(topic, model_path, ["p_name"]).where("fault IS NULL")
+    scorer = SavedModels(topic.spark, model_path).scorer()
+    messages = for_state(topic, many_keys=True).read_stream(whole_batches=True)
+    scored = scorer.score(decode(messages, scorer.message_fields("p_name"))).where("fault IS NULL")
     columns = ["message_id", "batch_no", "p_name", "prediction"]
     return append_first_copies(scored, columns, table, run)
 
 
 def keep_latest_predictions(
-    catalog: DataFrame, topic: Topic, model_path: str, table: Table, run: StreamRun
+    catalog: DataFrame,
+    topic: Topic,
+    model_path: str,
+    table: Table,
+    run: StreamRun,
+    buckets: int = KEY_BUCKETS,
 ) -> StreamingQuery:
     """Keep one current prediction per named planet, starting from the catalog.
 
     The latest ``p_update`` wins, with null as the oldest. Ties go to the feed over the catalog,
-    and then to the highest id, so the order of arrival does not matter.
+    and then to the highest id, so the order of arrival does not matter. A micro-batch rewrites
+    those of the table's `buckets` that hold one of its planets.
     """
     scorer = SavedModels(topic.spark, model_path).scorer()
 
@@ -152,7 +152,7 @@ def keep_latest_predictions(
             "prediction",
         )
 
-    latest = KeyedTable(table, keys=["p_name"], order=["p_update", "origin", "origin_id"])
+    latest = KeyedTable(table, ["p_name"], ["p_update", "origin", "origin_id"], buckets)
     latest.seed(revisions(catalog, "catalog", KEY))
     fields = scorer.message_fields("p_name", "p_update", "p_radius")
     feed = revisions(decode(topic.read_stream(), fields), "feed", "message_id")

@@ -7,14 +7,14 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exosift.functions.sql import quote
+from exosift.functions.sql import constant, quote
 from exosift.models.classifier import DECISION_TREE, MODEL_NAMES, Scorer
-from exosift.models.export import export_model, read_mllib_trees
-from exosift.models.features import FeatureSpec
-from exosift.models.store import SavedModels, save_models
-from exosift.models.training import MAX_BINS, predict, predict_each, training_set
-from exosift.models.tuning import fit_tuned_tree
-from exosift.operators.categories import MAX_LEADING_CODES
+from exosift.models.export import MllibTrees, export_model
+from exosift.models.features import Feature, FeatureSpec
+from exosift.models.preparation import Preparation
+from exosift.models.store import SavedModels, model_rows, save_models
+from exosift.models.training import MAX_BINS, Fitted, predict, predict_each, training_set
+from exosift.models.tuning import SettingScore, fit_tuned_tree
 from exosift.operators.columns import labelled, select_by_role
 from exosift.operators.correlation import correlate
 from exosift.operators.metrics import WEIGHTED_METRICS, tally_models, with_overall_metrics
@@ -45,24 +45,38 @@ class TrainingRun(NamedTuple):
     rows: DataFrame
 
 
-def learn_features(rows: DataFrame, columns: Sequence[str]) -> FeatureSpec:
-    """Fill and code `columns` of labelled rows, prune the redundant ones and keep the best 15."""
-    spec = FeatureSpec.fit_for_trees(rows, columns, MAX_BINS)
+def learn_features(
+    rows: DataFrame, columns: Sequence[str], max_bins: int = MAX_BINS
+) -> tuple[FeatureSpec, list[str]]:
+    """Fill and code `columns` of labelled rows, prune the redundant ones and keep the best 15.
+
+    Also returns the text columns that took no part because they have `max_bins` values or more.
+    """
+    spec = FeatureSpec.fit_for_trees(rows, columns, max_bins)
+    left_out = [name for name in columns if name not in spec.columns]
+    if left_out:
+        _log.info("left out for having %d values or more: %s", max_bins, ", ".join(left_out))
     named = zip(spec.values(dict(rows.dtypes)), spec.columns)
     prepared = rows.selectExpr(LABEL, *(f"{value} AS {quote(name)}" for value, name in named))
     means = {name: fill for name, fill, categories in spec.features if not categories}
     correlations = correlate(prepared, spec.columns, means)
-    return spec.subset(select_features(prepared, correlations, LABEL).features)
+    return spec.subset(select_features(prepared, correlations, LABEL).features), left_out
 
 
 def train_from_export(
-    spark: SparkSession, csv_path: str, model_path: str, *, record_only: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    model_path: str,
+    *,
+    record_only: bool = False,
+    max_bins: int = MAX_BINS,
 ) -> TrainingRun:
     """Train on a CSV export: compare three classifiers, tune the tree, evaluate it and save it.
 
-    The rows are split first, and everything is learned from the training rows alone. The export
-    is wider than a message, so a model that is to score messages needs `record_only`. The report
-    is logged and saved with the model.
+    The rows are split first, and everything is learned from the training rows alone. With
+    `record_only`, the model suits senders who publish nothing beyond the record. A tree has
+    `max_bins` bins per feature, so text columns with that many values or more are left out. The
+    report lists them, and is logged and saved with the model.
     """
     export = read_inferred(spark, csv_path)
     usable = select_by_role(export.rows(), "label", "numeric", "categorical")
@@ -73,13 +87,13 @@ def train_from_export(
     columns = candidates(dict(usable.dtypes))
     if record_only:
         columns = [name for name in columns if name in RECORD]
-    report, spec = run_side_by_side(
+    report, (spec, left_out) = run_side_by_side(
         spark,
         lambda: _describe_input(export, table, usable.columns),
-        lambda: learn_features(training_rows, columns),
+        lambda: learn_features(training_rows, columns, max_bins),
     )
 
-    with training_set(training_rows, spec, ["fold_no"]) as training:
+    with training_set(training_rows, spec, ["fold_no"], max_bins) as training:
         models, (best, tuned) = run_side_by_side(
             spark, lambda: training.fit_each(MODEL_NAMES), lambda: fit_tuned_tree(training)
         )
@@ -88,6 +102,7 @@ def train_from_export(
     predictions = predict_each(models, rows.where(IS_TEST), spec)
     results = with_overall_metrics(tally_models(predictions, list(models)))
     report["features"] = spec.columns
+    report["left_out_columns"] = left_out
     report["setting"] = best._asdict()
     report["test_results"] = {
         row.model_name: {name: row[name] for name in ("confusion", "accuracy", *WEIGHTED_METRICS)}
@@ -98,26 +113,49 @@ def train_from_export(
     return TrainingRun(report, rows)
 
 
-def retrain_for_messages(catalog: DataFrame, model_path: str) -> None:
-    """Fit a tree on all labelled rows, using only what a message carries, and save it."""
+def retrain_for_messages(catalog: DataFrame, model_path: str, max_bins: int = MAX_BINS) -> None:
+    """Fit a tree on all labelled rows, using only the record's columns, and save it.
+
+    Text columns with `max_bins` values or more are left out, and listed with the model.
+    """
     columns = candidates(RECORD)
-    rows = labelled(catalog).selectExpr(LABEL, *columns)
-    fit_and_save_tree(rows, learn_features(rows, columns), model_path)
+    rows = labelled(catalog).selectExpr(KEY, LABEL, *columns)
+    spec, left_out = learn_features(rows, columns, max_bins)
+    fit_and_save_tree(rows, spec, model_path, max_bins, left_out)
 
 
-def fit_and_save_tree(rows: DataFrame, spec: FeatureSpec, model_path: str) -> Scorer:
+def tune_and_save_tree(
+    rows: DataFrame, spec: FeatureSpec, model_path: str
+) -> tuple[SettingScore, Fitted]:
+    """Tune a tree by cross-validation on labelled catalog rows, refit the winner and save it."""
+    spark = rows.sparkSession
+    in_folds = with_folds(with_split(rows, KEY, test_share=0), KEY)
+    with training_set(in_folds, spec, ["fold_no"]) as training:
+        best, fitted = fit_tuned_tree(training)
+    details = {"row_count": training.row_count, "setting": best._asdict()}
+    save_models(spark, model_path, spec, {DECISION_TREE: export_model(spark, fitted)}, details)
+    return best, fitted
+
+
+def fit_and_save_tree(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    model_path: str,
+    max_bins: int = MAX_BINS,
+    left_out: Sequence[str] = (),
+) -> Scorer:
     """Fit a tree on labelled rows and save it, superseding an older save.
 
     Returns the tree as loaded again, after checking that it predicts as the fitted one does.
     """
     spark = rows.sparkSession
-    with training_set(rows, spec) as training:
+    with training_set(rows, spec, max_bins=max_bins) as training:
         fitted = training.fit(DECISION_TREE)
-    details = {"row_count": training.row_count}
+    details = {"row_count": training.row_count, "left_out_columns": left_out}
     save_models(spark, model_path, spec, {DECISION_TREE: export_model(spark, fitted)}, details)
 
     loaded = SavedModels(spark, model_path).scorer()
-    before = predict(fitted, rows, spec).selectExpr(*spec.columns, "prediction AS before_saving")
+    before = predict(fitted, rows).selectExpr(*spec.columns, "prediction AS before_saving")
     changed = loaded.score(before).where("prediction != before_saving").count()
     if changed:
         raise RuntimeError(f"the tree saved at {model_path} changes {changed} predictions")
@@ -131,6 +169,7 @@ def import_tree(
 
     MLlib stores neither the names of a tree's features nor how they were prepared. So they are
     named, in order, by `columns`, and their fills and codes are learned from its training catalog.
+    The model lists every text that the tree can tell from the rarest ones.
     """
     spark = catalog.sparkSession
     saved = spark.read.json(f"{mllib_path.rstrip('/')}/metadata").first()
@@ -139,10 +178,23 @@ def import_tree(
             f"the tree has {saved.numFeatures} features and {saved.numClasses} classes,"
             f" not {len(columns)} and {len(CLASSES)}"
         )
-    [tree] = read_mllib_trees(spark, mllib_path)
-    spec = FeatureSpec.fit(catalog, columns, MAX_LEADING_CODES)
-    if any(len(feature.categories) == MAX_LEADING_CODES for feature in spec.features):
-        raise ValueError(f"a text feature must have fewer than {MAX_LEADING_CODES} categories")
+    unknown = set(columns) - set(candidates(dict(catalog.dtypes)))
+    if unknown:
+        raise ValueError(f"the catalog has no features named {', '.join(sorted(unknown))}")
+
+    nodes, preparation = MllibTrees(spark, mllib_path), Preparation.fit(catalog.select(*columns))
+    vocabulary = preparation.vocabulary
+    limits = {name: nodes.codes_told_apart(columns.index(name)) for name in vocabulary.extents}
+    told_apart = f"code < {constant(limits, 'map<string, long>')}[column_name]"
+    entries = vocabulary.entries.select("code", "column_name", "category").dropna()
+    texts = {name: [] for name in limits}
+    for _, name, category in sorted(model_rows(entries.where(told_apart), "the tree's vocabulary")):
+        texts[name].append(category)
+    fills = {**preparation.fills, **{name: float(len(texts[name])) for name in texts}}
+    spec = FeatureSpec([Feature(name, fills[name], tuple(texts.get(name, ()))) for name in columns])
+    [tree] = nodes.converted(
+        {columns.index(name): dict(enumerate(range(limit + 1))) for name, limit in limits.items()}
+    )
     save_models(spark, model_path, spec, {DECISION_TREE: tree}, {"imported_from": mllib_path})
 
 

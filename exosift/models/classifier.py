@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from exosift.models.features import FeatureSpec
-from exosift.schema import CLASSES, RECORD, Fields, record_fields
+from exosift.schema import CATALOG, CLASSES, Fields
 
 DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
@@ -42,9 +42,9 @@ class Scorer:
     model: Classifier
 
     def message_fields(self, *also: str) -> Fields:
-        """Return the record fields to decode for scoring; fail if a feature is not among them."""
-        self.features.check(RECORD)
-        return record_fields([*also, *self.features.columns])
+        """Return the fields to decode for scoring. A message may carry any catalog column."""
+        self.features.check(CATALOG)
+        return {name: CATALOG[name] for name in (*also, *self.features.columns)}
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add the model's outputs to unprepared records, which are left as they are."""

@@ -1,55 +1,110 @@
 """Turning MLlib models into the plain nodes and weights that are saved and scored."""
 
+import math
 from collections import defaultdict
+from collections.abc import Mapping
 
 import numpy as np
-from pyspark.ml.classification import (
-    ClassificationModel,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-)
-from pyspark.sql import Row, SparkSession
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from exosift.models.classifier import Classifier
 from exosift.models.logistic import ClassWeights, Logistic
+from exosift.models.store import model_rows
+from exosift.models.training import Fitted
 from exosift.models.trees import Forest, Node, Tree
 from exosift.storage import temporary_folder
 
 # MLlib gives an infinite intercept when all rows are of one class. This one is as decisive.
 _LARGEST_INTERCEPT = 1e300
 
+# For each text feature, by its number: every code, and the category that MLlib sees for it.
+Categories = Mapping[int, Mapping[int, int]]
 
-def export_model(spark: SparkSession, model: ClassificationModel) -> Classifier:
+
+def export_model(spark: SparkSession, fitted: Fitted) -> Classifier:
     """Return a classifier that predicts as the fitted tree, forest or regression does."""
+    model = fitted.mllib
     if isinstance(model, LogisticRegressionModel):
         intercepts = np.clip(model.interceptVector.toArray(), None, _LARGEST_INTERCEPT).tolist()
         weights = model.coefficientMatrix.toArray().tolist()
         return Logistic([ClassWeights(no, *row) for no, row in enumerate(zip(intercepts, weights))])
+    categories = {}
+    for no, used in fitted.used_codes.items():
+        _, fill_value, texts = fitted.spec.features[no]
+        places = {code: place for place, code in enumerate(used)}
+        codes = {*range(len(texts)), int(fill_value)}
+        categories[no] = {code: places.get(code, len(used)) for code in codes}
     # PySpark shows a tree's nodes only in its saved form.
     with temporary_folder(spark, "model") as scratch:
         model.save(f"{scratch}/model")
-        trees = read_mllib_trees(spark, f"{scratch}/model")
+        trees = MllibTrees(spark, f"{scratch}/model").converted(categories)
     return Forest(trees) if isinstance(model, RandomForestClassificationModel) else trees[0]
 
 
-def read_mllib_trees(spark: SparkSession, path: str) -> list[Tree]:
-    """Read the trees of a decision tree or random forest classifier that MLlib saved."""
-    saved = spark.read.parquet(f"{path.rstrip('/')}/data")
-    if "treeID" not in saved.columns:
-        saved = saved.selectExpr("0 AS treeID", "struct(*) AS nodeData")
-    nodes = defaultdict(list)
-    for row in saved.collect():
-        nodes[row.treeID].append(_node(row.nodeData))
-    trees = [Tree(nodes[tree_no]) for tree_no in sorted(nodes)]
-    # On very few rows a forest's tree may have drawn none, and then has no vote.
-    return [tree for tree in trees if any(tree.nodes[0].class_counts)]
+class MllibTrees:
+    """The nodes of a decision tree or random forest classifier that MLlib saved at `path`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        saved = spark.read.parquet(f"{path.rstrip('/')}/data")
+        if "treeID" not in saved.columns:
+            saved = saved.selectExpr("0 AS treeID", "struct(*) AS nodeData")
+        self._rows = model_rows(saved, path)
+
+    def codes_told_apart(self, feature_no: int) -> int:
+        """Return a code from which on all codes of a feature take the same way at every split."""
+        splits = (row.nodeData.split for row in self._rows)
+        limits = (
+            split.numCategories
+            if split.numCategories >= 0
+            else math.floor(split.leftCategoriesOrThreshold[0]) + 1
+            for split in splits
+            if split.featureIndex == feature_no
+        )
+        return max([0, *limits])
+
+    def converted(self, categories: Categories) -> list[Tree]:
+        """Return the trees, with every code that goes left at a split listed."""
+        nodes = defaultdict(list)
+        for row in self._rows:
+            nodes[row.treeID].append(_node(row.nodeData, categories))
+        trees = [Tree(nodes[tree_no]) for tree_no in sorted(nodes)]
+        # On very few rows a forest's tree may have drawn none, and then has no vote.
+        return [tree for tree in trees if any(tree.nodes[0].class_counts)]
+
+
+def restore_mllib_tree(model: DataFrame, nodes: DataFrame, folder: str) -> None:
+    """Write a tree that is archived as a table of metadata and one of nodes in MLlib's format."""
+    model.select("metadata_json").write.text(f"{folder}/metadata")
+    nodes.selectExpr(
+        "int(node_id) AS id",
+        "prediction",
+        "impurity",
+        "impurity_stats AS impurityStats",
+        "raw_count AS rawCount",
+        "gain",
+        "left_child AS leftChild",
+        "right_child AS rightChild",
+        """struct(
+            feature_index AS featureIndex,
+            left_categories_or_threshold AS leftCategoriesOrThreshold,
+            num_categories AS numCategories) AS split""",
+    ).write.parquet(f"{folder}/data")
 
 
-def _node(saved: Row) -> Node:
+def _node(saved: Row, categories: Categories) -> Node:
     counts = [round(count) for count in saved.impurityStats]
     if saved.leftChild < 0:
         return Node(saved.id, -1, -1, -1, 0.0, [], counts)
-    test = saved.split.leftCategoriesOrThreshold
-    threshold, codes = (test[0], []) if saved.split.numCategories < 0 else (0.0, test)
-    links = saved.id, saved.leftChild, saved.rightChild, saved.split.featureIndex
-    return Node(*links, threshold, sorted(map(int, codes)), counts)
+    feature_no, listed, known = saved.split
+    links = saved.id, saved.leftChild, saved.rightChild, feature_no
+    if known < 0:
+        return Node(*links, listed[0], [], counts)
+    # MLlib sends a category that it has never seen to the side that has more categories.
+    left_codes = sorted(
+        code
+        for code, category in categories[feature_no].items()
+        if category in listed or (category >= known and len(listed) > known / 2)
+    )
+    # Without codes the threshold decides, and then none may pass it.
+    return Node(*links, 0.0 if left_codes else -1.0, left_codes, counts)

@@ -42,6 +42,11 @@ def prepare_within_groups(records: DataFrame, columns: Fields, by: str, row_key:
     return Vocabulary.fit(records, text_candidates(columns), [by]).encode(filled, row_key)
 
 
+def prepared_names(columns: Fields) -> list[str]:
+    """Return the names under which `prepare_within_groups` gives the columns."""
+    return [name + INDEXED_SUFFIX if kind == "string" else name for name, kind in columns.items()]
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Fills and codes for the ordered columns in `features`, and the columns that were pruned."""

@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from exosift.functions.sql import column_list
@@ -46,6 +46,14 @@ _TABLES = {
 _MAX_ROWS = 1_000_000
 
 
+def model_rows(part: DataFrame, description: str) -> list[Row]:
+    """Collect a part of a model, or fail if it is too large for one."""
+    rows = part.take(_MAX_ROWS + 1)
+    if len(rows) > _MAX_ROWS:
+        raise ValueError(f"{description} has more than {_MAX_ROWS} rows")
+    return rows
+
+
 def save_models(
     spark: SparkSession,
     path: str,
@@ -117,7 +125,4 @@ class SavedModels:
         frame = reader.parquet(table_path(self._folder, table))
         if model_name:
             frame = frame.where(F.col("model_name") == model_name)
-        rows = frame.take(_MAX_ROWS + 1)
-        if len(rows) > _MAX_ROWS:
-            raise ValueError(f"{table} in {self._folder} has more than {_MAX_ROWS} rows")
-        return rows
+        return model_rows(frame, f"{table} in {self._folder}")

@@ -1,8 +1,11 @@
-"""Fitting the three classifiers with MLlib."""
+"""Fitting the three classifiers with MLlib.
+
+A fitted model depends on the training rows alone, not on their files or the number of cores.
+"""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import (
@@ -16,21 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exosift.functions.numbers import position_of_largest
-from exosift.functions.sql import array
+from exosift.functions.sql import array, constant
 from exosift.models.classifier import (
     DECISION_TREE,
     LOGISTIC_REGRESSION,
     PROBABILITIES,
     RANDOM_FOREST,
 )
-from exosift.models.features import Feature, FeatureSpec
+from exosift.models.features import FeatureSpec
 from exosift.operators.splits import SEED
-from exosift.schema import CLASSES, LABEL
+from exosift.schema import CLASSES, KEY, LABEL
 from exosift.session import map_concurrently
 from exosift.storage import cached
 
 MAX_BINS = 300
 
+# For each text feature, by its number, the sorted codes that occur in some training rows.
+UsedCodes = Mapping[int, Sequence[float]]
+
 # The least gain keeps out splits whose gain is only rounding noise.
 _TREE_SETTINGS = {
     "impurity": "gini",
@@ -46,110 +52,134 @@ _ESTIMATORS = {
     LOGISTIC_REGRESSION: (LogisticRegression, {"family": "multinomial", "maxIter": 10}),
 }
 
-# Every task shuffles a histogram per tree node, up to 256 MB in all, however few rows it has.
-# So a task gets at least some thousand rows and, once all cores have work, some million.
-_FEWEST_ROWS_PER_TASK = 3_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
+@dataclass(frozen=True)
+class Fitted:
+    """An MLlib model of the features in `spec`.
+
+    A tree needs a bin for every category, and has no more bins than rows. So it sees a text's
+    code as its place among the `used_codes`, and any other code as the place after the last.
+    """
+
+    mllib: ClassificationModel
+    spec: FeatureSpec
+    used_codes: UsedCodes
+
+    def transform(self, examples: DataFrame, **columns: str) -> DataFrame:
+        """Add MLlib's outputs for the array ``features``. `columns` rename or blank out outputs."""
+        vector = _vector(self.spec, self.used_codes).alias(self.mllib.getFeaturesCol())
+        names = {self.mllib.getParam(name): value for name, value in columns.items()}
+        scored = self.mllib.transform(examples.select("*", vector), names)
+        return scored.drop(self.mllib.getFeaturesCol())
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature vectors, cached because every fit reads them many times."""
+    """Labelled `examples` with an array ``features``, and what a fit must know about them."""
 
-    vectors: DataFrame
+    examples: DataFrame
     spec: FeatureSpec
+    max_bins: int
     row_count: int
+    used_codes: UsedCodes
+
+    @classmethod
+    def measure(cls, examples: DataFrame, spec: FeatureSpec, max_bins: int) -> "TrainingSet":
+        """Count the examples and list the codes that they use, in one pass."""
+        texts = [no for no, feature in enumerate(spec.features) if feature.categories]
+        codes = (f"sort_array(collect_set(features[{no}]))" for no in texts)
+        row_count, *used = examples.selectExpr("count(*)", *codes).first()
+        if row_count == 0:
+            raise ValueError("there are no labelled rows to learn from")
+        return cls(examples, spec, max_bins, row_count, dict(zip(texts, used)))
+
+    def where(self, condition: Column | str) -> "TrainingSet":
+        """Return the set of the examples that meet a condition."""
+        return self.measure(self.examples.where(condition), self.spec, self.max_bins)
+
+    @contextmanager
+    def laid_out(self, fits: int = 1) -> Iterator["TrainingSet"]:
+        """Cache the examples for so many fits at once, in a layout that their values alone decide.
+
+        MLlib's random draws follow the partitions and the order of the rows. Every task shuffles
+        a histogram per tree node, however few rows it has, so the number of tasks grows slowly.
+        """
+        tasks = max(math.cbrt(self.row_count) / 5 / fits, self.row_count / _MOST_ROWS_PER_TASK)
+        dealt = self.examples.repartition(math.ceil(tasks), "lot")
+        with cached(dealt.sortWithinPartitions(*self.examples.columns)) as examples:
+            yield replace(self, examples=examples)
 
-    def shared_by(self, fits: int) -> tuple["TrainingSet", int]:
-        """Return the set laid out for several fits, and how many of them should run at once.
+    def fit(self, name: str = DECISION_TREE, **settings: int) -> Fitted:
+        """Fit one classifier. `settings` are MLlib parameters that override the defaults.
 
-        Small sets are fitted all at once, each in few tasks. A large one fills the cluster by
-        itself, so two fits suffice: one computes while the other plans its next level.
+        Trees split texts as unordered categories, and fail if one has more of them than bins.
         """
-        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(self.row_count / (_FEWEST_ROWS_PER_TASK * fits))
-        if tasks >= cores:
-            return self, 2
-        return replace(self, vectors=self.vectors.coalesce(tasks)), fits
-
-    def fit(self, name: str = DECISION_TREE, **settings: int) -> ClassificationModel:
-        """Fit one classifier. `settings` are MLlib parameters that override the defaults."""
-        bins = min(MAX_BINS, self.row_count)
+        estimator, defaults = _ESTIMATORS[name]
+        used_codes = {}
+        if "maxBins" in defaults:
+            used_codes, settings = self.used_codes, {"maxBins": self.max_bins, **settings}
+        for no, codes in used_codes.items():
+            if len(codes) > settings["maxBins"]:
+                raise ValueError(
+                    f"{self.spec.columns[no]} has {len(codes)} categories in the training rows,"
+                    f" but a tree has only {settings['maxBins']} bins"
+                )
+        nominal = [{"idx": no, "num_vals": len(codes)} for no, codes in used_codes.items()]
+        attributes = {"nominal": nominal} if nominal else {}
+        features = {"ml_attr": {"num_attrs": len(self.spec.features), "attrs": attributes}}
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
-        described = self.vectors.select(
-            F.col("features").alias("features", metadata=_describe(self.spec.features, bins)),
+        described = self.examples.select(
+            _vector(self.spec, used_codes).alias("vector", metadata=features),
             F.col(LABEL).cast("double").alias("label", metadata=classes),
         )
-        estimator, defaults = _ESTIMATORS[name]
-        return estimator(**{**defaults, **settings}).fit(described)
+        model = estimator(featuresCol="vector", **{**defaults, **settings}).fit(described)
+        return Fitted(model, self.spec, used_codes)
 
-    def fit_each(self, names: Sequence[str]) -> dict[str, ClassificationModel]:
+    def fit_each(self, names: Sequence[str]) -> dict[str, Fitted]:
         """Fit several classifiers side by side."""
-        spark = self.vectors.sparkSession
+        spark = self.examples.sparkSession
         return dict(zip(names, map_concurrently(spark, self.fit, names, len(names))))
 
 
-@contextmanager
 def training_set(
-    rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()
-) -> Iterator[TrainingSet]:
-    """Cache the vectors of labelled rows, and the columns in `keep`, for the length of a block."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    examples = rows.select(LABEL, *keep, _feature_array(rows, spec))
-    partitions = examples.rdd.getNumPartitions()
-    if partitions < cores:
-        # Sorted, because a forest's random draws follow the order of the rows.
-        examples = examples.repartition(cores).sortWithinPartitions(*examples.columns)
-    with cached(examples.withColumn("features", array_to_vector("features"))) as vectors:
-        row_count = vectors.count()
-        if row_count == 0:
-            raise ValueError("there are no labelled rows to learn from")
-        tasks = min(
-            math.ceil(row_count / _FEWEST_ROWS_PER_TASK),
-            max(cores, math.ceil(row_count / _MOST_ROWS_PER_TASK)),
-        )
-        merged = vectors.coalesce(tasks) if tasks < max(partitions, cores) else vectors
-        yield TrainingSet(merged, spec, row_count)
-
+    rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = (), max_bins: int = MAX_BINS
+) -> AbstractContextManager[TrainingSet]:
+    """Cache the features of labelled rows, and the columns in `keep`, for the length of a block.
 
-def _feature_array(rows: DataFrame, spec: FeatureSpec) -> Column:
-    return F.expr(array(spec.values(dict(rows.dtypes)))).alias("features")
-
-
-def _feature_vector(rows: DataFrame, spec: FeatureSpec) -> Column:
-    return array_to_vector(_feature_array(rows, spec)).alias("features")
+    Rows are dealt to tasks by their key, or by their values if they have none.
+    """
+    lot = F.xxhash64(KEY if KEY in rows.columns else _feature_array(rows, spec)).alias("lot")
+    examples = rows.select(lot, LABEL, *keep, _feature_array(rows, spec))
+    return TrainingSet.measure(examples, spec, max_bins).laid_out()
 
 
-def predict(model: ClassificationModel, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+def predict(model: Fitted, rows: DataFrame) -> DataFrame:
     """Add a fitted model's probabilities and ``prediction`` to unprepared rows."""
-    scored = model.transform(rows.select("*", _feature_vector(rows, spec)))
+    scored = model.transform(rows.select("*", _feature_array(rows, model.spec)))
     shares = scored.withColumn("shares", vector_to_array("probability")).selectExpr(
         *rows.columns, *(f"shares[{each}] AS {name}" for each, name in zip(CLASSES, PROBABILITIES))
     )
     return shares.selectExpr("*", f"{position_of_largest(PROBABILITIES)} AS prediction")
 
 
-def predict_each(
-    models: Mapping[str, ClassificationModel], rows: DataFrame, spec: FeatureSpec
-) -> DataFrame:
+def predict_each(models: Mapping[str, Fitted], rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Return the rows' labels beside one column of predictions per model, under its name."""
-    scored = rows.select(LABEL, _feature_vector(rows, spec))
+    scored = rows.select(LABEL, _feature_array(rows, spec))
     for name, model in models.items():
-        outputs = {model.predictionCol: name, model.rawPredictionCol: "", model.probabilityCol: ""}
-        scored = model.transform(scored, outputs)
+        scored = model.transform(scored, predictionCol=name, rawPredictionCol="", probabilityCol="")
     return scored.drop("features")
 
 
-def _describe(features: Sequence[Feature], bins: int) -> dict:
-    """Return the vector metadata that makes trees treat text codes as unordered categories.
+def _feature_array(rows: DataFrame, spec: FeatureSpec) -> Column:
+    return F.expr(array(spec.values(dict(rows.dtypes)))).alias("features")
 
-    MLlib needs a bin for every category, and has no more bins than rows. Codes that do not fit
-    are left to count as numbers.
-    """
-    nominal = []
-    for position, (_, fill_value, categories) in enumerate(features):
-        arity = max(len(categories), int(fill_value) + 1)
-        if categories and arity <= bins and fill_value in range(arity):
-            nominal.append({"idx": position, "num_vals": arity})
-    attributes = {"nominal": nominal} if nominal else {}
-    return {"ml_attr": {"num_attrs": len(features), "attrs": attributes}}
+
+def _vector(spec: FeatureSpec, used_codes: UsedCodes) -> Column:
+    """Return the array ``features`` as an MLlib vector, with text codes renumbered."""
+    values = [f"features[{no}]" for no in range(len(spec.features))]
+    for no, codes in used_codes.items():
+        position = f"array_position({constant(list(codes), 'array<double>')}, {values[no]})"
+        values[no] = f"double(pmod({position} - 1, {len(codes) + 1}))"
+    return array_to_vector(F.expr(array(values)))

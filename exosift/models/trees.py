@@ -1,6 +1,5 @@
 """Decision trees and forests held as lists of nodes, and scored as SQL expressions."""
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from exosift.functions.numbers import position_of_largest
-from exosift.functions.sql import array, column_list, constant, double, quote
+from exosift.functions.sql import array, column_list, constant, double, let, quote
 from exosift.models.classifier import PROBABILITIES
 from exosift.operators.reshape import with_struct_fields
 from exosift.schema import CLASSES
@@ -87,16 +86,6 @@ class Tree:
                 pending.append([*path, self._node(path[-1].right_child)])
                 pending.append([*path, self._node(path[-1].left_child)])
 
-    def codes_told_apart(self, feature_nos: Iterable[int]) -> int:
-        """Return a code from which on all codes of these features go right at every split."""
-        wanted = set(feature_nos)
-        last_left = [
-            max(node.left_codes) if node.left_codes else math.floor(node.threshold)
-            for node in self.nodes
-            if node.feature_no in wanted
-        ]
-        return max([0, *last_left]) + 1
-
     def leaf_place(self, inputs: Sequence[str]) -> str:
         """Return an expression for the place in `nodes` of the leaf that a row reaches."""
         columns = [quote(name) for name in inputs]
@@ -151,11 +140,12 @@ class Tree:
             " children array<int>>"
         )
         root, table = constant(steps[0], step_type), constant(steps, f"array<{step_type}>")
-        value = f"{array(columns)}[node.feature]"
+        value = "inputs[node.feature]"
         goes_left = f"coalesce(array_contains(node.codes, {value}), {value} <= node.threshold)"
         descend = f"IF(node.feature < 0, node, {table}[node.children[IF({goes_left}, 0, 1)]])"
         depth = max(map(len, self.paths())) - 1
-        return f"aggregate(sequence(1, {depth}), {root}, (node, level) -> {descend}).place"
+        walk = f"aggregate(sequence(1, {depth}), {root}, (node, level) -> {descend}).place"
+        return let("inputs", array(columns), walk)
 
 
 @dataclass(frozen=True)

@@ -7,14 +7,12 @@ the default grid that is 9 fits instead of 27, with the same scores.
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import functions as F
 
 from exosift.models.export import export_model
-from exosift.models.training import TrainingSet
+from exosift.models.training import Fitted, TrainingSet
 from exosift.operators.splits import FOLDS
 from exosift.schema import LABEL
 from exosift.session import map_concurrently
@@ -43,23 +41,16 @@ def cross_validate(
     folds: int = FOLDS,
 ) -> list[SettingScore]:
     """Score every setting on a training set that has kept its ``fold_no`` column."""
-    spark = training.vectors.sparkSession
-    fold_sizes = dict(training.vectors.groupBy("fold_no").count().collect())
+    spark = training.examples.sparkSession
+    fold_sizes = dict(training.examples.groupBy("fold_no").count().collect())
     if set(fold_sizes) != set(range(folds)):
         raise ValueError(f"each of the {folds} folds needs rows, but they have {fold_sizes}")
     trials = list(itertools.product(leaf_sizes, range(folds)))
-    training, threads = training.shared_by(len(trials))
 
     def validate(trial: tuple[int, int]) -> dict[int, float]:
         min_rows, fold = trial
-        held_out = F.col("fold_no") == fold
-        others = replace(
-            training,
-            vectors=training.vectors.where(~held_out),
-            row_count=training.row_count - fold_sizes[fold],
-        )
-        model = others.fit(maxDepth=max(depths), minInstancesPerNode=min_rows).setLeafCol("leaf")
-        reached = model.transform(training.vectors.where(held_out))
+        model = others[fold].fit(maxDepth=max(depths), minInstancesPerNode=min_rows)
+        reached = model.transform(shared.examples.where(F.col("fold_no") == fold), leafCol="leaf")
         arrivals = reached.groupBy(F.col("leaf").cast("int"), LABEL).count().collect()
         paths = list(export_model(spark, model).paths())
 
@@ -69,7 +60,10 @@ def cross_validate(
 
         return {depth: correct(depth) / fold_sizes[fold] for depth in depths}
 
-    results = dict(zip(trials, map_concurrently(spark, validate, trials, threads)))
+    with training.laid_out(fits=len(trials)) as shared:
+        outside = [F.col("fold_no") != fold for fold in range(folds)]
+        others = map_concurrently(spark, shared.where, outside, folds)
+        results = dict(zip(trials, map_concurrently(spark, validate, trials, len(trials))))
     return [
         SettingScore(depth, min_rows, [results[min_rows, fold][depth] for fold in range(folds)])
         for depth, min_rows in itertools.product(depths, leaf_sizes)
@@ -81,7 +75,7 @@ def best_setting(scores: Sequence[SettingScore]) -> SettingScore:
     return min(scores, key=lambda score: (-score.mean_accuracy, score.max_depth, score.min_rows))
 
 
-def fit_tuned_tree(training: TrainingSet) -> tuple[SettingScore, DecisionTreeClassificationModel]:
+def fit_tuned_tree(training: TrainingSet) -> tuple[SettingScore, Fitted]:
     """Find the best setting, and fit a tree with it on all the training rows."""
     best = best_setting(cross_validate(training))
     return best, training.fit(maxDepth=best.max_depth, minInstancesPerNode=best.min_rows)

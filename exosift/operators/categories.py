@@ -18,9 +18,6 @@ from exosift.operators.reshape import column_name_of, melt_texts
 
 INDEXED_SUFFIX = "_indexed"
 
-# Up to this rank Spark, by default, cuts a ranking short in each task before it shuffles.
-MAX_LEADING_CODES = 1000
-
 _ENTRY_COLUMNS = "column_name string, category string, row_count bigint, code bigint"
 _BYTES_PER_ENTRY = 64
 _BYTES_PER_HASH = 16
@@ -45,10 +42,9 @@ def leading_categories(
 ) -> dict[str, list[str]]:
     """Return, in code order, the texts of each column whose code is below `codes`.
 
-    Every task passes on only its own leading texts, so the final sort is small.
+    Up to a thousand codes, every task passes on only its own leading texts, so the final sort
+    is small. For many more, a `Vocabulary` gives the same order with the sort spread out.
     """
-    if codes > MAX_LEADING_CODES:
-        raise ValueError(f"more than {MAX_LEADING_CODES} codes need a Vocabulary")
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "category")
     leading = (
         count_categories(frame, columns)
@@ -108,7 +104,8 @@ class Vocabulary:
     def subset(self, columns: Sequence[str]) -> "Vocabulary":
         """Return the vocabulary of some of the columns."""
         entries = self.entries.where(F.col("column_name").isin(list(columns)))
-        return replace(self, entries=entries, extents={name: self.extents[name] for name in columns})
+        extents = {name: self.extents[name] for name in columns}
+        return replace(self, entries=entries, extents=extents)
 
     def trimmed_to(self, batch: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Vocabulary":
         """Return a vocabulary that encodes `batch` as this one does, with less to shuffle.

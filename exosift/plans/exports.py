@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exosift.jobs.deploy import train_and_score
 from exosift.jobs.ingest import load_export
 from exosift.jobs.publish import publish_export
 from exosift.jobs.score import score_topic
@@ -10,6 +11,7 @@ from exosift.jobs.train import train_from_export
 from exosift.models.store import SavedModels
 from exosift.plans.common import (
     CSV_LINE_TABLE,
+    feed,
     lists_beyond_record,
     read_table,
     scratch_run,
@@ -77,6 +79,15 @@ def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("p_name", LABEL, "split", "prediction")
 
 
+def train_from_csv_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and tune on the export, then score the feed with whichever features were selected."""
+    model_path, table = scratch_path(spark, "model"), scratch_table(spark, "predictions")
+    with restored(_lines(spark, data_dir)) as csv_path:
+        log, run = feed(spark, data_dir), scratch_run(spark)
+        train_and_score(csv_path, model_path, log, table, run).awaitTermination()
+    return table.read()
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CSV_LINE_TABLE, spread_by="line_id")
 

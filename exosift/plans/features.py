@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exosift.functions.sql import array
-from exosift.models.preparation import (
-    Preparation,
-    prepare_within_groups,
-    save_drop_list,
-    scoring_fields,
-)
+from exosift.jobs.prepare import learn_drop_list, learn_preparation, prepare_with_drop_list
+from exosift.models.preparation import Preparation, prepare_within_groups, scoring_fields
 from exosift.models.store import SavedModels
 from exosift.operators.categories import Vocabulary, assign_codes, count_categories
 from exosift.operators.columns import labelled, number_list, select_by_role
 from exosift.operators.fill import fill_constant
 from exosift.operators.selection import cut_at_quartiles, rank_by_chi_square, ranking_table
-from exosift.plans.common import CSV_LINE_TABLE, feed_records, read_catalog, read_table
+from exosift.plans.common import CSV_LINE_TABLE, feed, feed_records, read_catalog, read_table
 from exosift.schema import (
     CATALOG,
     KEY,
@@ -54,9 +50,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the candidates that correlate beyond 0.9 with an earlier one, and save that list."""
-    catalog = read_catalog(spark, data_dir)
-    verdicts = Preparation.fit(catalog).correlations(catalog).find_redundant()
-    return save_drop_list(spark, verdicts, scratch_path(spark, "drop_list"))
+    return learn_drop_list(read_catalog(spark, data_dir), scratch_path(spark, "drop_list"))
+
+
+def apply_saved_drop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the feed batch by batch, without the columns that pruning the catalog dropped."""
+    path = scratch_path(spark, "drop_list")
+    learn_drop_list(read_catalog(spark, data_dir), path)
+    return prepare_with_drop_list(feed(spark, data_dir).read(), path)
 
 
 def rank_features_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,16 +75,15 @@ def rank_features_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, code, prune and select on the labelled rows; save that, and give the feature table."""
-    rows = labelled(read_catalog(spark, data_dir))
-    preparation = Preparation.fit_and_select(rows)
-    preparation.save(scratch_path(spark, "preparation"))
-    return preparation.feature_table(rows, KEY, [LABEL])
+    catalog = read_catalog(spark, data_dir)
+    preparation = learn_preparation(catalog, scratch_path(spark, "preparation"))
+    return preparation.feature_table(labelled(catalog), KEY, [LABEL])
 
 
 def apply_fitted_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the CSV release with what was fitted on the catalog, saved and loaded again."""
     path = scratch_path(spark, "preparation")
-    Preparation.fit_and_select(labelled(read_catalog(spark, data_dir))).save(path)
+    learn_preparation(read_catalog(spark, data_dir), path)
     preparation = Preparation.load(spark, path)
     lines = data_lines(read_table(spark, data_dir, CSV_LINE_TABLE, spread_by="line_id"))
     rows = convert(split_lines(lines), {name: CATALOG[name] for name in preparation.features})

@@ -149,6 +149,15 @@ PREPARED_BATCHES = f"""
     FROM prepared JOIN (SELECT message_id, batch_no FROM records) USING (message_id)
     GROUP BY message_id, batch_no"""
 
+BATCHES_WITHOUT_REDUNDANT_COLUMNS = f"""
+    WITH verdicts AS MATERIALIZED ({REDUNDANT_CANDIDATES}), {RECORDS},
+    {prepared("records", list(RECORD), "message_id", by="batch_no")}
+    SELECT message_id, batch_no, column_name, value AS feature_value
+    FROM prepared
+        JOIN verdicts USING (column_name)
+        JOIN (SELECT message_id, batch_no FROM records) USING (message_id)
+    WHERE NOT dropped"""
+
 MESSAGE_VECTORS = f"""
     WITH {RECORDS}, {saved_vectors("records", "message_id")}
     SELECT id AS message_id, features FROM vectors"""

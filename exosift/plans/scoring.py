@@ -12,9 +12,8 @@ from exosift.models.classifier import (
     with_prediction,
 )
 from exosift.models.logistic import MARGINS
-from exosift.models.preparation import prepare_within_groups
+from exosift.models.preparation import prepare_within_groups, prepared_names
 from exosift.models.store import SavedModels
-from exosift.operators.categories import INDEXED_SUFFIX
 from exosift.operators.columns import labelled
 from exosift.operators.metrics import compare_models
 from exosift.plans.common import feed_records, read_catalog, scratch_table
@@ -65,9 +64,8 @@ def compare_scoring_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     refitted = prepare_within_groups(
         materialize(as_trained, "records"), fields, by="batch_no", row_key="message_id"
     )
-    inputs = [name + INDEXED_SUFFIX if fields[name] == "string" else name for name in fields]
     return (
-        scorer.model.score(refitted, inputs)
+        scorer.model.score(refitted, prepared_names(fields))
         .groupBy("batch_no")
         .agg(
             F.count("*").alias("message_count"),

@@ -1,34 +1,31 @@
 """The streaming jobs, run on the data folder's message log until it is used up.
 
-Each query returns what its job stored. A job that must carry something over a restart is given
-the log in two instalments, and is stopped and started again between them.
+Each query reads the log where it lies, and returns what its job stored.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from exosift.functions.sql import column_list
-from exosift.jobs import ingest, monitor, score
+from exosift.jobs import deploy, ingest, monitor, score
 from exosift.jobs.train import retrain_for_messages
+from exosift.models.export import restore_mllib_tree
 from exosift.models.preparation import Preparation, scoring_fields
 from exosift.operators.categories import INDEXED_SUFFIX, Vocabulary, assign_codes
 from exosift.operators.reshape import one_row_per_column
-from exosift.plans.common import feed, read_catalog, scratch_run, scratch_table
+from exosift.plans.common import feed, read_catalog, read_table, scratch_run, scratch_table
 from exosift.schema import LABEL, RECORD, numeric_candidates, text_candidates
-from exosift.sources.topics import FolderTopic
+from exosift.sources.topics import open_topic
+from exosift.sources.warehouse import Table
 from exosift.storage import scratch_path
 from exosift.streaming.replay import replay
-from exosift.streaming.sinks import StreamRun
 from exosift.streaming.state import REVISION
 
-# The last batch that arrives before a job is stopped for the first time.
+# The last batch that arrives before the scorer is stopped for the first time.
 LAST_EARLY_BATCH = 4
 
-_INSTALMENT = f"IF(batch_no <= {LAST_EARLY_BATCH}, 1, 2)"
-_WITHOUT_PAUSE = "0 seconds"
+# The prefix of the session settings that `score_live_topic` reads.
+LIVE_SETTINGS = "spark.exosift.live"
 
 
 def decode_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +43,21 @@ def append_stream_to_existing_table(spark: SparkSession, data_dir: str) -> DataF
     return table.read()
 
 
+def append_stream_to_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed to the catalog in ORC, partitioned by year, and show each row's folder."""
+    table = scratch_table(spark, "planets")
+    ingest.store_catalog_with_origin(read_catalog(spark, data_dir), table, "orc", ["p_year"])
+    log, run = feed(spark, data_dir), scratch_run(spark)
+    ingest.store_messages_with_origin(log, table, run).awaitTermination()
+    folder = r"nullif(regexp_extract(input_file_name(), r'/(p_year=-?\d+)/[^/]*\z'), '')"
+    return table.read().selectExpr(*ingest.ORIGIN_FIELDS, *RECORD, f"{folder} AS year_folder")
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set unreadable messages aside, so that they are not taken for empty planets; list them."""
     records, quarantine = scratch_table(spark, "records"), scratch_table(spark, "quarantine")
-    log = feed(spark, data_dir)
-    _run_with_restart(log, ingest.store_or_quarantine, table=records, quarantine=quarantine)
+    log, run = feed(spark, data_dir), scratch_run(spark)
+    ingest.store_or_quarantine(log, records, quarantine, run).awaitTermination()
     return quarantine.read().drop("payload")
 
 
@@ -75,10 +82,36 @@ def score_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the scorer as a standing service, let the log arrive while it runs, and stop it."""
-    table, checkpoint = scratch_table(spark, "predictions"), scratch_path(spark, "checkpoint")
-    with replay(feed(spark, data_dir), F.expr(_INSTALMENT)) as log:
-        log.play(score.serve_topic(log.topic, data_dir, table, checkpoint, _WITHOUT_PAUSE))
+    """Run the scorer as a standing service on a configured topic and table, and show the table.
+
+    The settings under `LIVE_SETTINGS` are ``messages`` (a broker's address or a log's path),
+    ``table``, ``checkpoint`` and the ``seconds`` to run for. The service begins at the end of
+    the topic. Without ``messages`` nothing would ever arrive, so the folder's log is worked off.
+    """
+
+    def setting(name: str) -> str:
+        return spark.conf.get(f"{LIVE_SETTINGS}.{name}")
+
+    if spark.conf.get(f"{LIVE_SETTINGS}.messages", None) is None:
+        return score_stream_to_table(spark, data_dir)
+    topic = open_topic(spark, setting("messages"), starting_offsets="latest")
+    table, seconds = Table(spark, setting("table")), float(setting("seconds"))
+    service = score.serve_topic(topic, data_dir, table, setting("checkpoint"))
+    try:
+        service.awaitTermination(seconds)
+    finally:
+        service.stop()
+    return table.read()
+
+
+def score_with_imported_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the feed with a tree that was trained elsewhere and is kept in MLlib's format."""
+    model, folder = read_table(spark, data_dir, "imported_model"), scratch_path(spark, "tree")
+    restore_mllib_tree(model, read_table(spark, data_dir, "imported_nodes"), folder)
+    names, catalog = model.first().feature_names, read_catalog(spark, data_dir)
+    log, table = feed(spark, data_dir), scratch_table(spark, "predictions")
+    stream = deploy.import_and_score(folder, names, catalog, log, table, scratch_run(spark))
+    stream.awaitTermination()
     return table.read()
 
 
@@ -88,9 +121,10 @@ def resume_scoring_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Run 1 sees the early batches, run 2 those that came while the job was down, run 3 nothing.
     """
     table, run = scratch_table(spark, "predictions"), scratch_run(spark)
-    with replay(feed(spark, data_dir), F.expr(_INSTALMENT)) as log:
+    instalment = F.when(F.col("batch_no") <= LAST_EARLY_BATCH, 1).otherwise(2)
+    with replay(feed(spark, data_dir)) as log:
         for run_no in (1, 2, 3):
-            log.deliver(run_no)
+            log.deliver(instalment == run_no)
             score.score_topic(
                 log.topic, data_dir, table, run, fields=["p_name"], tags={"run_no": run_no}
             ).awaitTermination()
@@ -98,32 +132,24 @@ def resume_scoring_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stream_refit_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each logged batch as one micro-batch, filled and coded from its own rows."""
-    table = scratch_table(spark, "predictions")
-    run = StreamRun(scratch_path(spark, "checkpoint"), _WITHOUT_PAUSE)
-    with replay(feed(spark, data_dir), F.col("batch_no")) as log:
-        log.play(score.score_topic_refitting(log.topic, data_dir, table, run))
+    """Score each logged batch with fills and codes that are learned from its own rows."""
+    table, run = scratch_table(spark, "predictions"), scratch_run(spark)
+    score.score_topic_refitting(feed(spark, data_dir), data_dir, table, run).awaitTermination()
     return table.read()
 
 
 def score_stream_without_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one prediction per distinct message, however often the publisher sends it."""
-    table = scratch_table(spark, "predictions")
-    log = feed(spark, data_dir)
-    _run_with_restart(log, score.score_first_copies, model_path=data_dir, table=table)
+    table, run = scratch_table(spark, "predictions"), scratch_run(spark)
+    score.score_first_copies(feed(spark, data_dir), data_dir, table, run).awaitTermination()
     return table.read()
 
 
 def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current prediction per planet by merging the scored feed into the scored catalog."""
-    table = scratch_table(spark, "latest_predictions")
-    _run_with_restart(
-        feed(spark, data_dir),
-        score.keep_latest_predictions,
-        catalog=read_catalog(spark, data_dir),
-        model_path=data_dir,
-        table=table,
-    )
+    table, run = scratch_table(spark, "latest_predictions"), scratch_run(spark)
+    catalog, log = read_catalog(spark, data_dir), feed(spark, data_dir)
+    score.keep_latest_predictions(catalog, log, data_dir, table, run).awaitTermination()
     return table.read()
 
 
@@ -139,23 +165,22 @@ def retrain_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running confusion matrix of the saved tree against the labels that messages carry."""
-    table = scratch_table(spark, "confusion")
-    log = feed(spark, data_dir)
-    _run_with_restart(log, monitor.track_confusion, model_path=data_dir, table=table)
+    table, run = scratch_table(spark, "confusion"), scratch_run(spark)
+    monitor.track_confusion(feed(spark, data_dir), data_dir, table, run).awaitTermination()
     return table.read().drop(REVISION)
 
 
 def stream_hourly_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the mix of predicted classes, and the tree's confidence, by hour of sending."""
-    table = scratch_table(spark, "hours")
-    _run_with_restart(feed(spark, data_dir), monitor.track_hours, model_path=data_dir, table=table)
+    table, run = scratch_table(spark, "hours"), scratch_run(spark)
+    monitor.track_hours(feed(spark, data_dir), data_dir, table, run).awaitTermination()
     return table.read().drop(REVISION)
 
 
 def stream_running_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep gap counts and means over the whole feed, a steadier source of fills than one batch."""
-    table = scratch_table(spark, "means")
-    _run_with_restart(feed(spark, data_dir), monitor.track_means, table=table)
+    table, run = scratch_table(spark, "means"), scratch_run(spark)
+    monitor.track_means(feed(spark, data_dir), table, run).awaitTermination()
     counts = ["missing_count", "value_count"]
     means = one_row_per_column(table.read().drop("column_name"), numeric_candidates(RECORD), counts)
     return means.select("column_name", *counts, "mean_value")
@@ -163,16 +188,6 @@ def stream_running_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep category counts over the whole feed, and derive frequency codes from them."""
-    table = scratch_table(spark, "categories")
-    _run_with_restart(feed(spark, data_dir), monitor.track_categories, table=table)
+    table, run = scratch_table(spark, "categories"), scratch_run(spark)
+    monitor.track_categories(feed(spark, data_dir), table, run).awaitTermination()
     return assign_codes(table.read().drop(REVISION)).withColumnRenamed("row_count", "message_count")
-
-
-def _run_with_restart(
-    source: FolderTopic, start_job: Callable[..., StreamingQuery], **arguments: object
-) -> None:
-    run = scratch_run(source.spark)
-    with replay(source, F.expr(_INSTALMENT)) as log:
-        for instalment in (1, 2):
-            log.deliver(instalment)
-            start_job(topic=log.topic, run=run, **arguments).awaitTermination()

@@ -7,8 +7,10 @@ from exosift.plans.common_sql import (
     SCORED_FEED,
     codes,
     each,
+    largest_class,
     learned_code,
     leaves,
+    means,
     names_table,
     number_cells,
     saved_vectors,
@@ -25,6 +27,14 @@ DECODED_RECORDS = f"WITH {RECORDS} SELECT message_id, {_FIELDS} FROM records"
 CATALOG_AND_FEED_RECORDS = f"""
     WITH {RECORDS} SELECT {_FIELDS} FROM planet_catalog UNION ALL SELECT {_FIELDS} FROM records"""
 
+RECORDS_BY_YEAR_FOLDER = f"""
+    WITH {RECORDS}
+    SELECT *, 'p_year=' || p_year AS year_folder
+    FROM (
+        SELECT 'catalog' AS origin, row_id AS origin_id, {_FIELDS} FROM planet_catalog
+        UNION ALL
+        SELECT 'feed', message_id, {_FIELDS} FROM records)"""
+
 UNREADABLE_MESSAGES = f"""
     WITH {MEMBERS}
     SELECT message_id, batch_no, octet_length(payload)::INT AS byte_count, CASE
@@ -47,6 +57,45 @@ SCORED_RECORDS = f"""
     SELECT message_id, {_FIELDS}, probability_0, probability_1, probability_2, prediction
     FROM scored"""
 
+IMPORTED_TREE_PREDICTIONS = f"""
+    WITH RECURSIVE {RECORDS},
+    {number_cells("planet_catalog", numeric_candidates(RECORD))}, {means()},
+    {text_cells("planet_catalog", text_candidates(RECORD))}, {codes()},
+    {number_cells("records", numeric_candidates(RECORD), "message_id,", "new_numbers")},
+    {text_cells("records", text_candidates(RECORD), "message_id,", "new_texts")},
+    places AS (
+        SELECT unnest(feature_names) AS column_name, generate_subscripts(feature_names, 1) AS place
+        FROM imported_model),
+    vectors AS MATERIALIZED (
+        SELECT message_id, list(value ORDER BY place) AS features
+        FROM places JOIN (
+            SELECT message_id, column_name, coalesce(value, fill_value, 0) AS value
+            FROM new_numbers LEFT JOIN means USING (column_name)
+            UNION ALL
+            SELECT message_id, column_name,
+                {learned_code("new_texts.column_name", "new_texts.value")}
+            FROM new_texts) USING (column_name)
+        GROUP BY message_id),
+    walk AS (
+        SELECT message_id, features, 0 AS node_id FROM vectors
+        UNION ALL
+        SELECT message_id, features, IF(
+            CASE
+                WHEN num_categories < 0
+                    THEN features[feature_index + 1] <= left_categories_or_threshold[1]
+                WHEN features[feature_index + 1] >= num_categories
+                    THEN 2 * len(left_categories_or_threshold) > num_categories
+                ELSE list_contains(left_categories_or_threshold, features[feature_index + 1])
+            END, left_child, right_child)
+        FROM walk JOIN imported_nodes USING (node_id) WHERE left_child >= 0)
+    SELECT message_id, p_name,
+        impurity_stats[1] / raw_count AS probability_0,
+        impurity_stats[2] / raw_count AS probability_1,
+        impurity_stats[3] / raw_count AS probability_2,
+        {largest_class("probability")} AS prediction
+    FROM walk JOIN imported_nodes USING (node_id) JOIN records USING (message_id)
+    WHERE left_child < 0"""
+
 PREDICTIONS_BY_RUN = f"""
     WITH RECURSIVE {SCORED_FEED}
     SELECT message_id, IF(batch_no <= 4, 1, 2) AS run_no, p_name, prediction FROM scored"""

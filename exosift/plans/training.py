@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exosift.functions.sql import column_list, constant
-from exosift.jobs.train import fit_and_save_tree
+from exosift.jobs.train import fit_and_save_tree, tune_and_save_tree
 from exosift.models.classifier import (
     DECISION_TREE,
     LOGISTIC_REGRESSION,
@@ -16,10 +16,10 @@ from exosift.models.classifier import (
 from exosift.models.export import export_model
 from exosift.models.features import FeatureSpec
 from exosift.models.logistic import WEIGHT_FIELDS, log_loss
-from exosift.models.store import SavedModels, save_models
+from exosift.models.store import SavedModels
 from exosift.models.training import predict, predict_each, training_set
 from exosift.models.trees import NODE_FIELDS
-from exosift.models.tuning import best_setting, cross_validate, fit_tuned_tree
+from exosift.models.tuning import best_setting, cross_validate
 from exosift.operators.columns import labelled
 from exosift.operators.metrics import WEIGHTED_METRICS, compare_models, tally, with_overall_metrics
 from exosift.operators.outliers import draw_fences, inside_fences
@@ -87,7 +87,7 @@ def export_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fit = Scorer(spec, model).score(rows)
     totals = fit.agg(F.count("*").alias("row_count"), F.avg(log_loss()).alias("mean_log_loss"))
-    iterations = f"{fitted.summary.totalIterations} AS iterations"
+    iterations = f"{fitted.mllib.summary.totalIterations} AS iterations"
     return totals.selectExpr(f"inline({weights})", iterations, "*")
 
 
@@ -121,14 +121,12 @@ def tune_tree_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the tree, refit and save the winner, and report how it does on the test rows."""
     rows, spec = _split_rows(spark, data_dir)
-    with training_set(with_folds(rows, KEY).where(IS_TRAINING), spec, ["fold_no"]) as training:
-        best, fitted = fit_tuned_tree(training)
-    winner = {DECISION_TREE: export_model(spark, fitted)}
-    save_models(spark, scratch_path(spark, "model"), spec, winner, {"setting": best._asdict()})
-    return with_overall_metrics(tally(predict(fitted, rows.where(IS_TEST), spec))).selectExpr(
+    training_rows = rows.where(IS_TRAINING)
+    best, fitted = tune_and_save_tree(training_rows, spec, scratch_path(spark, "model"))
+    return with_overall_metrics(tally(predict(fitted, rows.where(IS_TEST)))).selectExpr(
         f"{best.max_depth} AS max_depth",
         f"{best.min_rows} AS min_rows",
-        f"pair_count + {training.row_count} AS labelled_rows",
+        f"pair_count + {training_rows.count()} AS labelled_rows",
         "pair_count AS test_rows",
         "confusion",
         "accuracy",
@@ -149,7 +147,7 @@ def train_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = prepared.withColumn("used", F.expr(IS_TRAINING) & inside_fences(fences))
     with training_set(marked.where("used"), spec) as training:
         tree = training.fit(DECISION_TREE)
-    return predict(tree, marked, spec).select(KEY, LABEL, "split", "used", "prediction")
+    return predict(tree, marked).select(KEY, LABEL, "split", "used", "prediction")
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpec]:
@@ -163,4 +161,4 @@ def _fit_and_predict(spark: SparkSession, data_dir: str, model_name: str) -> Dat
     rows, spec = _split_rows(spark, data_dir)
     with training_set(rows.where(IS_TRAINING), spec) as training:
         model = training.fit(model_name)
-    return predict(model, rows, spec).select(KEY, LABEL, "split", *PROBABILITIES, "prediction")
+    return predict(model, rows).select(KEY, LABEL, "split", *PROBABILITIES, "prediction")

@@ -1,8 +1,7 @@
 """Creating a Spark session, and sharing one between concurrent pieces of work."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +12,9 @@ Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
 
+# Without this, Hive refuses an insert whose partitions all come from the rows.
+_HIVE_SETTINGS = {"hive.exec.dynamic.partition.mode": "nonstrict"}
+
 # Fused stages over dozens of columns have methods that are too long, or take too many
 # arguments, for the JVM to optimise. Leaving such operators unfused is up to six times faster.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "24"}
@@ -23,6 +25,7 @@ def build_session(
 ) -> SparkSession:
     """Return a session suited to wide tables. No result depends on these settings.
 
+    This is the only place where the library changes a session that its caller can see.
     With `hive`, tables are registered in the Hive metastore that the cluster is set up for.
     """
     builder = SparkSession.builder.appName("exosift")
@@ -30,12 +33,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     if hive:
-        builder = builder.enableHiveSupport()
-    return tune_for_wide_rows(builder.getOrCreate())
-
-
-def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
-    """Apply `WIDE_ROW_SETTINGS` to a session, except where its owner has chosen a value."""
+        builder = builder.enableHiveSupport().config(map=_HIVE_SETTINGS)
+    spark = builder.getOrCreate()
     for key, value in WIDE_ROW_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -47,20 +46,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a block and restore the earlier ones after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a new session that differs from the given one only by `settings`."""
+    session, inherited = spark.newSession(), spark.conf.getAll
+    for key, value in {**inherited, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return session
 
 
 def map_concurrently(

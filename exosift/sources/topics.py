@@ -39,21 +39,21 @@ class Topic(Protocol):
     def publish(self, payloads: DataFrame) -> None:
         """Send column ``payload`` of every row as one keyless message."""
 
-    def read_stream(self) -> DataFrame:
-        """Return the messages as a stream."""
+    def read_stream(self, whole_batches: bool = False) -> DataFrame:
+        """Return the messages as a stream.
+
+        A backlog is cut into micro-batches by size, unless a job's results need `whole_batches`:
+        then the messages of one ``batch_no`` that have arrived always come together.
+        """
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """The messages of one topic in a Parquet log. A stream starts at the log's beginning.
-
-    Without `split_backlog`, all that has arrived since the last micro-batch forms the next one.
-    """
+    """The messages of one topic in a Parquet log. A stream starts at the log's beginning."""
 
     spark: SparkSession
     path: str
     name: str = PLANET_TOPIC
-    split_backlog: bool = True
 
     def publish(self, payloads: DataFrame) -> None:
         """Append the payloads as the log's next batch. One publisher may write at a time."""
@@ -73,12 +73,12 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """Return the messages logged so far as a table."""
-        return self._own_messages(self._read_log())
+        return spread(self._own_messages(self._read_log()), self.path, "message_id")
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, whole_batches: bool = False) -> DataFrame:
         """Return the messages as a stream that picks up new files."""
         reader = self.spark.readStream.schema(MESSAGE_COLUMNS).option("recursiveFileLookup", True)
-        if self.split_backlog:
+        if not whole_batches:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
         # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
@@ -89,7 +89,7 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGE_COLUMNS).parquet(self.path, recursiveFileLookup=True)
 
     def _own_messages(self, log: DataFrame) -> DataFrame:
-        return spread(log.where(F.col("topic") == self.name), self.path, "message_id")
+        return log.where(F.col("topic") == self.name)
 
 
 @dataclass(frozen=True)
@@ -110,20 +110,21 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         values.write.format("kafka").options(**options).save()
 
-    def subscription(self) -> dict[str, str]:
+    def subscription(self, whole_batches: bool = False) -> dict[str, str | int]:
         """Return the reader's options, which let all cores share even a single partition."""
         cores = self.spark.sparkContext.defaultParallelism
+        limit = {} if whole_batches else {"maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_CORE * cores}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
-            "minPartitions": str(cores),
-            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_CORE * cores),
+            "minPartitions": cores,
+            **limit,
         }
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, whole_batches: bool = False) -> DataFrame:
         """Subscribe to the topic."""
-        reader = self.spark.readStream.format("kafka").options(**self.subscription())
+        reader = self.spark.readStream.format("kafka").options(**self.subscription(whole_batches))
         return from_kafka_records(reader.load())
 
 

@@ -1,36 +1,43 @@
-"""Parquet tables in the session's catalog, with appends and replacements that are safe to repeat.
+"""Tables in the session's catalog, with appends and replacements that are safe to repeat.
 
-Spark's own file sink is not enough for a shared table: its log hides the rows that other
-writers put there, and it cannot feed two tables from one pass.
+Spark commits every write, and the catalog says which folders a table shows. Nothing is
+overwritten in place.
 """
 
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exosift.functions.sql import column_list, quote
+from exosift.functions.sql import column_list, quote, string
 from exosift.schema import Fields
-from exosift.storage import Location, latest_version, new_version
+from exosift.storage import Location, cached, latest_version, new_version, versions
 
-# Readers skip folders whose names start with an underscore.
-_APPEND_LOG = "_appends"
+# The partition column of a table that is created for appends. `Table.read` does not show it.
+APPEND_ID = "append_id"
 
-_CONCURRENT_MOVES = 32
+KEY_BUCKETS = 16
+
+_KEY_BUCKET = "key_bucket"
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is absent."""
-    place = f"LOCATION {_path_literal(location)}" if location else ""
+    place = f"LOCATION {string(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
 
 
+class _Layout(NamedTuple):
+    provider: str
+    is_partitioned: bool
+    folder: Location
+
+
 @dataclass(frozen=True)
 class Table:
-    """An unpartitioned Parquet table, named ``table`` or ``database.table``.
+    """A table of any format and partitioning, named ``table`` or ``database.table``.
 
     A table that is created here keeps its files under `location`, by default in its database's
     folder. If the catalog forgets it, as an in-memory one does, `ensure` finds the files again.
@@ -40,29 +47,52 @@ class Table:
     name: str
     location: str | None = None
 
+    @property
+    def identifier(self) -> str:
+        """The name as it is written in SQL."""
+        return _identifier(self.name)
+
     def read(self) -> DataFrame:
         """Return the rows, including those that other sessions have added."""
-        self.refresh()
-        return self.spark.table(_identifier(self.name))
+        return self.read_as_stored().drop(APPEND_ID, _KEY_BUCKET)
 
-    def refresh(self) -> None:
-        """Forget the list of files that the session has cached for the table."""
-        self.spark.catalog.refreshTable(_identifier(self.name))
+    def read_as_stored(self) -> DataFrame:
+        """Like `read`, but with the partition columns that only organise the writes."""
+        self.spark.catalog.refreshTable(self.identifier)
+        return self.spark.table(self.identifier)
 
-    def ensure(self, fields: Fields) -> None:
-        """Create the database and the table where absent; fail if it exists in another form."""
-        if self.spark.catalog.tableExists(_identifier(self.name)):
-            found, _ = self._describe()
-            if column_list(found).lower() != column_list(fields).lower():
+    def exists(self) -> bool:
+        """Tell whether the catalog knows the table."""
+        return self.spark.catalog.tableExists(self.identifier)
+
+    def ensure(
+        self, fields: Fields, provider: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> None:
+        """Create the database and the table where absent. `provider` may also be 'hive'.
+
+        An existing table keeps its format and partitions, but must have the same columns.
+        """
+        if self.exists():
+            found = dict(self.spark.table(self.identifier).dtypes)
+            if _comparable(found) != _comparable(fields):
                 raise ValueError(f"table {self.name} has the columns {found}, not {dict(fields)}")
             return
         root = self.root()
-        folder = Location(self.spark, latest_version(self.spark, root) or root)
+        replaced_by = None if partition_by else latest_version(self.spark, root)
+        folder = Location(self.spark, replaced_by or root)
         folder.make_folder()
+        columns = ", ".join(map(quote, partition_by))
+        partitions = f"PARTITIONED BY ({columns})" if columns else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_identifier(self.name)} ({column_list(fields)}) "
-            f"USING parquet LOCATION {_path_literal(folder.url)}"
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({column_list(fields)}) "
+            f"USING {quote(provider)} {partitions} LOCATION {string(folder.url)}"
         )
+        if partition_by and folder.names():
+            self.alter("RECOVER PARTITIONS")
+
+    def ensure_for_appends(self, fields: Fields, provider: str = "parquet") -> None:
+        """Like `ensure`, but a new table gets a partition for each append."""
+        self.ensure({**fields, APPEND_ID: "string"}, provider, [APPEND_ID])
 
     def root(self) -> str:
         """Return the folder for the table's files and versions, creating its database if absent."""
@@ -74,125 +104,132 @@ class Table:
             return self.location
         return f"{self.spark.catalog.getDatabase(_identifier(database)).locationUri}/{table}"
 
-    def append_once(self, rows: DataFrame, token: str) -> bool:
-        """Append rows, unless rows were stored under the same `token` before.
+    def append_once(
+        self, rows: DataFrame, token: str, keys: Sequence[str] = (), may_repeat: bool = True
+    ) -> None:
+        """Insert rows by column name, in the table's own format and partitions.
 
-        The rows are first written, whole, to a hidden folder named by the token, and only then
-        are their files moved into the table. A call that follows a crash at any point finishes
-        the moves instead of writing again. Returns whether `rows` was computed.
+        If the call `may_repeat` an earlier one with the same `token`, only the rows that this
+        did not store are inserted. They are told by `keys`, or else by all columns, within the
+        token's partition. A table without such partitions is searched as a whole, which needs
+        `keys` that no other append uses; without keys it gets the rows again.
         """
-        _, folder = self._describe()
-        attempts = (folder / _APPEND_LOG / token).path
-        written = latest_version(self.spark, attempts)
-        is_new = written is None
-        if is_new:
-            with new_version(self.spark, attempts) as written:
-                # A partitioned write leaves no empty file behind when there are no rows.
-                rows.withColumn("_part", F.lit(0)).write.partitionBy("_part").parquet(written)
-        files = Location(self.spark, written) / "_part=0"
-
-        def move_in(name: str) -> None:
-            target = folder / name
-            if not target.exists():
-                (files / name).move_to(target)
-
-        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-            list(pool.map(move_in, files.names()))
-        return is_new
+        has_appends = APPEND_ID in self.spark.table(self.identifier).columns
+        partition = f"PARTITION ({APPEND_ID} = {string(token)})" if has_appends else ""
+        if may_repeat and has_appends and (self._layout().folder / f"{APPEND_ID}={token}").exists():
+            self.alter(f"ADD IF NOT EXISTS {partition}")
+            rows = _missing(rows, self.read_as_stored().where(F.col(APPEND_ID) == token), keys)
+        elif may_repeat and keys and not has_appends:
+            rows = _missing(rows, self.read(), keys)
+        statement = f"INSERT INTO {self.identifier} {partition} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Write rows as a new version, and switch the table over once all are stored."""
-        self.ensure(dict(rows.dtypes))
-        with self.next_version() as version:
-            rows.write.parquet(version.path)
-
-    @contextmanager
-    def next_version(self) -> Iterator[Location]:
-        """Yield an unused path, whose files the table shows if the block succeeds.
+        """Write rows as a new version, and switch an unpartitioned table over once all are stored.
 
         The table's earlier files stay in place.
         """
+        self.ensure(dict(rows.dtypes))
+        provider, is_partitioned, _ = self._layout()
+        if is_partitioned or provider not in ("parquet", "orc"):
+            raise ValueError(f"{self.name} is not an unpartitioned Parquet or ORC table")
         with new_version(self.spark, self.root()) as path:
-            version = Location(self.spark, path)
-            yield version
+            rows.write.save(path, provider)
             # Switched before the version counts as complete, so a complete one is always in use.
-            self.spark.sql(
-                f"ALTER TABLE {_identifier(self.name)} SET LOCATION {_path_literal(version.url)}"
-            )
-
-    def _describe(self) -> tuple[Fields, Location]:
-        """Return the columns and the current folder; fail unless the files are plain Parquet."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(self.name)}").collect()
-        lines = [(row.col_name, row.data_type) for row in described]
-        end_of_columns = lines.index(("", ""))
-        columns, details = dict(lines[:end_of_columns]), dict(lines[end_of_columns:])
-        file_format = details.get("Provider", "") + details.get("Serde Library", "")
-        if "parquet" not in file_format.lower() or "# Partition Information" in columns:
-            raise ValueError(f"{self.name} is not an unpartitioned Parquet table")
-        return columns, Location(self.spark, details["Location"])
+            self.alter(f"SET LOCATION {string(Location(self.spark, path).url)}")
 
+    def alter(self, change: str) -> None:
+        """Run ``ALTER TABLE`` with the given clause."""
+        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
 
-@dataclass(frozen=True)
+    def _layout(self) -> _Layout:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        folder = Location(self.spark, details["Location"])
+        return _Layout(details["Provider"].lower(), "# Partition Information" in details, folder)
+
+
+@dataclass
 class KeyedTable:
     """One current row per key: the one that is highest in the columns of `order`.
 
-    Rewriting a large table for every small batch would not scale. Instead, merged rows are
-    appended to ``<name>_revisions``, and the table's own name is a view that shows the winner of
-    each key. `compact` rewrites the revisions without the outdated ones.
+    The table is partitioned by a hash of the key into `buckets`, a number that must stay the
+    same for its whole life. A merge rewrites only the buckets that it touches, to new folders,
+    and then points their partitions there. Folders that this object wrote are removed one merge
+    after they are superseded, which leaves running queries time to finish.
     """
 
     table: Table
     keys: Sequence[str]
     order: Sequence[str]
-
-    @property
-    def revisions(self) -> Table:
-        """The table that stores the rows."""
-        return Table(self.table.spark, f"{self.table.name}_revisions", self.table.location)
+    buckets: int = KEY_BUCKETS
+    _written: dict[int, Location] = field(default_factory=dict, init=False)
+    _superseded: list[tuple[int, Location]] = field(default_factory=list, init=False)
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        self.revisions.refresh()
         return self.table.read()
 
     def ensure(self, fields: Fields) -> None:
-        """Create the revisions and the view where absent."""
-        self.revisions.ensure(fields)
-        winners = self._winners(_identifier(self.revisions.name), list(fields))
-        self.table.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {_identifier(self.table.name)} AS {winners}"
-        )
+        """Create the table where absent, with the latest files of each bucket if there are any."""
+        spark, is_new = self.table.spark, not self.table.exists()
+        self.table.ensure({**fields, _KEY_BUCKET: "int"}, partition_by=[_KEY_BUCKET])
+        if is_new:
+            for version in versions(spark, self.table.root()):
+                self._point_to(Location(spark, version))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from `rows`, unless that was done before. Call it before any merge."""
         self.ensure(dict(rows.dtypes))
-        if latest_version(self.table.spark, self.revisions.root()) is None:
-            self.revisions.replace(self.winners(rows))
-
-    def winners(self, rows: DataFrame) -> DataFrame:
+        if latest_version(self.table.spark, self.table.root()) is None:
+            self.merge(rows)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert new keys and replace outdated rows. Merging them again changes nothing."""
+        bucket = F.pmod(F.xxhash64(*map(quote, self.keys)), F.lit(self.buckets)).cast("int")
+        with cached(rows.withColumn(_KEY_BUCKET, bucket)) as changes:
+            (touched,) = changes.agg(F.collect_set(_KEY_BUCKET)).first()
+            if not touched:
+                return
+            current = self.table.read_as_stored().where(F.col(_KEY_BUCKET).isin(touched))
+            with new_version(self.table.spark, self.table.root()) as path:
+                winners = self._winners(changes.unionByName(current))
+                winners.write.partitionBy(_KEY_BUCKET).parquet(path)
+                version = Location(self.table.spark, path)
+                self._point_to(version)
+        self._remove_superseded()
+        self._superseded = [(no, self._written[no]) for no in touched if no in self._written]
+        self._written.update(dict.fromkeys(touched, version))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to one per key. Each task does so before the shuffle, so skew is harmless."""
-        return rows.sparkSession.sql(self._winners("{rows}", rows.columns), rows=rows)
+        winner = F.max_by(F.struct("*"), F.struct(*map(quote, self.order))).alias("winner")
+        return rows.groupBy(*map(quote, self.keys)).agg(winner).select("winner.*")
 
-    def compact(self) -> None:
-        """Rewrite the revisions with the current rows alone."""
-        self.revisions.replace(self.read())
+    def _point_to(self, version: Location) -> None:
+        shown = self.table.spark.sql(f"SHOW PARTITIONS {self.table.identifier}").collect()
+        known = {row.partition for row in shown}
+        for name in version.names():
+            if name.startswith(f"{_KEY_BUCKET}="):
+                change = f"PARTITION ({name}) SET" if name in known else f"ADD PARTITION ({name})"
+                self.table.alter(f"{change} LOCATION {string((version / name).url)}")
 
-    def _winners(self, source: str, columns: Sequence[str]) -> str:
-        keys = ", ".join(map(quote, self.keys))
-        values = ", ".join(quote(name) for name in columns if name not in self.keys)
-        shown = (quote(name) if name in self.keys else f"winner.{quote(name)}" for name in columns)
-        return f"""
-            SELECT {", ".join(shown)}
-            FROM (
-                SELECT {keys},
-                    max_by(struct({values}), struct({", ".join(map(quote, self.order))})) AS winner
-                FROM {source}
-                GROUP BY {keys})"""
+    def _remove_superseded(self) -> None:
+        for no, version in self._superseded:
+            (version / f"{_KEY_BUCKET}={no}").remove()
+            if not any(name.startswith(_KEY_BUCKET) for name in version.names()):
+                version.remove()
 
 
-def _identifier(name: str) -> str:
-    return ".".join(map(quote, name.split(".")))
+def _missing(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if keys:
+        return rows.join(stored, list(keys), "left_anti")
+    return rows.exceptAll(stored.select(*map(quote, rows.columns)))
+
 
+def _comparable(fields: Fields) -> Mapping[str, str]:
+    return {name.lower(): kind for name, kind in fields.items() if name != APPEND_ID}
 
-def _path_literal(path: str) -> str:
-    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+def _identifier(name: str) -> str:
+    return ".".join(map(quote, name.split(".")))

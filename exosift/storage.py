@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _VERSION_NAME = re.compile(r"v(\d{8})-\w+")
 _COMPLETE_MARKER = "_COMPLETE"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -69,10 +72,9 @@ class Location:
         """Create an empty file here if there is none."""
         self._system.createNewFile(self._handle)
 
-    def move_to(self, target: "Location") -> None:
-        """Rename this file or folder to a target that does not exist yet."""
-        if target.exists() or not self._system.rename(self._handle, target._handle):
-            raise OSError(f"could not move {self.path} to {target.path}")
+    def remove(self) -> None:
+        """Delete this folder and all in it. Only call it on a folder that this run has made."""
+        self._system.delete(self._handle, True)
 
 
 def unique_name(prefix: str) -> str:
@@ -86,7 +88,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     The cluster names that folder in ``spark.checkpoint.dir``. Only a local session may leave
     it unset, and then gets a temporary folder that goes away with the process.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = (
+        _SCOPE.get()
+        or spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
@@ -109,18 +115,30 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder.path
     finally:
-        folder._system.delete(folder._handle, True)
+        folder.remove()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, all scratch space that this thread takes inside it."""
+    with temporary_folder(spark, "scope") as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def materialize(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once into a new scratch folder, where it outlives any executor.
 
-    The folder is removed when the application ends.
+    The folder is removed when the application, or an enclosing `scratch_scope`, ends.
     """
     spark = frame.sparkSession
     folder = Location(spark, scratch_path(spark, purpose))
     frame.write.parquet(folder.path, compression=compression)
-    folder._system.deleteOnExit(folder._handle)
+    if _SCOPE.get() is None:
+        folder._system.deleteOnExit(folder._handle)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
@@ -143,10 +161,13 @@ def new_version(spark: SparkSession, root: str) -> Iterator[str]:
     (version / _COMPLETE_MARKER).touch()
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Return the newest version under `root` that was written to its end, if there is one."""
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """Return the versions under `root` that were written to their end, oldest first."""
     parent = Location(spark, root)
-    for name in reversed(parent.names()):
-        if _VERSION_NAME.fullmatch(name) and (parent / name / _COMPLETE_MARKER).exists():
-            return (parent / name).path
-    return None
+    found = (parent / name for name in parent.names() if _VERSION_NAME.fullmatch(name))
+    return [version.path for version in found if (version / _COMPLETE_MARKER).exists()]
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Return the newest of the `versions` under `root`, if there is one."""
+    return next(reversed(versions(spark, root)), None)

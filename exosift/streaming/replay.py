@@ -1,59 +1,30 @@
-"""Feeding an archived message log to a streaming job in instalments, as it once arrived."""
+"""Letting an archived message log arrive in instalments, to rehearse a job's restart."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql.streaming import StreamingQuery
 
 from exosift.sources.topics import LOG_FILE_OPTIONS, FolderTopic
-from exosift.storage import Location, temporary_folder
-from exosift.streaming.sinks import wait_until_idle
-
-_PREFIX = "instalment="
+from exosift.storage import temporary_folder
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A topic that starts empty, and the instalments that wait to be delivered to it."""
+    """A scratch `topic` that holds the part of a `log` that has been delivered."""
 
+    log: FolderTopic
     topic: FolderTopic
-    waiting: Location
-
-    def instalments(self) -> list[int]:
-        """Return the numbers of the instalments that are still to come, in order."""
-        names = (name for name in self.waiting.names() if name.startswith(_PREFIX))
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
-
-    def deliver(self, instalment: int) -> None:
-        """Let all messages of an instalment arrive. One without messages changes nothing."""
-        files = self.waiting / f"{_PREFIX}{instalment}"
-        if files.exists():
-            files.move_to(Location(self.topic.spark, self.topic.path) / f"arrival{instalment}")
-
-    def play(self, query: StreamingQuery) -> None:
-        """Hand a running query one instalment after the other, and stop it at the end.
 
-        Each instalment is one micro-batch if the file system renames a folder in one step.
-        """
-        try:
-            for instalment in self.instalments():
-                self.deliver(instalment)
-                wait_until_idle(query)
-        finally:
-            query.stop()
+    def deliver(self, messages: Column) -> None:
+        """Append the log's messages that meet a condition. No stream may be running meanwhile."""
+        arriving = self.log.read().where(messages)
+        arriving.write.mode("append").options(**LOG_FILE_OPTIONS).parquet(self.topic.path)
 
 
 @contextmanager
-def replay(log: FolderTopic, instalment: Column) -> Iterator[Replay]:
-    """Sort a log's messages into instalments by a whole-number expression.
-
-    Every task writes its own share of each instalment, so a large one has many files.
-    """
-    with temporary_folder(log.spark, "replay") as scratch:
-        waiting, inbox = (Location(log.spark, scratch) / name for name in ("waiting", "inbox"))
-        messages = log.read().withColumn("instalment", instalment.cast("int"))
-        messages.write.options(**LOG_FILE_OPTIONS).partitionBy("instalment").parquet(waiting.path)
-        inbox.make_folder()
-        yield Replay(FolderTopic(log.spark, inbox.path, log.name, split_backlog=False), waiting)
+def replay(log: FolderTopic) -> Iterator[Replay]:
+    """Yield a replay of the log whose topic starts empty, for the length of a block."""
+    with temporary_folder(log.spark, "replay") as inbox:
+        yield Replay(log, FolderTopic(log.spark, inbox, log.name))

@@ -1,6 +1,6 @@
 """Starting streams whose output survives a restart with no row lost or doubled."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,15 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from exosift.sources.warehouse import KeyedTable, Table
 from exosift.storage import Location
 
-COMPACT_EVERY = 100
-
 
 class MicroBatch(NamedTuple):
-    """One micro-batch. If it is run again after a restart, it has the same number and token."""
+    """One micro-batch. If it is run again after a restart, it has the same number and token.
+
+    Only the first batch after a restart `may_repeat` one that was stored before.
+    """
 
     rows: DataFrame
     number: int
     token: str
+    may_repeat: bool
+
+    def append(self, rows: DataFrame, table: Table, keys: Sequence[str] = ("message_id",)) -> None:
+        """Append rows made from this batch, except those that an earlier try has stored."""
+        table.append_once(rows, self.token, keys, self.may_repeat)
 
 
 @dataclass(frozen=True)
@@ -43,13 +49,16 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append"
     ) -> StreamingQuery:
         """Start the stream, and pass each micro-batch to `handle`."""
+        may_repeat = self._has_started(stream)
 
         def with_token(rows: DataFrame, number: int) -> None:
+            nonlocal may_repeat
             # The id lives in the checkpoint, so streams that share a table never share a token.
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if not stream_id:
                 raise RuntimeError("the stream's id is unknown; PYSPARK_PIN_THREAD must stay on")
-            handle(MicroBatch(rows, number, f"{stream_id}/{number}"))
+            handle(MicroBatch(rows, number, f"{stream_id}-{number}", may_repeat))
+            may_repeat = False
 
         return self.writer(stream).outputMode(mode).foreachBatch(with_token).start()
 
@@ -58,9 +67,12 @@ class StreamRun:
 
         A stream without state that then starts on the same source sees only later arrivals.
         """
-        if not Location(source.sparkSession, self.checkpoint).names():
+        if not self._has_started(source):
             StreamRun(self.checkpoint).start(source, lambda batch: None).awaitTermination()
 
+    def _has_started(self, stream: DataFrame) -> bool:
+        return bool(Location(stream.sparkSession, self.checkpoint).names())
+
 
 def wait_until_idle(query: StreamingQuery) -> None:
     """Wait until a running query has processed everything that has arrived by now."""
@@ -74,26 +86,18 @@ def append_to_folder(stream: DataFrame, folder: str, run: StreamRun) -> Streamin
     return run.writer(stream).format("parquet").start(folder)
 
 
-def append_to_table(stream: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append a stream to a table, which is created if absent and may hold other rows."""
-    table.ensure(dict(stream.dtypes))
-    return run.start(stream, lambda batch: table.append_once(batch.rows, batch.token))
-
+def append_to_table(
+    stream: DataFrame, table: Table, run: StreamRun, keys: Sequence[str] = ("message_id",)
+) -> StreamingQuery:
+    """Append a stream to a table, which is created if absent and may hold other rows.
 
-def compact_now_and_then(table: KeyedTable, batch: MicroBatch, every: int = COMPACT_EVERY) -> None:
-    """Compact a keyed table after every so many micro-batches."""
-    if (batch.number + 1) % every == 0:
-        table.compact()
+    `keys` identify a row of the stream; see `Table.append_once`.
+    """
+    table.ensure_for_appends(dict(stream.dtypes))
+    return run.start(stream, lambda batch: batch.append(batch.rows, table, keys))
 
 
-def merge_into(
-    stream: DataFrame, table: KeyedTable, run: StreamRun, compact_every: int = COMPACT_EVERY
-) -> StreamingQuery:
+def merge_into(stream: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Merge a stream into a keyed table: new keys are inserted and outdated rows replaced."""
     table.ensure(dict(stream.dtypes))
-
-    def merge(batch: MicroBatch) -> None:
-        table.revisions.append_once(table.winners(batch.rows), batch.token)
-        compact_now_and_then(table, batch, compact_every)
-
-    return run.start(stream, merge)
+    return run.start(stream, lambda batch: table.merge(batch.rows))

@@ -5,16 +5,17 @@ makes up much of the stream costs no more than any other. There is no watermark:
 counts, and a replay is recognised, however late it comes.
 """
 
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from exosift.session import is_local, temporary_settings
+from exosift.session import is_local, session_with
+from exosift.sources.topics import Topic
 from exosift.sources.warehouse import KeyedTable, Table
-from exosift.streaming.sinks import MicroBatch, StreamRun, compact_now_and_then
+from exosift.streaming.sinks import MicroBatch, StreamRun
 
 REVISION = "revision"
 
@@ -28,33 +29,35 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Streams that start at the same time must not take, or restore, each other's settings.
-_STARTING = threading.Lock()
+
+def for_state(topic: Topic, *, many_keys: bool) -> Topic:
+    """Return the topic in a session of its own, which is set up for a stream with state.
+
+    Set `many_keys` if their number grows with the data. Every partition of the state writes
+    files in every micro-batch. So few keys get a single partition, and a local session gets one
+    per core. A cluster's own setting is left alone.
+    """
+    settings = dict(_LARGE_STATE) if many_keys else {_PARTITIONS: "1"}
+    if many_keys and is_local(topic.spark):
+        settings[_PARTITIONS] = str(topic.spark.sparkContext.defaultParallelism)
+    return replace(topic, spark=session_with(topic.spark, settings))
 
 
 def keep_current(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    table: Table,
-    run: StreamRun,
-    *,
-    many_keys: bool = False,
+    aggregate: DataFrame, keys: Sequence[str], table: Table, run: StreamRun, buckets: int = 1
 ) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate by `keys`, writing only the rows that change.
+    """Keep `table` equal to a streaming aggregate by `keys`, merging in the rows that change.
 
-    Set `many_keys` if their number grows with the data. Column ``revision`` tells which
-    micro-batch changed a row last. The table belongs to its checkpoint: a new checkpoint needs
-    a new table.
+    Column ``revision`` tells which micro-batch changed a row last. The table belongs to its
+    checkpoint: a new checkpoint needs a new table.
     """
-    keyed = KeyedTable(table, keys, [REVISION])
+    keyed = KeyedTable(table, keys, [REVISION], buckets)
     keyed.ensure({**dict(aggregate.dtypes), REVISION: "bigint"})
 
     def store(batch: MicroBatch) -> None:
-        changes = batch.rows.withColumn(REVISION, F.lit(batch.number).cast("bigint"))
-        _append_and_advance_state(keyed.revisions, changes, batch.token)
-        compact_now_and_then(keyed, batch)
+        keyed.merge(batch.rows.withColumn(REVISION, F.lit(batch.number).cast("bigint")))
 
-    return _start_with_state(aggregate, store, run, many_keys)
+    return run.start(aggregate, store, mode="update")
 
 
 def append_first_copies(
@@ -65,7 +68,8 @@ def append_first_copies(
     The state holds a SHA-256 digest per payload, not the payload. ``dropDuplicates`` would send
     all copies of a payload to one task and keep any of them. An aggregate keeps the one with the
     lowest batch and message number, and a payload is new if all its copies so far came in the
-    same micro-batch, which ``current_timestamp`` identifies.
+    same micro-batch, which ``current_timestamp`` identifies. Read the topic in whole batches, so
+    that no later copy overtakes the first.
     """
     first = F.min_by(F.struct(*columns), F.struct("batch_no", "message_id"))
     copies = (
@@ -74,31 +78,5 @@ def append_first_copies(
         .agg(first.alias("first"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )
     new = copies.where("is_new").select("first.*")
-    table.ensure(dict(new.dtypes))
-
-    def store(batch: MicroBatch) -> None:
-        _append_and_advance_state(table, batch.rows, batch.token)
-
-    return _start_with_state(new, store, run, many_keys=True)
-
-
-def _start_with_state(
-    stream: DataFrame, handle: Callable[[MicroBatch], None], run: StreamRun, many_keys: bool
-) -> StreamingQuery:
-    """Start in update mode. A stream copies the session's settings at the moment it starts.
-
-    Every partition of the state writes files in every micro-batch. So few keys get a single
-    partition, and a local session gets one per core. A cluster's own setting is left alone.
-    """
-    spark = stream.sparkSession
-    settings = dict(_LARGE_STATE) if many_keys else {_PARTITIONS: "1"}
-    if many_keys and is_local(spark):
-        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING, temporary_settings(spark, settings):
-        return run.start(stream, handle, mode="update")
-
-
-def _append_and_advance_state(table: Table, rows: DataFrame, token: str) -> None:
-    """Append once, but always compute the rows: only that moves the state past a repeated batch."""
-    if not table.append_once(rows, token):
-        rows.write.format("noop").mode("append").save()
+    table.ensure_for_appends(dict(new.dtypes))
+    return run.start(new, lambda batch: batch.append(batch.rows, table), mode="update")

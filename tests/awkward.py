@@ -213,6 +213,29 @@ def saved_weights(draw):
     ]
 
 
+def imported_nodes(draw):
+    """Return a tree in MLlib's terms that knows fewer categories than the catalog has, or more."""
+    rows = []
+    for node in tree_nodes(draw, 5, largest_count=3):
+        counts, known, test = node["class_counts"], -1, [node["threshold"]]
+        if node["left_codes"]:
+            known = draw.choice([4, 9, 1200])
+            test = draw.sample(range(known), draw.randrange(known))
+        rows.append(
+            {
+                **node,
+                "node_id": node["node_no"],
+                "prediction": counts.index(max(counts)),
+                "impurity_stats": counts,
+                "raw_count": sum(counts),
+                "feature_index": node["feature_no"],
+                "left_categories_or_threshold": test if node["left_child"] >= 0 else [],
+                "num_categories": known,
+            }
+        )
+    return rows
+
+
 def write_table(folder, name, rows, **types):
     def arrow_type(data_type):
         is_list = isinstance(data_type, list)
@@ -292,3 +315,19 @@ def write_tables(folder, with_rows=True):
         intercept="double",
         weights=["double"],
     )
+    write_table(
+        folder,
+        "imported_model",
+        [{"metadata_json": '{"numFeatures":15,"numClasses":3}', "feature_names": SAVED_COLUMNS}],
+        metadata_json="string",
+        feature_names=["string"],
+    )
+    write_table(
+        folder,
+        "imported_nodes",
+        imported_nodes(draw),
+        **dict.fromkeys(["node_id", "raw_count"], "bigint"),
+        **dict.fromkeys(["prediction", "impurity", "gain"], "double"),
+        **dict.fromkeys(["left_child", "right_child", "feature_index", "num_categories"], "int"),
+        **dict.fromkeys(["impurity_stats", "left_categories_or_threshold"], ["double"]),
+    )

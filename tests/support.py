@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,22 @@ from pyspark.sql.types import StructType
 NAN = float("nan")
 
 
+@contextmanager
+def temporary_settings(spark, settings):
+    """Apply session settings inside a block and restore the earlier ones after it."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def frame_of(spark, rows, columns, partitions=3):
     """Build a DataFrame from tuples, spread over several partitions."""
     schema = StructType.fromDDL(columns)

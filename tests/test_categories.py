@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from exosift.operators.categories import Vocabulary, leading_categories
 from exosift.operators.joins import salted_join
 from exosift.operators.ranking import number_copies, number_within
-from exosift.session import temporary_settings
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, temporary_settings
 
 COLUMNS = list("abcdef")
 

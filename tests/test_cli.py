@@ -2,12 +2,17 @@
 
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 
 from exosift.cli import main
+from exosift.models.export import restore_mllib_tree
+from exosift.models.preparation import Preparation, load_drop_list
+from exosift.models.store import SavedModels
 from exosift.operators.columns import labelled
-from exosift.plans.common import read_catalog, read_table
+from exosift.plans import streams
+from exosift.plans.common import feed_records, read_catalog, read_table
+from exosift.schema import RECORD, candidates, record_fields
 from exosift.sources.csv_archive import data_lines, restore_files
 
 
@@ -23,7 +28,7 @@ def test_load_train_publish_and_score(spark, awkward_dir, new_table, tmp_path):
     restore_files(lines, str(csv))
 
     cli("load", csv=csv, table=accepted.name, quarantine=rejected.name)
-    cli("train", "--record-only", csv=csv, model=model)
+    cli("train", csv=csv, model=model)
     cli("publish", csv=csv, messages=log)
     cli("score", messages=log, model=model, table=scored.name, checkpoint=tmp_path / "checkpoint")
 
@@ -56,6 +61,8 @@ def test_an_imported_tree_predicts_as_its_mllib_pipeline(spark, sample_dir, new_
 
     with pytest.raises(ValueError, match="has 2 features"):
         cli("import-tree", "--features", "p_radius", tree=tree, **paths)
+    with pytest.raises(ValueError, match="no features named p_moons"):
+        cli("import-tree", "--features", "p_moons", "p_radius", tree=tree, **paths)
     cli("import-tree", "--features", "p_type_temp", "p_radius", tree=tree, **paths)
     cli("score-catalog", table=table.name, **paths)
     ours, theirs = (
@@ -65,10 +72,47 @@ def test_an_imported_tree_predicts_as_its_mllib_pipeline(spark, sample_dir, new_
     assert ours == theirs
 
 
+def test_the_archived_tree_scores_the_feed_as_mllib_does(spark, sample_dir, tmp_path):
+    model = read_table(spark, sample_dir, "imported_model")
+    restore_mllib_tree(model, read_table(spark, sample_dir, "imported_nodes"), str(tmp_path))
+    names = model.first().feature_names
+    preparation = Preparation.fit(read_catalog(spark, sample_dir).select(*names))
+    records = feed_records(spark, sample_dir, record_fields(names))
+    inputs = preparation.transform(records, "message_id")
+    tree = DecisionTreeClassificationModel.load(str(tmp_path))
+    vectors = VectorAssembler(inputCols=names, outputCol=tree.getFeaturesCol()).transform(inputs)
+    scored = tree.transform(vectors).collect()
+    theirs = {row.message_id: (*row.probability, row.prediction) for row in scored}
+    ours = streams.score_with_imported_tree(spark, sample_dir).collect()
+    assert {row.message_id: row[2:] for row in ours} == theirs
+
+
+def test_prepared_batches_follow_the_saved_drop_list(spark, awkward_dir, new_table, tmp_path):
+    table, path = new_table(), f"--drop-list={tmp_path}"
+    cli("prune", path, catalog=f"{awkward_dir}/planet_catalog.parquet")
+    log = f"{awkward_dir}/planet_messages.parquet"
+    cli("prepare-batches", path, messages=log, table=table.name)
+    dropped = set(load_drop_list(spark, str(tmp_path)))
+    assert "s_dec" in dropped and "s_snow_line" not in dropped
+    assert {row.column_name for row in table.read().collect()} == set(candidates(RECORD)) - dropped
+
+
+def test_preparation_and_tuned_tree_are_saved_where_asked(spark, awkward_dir, new_table, tmp_path):
+    catalog, log = (f"{awkward_dir}/planet_{name}.parquet" for name in ("catalog", "messages"))
+    table, saved = new_table(), tmp_path / "preparation"
+    cli("fit-preparation", catalog=catalog, preparation=saved)
+    cli("prepare", preparation=saved, messages=log, table=table.name, checkpoint=tmp_path / "run")
+    assert table.read().columns == ["message_id", *Preparation.load(spark, str(saved)).features]
+    cli("tune", f"--inputs-of={awkward_dir}", catalog=catalog, model=tmp_path / "model")
+    setting = SavedModels(spark, str(tmp_path / "model")).details()["setting"]
+    assert setting["max_depth"] in (5, 10, 15)
+
+
 @pytest.mark.parametrize(
     "command",
     [
         "store",
+        "store --with-origin",
         "sift --quarantine={table}_quarantine",
         "score --model={data} --model-name=random_forest",
         "score-refit --model={data}",

@@ -10,11 +10,10 @@ from exosift.jobs.publish import publish_export
 from exosift.plans import exports
 from exosift.plans.common_sql import CSV_ROWS
 from exosift.schema import CATALOG, RECORD
-from exosift.session import temporary_settings
 from exosift.sources.csv_archive import restore_files
 from exosift.sources.csv_export import read_inferred
 from tests import awkward
-from tests.support import assert_same_rows, frame_of, is_missing, run_sql
+from tests.support import assert_same_rows, frame_of, is_missing, run_sql, temporary_settings
 
 HEADER = ",".join(CATALOG).upper()
 LINES = "file_name string, line_no bigint, line_text string"
@@ -103,7 +102,7 @@ def test_a_split_file_loses_its_header_and_no_other_line(spark, tmp_path):
     assert_same_rows(rows, [("A", "B"), ("\t", None), ("1", "2")] * 100)
 
 
-def test_audit_load_and_publish_agree_on_a_tab_only_line_in_a_file_with_a_long_name(spark, tmp_path):
+def test_audit_load_and_publish_agree_on_a_tab_only_line_and_a_long_file_name(spark, tmp_path):
     name, data_dir = "天" * 196 + ".csv", str(tmp_path)
     rows = [
         {"line_id": no, "file_name": name, "line_no": no, "line_text": text}
@@ -112,7 +111,8 @@ def test_audit_load_and_publish_agree_on_a_tab_only_line_in_a_file_with_a_long_n
     types = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"}
     awkward.write_table(tmp_path, "catalog_csv_lines", rows, **types)
     assert exports.audit_csv_files(spark, data_dir).collect() == [(name, 3, 1, 1, 0, 0, 1)]
-    assert [row[:2] for row in exports.load_csv_validated(spark, data_dir).collect()] == [(name, "ok")]
+    loaded = exports.load_csv_validated(spark, data_dir).collect()
+    assert [row[:2] for row in loaded] == [(name, "ok")]
     published = exports.publish_csv_as_messages(spark, data_dir).collect()
     assert sorted(row.p_name for row in published) == ["\t", "ok"]
 

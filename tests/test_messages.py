@@ -42,7 +42,10 @@ READABLE = {
     b'{"T": 1e2}': {"t": "1e2"},
     b'{"T": 1.50 , "D": "\\u0032024-02-29"}': {"t": "1.50", "d": datetime.date(2024, 2, 29)},
     b'{"T": -0}': {"t": "-0"},
-    b'{"a:,": "]", "T": { "k": [1.0, "}:,\\"" ] }, "N": 3}': {"t": '{ "k": [1.0, "}:,\\"" ] }', "n": 3},
+    b'{"a:,": "]", "T": { "k": [1.0, "}:,\\"" ] }, "N": 3}': {
+        "t": '{ "k": [1.0, "}:,\\"" ] }',
+        "n": 3,
+    },
     b'{"T": "1.50", "X": 1.50}': {"t": "1.50", "x": 1.5},
     b'{"T":NaN,"Z":"NaN\\n"}': {"t": "NaN"},
     b'{"N":5,"N":{"a":1,"a":2}}': {},

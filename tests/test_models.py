@@ -1,11 +1,18 @@
 """Scoring, exporting, saving and loading models."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from exosift.models.classifier import DECISION_TREE, MODEL_NAMES, PROBABILITIES, Scorer
-from exosift.models.export import export_model, read_mllib_trees
+from exosift.models.classifier import (
+    DECISION_TREE,
+    MODEL_NAMES,
+    PROBABILITIES,
+    RANDOM_FOREST,
+    Scorer,
+)
+from exosift.models.export import export_model
 from exosift.models.features import Feature, FeatureSpec
 from exosift.models.store import SavedModels, save_models
 from exosift.models.training import predict, training_set
@@ -80,19 +87,50 @@ def test_loaded_models_predict_as_the_fitted_ones_did(spark, sample_dir, tmp_pat
     save_models(spark, str(tmp_path), spec, exported)
     for name, model in fitted.items():
         loaded = SavedModels(spark, str(tmp_path)).scorer(name)
-        before = predict(model, rows, spec)
+        before = predict(model, rows)
         assert_same_rows(loaded.score(rows).select(before.columns).collect(), before.collect())
 
 
-def test_a_tree_saved_by_mllib_splits_texts_as_unordered_categories(spark, tmp_path):
+def test_a_tree_splits_texts_as_unordered_categories(spark):
     rows = spark.range(700).selectExpr("string(id % 7) AS text", "int(id % 7 % 2) AS p_habitable")
-    spec = FeatureSpec.fit(rows, ["text"], 300)
-    with training_set(rows, spec) as training:
-        training.fit(maxDepth=1).save(str(tmp_path / "tree"))
-    [tree] = read_mllib_trees(spark, str(tmp_path / "tree"))
+    with training_set(rows, FeatureSpec.fit(rows, ["text"], 300)) as training:
+        tree = export_model(spark, training.fit(maxDepth=1))
     assert tree.nodes[0].left_codes in ([0, 2, 4, 6], [1, 3, 5])
 
 
+@pytest.mark.parametrize("listed", [40, 301])
+def test_texts_stay_unordered_with_more_codes_than_rows_or_bins(spark, listed):
+    spec = FeatureSpec([Feature("text", float(listed), tuple(map(str, range(listed))))])
+    rows = spark.range(listed + 1).selectExpr("string(id) AS text", "int(id % 2) AS p_habitable")
+    seen = rows.where(f"int(text) BETWEEN {listed - 30} AND {listed - 1}")
+    with training_set(seen, spec) as training:
+        fitted = training.fit(maxDepth=1)
+    scorer = Scorer(spec, export_model(spark, fitted))
+    assert training.row_count == 30 and scorer.model.nodes[0].left_codes
+    arrivals = Counter((row.leaf_no, row.p_habitable) for row in scorer.score(seen).collect())
+    for leaf in scorer.model.nodes[1:]:
+        assert leaf.class_counts == [arrivals[leaf.node_no, label] for label in range(3)]
+    before = predict(fitted, rows)
+    assert_same_rows(scorer.score(rows).select(before.columns).collect(), before.collect())
+
+
+def test_more_categories_than_bins_are_refused(spark):
+    rows = spark.range(301).selectExpr("string(id) AS text", "0 AS p_habitable")
+    with training_set(rows, FeatureSpec.fit(rows, ["text"], 301)) as training:
+        with pytest.raises(ValueError, match="text has 301 categories"):
+            training.fit()
+
+
+def test_a_forest_is_the_same_for_one_file_and_for_eight(spark, sample_dir, tmp_path):
+    spec, forests = SavedModels(spark, sample_dir).features(), []
+    rows = labelled(read_catalog(spark, sample_dir)).select("row_id", "p_habitable", *spec.columns)
+    for files in (1, 8):
+        rows.repartition(files).write.parquet(str(tmp_path / str(files)))
+        with training_set(spark.read.parquet(str(tmp_path / str(files))), spec) as training:
+            forests.append(export_model(spark, training.fit(RANDOM_FOREST)))
+    assert [tree.nodes for tree in forests[0].trees] == [tree.nodes for tree in forests[1].trees]
+
+
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_a_few_rows_of_one_class_are_enough_to_train(spark, name):
     rows = frame_of(spark, [(1, "a", 0.5), (1, None, None)], "p_habitable int, t string, x double")

@@ -8,9 +8,8 @@ from exosift.operators.categories import Vocabulary
 from exosift.operators.splits import with_content_key
 from exosift.plans import catalog, cleaning, evaluation, features, scoring, training
 from exosift.plans.common import feed, read_catalog
-from exosift.session import temporary_settings
 from exosift.sources.messages import decode
-from tests.support import physical_plan
+from tests.support import physical_plan, temporary_settings
 
 
 def shuffles(frame):

@@ -53,6 +53,7 @@ STATED_IN_SQL = {
     features.index_categories: features_sql.CODED_TEXTS,
     features.assemble_features: features_sql.NUMERIC_VECTORS,
     features.prune_correlated: features_sql.REDUNDANT_CANDIDATES,
+    features.apply_saved_drop_list: features_sql.BATCHES_WITHOUT_REDUNDANT_COLUMNS,
     features.rank_features_chi_square: features_sql.RANKING_BY_VALUE,
     features.rank_features_by_quartile: features_sql.RANKING_BY_QUARTILE,
     features.fit_preprocessor: features_sql.CATALOG_FEATURE_TABLE,
@@ -71,10 +72,12 @@ STATED_IN_SQL = {
     scoring.compare_scoring_modes: scoring_sql.CHANGES_BY_REFITTING,
     streams.decode_record_stream: streams_sql.DECODED_RECORDS,
     streams.append_stream_to_existing_table: streams_sql.CATALOG_AND_FEED_RECORDS,
+    streams.append_stream_to_partitioned_table: streams_sql.RECORDS_BY_YEAR_FOLDER,
     streams.quarantine_bad_messages: streams_sql.UNREADABLE_MESSAGES,
     streams.preprocess_stream_prefitted: streams_sql.PREPARED_WITH_CATALOG_CODES,
     streams.score_stream_to_table: streams_sql.SCORED_RECORDS,
     streams.score_live_topic: streams_sql.SCORED_RECORDS,
+    streams.score_with_imported_tree: streams_sql.IMPORTED_TREE_PREDICTIONS,
     streams.resume_scoring_after_stop: streams_sql.PREDICTIONS_BY_RUN,
     streams.score_stream_refit_per_batch: streams_sql.REFITTED_PREDICTIONS,
     streams.score_stream_without_replays: streams_sql.FIRST_COPIES,

@@ -6,16 +6,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from exosift.session import WIDE_ROW_SETTINGS, temporary_settings, tune_for_wide_rows
+from exosift.plans import cleaning, streams
+from exosift.session import WIDE_ROW_SETTINGS, build_session
 from exosift.sources.warehouse import KeyedTable
 from exosift.storage import (
     SHARED_FOLDER_SETTING,
-    Location,
     latest_version,
+    materialize,
     new_version,
     scratch_path,
+    scratch_scope,
     temporary_folder,
 )
+from tests.support import temporary_settings
 
 
 def ids(table):
@@ -34,6 +37,23 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert not Path(folder).exists() and Path(folder).parent.is_dir()
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(1), "outside")
+    with scratch_scope(spark):
+        inside = materialize(spark.range(1), "inside").inputFiles()
+    assert inside and not any(Path(url.removeprefix("file:")).exists() for url in inside)
+    assert outside.count() == 1
+
+
+def test_queries_never_change_the_callers_session(spark, awkward_dir, monkeypatch):
+    session = spark.newSession()
+    before = session.conf.getAll
+    monkeypatch.setattr(session.conf, "set", pytest.fail)
+    for query in (cleaning.fill_with_zero, streams.stream_confusion_matrix):
+        assert query(session, awkward_dir).count()
+    assert session.conf.getAll == before
+
+
 def test_only_a_local_session_may_use_a_local_folder():
     assert scratch_path(session_without_shared_folder("local[2]"), "trial").startswith("file:")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -41,9 +61,9 @@ def test_only_a_local_session_may_use_a_local_folder():
 
 
 def test_tuning_leaves_chosen_settings_alone(spark):
-    chosen = dict.fromkeys(WIDE_ROW_SETTINGS, "77")
+    chosen, zone = dict.fromkeys(WIDE_ROW_SETTINGS, "77"), "spark.sql.session.timeZone"
     with temporary_settings(spark, chosen):
-        tune_for_wide_rows(spark)
+        build_session(settings={zone: spark.conf.get(zone)})
         assert {key: spark.conf.get(key) for key in chosen} == chosen
 
 
@@ -70,45 +90,56 @@ def test_setting_up_again_keeps_the_rows_and_checks_the_columns(spark, new_table
 
 def test_a_token_appends_once(spark, new_table, tmp_path):
     table = replace(new_table(), location=str(tmp_path / "it's 100% odd"))
-    table.ensure({"id": "bigint"})
-    outcomes = [table.append_once(spark.range(2), token) for token in ("a", "a", "b")]
-    assert outcomes == [True, False, True]
+    table.ensure_for_appends({"id": "bigint"})
+    for token in ("a", "a", "b"):
+        table.append_once(spark.range(2), token)
     assert ids(table) == [0, 0, 1, 1]
 
 
-def test_an_append_that_broke_off_is_finished_without_doubling(spark, new_table, monkeypatch):
-    table, rows = new_table(), spark.range(0, 40, numPartitions=4)
-    table.ensure({"id": "bigint"})
+def test_an_append_that_broke_off_is_finished_without_doubling(spark, new_table, tmp_path):
+    table, rows = replace(new_table(), location=str(tmp_path)), spark.range(0, 40, numPartitions=4)
+    table.ensure_for_appends({"id": "bigint"})
     with pytest.raises(Exception, match="task failed"):
         table.append_once(rows.where("assert_true(id < 35, 'task failed') IS NULL"), "a")
     assert ids(table) == []
 
-    move = Location.move_to
-
-    def move_one_then_fail(source, target):
-        if "part-00000" not in source.path:
-            raise OSError("process lost")
-        move(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Location, "move_to", move_one_then_fail)
-        table.append_once(rows, "a")
-    assert len(ids(table)) == 10
+    # As if the process had been lost in the middle of Spark's commit.
+    rows.where("id < 10").write.mode("append").parquet(str(tmp_path / "append_id=a"))
+    assert ids(table) == []
     table.append_once(rows, "a")
     assert ids(table) == list(range(40))
 
+    spark.sql(f"DROP TABLE {table.name}")
+    table.ensure_for_appends({"id": "bigint"})
+    assert ids(table) == list(range(40))
+
 
-@pytest.mark.parametrize("layout", ["USING json", "USING parquet PARTITIONED BY (part)"])
-def test_a_table_of_another_layout_is_not_written_to(spark, new_table, layout):
-    table, rows = new_table(), spark.range(1).selectExpr("id", "1 AS part")
+@pytest.mark.parametrize("layout", ["USING json", "USING orc PARTITIONED BY (part)"])
+def test_a_table_of_any_layout_takes_appends_by_column_name(spark, new_table, layout):
+    table, rows = new_table(), spark.range(4).selectExpr("int(id % 2) AS part", "id")
     table.root()
     spark.sql(f"CREATE TABLE {table.name} (id bigint, part int) {layout}")
-    with pytest.raises(ValueError, match="unpartitioned Parquet"):
-        table.append_once(rows, "a")
+    table.ensure_for_appends(dict(rows.dtypes))
+    table.append_once(rows.where("id < 3"), "a", ["id"], may_repeat=False)
+    table.append_once(rows, "a", ["id"])
+    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    assert all(name.endswith(layout.split()[1]) for name in table.read().inputFiles())
     with pytest.raises(ValueError, match="unpartitioned Parquet"):
         table.replace(rows)
 
 
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, new_table):
+    table = KeyedTable(new_table(), ["id"], ["n"], buckets=4)
+    table.seed(spark.range(100).selectExpr("id", "1 AS n"))
+    before = set(table.read().inputFiles())
+    table.merge(spark.range(1).selectExpr("id", "2 AS n"))
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (4, 3)
+
+    spark.sql(f"DROP TABLE {table.table.name}")
+    table.ensure({"id": "bigint", "n": "int"})
+    assert sorted(table.read().collect()) == [(0, 2), *((key, 1) for key in range(1, 100))]
+
+
 def test_a_replaced_table_is_found_again_by_a_catalog_that_forgot_it(spark, new_table):
     table = new_table()
     table.replace(spark.range(3))

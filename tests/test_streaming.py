@@ -2,6 +2,7 @@
 
 import datetime
 import json
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -12,10 +13,12 @@ from exosift.models.classifier import DECISION_TREE
 from exosift.models.features import Feature, FeatureSpec
 from exosift.models.store import save_models
 from exosift.models.trees import Node, Tree
+from exosift.plans import streams
+from exosift.sources import topics
 from exosift.sources.topics import MESSAGE_COLUMNS
 from exosift.sources.warehouse import KeyedTable
 from exosift.streaming.sinks import StreamRun, merge_into, wait_until_idle
-from tests.support import frame_of
+from tests.support import frame_of, temporary_settings
 
 NOON = datetime.datetime(2025, 3, 3, 12)
 SMALL = {"P_NAME": "small", "P_RADIUS": 1.0, "P_HABITABLE": 1}
@@ -41,9 +44,9 @@ def model(spark, tmp_path_factory):
     return save_tree(spark, tmp_path_factory.mktemp("model"), "p_radius")
 
 
-def send(topic, records, sent_at=NOON, name="topic2"):
+def send(topic, records, sent_at=NOON, name="topic2", batch_no=0):
     """Log records, given as a dict from message id to JSON value."""
-    rows = [(key, name, 0, sent_at, json.dumps(value).encode()) for key, value in records.items()]
+    rows = [(key, name, batch_no, sent_at, json.dumps(records[key]).encode()) for key in records]
     frame_of(topic.spark, rows, MESSAGE_COLUMNS, 1).write.mode("append").parquet(topic.path)
 
 
@@ -108,6 +111,64 @@ def test_refitting_codes_texts_exactly_as_far_as_the_tree_looks(
     assert stored(table, "message_id", "prediction") == expected
 
 
+def test_cutting_a_backlog_changes_no_result(topic, model, new_table, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "_BATCH_BYTES_PER_CORE", 1)
+    send(topic, {4: LARGE, 5: {}}, batch_no=2)
+    send(topic, {2: {}}, batch_no=1)
+    send(topic, {1: SMALL}, batch_no=1)
+    refitted, once = new_table("refitted"), new_table("once")
+    for job, table in ((score.score_topic_refitting, refitted), (score.score_first_copies, once)):
+        job(topic, model, table, StreamRun(str(tmp_path / table.name))).awaitTermination()
+    assert stored(refitted, "message_id", "prediction") == [(1, 1), (2, 1), (4, 0), (5, 0)]
+    assert stored(once, "message_id") == [(1,), (2,), (4,)]
+
+
+def test_a_stream_that_starts_on_a_tiny_log_spreads_a_later_batch(spark, topic, run):
+    def payloads(count, files):
+        return spark.range(0, count, 1, files).selectExpr("sha2(string(id), 512) AS payload")
+
+    tasks = []
+    topic.publish(payloads(3000, 1))
+    stream = topic.read_stream()
+    for _ in range(2):
+        run.start(stream, lambda b: tasks.append(b.rows.rdd.getNumPartitions())).awaitTermination()
+        topic.publish(payloads(16_000, 8))
+    assert tasks[1] >= min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_a_table_partitioned_by_year_gets_messages_once(spark, topic, new_table, run, empty_dir):
+    table, catalog = new_table(), spark.read.parquet(f"{empty_dir}/planet_catalog.parquet")
+    ingest.store_catalog_with_origin(catalog, table, "json", ["p_year"])
+    start = partial(ingest.store_messages_with_origin, topic, table, run)
+    run_through_a_crash(start, topic, run, {1: {"P_YEAR": 2019}, 2: {}}, {3: {"P_YEAR": 2020}})
+    assert stored(table, "origin_id", "p_year") == [(1, 2019), (2, None), (3, 2020)]
+
+
+def test_equal_records_without_a_key_survive_a_crash(topic, new_table, run):
+    table = new_table()
+    start = partial(ingest.store_messages, topic, table, run)
+    run_through_a_crash(start, topic, run, {1: SMALL, 2: SMALL}, {3: SMALL})
+    assert stored(table, "p_name") == [("small",)] * 3
+
+
+def test_a_feature_outside_the_record_is_decoded_too(spark, topic, new_table, run, tmp_path):
+    table, wide_model = new_table(), save_tree(spark, tmp_path / "model", "p_flux")
+    send(topic, {1: {"P_FLUX": 1.0}, 2: SMALL})
+    score.score_topic(topic, wide_model, table, run, fields=[]).awaitTermination()
+    assert stored(table, "message_id", "prediction") == [(1, 1), (2, 0)]
+
+
+def test_the_live_query_takes_topic_and_table_from_settings(spark, topic, model, new_table, run):
+    table = new_table()
+    send(topic, {1: SMALL})
+    run.skip_backlog(topic.read_stream())
+    send(topic, {2: LARGE})
+    chosen = dict(messages=topic.path, table=table.name, checkpoint=run.checkpoint, seconds=12)
+    with temporary_settings(spark, {f"{streams.LIVE_SETTINGS}.{k}": v for k, v in chosen.items()}):
+        streams.score_live_topic(spark, model)
+    assert stored(table, "message_id", "prediction") == [(2, 0)]
+
+
 def test_an_empty_batch_writes_nothing(topic, model, new_table, run):
     table = new_table()
     send(topic, {1: SMALL}, name="another topic")
@@ -118,10 +179,10 @@ def test_an_empty_batch_writes_nothing(topic, model, new_table, run):
 def test_a_model_that_needs_more_than_the_input_has_fails_before_scoring(
     spark, topic, new_table, run, tmp_path
 ):
-    table, wide_model = new_table(), save_tree(spark, tmp_path / "model", "p_flux")
-    with pytest.raises(ValueError, match="lacks the model's feature p_flux"):
+    table, wide_model = new_table(), save_tree(spark, tmp_path / "model", "p_moons")
+    with pytest.raises(ValueError, match="lacks the model's feature p_moons"):
         score.score_topic(topic, wide_model, table, run)
-    with pytest.raises(ValueError, match="lacks the model's feature p_flux"):
+    with pytest.raises(ValueError, match="lacks the model's feature p_moons"):
         score.score_catalog(spark.range(1), wide_model, table)
     assert not spark.catalog.tableExists(table.name)
 
@@ -205,13 +266,14 @@ def test_only_newer_revisions_replace_a_prediction(spark, topic, model, new_tabl
     ]
 
 
-def test_compaction_drops_outdated_rows_and_changes_no_result(topic, new_table, run):
-    latest = KeyedTable(new_table(), ["payload"], ["message_id"])
+def test_merging_batch_after_batch_does_not_pile_up_files(topic, new_table, run, tmp_path):
+    folder = tmp_path / "latest"
+    latest = KeyedTable(replace(new_table(), location=str(folder)), ["payload"], ["message_id"], 1)
     stream = topic.read_stream().select("payload", "message_id")
-    revisions = []
-    for first_id in (10, 20, 30):
+    files = []
+    for first_id in (10, 20, 30, 40):
         send(topic, {first_id: 1, first_id + 1: 1, first_id + 2: 2})
-        merge_into(stream, latest, run, compact_every=2).awaitTermination()
+        merge_into(stream, latest, run).awaitTermination()
         assert stored(latest, "*") == [(b"1", first_id + 1), (b"2", first_id + 2)]
-        revisions.append(latest.revisions.read().count())
-    assert revisions == [2, 2, 4]
+        files.append(len(list(folder.rglob("*.parquet"))))
+    assert files == [1, 2, 2, 2]

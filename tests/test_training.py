@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,9 +14,10 @@ from exosift.operators.columns import labelled
 from exosift.operators.splits import with_folds, with_split
 from exosift.plans import exports, streams, training
 from exosift.plans.common import read_catalog, read_table
+from exosift.plans.common_sql import CSV_ROWS
 from exosift.schema import RECORD
 from exosift.sources.csv_archive import restored
-from tests.support import is_missing, path_through, read_rows, saved_vector
+from tests.support import is_missing, path_through, read_rows, run_sql, saved_vector
 
 
 @pytest.fixture(scope="module")
@@ -114,8 +114,7 @@ def test_the_exported_tree_counts_exactly_the_rows_that_reach_it(spark, sample_d
 def test_scores_read_off_a_deep_tree_equal_those_of_separate_fits(spark, sample_dir):
     rows = with_folds(with_split(labelled(read_catalog(spark, sample_dir)), "row_id", 0), "row_id")
     with training_set(rows, SavedModels(spark, sample_dir).features(), ["fold_no"]) as data:
-        held_out, others = data.vectors.where("fold_no = 1"), data.vectors.where("fold_no != 1")
-        rest = replace(data, vectors=others, row_count=others.count())
+        held_out, rest = data.examples.where("fold_no = 1"), data.where("fold_no != 1")
         for score in cross_validate(data, depths=(1, 4, 7, 12), leaf_sizes=(2,)):
             tree = rest.fit(maxDepth=score.max_depth, minInstancesPerNode=2)
             right = tree.transform(held_out).where("prediction = p_habitable").count()
@@ -160,6 +159,10 @@ def test_outliers_are_judged_by_the_fences_of_the_training_rows(spark, sample_di
 
 def test_training_from_csv_beats_guessing(spark, sample_dir):
     rows = exports.train_from_csv(spark, sample_dir).collect()
+    with_label = f"""
+        WITH {CSV_ROWS} SELECT p_name, p_habitable FROM csv_rows WHERE p_habitable IN (0, 1, 2)"""
+    expected = zip(*run_sql(with_label, sample_dir).to_pydict().values())
+    assert Counter(row[:2] for row in rows) == Counter(expected)
     held_out = [row for row in rows if row.split == "test"]
     assert 0.15 <= len(held_out) / len(rows) <= 0.25
     assert errors_against_guessing(held_out) <= 0.6
@@ -167,13 +170,16 @@ def test_training_from_csv_beats_guessing(spark, sample_dir):
 
 def test_the_training_job_reports_and_learns_from_training_rows_alone(spark, awkward_dir, tmp_path):
     with restored(read_table(spark, awkward_dir, "catalog_csv_lines")) as csv_path:
-        report, rows = train_from_export(spark, csv_path, str(tmp_path), record_only=True)
+        options = {"record_only": True, "max_bins": 30}
+        report, rows = train_from_export(spark, csv_path, str(tmp_path), **options)
     saved = SavedModels(spark, str(tmp_path))
     assert saved.details() == report
+    assert report["left_out_columns"] == ["p_name"]
 
     lines = read_rows(awkward_dir, "catalog_csv_lines")
     learned_from = rows.where("split = 'train'").collect()
-    assert report["row_count"] == sum(bool(x["line_no"] and x["line_text"].strip()) for x in lines)
+    not_blank = [line for line in lines if line["line_no"] and line["line_text"].strip(" ")]
+    assert report["row_count"] == len(not_blank)
     assert report["null_counts"]["s_age_limit"] == report["row_count"]
     assert report["training_classes"] == Counter(str(row.p_habitable) for row in learned_from)
     assert len(report["test_results"]) == 4
@@ -193,3 +199,14 @@ def test_a_retrained_model_beats_guessing_on_the_feed(spark, sample_dir):
     feed = [message["message_id"] for message in log if message["topic"] == "topic2"]
     assert sorted(row.message_id for row in rows) == sorted(feed)
     assert errors_against_guessing([row for row in rows if row.p_habitable in (0, 1, 2)]) <= 0.5
+
+
+def test_the_tree_tuned_on_the_export_beats_guessing_on_the_feed(spark, sample_dir):
+    rows = exports.train_from_csv_and_score_stream(spark, sample_dir).collect()
+    log = read_rows(sample_dir, "planet_messages")
+    feed = [message["message_id"] for message in log if message["topic"] == "topic2"]
+    assert sorted(row.message_id for row in rows) == sorted(feed)
+    [names] = {tuple(row.feature_names) for row in rows}
+    assert len(set(names)) == 15 and not set(names) <= set(RECORD)
+    assert all(len(row.features) == 15 and not any(map(is_missing, row.features)) for row in rows)
+    assert errors_against_guessing([row for row in rows if row.p_habitable in (0, 1, 2)]) <= 0.6
