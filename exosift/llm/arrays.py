@@ -52,23 +52,26 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(border)
 
 
-def intersection_sizes(elements: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
-    """Return the matrix of the numbers of distinct elements that any two of a few sets share."""
-    order = np.argsort(elements)
-    owners = owners[order]
-    runs = run_offsets(elements[order])
-    holders = runs[1:] - runs[:-1]
-    lone = holders == 1
-    shared = np.diag(np.bincount(owners[runs[:-1][lone]], minlength=sets).astype(float))
-    owners, holders = owners[np.repeat(~lone, holders)], holders[~lone]
-    step, done = max(_MATRIX_CELLS // sets, 1), 0
-    for first in range(0, len(holders), step):
-        counts = holders[first : first + step]
-        columns = np.repeat(np.arange(len(counts)), counts)
-        incidence = np.zeros((sets, len(counts)), np.float32)
-        incidence[owners[done : done + len(columns)], columns] = 1
-        shared += incidence @ incidence.T
-        done += len(columns)
+def intersection_sizes(hashes: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
+    """Return the matrix of the numbers of distinct 64-bit hashes that any two of a few sets share."""
+    # With the owner in place of a hash's lowest bits, one plain sort orders both.
+    owner_bits = (1 << int(sets).bit_length()) - 1
+    hashes = np.sort(hashes.view(np.int64) & ~owner_bits | owners)
+    owners = hashes & owner_bits
+    is_first = np.ones(len(hashes) + 1, bool)
+    is_first[1:-1] = (hashes[1:] ^ hashes[:-1]).view(np.uint64) > owner_bits
+    repeated = np.flatnonzero(~(is_first[:-1] & is_first[1:]))
+    totals = np.bincount(owners, minlength=sets)
+    owners, columns = owners[repeated], np.cumsum(is_first[repeated]) - 1
+    shared = np.diag(totals - np.bincount(owners, minlength=sets)).astype(float)
+    start = 0
+    while start < len(columns):
+        stop = np.searchsorted(columns, columns[start] + _MATRIX_CELLS // sets, "right")
+        some = columns[start:stop] - columns[start]
+        incidence = np.zeros((some[-1] + 1, sets), np.float32)
+        incidence.reshape(-1)[some * sets + owners[start:stop]] = 1
+        shared += incidence.T @ incidence
+        start = stop
     return shared
 
 

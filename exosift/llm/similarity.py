@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exosift.llm.arrays import combine, intersection_sizes, owners_of, union_find
+from exosift.llm.arrays import combine, intersection_sizes, owners_of, run_offsets, union_find
 from exosift.llm.batches import Batches, numbers, text_slices, whole_groups
 from exosift.llm.collisions import shared_keys
 from exosift.llm.components import connected_components
@@ -24,6 +24,9 @@ from exosift.llm.text import window_hashes
 BLOCK_TEXTS = 128
 _BLOCK_BYTES = 1 << 20
 
+# Most tiles hold just two texts, so several tiles share one round of NumPy calls.
+_TEXTS_PER_CALL = 16
+
 
 class Measure(Protocol):
     """A Jaccard similarity between texts, with signatures that estimate it."""
@@ -156,13 +159,15 @@ def _links(tiles: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
     def verify(batches: Batches) -> Batches:
         for batch, borders in whole_groups(text_slices(batches, measure.slice_bytes), ["tile"]):
             elements, offsets = measure.elements(batch["text"])
-            owners, pairs = owners_of(offsets), []
-            for first, end in itertools.pairwise(borders):
+            owners, tile_of, pairs = owners_of(offsets), owners_of(borders), []
+            together = borders[run_offsets(borders[:-1] // _TEXTS_PER_CALL)]
+            for first, end in itertools.pairwise(together.tolist()):
                 own = slice(offsets[first], offsets[end])
                 shared = intersection_sizes(elements[own], owners[own] - first, end - first)
                 sizes = shared.diagonal()
-                similarity = shared / (sizes[:, None] + sizes - shared)
-                pairs.append(np.array(np.nonzero(similarity >= measure.threshold)) + first)
+                linked = shared / (sizes[:, None] + sizes - shared) >= measure.threshold
+                linked &= tile_of[first:end, None] == tile_of[first:end]
+                pairs.append(np.array(np.nonzero(linked)) + first)
             items = numbers(batch, "item")
             roots = items[union_find(len(items), *np.concatenate(pairs, axis=1))]
             yield pa.record_batch({"a": items[items != roots], "b": roots[items != roots]})

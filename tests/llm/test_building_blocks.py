@@ -69,7 +69,8 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
 def test_intersection_sizes_in_several_steps(monkeypatch):
     monkeypatch.setattr(arrays, "_MATRIX_CELLS", 50)
     rng = np.random.default_rng(3)
-    elements, owners = rng.integers(200, size=400), rng.integers(7, size=400)
+    elements = arrays.mix(rng.integers(200, size=400, dtype=np.uint64))
+    owners = rng.integers(7, size=400)
     sets = [set(elements[owners == n]) for n in range(8)]
     expected = [[len(one & other) for other in sets] for one in sets]
     assert arrays.intersection_sizes(elements, owners, 8).tolist() == expected
