@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from exosift.llm.arrays import run_offsets
+from exosift.llm.arrays import combine, run_offsets
 from exosift.llm.batches import (
     SLICE_BYTES,
     Batches,
@@ -28,6 +28,10 @@ KeyMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _SORTED_AT_ONCE = 1 << 19
 _LEAST_SLOT_BITS = 9
 
+# A key with more holders than this in one chunk is hot. The marker stands in for its holders.
+_HOT_HOLDERS = 8
+_MARKER = np.iinfo(np.int64).min
+
 
 def shared_keys(
     texts: DataFrame,
@@ -37,14 +41,15 @@ def shared_keys(
     within_item: bool = False,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Return ``key`` and ``item`` for all holders of each key that several items hold.
+    """Return ``key``, ``bucket`` and ``item`` for all holders of each key that several items hold.
 
     `texts` has a long ``item`` and its ``text``; rows of one item must have the same text. With
-    `within_item`, a key that one item holds twice counts too. The result may repeat rows.
+    `within_item`, a key that one item holds twice counts too. A bucket names a set of holders,
+    so keys with the same holders mostly share one. The result may repeat rows.
 
-    Keys are dealt to slots by their leading bits, and `expected_keys` sizes the slots. Each
-    sorted chunk sends only one holder of a key to its slot, so a hot key cannot flood it. The
-    holders that already meet in the chunk travel together through some other slot.
+    Keys are dealt to slots by their leading bits, and `expected_keys` sizes the slots. A key
+    that is hot in a sorted chunk sends only a marker to its slot, so it cannot flood it. Its
+    holders, who need meet no one else, pass through some other slot.
     """
     slot_bits = max((expected_keys // _SORTED_AT_ONCE).bit_length(), _LEAST_SLOT_BITS)
 
@@ -68,32 +73,42 @@ def shared_keys(
         return pa.record_batch({"slot": slots[runs[:-1]], "entries": to_binaries(entries, runs)})
 
     def deal(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            one_per_key, shared = _match(chunk, within_item)
-            yield packed(one_per_key, 0)
-            yield packed(shared, int(chunk[:, 1].sum()))
+        for chunk in map(_sorted_by_key, chunks(batches)):
+            runs = run_offsets(chunk[:, 0])
+            holders = np.diff(runs)
+            is_hot = np.repeat(holders > _HOT_HOLDERS, holders)
+            hot, markers = chunk.compress(is_hot, axis=0), runs[:-1][holders > _HOT_HOLDERS]
+            chunk[markers, 1], is_hot[markers] = _MARKER, False
+            yield packed(chunk.compress(~is_hot, axis=0), 0)
+            yield packed(_sorted_by_key(np.concatenate([hot, chunk[markers]])), int(hot[:, 1].sum()))
 
     def meet(batches: Batches) -> Batches:
         for batch, slots in whole_groups(batches, ["slot"]):
             data, offsets = raw_bytes(batch["entries"])
             for slot in np.split(data, offsets[slots[1:-1]]):
-                _, shared = _match(slot.view(np.int64).reshape(-1, 2), within_item)
-                yield pa.record_batch({"key": shared[:, 0], "item": shared[:, 1]})
+                yield _holders_of_shared_keys(slot.view(np.int64).reshape(-1, 2), within_item)
 
     # The sort makes a retried task cut the same chunks, and brings copies together.
     in_order = texts.select("item", "text").sortWithinPartitions("item")
     dealt = in_order.mapInArrow(deal, "slot long, entries binary")
-    return grouped(dealt, ["slot"]).mapInArrow(meet, "key long, item long")
+    return grouped(dealt, ["slot"]).mapInArrow(meet, "key long, bucket long, item long")
 
 
-def _match(entries: np.ndarray, within_item: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Return one (key, item) entry for each key, and all entries of the keys that are shared."""
-    entries = entries.take(np.argsort(entries[:, 0]), axis=0)
-    keys, items = entries.T
-    runs = run_offsets(keys)
+def _sorted_by_key(entries: np.ndarray) -> np.ndarray:
+    return entries.take(np.argsort(entries[:, 0]), axis=0)
+
+
+def _holders_of_shared_keys(entries: np.ndarray, within_item: bool) -> pa.RecordBatch:
+    keys, items = _sorted_by_key(entries).T
     meets_next = keys[1:] == keys[:-1]
-    if not within_item:
-        meets_next &= items[1:] != items[:-1]
-    is_shared = np.zeros(len(runs) - 1, bool)
-    is_shared[np.searchsorted(runs, np.flatnonzero(meets_next), "right") - 1] = True
-    return entries.take(runs[:-1], axis=0), entries[np.repeat(is_shared, np.diff(runs))]
+    repeated = np.flatnonzero(np.append(meets_next, False) | np.append(False, meets_next))
+    repeated = repeated[np.lexsort((items[repeated], keys[repeated]))]
+    distinct = repeated[run_offsets(keys[repeated], items[repeated])[:-1]]
+    keys, items = keys[distinct], items[distinct]
+
+    runs = run_offsets(keys)
+    firsts, holders = runs[:-1], np.diff(runs)
+    by_holders = np.add.reduceat(combine(items.view(np.uint64), 1), firsts).view(np.int64)
+    buckets = np.repeat(np.where(items[firsts] == _MARKER, keys[firsts], by_holders), holders)
+    wanted = np.repeat((holders > 1) | within_item, holders) & (items != _MARKER)
+    return pa.record_batch({"key": keys, "bucket": buckets, "item": items}).filter(wanted)

@@ -88,7 +88,7 @@ def similarity_classes(
 
 
 def _shared_bands(keyed: DataFrame, measure: Measure, row_count: int) -> DataFrame:
-    """Return ``key`` and ``item`` for the members of every bucket that has more than one."""
+    """Return ``bucket`` and ``item`` for the members of every bucket that has more than one."""
 
     def band_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         bands = measure.signatures(texts).reshape(len(texts), measure.bands, -1)
@@ -96,7 +96,7 @@ def _shared_bands(keyed: DataFrame, measure: Measure, row_count: int) -> DataFra
         return keys.ravel(), np.arange(len(texts) + 1) * measure.bands
 
     found = shared_keys(keyed, band_keys, row_count * measure.bands, slice_bytes=measure.slice_bytes)
-    return found.distinct()
+    return found.select("bucket", "item").distinct()
 
 
 def _unite_crowds(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
@@ -105,16 +105,16 @@ def _unite_crowds(members: DataFrame, texts: DataFrame, measure: Measure) -> Dat
     A bucket larger than a block is dealt into random blocks, and each item is compared within
     the blocks of its two largest buckets. The two dealings overlap, which ties the blocks together.
     """
-    sizes = members.groupBy("key").agg(F.ceil(F.sum("load")).alias("blocks"))
+    sizes = members.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks"))
     crowds = stage(sizes.where("blocks > 1"), "crowds")
     if crowds.isEmpty():
         return members.withColumn("class", F.col("item"))
     tiles = (
-        members.join(crowds, "key")
+        members.join(crowds, "bucket")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("blocks", "key")), asc=False).alias("crowds"))
+        .agg(F.sort_array(F.collect_list(F.struct("blocks", "bucket")), asc=False).alias("crowds"))
         .selectExpr("item", "inline(slice(crowds, 1, 2))")
-        .selectExpr("item", "xxhash64(key, pmod(xxhash64(key, item), blocks)) AS tile")
+        .selectExpr("item", "xxhash64(bucket, pmod(xxhash64(bucket, item), blocks)) AS tile")
     )
     classes = connected_components(_links(tiles, texts, measure))
     united = members.join(classes, F.col("item") == F.col("node"), "left")
@@ -128,13 +128,13 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     Each block of outsiders meets every other block; the anchor's own blocks need not meet.
     """
     anchors = (
-        members.groupBy("key", "class")
+        members.groupBy("bucket", "class")
         .count()
-        .groupBy("key")
+        .groupBy("bucket")
         .agg(F.max(F.struct("count", "class"))["class"].alias("anchor"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    around = members.join(stage(anchors, "anchors"), "key")
+    around = members.join(stage(anchors, "anchors"), "bucket")
     around = around.selectExpr("anchor", "item", "load", "class = anchor AS inside").distinct()
     around = stage(around, "neighbours")
     sizes = around.groupBy("anchor").agg(

@@ -42,7 +42,7 @@ def test_shared_keys_are_found_across_chunks(spark, monkeypatch):
     rows = [(item, " ".join(map(str, keys))) for item, keys in held.items()] * 2
     texts = spark.createDataFrame(rows, "item long, text string")
     found = defaultdict(set)
-    for key, item in collisions.shared_keys(texts, keys_of, 1500, slice_bytes=512).collect():
+    for key, _, item in collisions.shared_keys(texts, keys_of, 1500, slice_bytes=512).collect():
         found[key].add(item)
     expected = [items for items in holders.values() if len(items) > 1]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
