@@ -15,7 +15,7 @@ from exosift.models.preparation import Preparation
 from exosift.models.store import SavedModels, model_rows, save_models
 from exosift.models.training import MAX_BINS, Fitted, predict, predict_each, training_set
 from exosift.models.tuning import SettingScore, fit_tuned_tree
-from exosift.operators.columns import labelled, select_by_role
+from exosift.operators.columns import drop_unused, labelled, select_by_role
 from exosift.operators.correlation import correlate
 from exosift.operators.metrics import WEIGHTED_METRICS, tally_models, with_overall_metrics
 from exosift.operators.profile import count_gaps
@@ -30,7 +30,7 @@ from exosift.operators.splits import (
 )
 from exosift.schema import CLASSES, KEY, LABEL, RECORD, candidates
 from exosift.session import run_side_by_side
-from exosift.sources.csv_export import Export, read_inferred
+from exosift.sources.csv_export import Export, store_inferred
 from exosift.storage import materialize
 
 TUNED_TREE = "tuned_tree"
@@ -78,10 +78,9 @@ def train_from_export(
     `max_bins` bins per feature, so text columns with that many values or more are left out. The
     report lists them, and is logged and saved with the model.
     """
-    export = read_inferred(spark, csv_path)
-    usable = select_by_role(export.rows(), "label", "numeric", "categorical")
-    keyed = with_folds(with_split(with_content_key(usable, KEY), KEY), KEY)
-    table = materialize(keyed, "export")
+    export = store_inferred(spark, csv_path, _store_with_key)
+    usable = select_by_role(export.rows(), "key", "label", "numeric", "categorical")
+    table = with_folds(with_split(usable, KEY), KEY)
     rows = labelled(table)
     training_rows = rows.where(IS_TRAINING)
     columns = candidates(dict(usable.dtypes))
@@ -89,7 +88,7 @@ def train_from_export(
         columns = [name for name in columns if name in RECORD]
     report, (spec, left_out) = run_side_by_side(
         spark,
-        lambda: _describe_input(export, table, usable.columns),
+        lambda: _describe_input(export, table, usable.drop(KEY).columns),
         lambda: learn_features(training_rows, columns, max_bins),
     )
 
@@ -198,6 +197,10 @@ def import_tree(
     save_models(spark, model_path, spec, {DECISION_TREE: tree}, {"imported_from": mllib_path})
 
 
+def _store_with_key(rows: DataFrame) -> DataFrame:
+    return materialize(with_content_key(drop_unused(rows), KEY), "export")
+
+
 def _describe_input(export: Export, table: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     gaps = count_gaps(table, columns).collect()
     classes = sorted(count_classes(labelled(table), LABEL).collect())

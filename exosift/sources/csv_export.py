@@ -9,7 +9,7 @@ Files are read as lines, because Spark's CSV reader would also skip a line that
 """
 
 import csv
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exosift.functions.sql import column_list, quote
+from exosift.functions.sql import array, column_list, constant, quote
 from exosift.functions.text_fields import all_fit, converted, narrowest_type
 from exosift.operators.columns import cast_columns, replace_columns
 from exosift.operators.reshape import melt_texts, one_row_per_column
@@ -29,12 +29,14 @@ DIALECT = {"quote": '"', "escape": '"'}
 _UNEVEN_LINE = "_uneven_line"
 _LINE_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": _UNEVEN_LINE}
 
+_TYPES = constant(["int", "bigint", "double", "date", "string"], "array<string>")
+
 # The types whose values all fit another type as well.
 _NARROWER_TYPES = {"bigint": ("int",), "double": ("int", "bigint")}
 
 
 class Export(NamedTuple):
-    """An export's text fields, and the type that each column's values show, by lower-case name.
+    """An export's fields, and the type that each column's values show, by lower-case name.
 
     The type is None for a column without values.
     """
@@ -53,11 +55,10 @@ class Export(NamedTuple):
 
     def rows(self, declared: Fields = CATALOG) -> DataFrame:
         """Return typed rows. A column has its declared type if it has one, else the inferred."""
-        types = {
-            name: declared.get(name) or found or "string" for name, found in self.inferred.items()
-        }
+        texts = {name for name, data_type in self.fields.dtypes if data_type == "string"}
+        types = {name: declared.get(name) or self.inferred.get(name) or "string" for name in texts}
         # Inference has seen every value, so only columns with a misfit need checking again.
-        doubtful = {name: types.pop(name) for name in self.misfit_columns(declared)}
+        doubtful = {name: types.pop(name) for name in texts & set(self.misfit_columns(declared))}
         return convert(cast_columns(self.fields, types), doubtful)
 
 
@@ -107,11 +108,12 @@ def infer_types(fields: DataFrame) -> DataFrame:
     The type is the first of int, bigint, double, date and string that does, and null for a
     column without values. Every value counts: a single misfit anywhere decides.
     """
-    seen = (
-        melt_texts(fields, fields.columns)
-        .where("value IS NOT NULL")
-        .selectExpr("column_no", f"{narrowest_type('value')} AS type")
-    )
+    values = melt_texts(fields, fields.columns).where("value IS NOT NULL")
+    seen = values.selectExpr("column_no", f"{narrowest_type('value')} AS type")
+    return _common_types(seen, fields.columns)
+
+
+def _common_types(seen: DataFrame, columns: Sequence[str]) -> DataFrame:
     common_type = """
         CASE
             WHEN bool_and(type = 'int') THEN 'int'
@@ -120,15 +122,54 @@ def infer_types(fields: DataFrame) -> DataFrame:
             WHEN bool_and(type = 'date') THEN 'date'
             ELSE 'string'
         END AS data_type"""
-    return one_row_per_column(seen.groupBy("column_no").agg(F.expr(common_type)), fields.columns)
+    return one_row_per_column(seen.groupBy("column_no").agg(F.expr(common_type)), columns)
 
 
 def read_inferred(spark: SparkSession, path: str) -> Export:
     """Read the files under `path`, and scan them once to infer their types."""
+    fields = _read_lower_case(spark, path)
+    return Export(fields, _by_name(infer_types(fields)))
+
+
+def store_inferred(
+    spark: SparkSession, path: str, store: Callable[[DataFrame], DataFrame]
+) -> Export:
+    """Like `read_inferred`, for a job that stores the rows anyway: the files are parsed only once.
+
+    `store` gets the catalog's columns typed, any others as text, and ``_types``, which has one
+    digit for the narrowest type of each field. It may add or drop the former, and returns what
+    it stored. The export's fields are those stored columns.
+    """
+    fields = _read_lower_case(spark, path)
+    digit = f"IF(value IS NULL, 0, array_position({_TYPES}, {narrowest_type('value')}))"
+    digits = f"array_join(transform({array(map(quote, fields.columns))}, value -> {digit}), '')"
+
+    def type_of(column_no: int | str) -> str:
+        return f"get({_TYPES}, int(substr(_types, {column_no} + 1, 1)) - 1)"
+
+    typed = {}
+    for column_no, name in enumerate(fields.columns):
+        if (declared := CATALOG.get(name, "string")) != "string":
+            fitting = ", ".join(map(repr, [declared, *_NARROWER_TYPES.get(declared, ())]))
+            fits = f"{type_of(column_no)} IN ({fitting})"
+            typed[name] = f"IF({fits}, CAST({quote(name)} AS {declared}), NULL)"
+    stored = store(replace_columns(fields.selectExpr("*", f"{digits} AS _types"), typed))
+    seen = (
+        stored.select("_types")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, {len(fields.columns) - 1})) AS column_no")
+        .selectExpr("column_no", f"{type_of('column_no')} AS type")
+    )
+    return Export(stored.drop("_types"), _by_name(_common_types(seen.dropna(), fields.columns)))
+
+
+def _read_lower_case(spark: SparkSession, path: str) -> DataFrame:
     fields = read_fields(spark, path)
-    fields = fields.toDF(*(name.lower() for name in fields.columns))
-    inferred = {name: data_type for _, name, data_type in sorted(infer_types(fields).collect())}
-    return Export(fields, inferred)
+    return fields.toDF(*(name.lower() for name in fields.columns))
+
+
+def _by_name(types: DataFrame) -> dict[str, str | None]:
+    return {name: data_type for _, name, data_type in sorted(types.collect())}
 
 
 def convert(fields: DataFrame, types: Fields) -> DataFrame:
