@@ -27,6 +27,8 @@ def stage_and_release(frame: DataFrame, purpose: str) -> DataFrame:
     half an hour.
     """
     staged = stage(frame, purpose)
+    # Spark's listeners hold on to the latest plan, so a trivial query has to take its place.
+    staged.isEmpty()
     frame.sparkSession._jvm.System.gc()
     return staged
 

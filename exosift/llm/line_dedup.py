@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from exosift.llm.arrays import mix
 from exosift.llm.batches import SLICE_BYTES
-from exosift.llm.frames import document_key, has_words, stage, unpack, whole_row
+from exosift.llm.frames import document_key, has_words, stage, stage_and_release, unpack, whole_row
 from exosift.llm.similarity import BLOCK_TEXTS, similarity_classes
 from exosift.llm.text import code_points, shingles
 
@@ -107,7 +107,7 @@ def remove_repeated_lines(
     )
     rows = (
         docs.select(whole_row(), *document_key())
-        .join(stage(cuts, "cut_lines"), ["doc_key", "text_key"], "left")
+        .join(stage_and_release(cuts, "cut_lines"), ["doc_key", "text_key"], "left")
         .selectExpr("row", "cut", r"IF(cut IS NULL, NULL, split(row.text, '\n')) AS lines")
     )
     staying = "transform(array_except(sequence(0, size(lines) - 1), cut), n -> lines[n])"

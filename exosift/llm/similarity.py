@@ -79,7 +79,7 @@ def similarity_classes(
     components = connected_components(_links(_open_tiles(members), texts, measure).union(known))
 
     linked = texts.join(components, F.col("item") == F.col("node"))
-    linked = stage(linked.select("item", "proof", "component"), "linked")
+    linked = stage_and_release(linked.select("item", "proof", "component"), "linked")
     return places.join(linked, ["item", "proof"], "left").selectExpr(
         "place",
         "struct(coalesce(component, item) AS item, IF(component IS NULL, proof, 0) AS proof)"
