@@ -40,13 +40,15 @@ def cut_pieces(
     empty text is the end id alone. Repeated rows are each cut, and other columns are ignored.
     Only the submitting process reads `tokenizer_file`.
     """
+    # A Python worker keeps a broadcast value between tasks, and so the encoder keeps its words.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Batches) -> Batches:
-        encoder = None
         for batch in text_slices(batches, _TOKENISED_AT_ONCE):
-            encoder = encoder or Encoder(definition)
-            ids, offsets = encoder.encode(batch["text"])
+            if "encoder" not in per_worker.value:
+                per_worker.value["encoder"] = Encoder(per_worker.value["definition"])
+            ids, offsets = per_worker.value["encoder"].encode(batch["text"])
             ids, tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-tokens // capacity)
             rows, starts = np.repeat(np.arange(len(counts)), counts), ranges(0, counts) * capacity

@@ -10,8 +10,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from exosift.llm.arrays import offsets_of, ranges
 from exosift.llm.batches import raw_bytes, to_binaries
+from exosift.llm.text import span_hashes
 
-_MEMORY_BYTES = 8 * 1024 * 1024
+# The words that an encoder remembers. With their ids and slots they take five times this much.
+_MEMORY_BYTES = 20 * 1024 * 1024
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 256
 
 
@@ -43,9 +46,10 @@ class Encoder:
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binaries(data, cuts).dictionary_encode()
-        known = self._look_up(words.dictionary)[words.indices.to_numpy()]
-        counts = np.diff(self._offsets)[known]
-        ids = self._ids[ranges(self._offsets[known], counts)]
+        known, indices = self._look_up(words.dictionary), words.indices.to_numpy()
+        firsts = self._offsets[known]
+        counts = (self._offsets[known + 1] - firsts)[indices]
+        ids = self._ids[ranges(firsts[indices], counts)]
         return ids, offsets_of(counts)[np.searchsorted(cuts, text_starts)]
 
     def _keeps_words_apart(self) -> bool:
@@ -62,16 +66,21 @@ class Encoder:
         )
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        """Start anew with just the empty word, which fills all slots of the hash table."""
+        self._words = pa.array([b""])
+        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(2, np.int64)
+        self._word_in_slot = np.zeros(1 << _SLOT_BITS, np.int32)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Return the places of distinct words in the memory, after adding those that it lacks."""
         if self._words.nbytes > _MEMORY_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        data, starts = raw_bytes(words)
+        slots = span_hashes(data, starts[:-1], np.diff(starts)) >> (64 - _SLOT_BITS)
+        places = self._word_in_slot[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        places[is_new] = self._word_in_slot[slots[is_new]] = len(self._words) + np.arange(len(new))
 
         data, starts = raw_bytes(new)
         begins_call = ~_word_borders(data)[starts]
