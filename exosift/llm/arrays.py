@@ -53,7 +53,7 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
 
 
 def intersection_sizes(hashes: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
-    """Return the matrix of the numbers of distinct 64-bit hashes that any two of a few sets share."""
+    """Return the matrix of how many distinct 64-bit hashes any two of a few sets share."""
     # With the owner in place of a hash's lowest bits, one plain sort orders both.
     owner_bits = (1 << int(sets).bit_length()) - 1
     hashes = np.sort(hashes.view(np.int64) & ~owner_bits | owners)

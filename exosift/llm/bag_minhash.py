@@ -91,7 +91,8 @@ def _record_points(
         draws = combine(np.repeat(seeds, counts), ranges(drawn, counts))
         elapsed = offsets_of(_waits(draws))
         origins = times - elapsed[borders[:-1]]
-        entries = np.repeat(owners * size, counts) + ((draws & 0xFFFFFF).view(np.int64) * size >> 24)
+        entries = (draws & 0xFFFFFF).view(np.int64) * size >> 24
+        entries += np.repeat(owners * size, counts)
         np.minimum.at(signatures.reshape(-1), entries, np.repeat(origins, counts) + elapsed[:-1])
         times, drawn = origins + elapsed[borders[1:]], drawn + counts
         early = np.flatnonzero(times <= horizons[owners])

@@ -79,8 +79,9 @@ def shared_keys(
             is_hot = np.repeat(holders > _HOT_HOLDERS, holders)
             hot, markers = chunk.compress(is_hot, axis=0), runs[:-1][holders > _HOT_HOLDERS]
             chunk[markers, 1], is_hot[markers] = _MARKER, False
-            yield packed(chunk.compress(~is_hot, axis=0), 0)
-            yield packed(_sorted_by_key(np.concatenate([hot, chunk[markers]])), int(hot[:, 1].sum()))
+            yield packed(chunk.compress(~is_hot, axis=0), detour=0)
+            hot = _sorted_by_key(np.concatenate([hot, chunk[markers]]))
+            yield packed(hot, detour=int(hot[:, 1].sum()))
 
     def meet(batches: Batches) -> Batches:
         for batch, slots in whole_groups(batches, ["slot"]):

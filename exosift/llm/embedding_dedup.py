@@ -67,7 +67,7 @@ class SpillForest:
         return F.when(count > self.leaf_size, trees).otherwise(1)
 
     def descend(self, batches: Batches) -> Batches:
-        """Send each ``point`` from its ``node`` down ``levels`` splits, and yield where it lands."""
+        """Send each ``point`` from its ``node`` down ``levels`` splits; yield where it lands."""
         directions = {}
         for block in row_blocks(batches, _ROUTED_AT_ONCE):
             widths = pc.list_value_length(block["embedding"]).to_numpy()
@@ -78,7 +78,8 @@ class SpillForest:
                 yield from self._route(block.filter(widths == width), directions[width])
 
     def _route(self, block: pa.RecordBatch, directions: np.ndarray) -> Batches:
-        vectors, points, levels = _unit_rows(block), numbers(block, "point"), numbers(block, "levels")
+        vectors = _unit_rows(block)
+        points, levels = numbers(block, "point"), numbers(block, "levels")
         rows, nodes = np.arange(len(points)), numbers(block, "node").view(np.uint64)
         for level in range(1, levels.max() + 1):
             sides = np.einsum("ij,ij->i", vectors[rows], directions[nodes % _DIRECTIONS])

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from exosift.llm.arrays import mix
 from exosift.llm.batches import SLICE_BYTES
-from exosift.llm.frames import document_key, has_words, stage, stage_and_release, unpack, whole_row
+from exosift.llm.frames import (
+    document_key,
+    first_places,
+    has_words,
+    stage,
+    stage_and_release,
+    unpack,
+    whole_row,
+)
 from exosift.llm.similarity import BLOCK_TEXTS, similarity_classes
 from exosift.llm.text import code_points, shingles
 
@@ -66,7 +74,9 @@ class CharacterShingles:
 
 
 def repeated_lines(
-    docs: DataFrame, measure: CharacterShingles = CharacterShingles(), block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    measure: CharacterShingles = CharacterShingles(),
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Return the ``place`` of each line that is not the ``first`` of its class of similar lines.
 
@@ -82,13 +92,14 @@ def repeated_lines(
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     line_count = keyed.agg(F.sum(breaks + 1)).first()[0] or 0
     classes = stage(similarity_classes(lines, measure, line_count, block_texts), "line_classes")
-    groups = classes.groupBy("class_key").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    firsts = stage(groups.where("n > 1"), "first_lines")
+    firsts = first_places(classes, "class_key")
     return classes.join(firsts, "class_key").where("place != first").select("place", "first")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, measure: CharacterShingles = CharacterShingles(), block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    measure: CharacterShingles = CharacterShingles(),
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Return every row with repeated lines cut from ``text``, and their number ``removed_lines``.
 
@@ -115,7 +126,9 @@ def remove_repeated_lines(
     return unpack(rows, {"text": text, "removed_lines": F.expr("coalesce(array_size(cut), 0)")})
 
 
-def drop_repeated_lines(docs: DataFrame, measure: CharacterShingles = CharacterShingles()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, measure: CharacterShingles = CharacterShingles()
+) -> DataFrame:
     """Apply `remove_repeated_lines` but add no column, and drop the rows that it leaves blank."""
     cleaned = remove_repeated_lines(docs.select(whole_row(), "doc_id", "text"), measure)
     emptied = (F.col("removed_lines") > 0) & ~has_words()

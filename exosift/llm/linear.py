@@ -108,10 +108,13 @@ def fit_sample(
     def featurised(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             rows = featurise(batch["text"])
-            columns = to_binaries(rows.columns, rows.offsets)
-            values = to_binaries(rows.values.astype(np.float32), rows.offsets)
-            yield batch.drop_columns("text").append_column("columns", columns).append_column(
-                "values", values
+            yield pa.record_batch(
+                {
+                    "lot": batch["lot"],
+                    "target": batch["target"],
+                    "columns": to_binaries(rows.columns, rows.offsets),
+                    "values": to_binaries(rows.values.astype(np.float32), rows.offsets),
+                }
             )
 
     def fitted(batches: Batches) -> Batches:

@@ -21,7 +21,7 @@ from exosift.llm.batches import Batches, each_group, numbers
 from exosift.llm.frames import grouped, stage, unpack, whole_row
 from exosift.operators.ranking import number_within
 
-# Adds a non-negative ``weight`` to a frame that has one row per ``source``, with its ``source_size``.
+# Adds a non-negative ``weight`` to a frame of one row per ``source``, with its ``source_size``.
 Weighing = Callable[[DataFrame], DataFrame]
 
 _MAX_NEWTON_STEPS = 100
@@ -50,7 +50,7 @@ class Mix:
 
 
 def word_count() -> Column:
-    """Return ``size``: the number of words in ``text``, split at ASCII white space. Null has none."""
+    """Return ``size``: the number of words between ASCII white space in ``text``, 0 for null."""
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     return F.coalesce(words, F.lit(0)).cast("long").alias("size")
 
@@ -95,7 +95,8 @@ def plan_mix(sized: DataFrame, mix: Mix) -> DataFrame:
     )
     schema = rated.withColumn("copies", F.lit(0).cast("long")).schema
     rounded = grouped(rated, ["cell"]).mapInArrow(_round_cells, schema)
-    return unpack(rounded, {name: F.col(name) for name in ("source_size", "target", "rate", "copies")})
+    results = ("source_size", "target", "rate", "copies")
+    return unpack(rounded, {name: F.col(name) for name in results})
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:

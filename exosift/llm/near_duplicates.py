@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from exosift.llm.arrays import combine, owners_of, ranges, run_offsets
 from exosift.llm.bag_minhash import bag_signatures
 from exosift.llm.batches import SLICE_BYTES
-from exosift.llm.frames import document_key, stage, unpack, valid_text, whole_row
+from exosift.llm.frames import document_key, first_places, stage, unpack, valid_text, whole_row
 from exosift.llm.similarity import BLOCK_TEXTS, similarity_classes
 from exosift.llm.text import Words, shingles
 
@@ -66,14 +66,13 @@ def near_duplicate_classes(
     under one id are different documents. Other columns are ignored.
     """
     classes = _classes(docs, measure, block_texts)
-    groups = classes.groupBy("class_key").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     return (
-        classes.join(stage(groups.where("n > 1"), "groups"), "class_key", "left")
+        classes.join(first_places(classes, "class_key"), "class_key", "left")
         .withColumn("first", F.coalesce("first", "place"))
         .selectExpr(
             "place.doc_id",
             "first.doc_id AS class_id",
-            "coalesce(n, 1) AS class_size",
+            "coalesce(holders, 1) AS class_size",
             "place = first AS kept",
         )
     )

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ Pattern = tuple[tuple[int, int], ...]
 
 _ID_BYTES = 4
 _TOKENISED_AT_ONCE = 2 * 1024 * 1024
+_PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
 
@@ -53,7 +55,7 @@ def cut_pieces(
             counts = -(-tokens // capacity)
             rows, starts = np.repeat(np.arange(len(counts)), counts), ranges(0, counts) * capacity
             borders = np.append(offsets[rows] + rows + starts, len(ids))
-            yield batch.from_pydict(
+            yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "start": starts,
@@ -64,7 +66,7 @@ def cut_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(cut, _PIECE_COLUMNS)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:

@@ -35,7 +35,8 @@ def _alphabet(character: str) -> str:
     if not character.isalnum():
         return character
     first, kind = ord(character) & ~127, unicodedata.category(character)
-    return "".join(c for c in map(chr, range(first, first + 128)) if unicodedata.category(c) == kind)
+    neighbours = map(chr, range(first, first + 128))
+    return "".join(other for other in neighbours if unicodedata.category(other) == kind)
 
 
 def _scrambled(text: str, cipher: Feistel, tweak: str) -> str:
@@ -156,7 +157,7 @@ _ANY_KIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _)
 
 
 def find_pseudonyms(text: str, cipher: Feistel) -> Iterator[tuple[str, int, int, str]]:
-    """Yield the kind, start, end and pseudonym of each valid value in a text, from left to right."""
+    """Yield the kind, start, end and pseudonym of each valid value in a text, left to right."""
     position = 0
     while found := _ANY_KIND.search(text, position):
         pseudonym = _KINDS[found.lastgroup][1](found[0], cipher)

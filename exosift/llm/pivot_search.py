@@ -26,6 +26,7 @@ PIVOT_SAMPLE_ROWS = 1024
 # A block of queries or of candidates holds about this many numbers at most.
 _BLOCK_NUMBERS = 1 << 21
 
+_FOUND_COLUMNS = ["row_no", "query_id", "vec_id", "score"]
 _LONG = np.iinfo(np.int64)
 
 
@@ -61,16 +62,18 @@ class PivotTable:
         order = order[self.ids[order] != own_id]
 
         ids = scores = np.zeros(0, np.int64)
-        done = 0
+        done, to_beat = 0, _LONG.min
         # A bound equal to the last score may still win the tie by its id.
-        while done < len(order) and (len(ids) < k or max(bounds[order[done]], _LONG.min) >= scores[-1]):
+        while done < len(order) and max(bounds[order[done]], _LONG.min) >= to_beat:
             rows = order[done : 2 * done + 4 * k]
             done += len(rows)
             new = self._scores(rows, query, norm)
-            contends = new >= (scores[-1] if len(ids) == k else _LONG.min)
+            contends = new >= to_beat
             ids, scores = np.append(ids, self.ids[rows[contends]]), np.append(scores, new[contends])
             best = np.lexsort((ids, ~scores))[:k]
             ids, scores = ids[best], scores[best]
+            if len(ids) == k:
+                to_beat = scores[-1]
         return ids, scores, done
 
     def _scores(self, rows: np.ndarray, query: np.ndarray, norm: float) -> np.ndarray:
@@ -124,7 +127,7 @@ def top_inner_products(
     )
     found = grouped(tiles, ["query_block", "block"]).mapInArrow(
         lambda batches: row_blocks(_search_tiles(batches, k), 10_000),
-        "row_no long, query_id long, vec_id long, score long",
+        ", ".join(f"{name} long" for name in _FOUND_COLUMNS),
     )
     rank = F.row_number().over(Window.partitionBy("row_no").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
@@ -143,7 +146,8 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Return a row of Euclidean distances for each pivot, padding the narrower side with zeros."""
     width = max(vectors.shape[1], pivots.shape[1])
     vectors, pivots = (
-        np.pad(side.astype(float), [(0, 0), (0, width - side.shape[1])]) for side in (vectors, pivots)
+        np.pad(side.astype(float), [(0, 0), (0, width - side.shape[1])])
+        for side in (vectors, pivots)
     )
     return np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots])
 
@@ -171,9 +175,7 @@ def _search_tiles(batches: Batches, k: int) -> Batches:
         for row in np.flatnonzero(asks):
             found, scores, _ = table.search(vectors[row], distances[row], ids[row], k)
             same = np.full(len(found), row)
-            yield pa.record_batch(
-                {"row_no": row_numbers[same], "query_id": ids[same], "vec_id": found, "score": scores}
-            )
+            yield pa.record_batch([row_numbers[same], ids[same], found, scores], _FOUND_COLUMNS)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -137,7 +137,9 @@ class QualityModel:
         }
         return unpack(docs.select(whole_row(), margin.alias("margin")), results)
 
-    def select(self, docs: DataFrame, min_grade: int = 1, min_probability: float = 0.5) -> DataFrame:
+    def select(
+        self, docs: DataFrame, min_grade: int = 1, min_probability: float = 0.5
+    ) -> DataFrame:
         """Return the rows that `grade` keeps, unchanged."""
         graded = self.grade(docs.select(whole_row(), "text"), min_grade, min_probability)
         return unpack(graded.where("kept"), {})

@@ -30,7 +30,15 @@ from exosift.llm.batches import (
     to_binaries,
 )
 from exosift.llm.collisions import shared_keys
-from exosift.llm.frames import document_key, stage, stage_and_release, unpack, valid_text, whole_row
+from exosift.llm.frames import (
+    document_key,
+    first_places,
+    stage,
+    stage_and_release,
+    unpack,
+    valid_text,
+    whole_row,
+)
 from exosift.llm.text import Words, window_hashes
 
 SUFFIXES_PER_BLOCK = 16_384
@@ -103,10 +111,13 @@ class SparseSuffixes:
             words = Words.of(batch["text"])
             hashes = words.hashes()
             anchors = self._anchors(hashes, words.offsets)
-            shared = np.flatnonzero(np.isin(anchors.seeds.view(np.int64), ragged(batch, "seeds")[0]))
-            ending_at = sliding_window_view(np.pad(hashes.astype(np.uint32), self.reach), self.reach)
+            wanted, _ = ragged(batch, "seeds")
+            shared = np.flatnonzero(np.isin(anchors.seeds.view(np.int64), wanted))
+            padded = np.pad(hashes.astype(np.uint32), self.reach)
+            ending_at = sliding_window_view(padded, self.reach)
             for first in range(0, len(shared), self.block_rows):
-                some = _Anchors(*(field[shared[first : first + self.block_rows]] for field in anchors))
+                chosen = shared[first : first + self.block_rows]
+                some = _Anchors(*(field[chosen] for field in anchors))
                 steps, rows = np.arange(self.reach), np.arange(len(some.words) + 1)
                 after = ending_at[some.words + self.min_words]
                 after *= steps < self.reach - some.least_before[:, None]
@@ -197,13 +208,14 @@ def repeated_spans(docs: DataFrame, index: SparseSuffixes = SparseSuffixes()) ->
     found = stage_and_release(suffix_array.mapInArrow(index.matches, _SPAN_COLUMNS), "matches")
 
     unsure = found.where("window IS NOT NULL").withColumn("place", F.struct(*_DOCUMENT, "start"))
-    firsts = unsure.groupBy("window").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    later = unsure.join(stage(firsts.where("n > 1"), "windows"), "window").where("place != first")
+    later = unsure.join(first_places(unsure, "window"), "window").where("place != first")
     columns = [*_DOCUMENT, "start", "end"]
     return found.where("window IS NULL").select(columns).union(later.select(columns))
 
 
-def remove_repeated_passages(docs: DataFrame, index: SparseSuffixes = SparseSuffixes()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, index: SparseSuffixes = SparseSuffixes()
+) -> DataFrame:
     """Cut repeated passages from ``text``, and add ``removed_words`` and ``removed_spans``.
 
     Words are split at ASCII white space and compared by hash, case included. "Earlier" goes by

@@ -95,7 +95,8 @@ def _shared_bands(keyed: DataFrame, measure: Measure, row_count: int) -> DataFra
         keys = combine(window_hashes(bands, measure.rows_per_band)[..., 0], range(measure.bands))
         return keys.ravel(), np.arange(len(texts) + 1) * measure.bands
 
-    found = shared_keys(keyed, band_keys, row_count * measure.bands, slice_bytes=measure.slice_bytes)
+    expected = row_count * measure.bands
+    found = shared_keys(keyed, band_keys, expected, slice_bytes=measure.slice_bytes)
     return found.select("bucket", "item").distinct()
 
 
@@ -118,7 +119,8 @@ def _unite_crowds(members: DataFrame, texts: DataFrame, measure: Measure) -> Dat
     )
     classes = connected_components(_links(tiles, texts, measure))
     united = members.join(classes, F.col("item") == F.col("node"), "left")
-    return stage(united.selectExpr(*members.columns, "coalesce(component, item) AS class"), "united")
+    united = united.selectExpr(*members.columns, "coalesce(component, item) AS class")
+    return stage(united, "united")
 
 
 def _open_tiles(members: DataFrame) -> DataFrame:

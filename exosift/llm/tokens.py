@@ -94,10 +94,12 @@ class Encoder:
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [
-            np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            np.array(encoding.ids, "<u4")
             for text in texts.to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ]
-        return np.concatenate([np.zeros(0, "<u4"), *ids]), offsets_of(np.fromiter(map(len, ids), int))
+        counts = np.fromiter(map(len, ids), int)
+        return np.concatenate([np.zeros(0, "<u4"), *ids]), offsets_of(counts)
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:

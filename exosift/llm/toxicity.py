@@ -119,7 +119,7 @@ class ToxicityModel:
         if not 0 < prior < 1:
             raise ValueError("the prior must lie strictly between 0 and 1")
         ids = docs.select("doc_id").dropna().distinct()
-        toxic = lowest_ids(ids.join(toxic_ids.select("doc_id"), "doc_id", "left_semi"), max_toxic_rows)
+        toxic = lowest_ids(ids.join(toxic_ids, "doc_id", "left_semi"), max_toxic_rows)
         chosen = toxic.selectExpr("doc_id", "1 AS target").union(
             lowest_ids(ids, max_unlabelled_rows).selectExpr("doc_id", "0 AS target")
         )

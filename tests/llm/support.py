@@ -11,7 +11,8 @@ CLASHING_NAMES = ["row", "place", "item", "doc_key", "text_key", "cut", "spans",
 
 
 def made_up_words(rng: random.Random, count: int) -> list[str]:
-    return ["".join(rng.choices(string.ascii_lowercase + "éß", k=rng.randint(2, 11))) for _ in range(count)]
+    letters = string.ascii_lowercase + "éß"
+    return ["".join(rng.choices(letters, k=rng.randint(2, 11))) for _ in range(count)]
 
 
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:

@@ -111,5 +111,6 @@ def test_models_without_examples(spark):
     ],
 )
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, is_right, least):
-    labelled = query(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = query(spark, sample_dir).join(labels, "doc_id")
     assert labelled.where("held_out").agg(F.expr(f"avg(int({is_right}))")).first()[0] >= least

@@ -90,8 +90,9 @@ def test_pivots_spare_most_candidates_of_clustered_data():
 
 
 def test_searching_odd_rows(spark):
-    rows = [(0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [3e38, 0.0]), (4, [0.0, 1.0, 9.0])]
-    rows += [(None, [1.0, 1.0]), (5, None), (6, [1.0, None]), (100, [NAN, 1.0]), (7, [INFINITY, 0.0])]
+    rows = [(0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [3e38, 0.0])]
+    rows += [(4, [0.0, 1.0, 9.0]), (None, [1.0, 1.0]), (5, None), (6, [1.0, None])]
+    rows += [(100, [NAN, 1.0]), (7, [INFINITY, 0.0])]
     vectors = quantised(embeddings(spark, [(*row, None) for row in rows]))
     found = top_inner_products(vectors.where("vec_id % 100 = 0"), vectors).collect()
     assert sorted(map(tuple, found)) == [

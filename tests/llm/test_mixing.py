@@ -17,7 +17,7 @@ SIZED = "doc_id long, source string, size long"
 def test_rates_are_exponential_tilts_that_meet_capped_targets(spark):
     rng = random.Random(1)
     counts = {"": 60, "B": 3000, "a": 700, "z": 900, "é": 400, None: 1500}
-    rows = [(source, int(rng.lognormvariate(4, 1))) for source, n in counts.items() for _ in range(n)]
+    rows = [(source, int(rng.lognormvariate(4, 1))) for source in Counter(counts).elements()]
     sized = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], SIZED)
     plan = plan_mix(sized, TRAINING_MIX).collect()
 
@@ -30,13 +30,15 @@ def test_rates_are_exponential_tilts_that_meet_capped_targets(spark):
     for _ in range(100):
         level = (low + high) / 2
         targets = {source: min(2 * sizes[source], level * weights[source]) for source in counts}
-        low, high = (level, high) if sum(targets.values()) < 1.5 * sum(sizes.values()) else (low, level)
+        too_low = sum(targets.values()) < 1.5 * sum(sizes.values())
+        low, high = (level, high) if too_low else (low, level)
 
     for source, rows in by_source.items():
         assert {row.source_size for row in rows} == {sizes[source]}
         assert rows[0].target == pytest.approx(targets[source])
         assert sum(row.rate * row.size for row in rows) == pytest.approx(targets[source], abs=1)
-        assert sum(row.copies * row.size for row in rows) == pytest.approx(targets[source], rel=1e-3)
+        taken = sum(row.copies * row.size for row in rows)
+        assert taken == pytest.approx(targets[source], rel=1e-3)
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in rows)
         tilts = [math.log(row.rate) / row.size for row in rows if 0.1 < row.rate < 2]
         assert max(tilts, default=0) - min(tilts, default=0) < 1e-6
@@ -54,7 +56,8 @@ def test_rounding_follows_the_rates_and_keeps_the_total():
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "only blanks"), (3, "w " * 300_000, "a"), (None, "x\ty", None)]
     rows += [(4, "w " * 100_000, "z")] * 3
-    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = with_clashing_columns(docs)
     mixed = mix_documents(docs.selectExpr("*", "'old' AS size", "'old' AS copies"), TRAINING_MIX)
     assert mixed.columns == [*docs.columns, "size", "copies"]
     mixed = mixed.collect()

@@ -76,7 +76,9 @@ def test_classes_equal_those_of_all_pairs(spark, block_texts):
     rng.shuffle(texts)
     texts = [" ".join(words) for words in texts]
     bags = [shingle_bag(text) for text in texts]
-    expected = lowest_connected(range(len(bags)), lambda a, b: weighted_jaccard(bags[a], bags[b]) >= 0.8)
+    expected = lowest_connected(
+        range(len(bags)), lambda a, b: weighted_jaccard(bags[a], bags[b]) >= 0.8
+    )
     sizes = Counter(expected.values())
 
     found = near_duplicate_classes(documents(spark, enumerate(texts)), block_texts=block_texts)

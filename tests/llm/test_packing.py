@@ -32,7 +32,8 @@ def tokenizer():
 def test_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 20_000)
     definition = Path(queries.tokenizer_file()).with_name(name).read_text(encoding="utf-8")
-    encoder, plain, rng = tokens.Encoder(definition), Tokenizer.from_str(definition), random.Random(1)
+    encoder, plain = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    rng = random.Random(1)
     for count in [0, 1, 300, 300, 0, 300, 300]:
         texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 30))) for _ in range(count)]
         ids, offsets = encoder.encode(pa.array([*texts, None], pa.string()))

@@ -43,7 +43,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir):
     assert set(ids["mixing"]) <= set(ids["near_dedup"]) and max(ids["mixing"].values()) == 2
     assert carries_clashing_columns(kept["mixing"])
 
-    before, after = (sum(len(row.text.split()) for row in kept[n]) for n in ("near_dedup", "mixing"))
+    before, after = (
+        sum(len(row.text.split()) for row in kept[name]) for name in ("near_dedup", "mixing")
+    )
     assert abs(after / before - 1.5) < 0.005
     texts = [row.text for row in kept["mixing"]]
     encoded = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)

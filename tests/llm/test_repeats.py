@@ -26,7 +26,8 @@ def assert_cut_as_by_all_windows(rows, found, width):
             if window in seen:
                 cut.update(range(start, start + width))
             seen.add(window)
-        assert [n for first, count in row.removed_spans for n in range(first, first + count)] == sorted(cut)
+        reported = [n for first, count in row.removed_spans for n in range(first, first + count)]
+        assert reported == sorted(cut)
         assert row.removed_words == len(cut)
         assert row.text.split() == [word for n, word in enumerate(words) if n not in cut]
 
@@ -41,7 +42,8 @@ def test_cuts_in_texts_of_very_few_words(spark, block_rows):
     texts += [["la"] * 80, ["to", "and", "fro"] * 30]
     rows = list(enumerate(map(" ".join, texts)))
     index = SparseSuffixes(min_words=12, seed_words=3, block_rows=block_rows)
-    assert_cut_as_by_all_windows(rows, remove_repeated_passages(documents(spark, rows), index).collect(), 12)
+    found = remove_repeated_passages(documents(spark, rows), index).collect()
+    assert_cut_as_by_all_windows(rows, found, 12)
 
 
 def test_cuts_in_the_sample(spark, sample_dir):
