@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from exosift.llm.arrays import offsets_of, owners_of, ranges
 from exosift.llm.batches import Batches, numbers, raw_bytes, text_slices, to_binaries
 from exosift.llm.frames import valid_text
+from exosift.storage import latest_version, new_version
 
 FEATURE_BITS = 22
 FEATURES = 1 << FEATURE_BITS
@@ -18,6 +19,8 @@ FEATURES = 1 << FEATURE_BITS
 # The most non-zero features, at eight bytes each, that a fit holds in memory.
 MAX_SAMPLE_ENTRIES = 12_000_000
 
+_MODEL_COLUMNS = "columns array<long>, weights array<double>, intercepts array<double>"
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -77,6 +80,26 @@ class LinearModel:
     weights: np.ndarray
     intercepts: np.ndarray
 
+    @classmethod
+    def from_row(cls, row: Row) -> "LinearModel":
+        """Undo `to_batch`, after the batch has passed through Spark."""
+        return cls(np.array(row.columns, np.int64), np.array(row.weights), np.array(row.intercepts))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """Load the latest save at `path`."""
+        return cls.from_row(spark.read.parquet(latest_version(spark, path) or path).first())
+
+    def to_batch(self) -> pa.RecordBatch:
+        """Return the model as one row of lists."""
+        return pa.record_batch({name: [values] for name, values in vars(self).items()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model, superseding an earlier save at `path`."""
+        row = spark.createDataFrame(pa.table(self.to_batch()), _MODEL_COLUMNS)
+        with new_version(spark, path) as version:
+            row.write.parquet(version)
+
     def margin(self, featurise: Featuriser) -> Column:
         """Return the weighted sum of the features of the whole ``text``, without an intercept."""
 
@@ -118,13 +141,7 @@ def fit_sample(
             )
 
     def fitted(batches: Batches) -> Batches:
-        model = fit(*_gather(batches))
-        yield pa.record_batch(
-            {
-                name: pa.ListArray.from_arrays([0, len(values)], values)
-                for name, values in vars(model).items()
-            }
-        )
+        yield fit(*_gather(batches)).to_batch()
 
     lot = F.xxhash64("target", "doc_id", "text").alias("lot")
     models = (
@@ -132,14 +149,11 @@ def fit_sample(
         .mapInArrow(featurised, "lot long, target long, columns binary, values binary")
         .repartition(1)
         .sortWithinPartitions("lot")
-        .mapInArrow(fitted, "columns array<long>, weights array<double>, intercepts array<double>")
+        .mapInArrow(fitted, _MODEL_COLUMNS)
         .collect()
     )
-    if not models:
-        # Spark starts no task for an empty sample.
-        return fit(*_gather([]))
-    columns, weights, intercepts = models[0]
-    return LinearModel(np.array(columns, np.int64), np.array(weights), np.array(intercepts))
+    # Spark starts no task for an empty sample.
+    return LinearModel.from_row(models[0]) if models else fit(*_gather([]))
 
 
 def _gather(batches: Batches) -> tuple[SparseRows, np.ndarray]:

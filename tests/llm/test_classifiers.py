@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from exosift.llm import linear, queries
+from exosift.llm.__main__ import main
 from exosift.llm.quality import QualityModel
 from exosift.llm.toxicity import ToxicityModel, risk_slopes
 from tests.llm.support import (
@@ -49,6 +50,13 @@ def test_expected_grades_of_held_out_texts(spark, graded, grader):
     assert np.mean([row.kept == (row.doc_id % 4 >= 2) for row in rows]) > 0.97
 
 
+def test_a_saved_grader_grades_as_before(spark, graded, grader, tmp_path):
+    grader.linear.save(spark, str(tmp_path))
+    loaded = QualityModel(linear.LinearModel.load(spark, str(tmp_path)))
+    docs = documents(spark, [row[:2] for row in graded[:20]])
+    assert loaded.grade(docs).collect() == grader.grade(docs).collect()
+
+
 def test_grading_odd_rows(spark, graded, grader):
     good, junk = graded[603][1], graded[600][1]
     rows = [(1, None), (2, ""), (3, "\n"), (None, good), (4, good), (4, good)]
@@ -114,3 +122,14 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, is_right, lea
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     labelled = query(spark, sample_dir).join(labels, "doc_id")
     assert labelled.where("held_out").agg(F.expr(f"avg(int({is_right}))")).first()[0] >= least
+
+
+def test_held_out_labels_have_no_effect_on_scores(spark, sample_dir, tmp_path):
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    flipped = F.when(queries.is_held_out(), 1 - labels.toxic).otherwise(labels.toxic)
+    labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    texts = queries.read_documents(spark, sample_dir).select("doc_id", "text")
+    texts.repartition(2).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["toxicity", f"--data={tmp_path}", f"--output={tmp_path}/scores"])
+    expected = queries.document_toxicity(spark, sample_dir).collect()
+    assert sorted(spark.read.parquet(f"{tmp_path}/scores").collect()) == sorted(expected)
