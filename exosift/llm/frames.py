@@ -38,6 +38,17 @@ def grouped(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.repartition(*keys).sortWithinPartitions(*keys)
 
 
+def hash_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """Return at most `rows` rows whose `key` has the lowest hashes: a repeatable random sample.
+
+    A threshold on the hash thins the rows out first. Otherwise each of very many tasks would
+    send its own lowest rows to the final one.
+    """
+    share = min(2 * rows / max(frame.count(), 1), 1)
+    lot = F.xxhash64(key)
+    return frame.where(lot <= (share - 0.5) * 2.0**64).orderBy(lot, *frame.columns).limit(rows)
+
+
 def first_places(rows: DataFrame, key: str) -> DataFrame:
     """Stage the ``first`` ``place``, and the number of ``holders``, of each key that repeats."""
     groups = rows.groupBy(key).agg(F.min("place").alias("first"), F.count("*").alias("holders"))

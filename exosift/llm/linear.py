@@ -114,11 +114,6 @@ class LinearModel:
         return margins.asNondeterministic()(valid_text())
 
 
-def lowest_ids(frame: DataFrame, rows: int) -> DataFrame:
-    """Return the `rows` rows whose ``doc_id`` has the lowest hash: a repeatable random sample."""
-    return frame.orderBy(F.xxhash64("doc_id"), *frame.columns).limit(rows)
-
-
 def fit_sample(
     sample: DataFrame, featurise: Featuriser, fit: Callable[[SparseRows, np.ndarray], LinearModel]
 ) -> LinearModel:

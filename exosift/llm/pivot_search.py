@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from exosift.llm.arrays import owners_of, ranges
 from exosift.llm.batches import Batches, each_group, numbers, ragged, row_blocks
-from exosift.llm.frames import grouped, is_finite_vector, stage
+from exosift.llm.frames import grouped, hash_sample, is_finite_vector, stage
 
 PIVOTS = 32
 
@@ -104,7 +104,7 @@ def top_inner_products(
         frame.selectExpr("bigint(vec_id)", "CAST(vector AS array<long>)").where(complete)
         for frame in (queries, candidates)
     )
-    sample = candidates.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE_ROWS).collect()
+    sample = hash_sample(candidates, "vec_id", PIVOT_SAMPLE_ROWS).collect()
     pivots = farthest_first(_matrix(pa.array([row.vector for row in sample] + [[0]])), PIVOTS)
     queries, candidates = _tabulated(queries, pivots), _tabulated(candidates, pivots)
 

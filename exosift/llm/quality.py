@@ -13,16 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exosift.llm.arrays import combine, owners_of
-from exosift.llm.frames import has_words, unpack, whole_row
-from exosift.llm.linear import (
-    LinearModel,
-    SparseRows,
-    descend,
-    fit_sample,
-    logistic,
-    lowest_ids,
-    sigmoid,
-)
+from exosift.llm.frames import has_words, hash_sample, unpack, whole_row
+from exosift.llm.linear import LinearModel, SparseRows, descend, fit_sample, logistic, sigmoid
 from exosift.llm.text import Words, shingles
 
 MAX_RATED_ROWS = 20_000
@@ -113,7 +105,7 @@ class QualityModel:
             raise ValueError("ordinal regression needs at least two grades")
         usable = ratings.where(F.col("grade").between(0, grades - 1))
         usable = usable.selectExpr("doc_id", "grade AS target").distinct()
-        chosen = lowest_ids(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), max_rows)
+        chosen = hash_sample(usable.join(docs, "doc_id", "left_semi"), "doc_id", max_rows)
         sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         fit = functools.partial(fit_cumulative_link, grades=grades)
         return cls(fit_sample(sample, quality_features, fit))

@@ -16,16 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exosift.llm.arrays import combine, owners_of
-from exosift.llm.frames import unpack, whole_row
-from exosift.llm.linear import (
-    LinearModel,
-    SparseRows,
-    descend,
-    fit_sample,
-    logistic,
-    lowest_ids,
-    sigmoid,
-)
+from exosift.llm.frames import hash_sample, unpack, whole_row
+from exosift.llm.linear import LinearModel, SparseRows, descend, fit_sample, logistic, sigmoid
 from exosift.llm.text import WHITE_SPACE, Words, span_hashes
 
 MAX_TOXIC_ROWS = 5_000
@@ -119,9 +111,9 @@ class ToxicityModel:
         if not 0 < prior < 1:
             raise ValueError("the prior must lie strictly between 0 and 1")
         ids = docs.select("doc_id").dropna().distinct()
-        toxic = lowest_ids(ids.join(toxic_ids, "doc_id", "left_semi"), max_toxic_rows)
+        toxic = hash_sample(ids.join(toxic_ids, "doc_id", "left_semi"), "doc_id", max_toxic_rows)
         chosen = toxic.selectExpr("doc_id", "1 AS target").union(
-            lowest_ids(ids, max_unlabelled_rows).selectExpr("doc_id", "0 AS target")
+            hash_sample(ids, "doc_id", max_unlabelled_rows).selectExpr("doc_id", "0 AS target")
         )
         sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         fit = functools.partial(fit_positive_unlabelled, prior=prior)
