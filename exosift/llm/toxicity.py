@@ -7,7 +7,7 @@ drives that difference below zero by overfitting, so it is clipped there (Kiryo
 
 import functools
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,10 @@ MAX_TOXIC_ROWS = 5_000
 MAX_UNLABELLED_ROWS = 15_000
 
 _STEM_BYTES = (5, 7)
-_STEPS, _RATE, _LASSO = 400, 0.3, 3e-4
+_STEPS, _RATE, _LASSO, _DROPOUT = 400, 0.3, 2e-3, 0.5
 
-# The likelihood-ratio statistic that a feature needs to be considered: three standard deviations.
-_LEAST_EVIDENCE = 9.0
+# The likelihood-ratio statistic that a feature needs to be considered: a p-value of 1%.
+_LEAST_EVIDENCE = 6.6
 
 
 def toxicity_features(texts: pa.Array) -> SparseRows:
@@ -60,16 +60,19 @@ def fit_positive_unlabelled(rows: SparseRows, targets: np.ndarray, prior: float)
     """Minimise the non-negative risk. A target of 1 is confirmed toxic, and 0 is unlabelled.
 
     Weights are sparse and never negative, so harmless text cannot outweigh a toxic passage.
+    Each step hides features at random, so that one toxic word learns to suffice without others.
     """
     confirmed, base_odds = targets == 1, np.log(prior / (1 - prior))
     if confirmed.all() or not confirmed.any():
         return LinearModel(np.zeros(0, np.int64), np.zeros(0), np.array([base_odds]))
     columns = _overrepresented(rows, confirmed, prior)
     rows, lasso = rows.restricted(columns), _LASSO * prior / confirmed.sum() ** 0.5
+    rng = np.random.default_rng(0)
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        slopes = risk_slopes(point[0] + rows.times(point[1:]), confirmed, prior)
-        return np.append(slopes.sum(), rows.transposed_times(slopes, len(columns)) + lasso)
+        shown = replace(rows, values=rng.random(len(rows.values), np.float32) >= _DROPOUT)
+        slopes = risk_slopes(point[0] + shown.times(point[1:]), confirmed, prior)
+        return np.append(slopes.sum(), shown.transposed_times(slopes, len(columns)) + lasso)
 
     zeros = np.zeros(len(columns))
     point = descend(gradient, np.append(base_odds, zeros), _STEPS, _RATE, np.append(-np.inf, zeros))
