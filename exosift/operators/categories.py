@@ -110,16 +110,17 @@ class Vocabulary:
     def trimmed_to(self, batch: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Vocabulary":
         """Return a vocabulary that encodes `batch` as this one does, with less to shuffle.
 
-        If the vocabulary is too large to broadcast but the hashes of the batch's texts are not,
+        If the vocabulary is too large to broadcast but the batch's distinct texts, hashed, are not,
         they filter it as it is read. A stream then does not shuffle all of it for every batch.
         """
         if sum(extent.size_bytes for extent in self.extents.values()) <= broadcast_bytes:
             return self
-        if batch.count() * len(self.extents) * _BYTES_PER_HASH > broadcast_bytes:
+        cells = melt_texts(batch, list(self.extents))
+        hashes = cells.select(F.xxhash64("value").alias("hash")).distinct()
+        if hashes.count() * _BYTES_PER_HASH > broadcast_bytes:
             return self
-        hashes = melt_texts(batch, list(self.extents)).select(F.xxhash64("value").alias("hash"))
         is_used = F.xxhash64("category") == F.col("hash")
-        used = self.entries.join(F.broadcast(hashes.distinct()), is_used, "left_semi")
+        used = self.entries.join(F.broadcast(hashes), is_used, "left_semi")
         return Vocabulary(used, self.extents, self.by)
 
     def save(self, path: str) -> None:
