@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, data_dir)``. All but the last return
 ``docs``. The operators' docstrings say what happens to nulls, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from exosift.llm.frames import stage_and_release
 from exosift.llm.line_dedup import drop_repeated_lines
 from exosift.llm.mixing import mix_documents
 from exosift.llm.near_duplicates import drop_near_duplicates
-from exosift.llm.packing import cut_pieces, place_pieces
+from exosift.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from exosift.llm.queries import TRAINING_MIX, fit_quality_model, read_documents, tokenizer_file
+from exosift.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return each piece's token ``ids`` and its place. `assemble_sequences` strings them together."""
+    """Return each piece's token ``ids`` and its place, ready for `assemble_sequences`."""
     return place_pieces(cut_pieces(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = stage_and_release(apply_stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write the packed sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
