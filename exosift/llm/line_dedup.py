@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exosift.functions.sql import let
 from exosift.llm.arrays import mix
 from exosift.llm.batches import SLICE_BYTES
 from exosift.llm.frames import (
@@ -21,6 +22,7 @@ from exosift.llm.frames import (
 )
 from exosift.llm.similarity import BLOCK_TEXTS, similarity_classes
 from exosift.llm.text import code_points, shingles
+from exosift.operators.reshape import with_struct_fields
 
 _EMPTY_BIN = np.iinfo(np.uint32).max
 
@@ -116,14 +118,13 @@ def remove_repeated_lines(
         .groupBy("place.doc_key", "place.text_key")
         .agg(F.collect_set("place.line_no").alias("cut"))
     )
-    rows = (
-        docs.select(whole_row(), *document_key())
-        .join(stage_and_release(cuts, "cut_lines"), ["doc_key", "text_key"], "left")
-        .selectExpr("row", "cut", r"IF(cut IS NULL, NULL, split(row.text, '\n')) AS lines")
-    )
+    cuts = stage_and_release(cuts, "cut_lines")
+    rows = docs.select(whole_row(), *document_key()).join(cuts, ["doc_key", "text_key"], "left")
     staying = "transform(array_except(sequence(0, size(lines) - 1), cut), n -> lines[n])"
-    text = F.expr(rf"IF(cut IS NULL, row.text, array_join({staying}, '\n'))")
-    return unpack(rows, {"text": text, "removed_lines": F.expr("coalesce(array_size(cut), 0)")})
+    shortened = let("lines", r"split(row.text, '\n')", rf"array_join({staying}, '\n')")
+    rows = with_struct_fields(rows, f"struct(IF(cut IS NULL, row.text, {shortened}) AS text)")
+    removed = F.expr("coalesce(array_size(cut), 0)")
+    return unpack(rows, {"text": F.col("text"), "removed_lines": removed})
 
 
 def drop_repeated_lines(

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from exosift.llm.line_dedup import CharacterShingles, remove_repeated_lines
+from exosift.llm.line_dedup import CharacterShingles, drop_repeated_lines, remove_repeated_lines
 from tests.llm.support import (
     carries_clashing_columns,
     documents,
@@ -82,5 +82,11 @@ def test_odd_rows(spark):
     assert carries_clashing_columns(found)
 
 
+def test_emptied_documents_go_and_a_text_of_very_many_lines_takes_linear_time(spark):
+    blank = "\n" * 300_000
+    docs = documents(spark, [(1, f"once{blank}\nonce"), (2, "once\n "), (3, ""), (4, None)])
+    assert sorted(drop_repeated_lines(docs).collect()) == [(1, f"once{blank}"), (3, ""), (4, None)]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
