@@ -49,12 +49,6 @@ def hash_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     return frame.where(lot <= (share - 0.5) * 2.0**64).orderBy(lot, *frame.columns).limit(rows)
 
 
-def first_places(rows: DataFrame, key: str) -> DataFrame:
-    """Stage the ``first`` ``place``, and the number of ``holders``, of each key that repeats."""
-    groups = rows.groupBy(key).agg(F.min("place").alias("first"), F.count("*").alias("holders"))
-    return stage(groups.where("holders > 1"), "first_places")
-
-
 def valid_text() -> Column:
     """Return the ``text`` column, with U+FFFD for any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")

@@ -11,15 +11,7 @@ from pyspark.sql import functions as F
 from exosift.functions.sql import let
 from exosift.llm.arrays import mix
 from exosift.llm.batches import SLICE_BYTES
-from exosift.llm.frames import (
-    document_key,
-    first_places,
-    has_words,
-    stage,
-    stage_and_release,
-    unpack,
-    whole_row,
-)
+from exosift.llm.frames import document_key, has_words, stage_and_release, unpack, whole_row
 from exosift.llm.similarity import BLOCK_TEXTS, similarity_classes
 from exosift.llm.text import code_points, shingles
 from exosift.operators.reshape import with_struct_fields
@@ -93,9 +85,8 @@ def repeated_lines(
     )
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     line_count = keyed.agg(F.sum(breaks + 1)).first()[0] or 0
-    classes = stage(similarity_classes(lines, measure, line_count, block_texts), "line_classes")
-    firsts = first_places(classes, "class_key")
-    return classes.join(firsts, "class_key").where("place != first").select("place", "first")
+    classes = similarity_classes(lines, measure, line_count, block_texts)
+    return classes.where("place != first").select("place", "first")
 
 
 def remove_repeated_lines(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from exosift.llm.arrays import combine, owners_of, ranges, run_offsets
 from exosift.llm.bag_minhash import bag_signatures
 from exosift.llm.batches import SLICE_BYTES
-from exosift.llm.frames import document_key, first_places, stage, unpack, valid_text, whole_row
+from exosift.llm.frames import document_key, stage, unpack, valid_text, whole_row
 from exosift.llm.similarity import BLOCK_TEXTS, similarity_classes
 from exosift.llm.text import Words, shingles
 
@@ -65,27 +65,17 @@ def near_duplicate_classes(
     Null ids rank last. Rows that agree in id and text get the same answer, and different texts
     under one id are different documents. Other columns are ignored.
     """
-    classes = _classes(docs, measure, block_texts)
-    return (
-        classes.join(first_places(classes, "class_key"), "class_key", "left")
-        .withColumn("first", F.coalesce("first", "place"))
-        .selectExpr(
-            "place.doc_id",
-            "first.doc_id AS class_id",
-            "coalesce(holders, 1) AS class_size",
-            "place = first AS kept",
-        )
+    return _classes(docs, measure, block_texts).selectExpr(
+        "place.doc_id", "first.doc_id AS class_id", "holders AS class_size", "place = first AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, measure: ShingleBags = ShingleBags()) -> DataFrame:
     """Return exactly one row, with all its columns, of each class of `near_duplicate_classes`."""
-    classes = _classes(docs, measure, BLOCK_TEXTS)
-    firsts = classes.groupBy("class_key").agg(F.min("place").alias("first"))
     key = ["doc_key", "text_key"]
-    rows = docs.select(whole_row(), *document_key())
-    kept = rows.join(stage(firsts.select("first.*").select(key), "firsts"), key, "left_semi")
-    return unpack(kept.dropDuplicates(key), {})
+    later = _classes(docs, measure, BLOCK_TEXTS).where("place != first").select("place.*")
+    rows = docs.select(whole_row(), *document_key()).dropDuplicates(key)
+    return unpack(rows.join(stage(later.select(key).distinct(), "copies"), key, "left_anti"), {})
 
 
 def _classes(docs: DataFrame, measure: ShingleBags, block_texts: int) -> DataFrame:

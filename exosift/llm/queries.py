@@ -4,6 +4,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic) for some of them, and ``embeddings`` (vec_id, embedding, label).
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ TRAINING_MIX = Mix(cycling_weights([5, 2, 1]), total_share=1.5, max_copies=2)
 PSEUDONYM_KEY_SETTING = "spark.exosift.pseudonyms.secret"
 _TRIAL_KEY = "public trial key"
 
+_log = logging.getLogger(__name__)
+
 
 def tokenizer_file(folder: str | None = None) -> str:
     """Return the byte-level vocabulary in `folder`, by default that named by ``TOKENIZER_DIR``."""
@@ -81,8 +84,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document with pseudonyms under the key in `PSEUDONYM_KEY_SETTING`."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY).encode()
-    return pseudonymise(read_documents(spark, data_dir).select("doc_id", "text"), key)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        _log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return pseudonymise(read_documents(spark, data_dir).select("doc_id", "text"), key.encode())
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,11 +46,12 @@ class Measure(Protocol):
 def similarity_classes(
     rows: DataFrame, measure: Measure, row_count: int, block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
-    """Turn rows of ``place`` and a non-null ``text`` into rows of ``place`` and ``class_key``.
+    """Turn rows of ``place`` and a non-null ``text`` into ``place``, ``first`` and ``holders``.
 
-    Two rows get the same key if their texts are equal, by a 128-bit digest, or are connected by
-    links whose exact similarity reaches the threshold. Equal texts are one *item* and are
-    compared only once. `row_count` may be an estimate; it only sizes the shuffle of the bands.
+    These are the lowest place, and the number of rows, of the row's class. Two rows are in one
+    class if their texts are equal, by a 128-bit digest, or are connected by links whose exact
+    similarity reaches the threshold. Equal texts are one *item* and are compared only once.
+    `row_count` may be an estimate; it only sizes the shuffle of the bands.
     """
     if not 0 < measure.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -65,25 +66,29 @@ def similarity_classes(
         "places",
     )
     share = f"greatest(octet_length(one.text) / {_BLOCK_BYTES}, 1 / {block_texts})"
-    texts = stage(
-        places.where("text IS NOT NULL")
-        .groupBy("item")
-        .agg(F.min(F.struct("proof", "text")).alias("one"))
-        .selectExpr("item", "one.*", f"least({share}, 1) AS load"),
-        "texts",
+    items = stage(
+        places.groupBy("item")
+        .agg(F.min(F.struct("proof", "place", "text")).alias("one"), F.count("*").alias("holders"))
+        .selectExpr("item", "one.*", "holders", f"least({share}, 1) AS load")
+        .where("holders > 1 OR text IS NOT NULL"),
+        "items",
     )
+    texts = items.where("text IS NOT NULL")
 
     members = buckets.join(texts.select("item", "load"), "item")
     members = _unite_crowds(stage(members, "members"), texts, measure)
     known = members.where("item != class").selectExpr("item AS a", "class AS b")
     components = connected_components(_links(_open_tiles(members), texts, measure).union(known))
 
-    linked = texts.join(components, F.col("item") == F.col("node"))
-    linked = stage_and_release(linked.select("item", "proof", "component"), "linked")
-    return places.join(linked, ["item", "proof"], "left").selectExpr(
-        "place",
-        "struct(coalesce(component, item) AS item, IF(component IS NULL, proof, 0) AS proof)"
-        " AS class_key",
+    linked = items.drop("text").join(components, F.col("item") == F.col("node"), "left")
+    linked = stage(linked.withColumn("class", F.coalesce("component", "item")), "linked")
+    classes = linked.groupBy("class").agg(
+        F.min("place").alias("first"), F.sum("holders").alias("n")
+    )
+    repeated = linked.join(stage(classes.where("n > 1"), "classes"), "class")
+    repeated = stage_and_release(repeated.select("item", "proof", "first", "n"), "repeated")
+    return places.join(repeated, ["item", "proof"], "left").selectExpr(
+        "place", "coalesce(first, place) AS first", "coalesce(n, 1) AS holders"
     )
 
 

@@ -12,8 +12,8 @@ from exosift.llm.arrays import offsets_of, ranges
 from exosift.llm.batches import raw_bytes, to_binaries
 from exosift.llm.text import span_hashes
 
-# The words that an encoder remembers. With their ids and slots they take five times this much.
-_MEMORY_BYTES = 20 * 1024 * 1024
+# The words that an encoder remembers. With their ids and slots they take eight times this much.
+_MEMORY_BYTES = 12 * 1024 * 1024
 _SLOT_BITS = 22
 _WORDS_PER_CALL = 256
 

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from exosift.llm import similarity
 from exosift.llm.arrays import mix
 from exosift.llm.bag_minhash import bag_signatures
 from exosift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -87,6 +88,24 @@ def test_classes_equal_those_of_all_pairs(spark, block_texts):
     ]
 
 
+def test_huge_groups_of_copies_take_small_tiles_and_linear_work(spark, monkeypatch):
+    rng, third = random.Random(5), 3000
+    original = made_up_words(rng, 150)
+    texts = [edited(rng, original, 1) for _ in range(third)] + [made_up_words(rng, 20)] * third
+    texts += [made_up_words(rng, 20) for _ in range(third - 20)]
+    texts += [edited(rng, original, 7) for _ in range(20)]
+    compare, tile_sizes = similarity._links, []
+
+    def measured(tiles, *others):
+        tile_sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(similarity, "_links", measured)
+    found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert {row.class_id for row in found if row.doc_id < 2 * third} == {0, third}
+    assert max(tile_sizes) < 2 * similarity.BLOCK_TEXTS and sum(tile_sizes) < 4 * third
+
+
 def test_odd_rows(spark):
     long = made_up_words(random.Random(2), 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (4, "a b"), (None, "A  b"), (4, "c")]
