@@ -75,13 +75,12 @@ def similarity_classes(
     )
     texts = items.where("text IS NOT NULL")
 
-    members = buckets.join(texts.select("item", "load"), "item")
-    members = _unite_crowds(stage(members, "members"), texts, measure)
-    known = members.where("item != class").selectExpr("item AS a", "class AS b")
-    components = connected_components(_links(_open_tiles(members), texts, measure).union(known))
+    members = stage(buckets.join(texts.select("item", "load"), "item"), "members")
+    known = _crowd_classes(members, texts, measure)
+    links = _links(_open_tiles(_with_class(members, known)), texts, measure)
+    components = connected_components(links if known is None else links.union(known))
 
-    linked = items.drop("text").join(components, F.col("item") == F.col("node"), "left")
-    linked = stage(linked.withColumn("class", F.coalesce("component", "item")), "linked")
+    linked = stage(_with_class(items.drop("text"), components), "linked")
     classes = linked.groupBy("class").agg(
         F.min("place").alias("first"), F.sum("holders").alias("n")
     )
@@ -105,8 +104,16 @@ def _shared_bands(keyed: DataFrame, measure: Measure, row_count: int) -> DataFra
     return found.select("bucket", "item").distinct()
 
 
-def _unite_crowds(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """Add a provisional ``class`` that gathers large groups of near copies at linear cost.
+def _with_class(items: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Add ``class``: the item's component, or the item itself if it has none."""
+    if components is None:
+        return items.withColumn("class", F.col("item"))
+    joined = items.join(components.toDF("item", "class"), "item", "left")
+    return joined.withColumn("class", F.coalesce("class", "item"))
+
+
+def _crowd_classes(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame | None:
+    """Return components that gather large groups of near copies at linear cost, if there are any.
 
     A bucket larger than a block is dealt into random blocks, and each item is compared within
     the blocks of its two largest buckets. The two dealings overlap, which ties the blocks together.
@@ -114,7 +121,7 @@ def _unite_crowds(members: DataFrame, texts: DataFrame, measure: Measure) -> Dat
     sizes = members.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks"))
     crowds = stage(sizes.where("blocks > 1"), "crowds")
     if crowds.isEmpty():
-        return members.withColumn("class", F.col("item"))
+        return None
     tiles = (
         members.join(crowds, "bucket")
         .groupBy("item")
@@ -122,10 +129,7 @@ def _unite_crowds(members: DataFrame, texts: DataFrame, measure: Measure) -> Dat
         .selectExpr("item", "inline(slice(crowds, 1, 2))")
         .selectExpr("item", "xxhash64(bucket, pmod(xxhash64(bucket, item), blocks)) AS tile")
     )
-    classes = connected_components(_links(tiles, texts, measure))
-    united = members.join(classes, F.col("item") == F.col("node"), "left")
-    united = united.selectExpr(*members.columns, "coalesce(component, item) AS class")
-    return stage(united, "united")
+    return connected_components(_links(stage(tiles, "tiles"), texts, measure))
 
 
 def _open_tiles(members: DataFrame) -> DataFrame:
