@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from exosift.operators.reshape import with_struct_fields
 
 _EMPTY_BIN = np.iinfo(np.uint32).max
 
+# An odd multiplier that spreads bits well: 2**32 over the golden ratio.
+_ODD = np.uint32(0x9E3779B9)
+
 
 @dataclass(frozen=True)
 class CharacterShingles:
@@ -38,32 +42,43 @@ class CharacterShingles:
         return shingles(*code_points(texts), self.characters)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
-        """Deal each line's shingles into bins by their hash, and keep the least of every bin."""
+        """Deal each line's shingles into bins by their hash, and keep the least of every bin.
+
+        This visits every character of the corpus, so it works in place on 32-bit hashes.
+        """
         bins = self.bands * self.rows_per_band
-        hashes, offsets = self.elements(texts)
-        cells = (hashes >> 32).view(np.int64) * bins >> 32
-        cells += np.repeat(np.arange(len(texts)) * bins, np.diff(offsets))
+        characters, offsets = code_points(pc.utf8_rpad(texts, self.characters, "\n"))
+        hashes = characters * _ODD
+        for shift in range(1, self.characters):
+            hashes[:-shift] += characters[shift:]
+            hashes *= _ODD
+        hashes ^= hashes >> 16
+        hashes *= _ODD
+        hashes[offsets[1:, None] - np.arange(1, self.characters)] = _EMPTY_BIN
+        cells = np.repeat(np.arange(len(texts)) * bins, np.diff(offsets))
+        cells += (hashes >> 16) * np.uint32(bins) >> 16
         minima = np.full(len(texts) * bins, _EMPTY_BIN, np.uint32)
-        np.minimum.at(minima, cells, hashes.astype(np.uint32) >> 1)
+        np.minimum.at(minima, cells, hashes)
         return self._densified(minima).reshape(-1, bins)
 
     @functools.cached_property
     def _donors(self) -> np.ndarray:
-        """For each bin, a column that lists all bins in a fixed random order."""
+        """For each bin, a column of the steps from it to all bins, in a fixed random order."""
         bins = self.bands * self.rows_per_band
-        return np.argsort(mix(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins), axis=0)
+        lots = mix(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins)
+        return np.argsort(lots, axis=0) - np.arange(bins)
 
     def _densified(self, minima: np.ndarray) -> np.ndarray:
         """Give each empty bin the value of the first of its donors that is not empty."""
         dense = minima.copy()
         empty = np.flatnonzero(minima == _EMPTY_BIN)
         bins = empty % len(self._donors)
-        for donors in self._donors - np.arange(len(self._donors)):
+        for donors in self._donors:
             if not len(empty):
                 break
-            dense[empty] = offered = minima[empty + donors[bins]]
-            unserved = np.flatnonzero(offered == _EMPTY_BIN)
-            empty, bins = empty[unserved], bins[unserved]
+            dense[empty] = offered = minima.take(empty + donors.take(bins))
+            unserved = (offered == _EMPTY_BIN).nonzero()[0]
+            empty, bins = empty.take(unserved), bins.take(unserved)
         return dense
 
 
