@@ -100,10 +100,15 @@ def _sorted_by_key(entries: np.ndarray) -> np.ndarray:
 
 
 def _holders_of_shared_keys(entries: np.ndarray, within_item: bool) -> pa.RecordBatch:
-    keys, items = _sorted_by_key(entries).T
-    meets_next = keys[1:] == keys[:-1]
-    repeated = np.flatnonzero(np.append(meets_next, False) | np.append(False, meets_next))
+    # Sorting bare keys is several times faster than sorting entries. Their low bits then pick
+    # out the few entries whose key may repeat.
+    keys, items = entries.T
+    in_order, low_bits = np.sort(keys), (1 << len(keys).bit_length()) - 1
+    may_repeat = np.zeros(low_bits + 1, bool)
+    may_repeat[in_order[1:][in_order[1:] == in_order[:-1]] & low_bits] = True
+    repeated = np.flatnonzero(may_repeat[keys & low_bits])
     repeated = repeated[np.lexsort((items[repeated], keys[repeated]))]
+    occurrences = np.diff(run_offsets(keys[repeated]))
     distinct = repeated[run_offsets(keys[repeated], items[repeated])[:-1]]
     keys, items = keys[distinct], items[distinct]
 
@@ -111,5 +116,5 @@ def _holders_of_shared_keys(entries: np.ndarray, within_item: bool) -> pa.Record
     firsts, holders = runs[:-1], np.diff(runs)
     by_holders = np.add.reduceat(combine(items.view(np.uint64), 1), firsts).view(np.int64)
     buckets = np.repeat(np.where(items[firsts] == _MARKER, keys[firsts], by_holders), holders)
-    wanted = np.repeat((holders > 1) | within_item, holders) & (items != _MARKER)
+    wanted = np.repeat((occurrences if within_item else holders) > 1, holders) & (items != _MARKER)
     return pa.record_batch({"key": keys, "bucket": buckets, "item": items}).filter(wanted)
