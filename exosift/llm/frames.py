@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exosift.functions.sql import string
 from exosift.llm.text import WHITE_SPACE
 from exosift.storage import materialize
 
-_LAST_ID = 2**63 - 1
+_LARGEST_LONG = 2**63 - 1
+_USUAL_COMPRESSION = 2
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
@@ -49,6 +51,18 @@ def hash_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     return frame.where(lot <= (share - 0.5) * 2.0**64).orderBy(lot, *frame.columns).limit(rows)
 
 
+def estimate_text_bytes(docs: DataFrame) -> int:
+    """Return roughly the size of all texts, to size a shuffle by. No result may depend on it.
+
+    It is taken from the sizes of the sources. Only if Spark lacks one are the texts scanned.
+    """
+    sources = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    if stored < _LARGEST_LONG:
+        return _USUAL_COMPRESSION * stored
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def valid_text() -> Column:
     """Return the ``text`` column, with U+FFFD for any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
@@ -56,7 +70,7 @@ def valid_text() -> Column:
 
 def has_words() -> Column:
     """Return whether ``text`` holds anything but white space, or null if it is null."""
-    return F.ltrim("text", F.lit(WHITE_SPACE)) != ""
+    return F.expr(f"trim(LEADING {string(WHITE_SPACE)} FROM text) != ''")
 
 
 def document_key() -> list[Column]:
@@ -65,7 +79,7 @@ def document_key() -> list[Column]:
     Null ids come last. Rows that agree in id and text count as the same document.
     """
     return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_key"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_LONG)).alias("doc_key"),
         F.xxhash64("text").alias("text_key"),
     ]
 

@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from exosift.functions.sql import let
 from exosift.llm.arrays import mix
 from exosift.llm.batches import SLICE_BYTES
-from exosift.llm.frames import document_key, has_words, stage_and_release, unpack, whole_row
+from exosift.llm.frames import (
+    document_key,
+    estimate_text_bytes,
+    has_words,
+    stage_and_release,
+    unpack,
+    whole_row,
+)
 from exosift.llm.similarity import BLOCK_TEXTS, similarity_classes
 from exosift.llm.text import code_points, shingles
 from exosift.operators.reshape import with_struct_fields
 
+_BYTES_PER_LINE = 64
 _EMPTY_BIN = np.iinfo(np.uint32).max
 
 # An odd multiplier that spreads bits well: 2**32 over the golden ratio.
@@ -98,8 +106,7 @@ def repeated_lines(
         .where(has_words())
         .select(F.struct("doc_key", "text_key", "line_no").alias("place"), "text")
     )
-    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    line_count = keyed.agg(F.sum(breaks + 1)).first()[0] or 0
+    line_count = estimate_text_bytes(docs) // _BYTES_PER_LINE
     classes = similarity_classes(lines, measure, line_count, block_texts)
     return classes.where("place != first").select("place", "first")
 

@@ -30,7 +30,15 @@ from exosift.llm.batches import (
     to_binaries,
 )
 from exosift.llm.collisions import shared_keys
-from exosift.llm.frames import document_key, stage, stage_and_release, unpack, valid_text, whole_row
+from exosift.llm.frames import (
+    document_key,
+    estimate_text_bytes,
+    stage,
+    stage_and_release,
+    unpack,
+    valid_text,
+    whole_row,
+)
 from exosift.llm.text import Words, window_hashes
 
 SUFFIXES_PER_BLOCK = 16_384
@@ -189,7 +197,7 @@ def repeated_spans(docs: DataFrame, index: SparseSuffixes = SparseSuffixes()) ->
     spreads even a passage that most documents hold.
     """
     keyed = docs.select(*document_key(), valid_text()).withColumn("item", F.xxhash64(*_DOCUMENT))
-    words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    words = estimate_text_bytes(docs) // _BYTES_PER_WORD
     shared = shared_keys(keyed, index.seeds, 2 * words // (index.reach + 2), within_item=True)
     shared = stage(shared.groupBy("item").agg(F.collect_set("key").alias("seeds")), "seeds")
     suffixes = keyed.join(shared, "item").mapInArrow(index.suffixes, _SUFFIX_COLUMNS)
