@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with each job, so the executors need not have this package installed.
+# Task code travels with each job, so the executors need not have this package installed. It
+# must therefore use nothing from the rest of exosift.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -85,21 +85,10 @@ class LinearModel:
         """Undo `to_batch`, after the batch has passed through Spark."""
         return cls(np.array(row.columns, np.int64), np.array(row.weights), np.array(row.intercepts))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        """Load the latest save at `path`."""
-        return cls.from_row(spark.read.parquet(latest_version(spark, path) or path).first())
-
     def to_batch(self) -> pa.RecordBatch:
         """Return the model as one row of lists."""
         return pa.record_batch({name: [values] for name, values in vars(self).items()})
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the model, superseding an earlier save at `path`."""
-        row = spark.createDataFrame(pa.table(self.to_batch()), _MODEL_COLUMNS)
-        with new_version(spark, path) as version:
-            row.write.parquet(version)
-
     def margin(self, featurise: Featuriser) -> Column:
         """Return the weighted sum of the features of the whole ``text``, without an intercept."""
 
@@ -114,6 +103,18 @@ class LinearModel:
         return margins.asNondeterministic()(valid_text())
 
 
+def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
+    """Save a model, superseding an earlier save at `path`."""
+    row = spark.createDataFrame(pa.table(model.to_batch()), _MODEL_COLUMNS)
+    with new_version(spark, path) as version:
+        row.write.parquet(version)
+
+
+def load_model(spark: SparkSession, path: str) -> LinearModel:
+    """Load the latest save at `path`."""
+    return LinearModel.from_row(spark.read.parquet(latest_version(spark, path) or path).first())
+
+
 def fit_sample(
     sample: DataFrame, featurise: Featuriser, fit: Callable[[SparseRows, np.ndarray], LinearModel]
 ) -> LinearModel:

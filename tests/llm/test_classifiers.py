@@ -51,8 +51,8 @@ def test_expected_grades_of_held_out_texts(spark, graded, grader):
 
 
 def test_a_saved_grader_grades_as_before(spark, graded, grader, tmp_path):
-    grader.linear.save(spark, str(tmp_path))
-    loaded = QualityModel(linear.LinearModel.load(spark, str(tmp_path)))
+    linear.save_model(spark, grader.linear, str(tmp_path))
+    loaded = QualityModel(linear.load_model(spark, str(tmp_path)))
     docs = documents(spark, [row[:2] for row in graded[:20]])
     assert loaded.grade(docs).collect() == grader.grade(docs).collect()
 
