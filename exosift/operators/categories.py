@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exosift.functions.sql import constant, double, quote
+from exosift.functions.sql import array, constant, double, quote
 from exosift.operators.joins import BROADCAST_BYTES, salted_join
 from exosift.operators.ranking import number_within
 from exosift.operators.reshape import column_name_of, melt_texts
@@ -164,13 +164,17 @@ class Vocabulary:
 
     def _join_directly(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         lookup = F.broadcast(self._lookup(columns).drop("row_count"))
+        # Every join copies its rows, so they travel as one value in a list that stays opaque.
+        terms = [_term(str(column_no), quote(name)) for column_no, name in enumerate(columns)]
+        packed = frame.selectExpr(*self.by, "array(struct(*)) AS _row", f"{array(terms)} AS _terms")
         for column_no, name in enumerate(columns):
-            frame = (
-                frame.withColumn("_term", F.expr(_term(str(column_no), quote(name))))
+            packed = (
+                packed.withColumn("_term", F.col("_terms")[column_no])
                 .join(lookup, [*self.by, "_term"], "left")
                 .withColumnRenamed("_code", name + INDEXED_SUFFIX)
             )
-        return frame
+        codes = (quote(name + INDEXED_SUFFIX) for name in columns)
+        return packed.selectExpr("inline_outer(_row)", *codes)
 
     def _codes_by_row(self, frame: DataFrame, columns: list[str], row_key: str) -> DataFrame:
         cells = melt_texts(frame, columns, [row_key, *self.by])
