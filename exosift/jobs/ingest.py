@@ -110,10 +110,11 @@ def store_prepared(
     numbers = {name: CATALOG[name] for name in preparation.fills}
     stored = {name: numbers.get(name, "double") for name in preparation.features}
     table.ensure_for_appends({"message_id": "bigint", **stored})
+    vocabulary = preparation.vocabulary.for_batches()
 
     def store(batch: MicroBatch) -> None:
         with cached(batch.rows) as records:
-            trimmed = replace(preparation, vocabulary=preparation.vocabulary.trimmed_to(records))
+            trimmed = replace(preparation, vocabulary=vocabulary.trimmed_to(records))
             batch.append(trimmed.transform(records, "message_id"), table)
 
     return run.start(stream.select("message_id", *preparation.features), store)

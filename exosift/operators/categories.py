@@ -15,12 +15,15 @@ from exosift.functions.sql import array, constant, double, quote
 from exosift.operators.joins import BROADCAST_BYTES, salted_join
 from exosift.operators.ranking import number_within
 from exosift.operators.reshape import column_name_of, melt_texts
+from exosift.storage import materialize_bucketed
 
 INDEXED_SUFFIX = "_indexed"
 
 _ENTRY_COLUMNS = "column_name string, category string, row_count bigint, code bigint"
 _BYTES_PER_ENTRY = 64
 _BYTES_PER_HASH = 16
+_BYTES_PER_BUCKET = 128 * 1024 * 1024
+_MOST_BUCKETS = 100_000
 
 
 def count_categories(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -78,6 +81,7 @@ class Vocabulary:
     extents: Mapping[str, Extent]
     by: Sequence[str] = ()
     is_fresh: bool = False
+    buckets: int | None = None
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> "Vocabulary":
@@ -107,20 +111,41 @@ class Vocabulary:
         extents = {name: self.extents[name] for name in columns}
         return replace(self, entries=entries, extents=extents)
 
+    @property
+    def size_bytes(self) -> int:
+        """How much memory the texts of all columns take."""
+        return sum(extent.size_bytes for extent in self.extents.values())
+
+    def for_batches(self, broadcast_bytes: int = BROADCAST_BYTES) -> "Vocabulary":
+        """Lay out a vocabulary that is too large to broadcast in buckets of its texts.
+
+        This is its only shuffle, however many batches it is then `trimmed_to`.
+        """
+        if self.size_bytes <= broadcast_bytes:
+            return self
+        cores = self.entries.sparkSession.sparkContext.defaultParallelism
+        buckets = min(max(self.size_bytes // _BYTES_PER_BUCKET, cores), _MOST_BUCKETS)
+        entries = materialize_bucketed(self.entries, "vocabulary", "category", buckets)
+        return replace(self, entries=entries, buckets=buckets)
+
     def trimmed_to(self, batch: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Vocabulary":
         """Return a vocabulary that encodes `batch` as this one does, with less to shuffle.
 
         If the vocabulary is too large to broadcast but the batch's distinct texts, hashed, are not,
-        they filter it as it is read. A stream then does not shuffle all of it for every batch.
+        they filter it as it is read. More texts than that go to its buckets, if it has any.
         """
-        if sum(extent.size_bytes for extent in self.extents.values()) <= broadcast_bytes:
+        if self.size_bytes <= broadcast_bytes:
             return self
-        cells = melt_texts(batch, list(self.extents))
-        hashes = cells.select(F.xxhash64("value").alias("hash")).distinct()
-        if hashes.count() * _BYTES_PER_HASH > broadcast_bytes:
+        texts = melt_texts(batch, list(self.extents)).selectExpr("value AS category")
+        hashes = texts.select(F.xxhash64("category").alias("hash")).distinct()
+        if hashes.count() * _BYTES_PER_HASH <= broadcast_bytes:
+            is_used = F.xxhash64("category") == F.col("hash")
+            used = self.entries.join(F.broadcast(hashes), is_used, "left_semi")
+        elif self.buckets and not self.by:
+            wanted = texts.distinct().repartition(self.buckets, "category")
+            used = self.entries.join(wanted, "category", "left_semi")
+        else:
             return self
-        is_used = F.xxhash64("category") == F.col("hash")
-        used = self.entries.join(F.broadcast(hashes), is_used, "left_semi")
         return Vocabulary(used, self.extents, self.by)
 
     def save(self, path: str) -> None:

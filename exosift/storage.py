@@ -135,11 +135,32 @@ def materialize(frame: DataFrame, purpose: str, compression: str | None = None)
     The folder is removed when the application, or an enclosing `scratch_scope`, ends.
     """
     spark = frame.sparkSession
+    with _lasting_folder(spark, purpose) as folder:
+        frame.write.parquet(folder.path, compression=compression)
+    return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+def materialize_bucketed(frame: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, but in hash buckets of `key`, so that joins on it shuffle no stored row.
+
+    Spark buckets only catalog tables. The entry is dropped at once: the frame keeps the layout.
+    """
+    spark, name = frame.sparkSession, unique_name(purpose)
+    with _lasting_folder(spark, purpose) as folder:
+        writer = frame.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, format="parquet", path=folder.url)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def _lasting_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     folder = Location(spark, scratch_path(spark, purpose))
-    frame.write.parquet(folder.path, compression=compression)
+    yield folder
     if _SCOPE.get() is None:
         folder._system.deleteOnExit(folder._handle)
-    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from exosift.operators.categories import Vocabulary, leading_categories
 from exosift.operators.joins import salted_join
 from exosift.operators.ranking import number_copies, number_within
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, frame_of, temporary_settings
+from tests.support import assert_same_rows, frame_of, physical_plan, temporary_settings
 
 COLUMNS = list("abcdef")
 
@@ -76,6 +76,17 @@ def test_a_large_vocabulary_is_trimmed_to_a_small_batch_only(frame, rows):
     assert vocabulary.trimmed_to(frame, broadcast_bytes=1_000) is vocabulary
 
 
+def test_a_large_batch_goes_to_the_buckets_of_a_large_vocabulary(spark, frame, rows):
+    tables = spark.catalog.listTables()
+    vocabulary = Vocabulary.fit(frame.where("id < 300"), COLUMNS).for_batches(broadcast_bytes=0)
+    batch = frame.where("id >= 200")
+    trimmed = vocabulary.trimmed_to(batch, broadcast_bytes=0)
+    above_the_scan, _, scan = physical_plan(trimmed.entries).partition("FileScan")
+    assert "Bucketed: true" in scan and "Exchange" not in above_the_scan
+    assert_same_rows(trimmed.encode(batch, "id", 0).collect(), coded(rows[200:], rows[:300]))
+    assert spark.catalog.listTables() == tables
+
+
 def test_codes_agree_with_mllib(frame):
     indexer = StringIndexer(inputCol="a", outputCol="a_indexed", handleInvalid="keep").fit(frame)
     encoded = Vocabulary.fit(frame, ["a"]).encode(frame, "id")
