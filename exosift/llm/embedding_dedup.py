@@ -2,25 +2,31 @@
 
 Each node of a tree splits its vectors by a random hyperplane, and those close to the plane
 *spill* into both children. Vectors that share a leaf in any tree are compared exactly.
+
+The upper levels, the *trunks*, are grown across the cluster and end in *branches* that fit into a
+task. That task grows many subtrees from its branch, so a vector is shuffled once per branch that
+holds it, and not once per leaf.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exosift.llm.arrays import combine, intersection_sizes, owners_of, union_find
+from exosift.llm.arrays import combine, owners_of, run_offsets, union_find
 from exosift.llm.batches import Batches, each_group, numbers, ragged, row_blocks
 from exosift.llm.components import connected_components
 from exosift.llm.frames import grouped, is_finite_vector, stage
 
 _DIRECTIONS = 2048
 _ROUTED_AT_ONCE = 1024
+_COMPARED_AT_ONCE = 256
 
 # A node that is still too large after the first descent is split by at most this many more levels.
 _EXTRA_LEVELS = 5
@@ -32,15 +38,16 @@ class SpillForest:
 
     `spill` is the half-width of the overlap, as a share of the distance of such a pair. Planes
     pass through the origin, so a pair's chance depends on its angle alone, and the number of
-    trees follows from their depth. A leaf that no plane thins out, such as a crowd of near
-    copies, is compared in tiles of two blocks of `block_size`.
+    trees follows from their depth. A branch that no plane thins out, such as a crowd of near
+    copies, is cut into blocks, of which every two make a tile. A task thus holds about
+    `branch_size` vectors, and a byte for each pair of them.
     """
 
     threshold: float = 0.93
     recall: float = 0.999
     spill: float = 0.25
     leaf_size: int = 256
-    block_size: int = 512
+    branch_size: int = 8192
     seed: int = 0
 
     def __post_init__(self):
@@ -52,19 +59,17 @@ class SpillForest:
         """The projection below which a unit vector spills, for directions of normal components."""
         return self.spill * math.sqrt(2 - 2 * self.threshold)
 
-    def levels(self, count: Column) -> Column:
-        """Return how many splits bring `count` vectors down to half-full leaves."""
-        shrinkage = 1 / NormalDist().cdf(self.margin)
-        return F.ceil(F.log(shrinkage, 2 * count / self.leaf_size))
+    @property
+    def shrinkage(self) -> float:
+        """How many times larger a node is than each of its children, on average."""
+        return 1 / NormalDist().cdf(self.margin)
 
-    def trees(self, count: Column) -> Column:
-        """Return how many trees over `count` vectors reach the recall, even at their deepest."""
+    def trees(self, depth: int) -> int:
+        """Return how many trunks, or subtrees, of a depth miss half of what the recall allows."""
         normal, gap = NormalDist(), 2 * self.spill
         overshoot = 2 * (normal.pdf(gap) - gap * normal.cdf(-gap))
         parted = 2 * math.tan(math.acos(self.threshold) / 2) * normal.pdf(0) * overshoot
-        together = F.pow(F.lit(1 - parted), self.levels(count) + _EXTRA_LEVELS)
-        trees = F.ceil(math.log1p(-self.recall) / F.log1p(-together))
-        return F.when(count > self.leaf_size, trees).otherwise(1)
+        return math.ceil(math.log((1 - self.recall) / 2) / math.log1p(-((1 - parted) ** depth)))
 
     def descend(self, batches: Batches) -> Batches:
         """Send each ``point`` from its ``node`` down ``levels`` splits; yield where it lands."""
@@ -93,24 +98,52 @@ class SpillForest:
     def compare(self, batches: Batches) -> Batches:
         """Yield, for each linked point ``a`` of a tile, its root ``b`` there and its new ``links``.
 
-        A pair counts only in the lowest leaf that holds both, so no pair has to be listed.
+        A pair counts only in the lowest branch that holds both, so no pair has to be listed.
         """
         for tile in each_group(batches, ["family", "node", "low", "high"]):
-            vectors, blocks = _unit_rows(tile), numbers(tile, "block")
-            linked = np.triu(vectors @ vectors.T >= self.threshold, 1)
-            if tile["low"][0] != tile["high"][0]:
-                linked &= blocks[:, None] != blocks
-            linked |= linked.T
-            involved = linked.any(axis=1)
+            linked = self._link_within_leaves(tile)
+            involved = linked.any(axis=0) | linked.any(axis=1)
             if not involved.any():
                 continue
             tile, linked = tile.filter(involved), linked[np.ix_(involved, involved)]
-            leaves, offsets = ragged(tile, "leaves")
-            lower = leaves < tile["node"][0].as_py()
-            linked &= intersection_sizes(leaves[lower], owners_of(offsets)[lower], len(tile)) == 0
-            points, links = numbers(tile, "point"), linked @ numbers(tile, "copies")
-            roots = points[union_find(len(points), *np.nonzero(np.triu(linked)))]
-            yield pa.record_batch({"a": points, "b": roots, "links": links}).filter(links > 0)
+            linked |= linked.T
+            for rows in _met_elsewhere(tile):
+                linked[np.ix_(rows, rows)] = False
+            yield _roots_and_degrees(tile, linked)
+
+    def _link_within_leaves(self, tile: pa.RecordBatch) -> np.ndarray:
+        """Mark, in at least one direction, the rows that share a leaf and reach the threshold.
+
+        The largest set of rows that meet elsewhere is compared only with the other rows, so a
+        crowd is not compared again under every trunk.
+        """
+        vectors, linked = _unit_rows(tile), np.zeros((len(tile), len(tile)), bool)
+        is_open = np.ones(len(tile), bool)
+        is_open[max(_met_elsewhere(tile), key=len, default=[])] = False
+        for leaf in self._leaves(vectors, tile["node"][0].as_py()):
+            mates = vectors[leaf].T
+            for rows in _strips(leaf[is_open[leaf]]):
+                close = (vectors[rows] @ mates >= self.threshold) & (rows[:, None] != leaf)
+                some = close.any(axis=1)
+                linked[np.ix_(rows[some], leaf)] = close[some]
+        return linked
+
+    def _leaves(self, vectors: np.ndarray, branch: int) -> Iterator[np.ndarray]:
+        """Grow a branch's subtrees, and yield the rows of each of their leaves."""
+        if len(vectors) <= self.leaf_size:
+            yield np.arange(len(vectors))
+            return
+        rng = np.random.default_rng([self.seed, abs(branch)])
+        depth = math.ceil(math.log(len(vectors) / self.leaf_size, self.shrinkage)) + _EXTRA_LEVELS
+        nodes = [(np.arange(len(vectors)), depth)] * self.trees(depth)
+        while nodes:
+            rows, levels = nodes.pop()
+            if len(rows) <= self.leaf_size or not levels:
+                yield rows
+                continue
+            sides = vectors[rows] @ rng.standard_normal(vectors.shape[1])
+            left, right = rows[sides <= self.margin], rows[sides > -self.margin]
+            nodes += [(left, levels - 1), (right, levels - 1)]
 
 
 def embedding_classes(vectors: DataFrame, forest: SpillForest = SpillForest()) -> DataFrame:
@@ -122,15 +155,17 @@ def embedding_classes(vectors: DataFrame, forest: SpillForest = SpillForest()) -
 
     A row links with nothing if its label is null, or its ``embedding`` is null, zero, or holds a
     null or non-finite number. Vectors of different lengths are not compared. Equal vectors,
-    repeated rows included, link with each other and are searched once. A null id is never kept.
-    Other columns are ignored.
+    repeated rows included, link with each other and are searched once; they find their answer by
+    a 128-bit digest. A null id is never kept. Other columns are ignored.
     """
     usable = is_finite_vector() & F.exists("embedding", lambda x: x != 0) & F.isnotnull("label")
+    digest = [F.xxhash64(F.lit(n), "label", "embedding").alias(f"digest_{n}") for n in range(2)]
+    keys = ["digest_0", "digest_1"]
     rows = vectors.select("vec_id", "label", "embedding")
     points = stage(
         rows.where(usable)
         .groupBy("label", "embedding")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), *digest)
         .withColumn("family", F.xxhash64("label", F.size("embedding")))
         .withColumn("point", F.monotonically_increasing_id()),
         "points",
@@ -142,14 +177,18 @@ def embedding_classes(vectors: DataFrame, forest: SpillForest = SpillForest()) -
     linked = connected_components(found.select("a", "b")).join(degrees, "node")
     classed = stage(
         points.join(linked, F.col("point") == F.col("node"), "left").selectExpr(
-            *("label", "embedding", "first_id"),
+            *keys,
+            "first_id",
             "coalesce(links, 0) + copies - 1 AS n_links",
             "coalesce(component, point) AS component",
         ),
         "classed",
     )
     lowest = stage(classed.groupBy("component").agg(F.min("first_id").alias("lowest")), "lowest")
-    return rows.join(classed.join(lowest, "component"), ["label", "embedding"], "left").selectExpr(
+    answered = rows.where(usable).select("vec_id", *digest).join(classed, keys)
+    answered = answered.join(lowest, "component")
+    left_out = rows.where(~usable).select("vec_id")
+    return answered.unionByName(left_out, allowMissingColumns=True).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "bigint(coalesce(lowest, vec_id)) AS component_id",
@@ -158,41 +197,77 @@ def embedding_classes(vectors: DataFrame, forest: SpillForest = SpillForest()) -
 
 
 def _tiles(points: DataFrame, forest: SpillForest) -> DataFrame:
-    """Grow the trees, and return each point once for every tile of every leaf that holds it."""
+    """Grow the trunks, and return each point once for every tile of every branch that holds it."""
+    is_large = F.col("count") > forest.branch_size
+    levels = F.ceil(F.log(forest.shrinkage, 2 * F.col("count") / forest.branch_size))
+    deepest = math.ceil(math.log(2**64, forest.shrinkage))
+    by_levels = F.lit([forest.trees(depth + _EXTRA_LEVELS) for depth in range(deepest)])
+    trunks = F.when(is_large, by_levels[levels.cast("int")]).otherwise(1)
 
-    def with_sizes(members: DataFrame, limit: int) -> DataFrame:
-        large = members.groupBy("node").count().where(F.col("count") > limit)
-        return members.join(stage(large, "large_nodes"), "node", "left")
+    def large_nodes(members: DataFrame) -> DataFrame:
+        return stage(members.groupBy("node").count().where(is_large), "large_nodes")
 
     families = stage(points.groupBy("family").count(), "families")
-    tree = F.explode(F.sequence(F.lit(1), forest.trees(F.col("count")))).alias("tree")
-    members = points.join(families, "family").select("point", "family", tree)
-    members = members.select("point", F.xxhash64("family", "tree").alias("node"))
-    levels = forest.levels(F.col("count"))
+    trunk = F.explode(F.sequence(F.lit(1), trunks)).alias("trunk")
+    members = points.join(families, "family").select("point", "family", trunk)
+    members = members.select("point", F.xxhash64("family", "trunk").alias("node"))
+    large = large_nodes(members)
     for descent in (levels, F.least(levels, F.lit(_EXTRA_LEVELS))):
-        sized = with_sizes(members, forest.leaf_size)
+        if large.isEmpty():
+            break
+        sized = members.join(large, "node", "left")
         moving = sized.where("count IS NOT NULL").join(points, "point")
         moving = moving.select("point", "node", "embedding", descent.alias("levels"))
         settled = sized.where("count IS NULL").select("point", "node")
         moved = moving.mapInArrow(forest.descend, "point long, node long")
         members = stage(settled.union(moved), "members")
+        large = large_nodes(members)
 
+    blocks = f"coalesce(ceil(2 * count / {forest.branch_size}), 1) AS blocks"
     homes = (
-        with_sizes(members, forest.block_size)
-        .selectExpr("point", "node", f"coalesce(ceil(count / {forest.block_size}), 1) AS blocks")
+        members.join(large, "node", "left")
+        .selectExpr("point", "node", blocks)
         .groupBy("point")
         .agg(F.collect_list(F.struct("node", "blocks")).alias("homes"))
     )
     return (
-        homes.join(points.select("point", "family", "embedding", "copies"), "point")
-        .selectExpr("*", "homes.node AS leaves", "inline(homes)")
-        .withColumn("block", F.expr("pmod(xxhash64(point), blocks)"))
+        homes.join(points.select("point", "family", "embedding", "copies", "digest_0"), "point")
+        .selectExpr("*", "homes.node AS branches", "inline(homes)")
+        .withColumn("block", F.expr("pmod(digest_0, blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .drop("homes", "blocks", "other")
+        .drop("homes", "blocks", "other", "digest_0")
     )
 
 
+def _met_elsewhere(tile: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Yield the sets of rows whose pairs count in another tile: of a block, or a lower branch."""
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    if low != high:
+        yield from (np.flatnonzero(numbers(tile, "block") == block) for block in (low, high))
+    branches, offsets = ragged(tile, "branches")
+    lower = np.flatnonzero(branches < tile["node"][0].as_py())
+    lower = lower[np.argsort(branches[lower])]
+    rows, runs = owners_of(offsets)[lower], run_offsets(branches[lower])
+    for run in np.flatnonzero(np.diff(runs) > 1):
+        yield rows[runs[run] : runs[run + 1]]
+
+
+def _roots_and_degrees(tile: pa.RecordBatch, linked: np.ndarray) -> pa.RecordBatch:
+    """Reduce a symmetric matrix of links to one row for each point that has any."""
+    points, copies = numbers(tile, "point"), numbers(tile, "copies")
+    roots, links = np.arange(len(points)), np.zeros(len(points), np.int64)
+    for rows in _strips(np.arange(len(points))):
+        links[rows] = linked[rows] @ copies
+        places, others = np.nonzero(linked[rows] & (roots[rows, None] != roots))
+        roots = union_find(len(points), roots[rows[places]], roots[others])[roots]
+    return pa.record_batch({"a": points, "b": points[roots], "links": links}).filter(links > 0)
+
+
+def _strips(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_COMPARED_AT_ONCE, len(rows), _COMPARED_AT_ONCE))
+
+
 def _unit_rows(batch: pa.RecordBatch) -> np.ndarray:
     """Return embeddings of one length as unit rows, scaled first so that no square overflows."""
     vectors = ragged(batch, "embedding")[0].astype(float).reshape(len(batch), -1)

@@ -23,7 +23,8 @@ def embeddings(spark, rows):
     return with_clashing_columns(frame.coalesce(3)).selectExpr("*", "0 AS point", "0 AS vector")
 
 
-def test_forest_finds_the_links_of_all_pairs(spark):
+@pytest.mark.parametrize("branch_size", [200, 8192])
+def test_forest_finds_the_links_of_all_pairs(spark, branch_size):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((150, 32))
     # Loose clusters put many pairs right at the threshold; a third of the rows is one crowd.
@@ -36,7 +37,7 @@ def test_forest_finds_the_links_of_all_pairs(spark):
     lowest = lowest_connected(range(len(unit)), lambda a, b: linked[a, b])
 
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
-    forest = SpillForest(leaf_size=32, block_size=100)
+    forest = SpillForest(leaf_size=32, branch_size=branch_size)
     found = sorted(embedding_classes(embeddings(spark, rows), forest).collect())
     counts = np.array([row.n_links for row in found])
     assert (counts <= linked.sum(axis=1)).all()
@@ -47,6 +48,18 @@ def test_forest_finds_the_links_of_all_pairs(spark):
     assert all(lowest[row.component_id] == lowest[row.vec_id] for row in found)
 
 
+def test_pairs_just_above_the_threshold_survive_trunks_and_subtrees(spark):
+    planes = np.linalg.qr(np.random.default_rng(4).standard_normal((2000, 32, 2))).Q
+    angle = np.arccos(0.9301)
+    vectors = np.concatenate([planes @ [1, 0], planes @ [np.cos(angle), np.sin(angle)]])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    forest = SpillForest(leaf_size=16, branch_size=500)
+    found = embedding_classes(embeddings(spark, rows), forest).collect()
+    assert {row.n_links for row in found} <= {0, 1}
+    assert np.mean([row.n_links for row in found]) >= 0.998
+    assert all(row.component_id == row.vec_id % 2000 for row in found if row.n_links)
+
+
 def test_linking_odd_rows(spark):
     cases = [
         ((1, [1.0, 0.0], 7), (3, 1, True)),
