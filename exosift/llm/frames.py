@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from exosift.functions.sql import string
 from exosift.llm.text import WHITE_SPACE
+from exosift.operators.ranking import number_copies
 from exosift.storage import materialize
 
 _LARGEST_LONG = 2**63 - 1
 _USUAL_COMPRESSION = 2
 
+# More rows than this under one key are salted.
+_MOST_UNSALTED = 64
+
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate table to the shared folder, where it outlives any executor.
@@ -99,6 +103,23 @@ def unpack(frame: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return frame.select(*fields, *replacing.values())
 
 
+def with_salt(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``salt``, which tells apart the rows that crowd under one value of the fields `key`.
+
+    The fields are those of ``row``. The salt follows from a row's content and its number among
+    equal rows, so a retried task deals alike. It is null, which hashes skip, outside a crowd.
+    """
+    keyed = rows.withColumn("crowd", F.xxhash64(*(F.col("row")[name] for name in key)))
+    counts = keyed.groupBy("crowd").count()
+    crowds = stage(counts.where(F.col("count") > _MOST_UNSALTED), "crowds")
+    if crowds.isEmpty():
+        return rows.withColumn("salt", F.lit(None).cast("long"))
+    crowded = number_copies(keyed.join(crowds, "crowd", "left_semi"), "salt")
+    crowded = crowded.withColumn("salt", F.xxhash64(F.col("row").cast("string"), "salt"))
+    others = keyed.join(crowds, "crowd", "left_anti")
+    return others.unionByName(crowded, allowMissingColumns=True).drop("crowd")
+
+
 def is_finite_vector() -> Column:
     """Return whether ``embedding`` is there and holds only finite numbers."""
     return F.coalesce(F.forall("embedding", lambda x: F.abs(x) < float("inf")), F.lit(False))

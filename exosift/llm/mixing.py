@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exosift.llm.batches import Batches, each_group, numbers
-from exosift.llm.frames import grouped, stage, unpack, whole_row
+from exosift.llm.frames import grouped, stage, unpack, whole_row, with_salt
 from exosift.operators.ranking import number_within
 
 # Adds a non-negative ``weight`` to a frame of one row per ``source``, with its ``source_size``.
@@ -68,15 +68,15 @@ def cycling_weights(cycle: Sequence[float]) -> Weighing:
 def plan_mix(sized: DataFrame, mix: Mix) -> DataFrame:
     """Add ``source_size``, ``target``, ``rate`` and ``copies`` to every row.
 
-    The rows need ``doc_id``, ``source`` and ``size``, and the result depends on nothing else. The
-    copies of a source add up to its target as nearly as whole documents allow.
+    The rows need ``doc_id``, ``source`` and ``size``; their order and partitions do not matter.
+    The copies of a source add up to its target as nearly as whole documents allow.
 
     Null is a source like any other. A size of null or 0 gets no copy. Repeated rows each count
-    as a document. Other columns pass through, except that those named like a result are replaced.
+    as a document, and a crowd of rows under one id is spread over the tasks. Other columns pass
+    through, except that those named like a result are replaced.
     """
     max_copies = mix.max_copies
-    lot = F.xxhash64("doc_id", "size", F.lit(mix.seed)).alias("lot")
-    sized = sized.select(whole_row(), "source", F.expr("greatest(bigint(size), 0) AS size"), lot)
+    sized = sized.select(whole_row(), "source", F.expr("greatest(bigint(size), 0) AS size"))
     histogram = stage(sized.groupBy("source", "size").count(), "sizes")
     sources = histogram.groupBy("source").agg(
         F.expr("sum(size * count) AS source_size"),
@@ -88,7 +88,9 @@ def plan_mix(sized: DataFrame, mix: Mix) -> DataFrame:
     sources = _with_tilts(histogram, sources, max_copies)
 
     cells = F.expr(f"ceil(greatest(documents / {_CELL_DOCUMENTS}, source_size / {_CELL_WORDS}))")
-    rated = _by_source(sized, sources).select(
+    lot = F.xxhash64("row.doc_id", "size", F.lit(mix.seed), "salt")
+    drawn = with_salt(sized, ["doc_id"]).withColumn("lot", lot)
+    rated = _by_source(drawn, sources).select(
         *("row", "size", "lot", "source_size", "target"),
         _rate(max_copies).alias("rate"),
         F.xxhash64(F.isnull("source"), "source", F.pmod("lot", cells)).alias("cell"),

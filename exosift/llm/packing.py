@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from exosift.functions.sql import constant
 from exosift.llm.arrays import ranges
 from exosift.llm.batches import Batches, text_slices, to_binaries
-from exosift.llm.frames import stage, unpack, valid_text, whole_row
+from exosift.llm.frames import stage, unpack, valid_text, whole_row, with_salt
 from exosift.llm.tokens import Encoder
 from exosift.operators.reshape import small_frame
 
@@ -157,14 +157,17 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> D
     """Number the pieces of each length from 0.
 
     The n pieces of a length are hashed into the square root of n blocks, so neither the window
-    within a block nor that over the blocks is large, even if most pieces are of full length.
+    within a block nor that over the blocks is large, even if most pieces are of full length or
+    are copies of one piece.
     """
     blocks = [math.isqrt(histogram.get(length, 1)) for length in range(capacity + 1)]
-    block = f"pmod(xxhash64(doc_id, start), {constant(blocks, 'array<long>')}[int(length)])"
-    rows = pieces.select(whole_row(), "length", F.expr(block).alias("block"))
+    block_count = F.expr(f"{constant(blocks, 'array<long>')}[int(length)]")
+    identity = ["row.doc_id", "row.start", "salt"]
+    rows = with_salt(pieces.select(whole_row(), "length"), ["doc_id", "start"])
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(*identity), block_count))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("block")) - F.col("count")
     shifts = rows.groupBy("length", "block").count().withColumn("shift", earlier)
-    within = Window.partitionBy("length", "block").orderBy("row.doc_id", "row.start")
+    within = Window.partitionBy("length", "block").orderBy(*identity)
     return (
         rows.withColumn("number", F.row_number().over(within))
         .join(shifts, ["length", "block"])

@@ -5,8 +5,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from exosift.llm.batches import each_group
 from exosift.llm.mixing import mix_documents, plan_mix, round_rates
 from exosift.llm.queries import TRAINING_MIX
 from tests.llm.support import carries_clashing_columns, with_clashing_columns
@@ -65,5 +67,19 @@ def test_odd_rows(spark):
     assert carries_clashing_columns(mixed)
 
 
+def test_a_crowd_of_equal_rows_is_rounded_in_small_cells(spark, monkeypatch):
+    def count_cells(batches):
+        for cell in each_group(batches, ["cell"]):
+            yield cell.append_column("copies", pa.array([len(cell)] * len(cell)))
+
+    columns = ["IF(id < 6000, 0, id) AS doc_id", "'a' AS source", "7L AS size", "map(1, 2) AS tags"]
+    sized = spark.range(9000).selectExpr(*columns)
+    plan = plan_mix(sized, TRAINING_MIX).collect()
+    assert Counter(row.doc_id for row in plan) == {0: 6000, **dict.fromkeys(range(6000, 9000), 1)}
+    assert sum(row.copies for row in plan) == pytest.approx(1.5 * 9000, rel=1e-3)
+    monkeypatch.setattr("exosift.llm.mixing._round_cells", count_cells)
+    assert max(row.copies for row in plan_mix(sized, TRAINING_MIX).collect()) < 700
+
+
 def test_empty_table(spark):
     assert plan_mix(spark.createDataFrame([], SIZED), TRAINING_MIX).collect() == []

@@ -92,3 +92,11 @@ def test_the_sample_needs_little_padding(spark, sample_dir):
 
 def test_empty_table(spark):
     assert place_pieces(cut_pieces(documents(spark, []), queries.tokenizer_file())).collect() == []
+
+
+def test_a_crowd_of_equal_pieces_fills_sequences_without_overlap(spark):
+    columns = ["IF(id < 2000, NULL, id) AS doc_id", "0L AS start", "256L AS length", "X'FF' AS ids"]
+    placed = place_pieces(spark.range(3000).selectExpr(*columns)).collect()
+    places = sorted((row.sequence_id, row.offset) for row in placed)
+    assert places == [(n // 4, n % 4 * 256) for n in range(3000)]
+    assert sum(row.doc_id is None for row in placed) == 2000
