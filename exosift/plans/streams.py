@@ -4,7 +4,6 @@ Each query reads the log where it lies, and returns what its job stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from exosift.functions.sql import column_list
 from exosift.jobs import deploy, ingest, monitor, score
@@ -18,12 +17,8 @@ from exosift.schema import LABEL, RECORD, numeric_candidates, text_candidates
 from exosift.sources.topics import open_topic
 from exosift.sources.warehouse import Table
 from exosift.storage import scratch_path
-from exosift.streaming.replay import replay
 from exosift.streaming.state import REVISION
 
-# The last batch that arrives before the scorer is stopped for the first time.
-LAST_EARLY_BATCH = 4
-
 # The prefix of the session settings that `score_live_topic` reads.
 LIVE_SETTINGS = "spark.exosift.live"
 
@@ -115,22 +110,6 @@ def score_with_imported_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def resume_scoring_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the feed in three runs on one checkpoint; ``run_no`` tells which stored each row.
-
-    Run 1 sees the early batches, run 2 those that came while the job was down, run 3 nothing.
-    """
-    table, run = scratch_table(spark, "predictions"), scratch_run(spark)
-    instalment = F.when(F.col("batch_no") <= LAST_EARLY_BATCH, 1).otherwise(2)
-    with replay(feed(spark, data_dir)) as log:
-        for run_no in (1, 2, 3):
-            log.deliver(instalment == run_no)
-            score.score_topic(
-                log.topic, data_dir, table, run, fields=["p_name"], tags={"run_no": run_no}
-            ).awaitTermination()
-    return table.read().select("message_id", "run_no", "p_name", "prediction")
-
-
 def score_stream_refit_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each logged batch with fills and codes that are learned from its own rows."""
     table, run = scratch_table(spark, "predictions"), scratch_run(spark)

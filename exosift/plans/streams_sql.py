@@ -96,10 +96,6 @@ IMPORTED_TREE_PREDICTIONS = f"""
     FROM walk JOIN imported_nodes USING (node_id) JOIN records USING (message_id)
     WHERE left_child < 0"""
 
-PREDICTIONS_BY_RUN = f"""
-    WITH RECURSIVE {SCORED_FEED}
-    SELECT message_id, IF(batch_no <= 4, 1, 2) AS run_no, p_name, prediction FROM scored"""
-
 REFITTED_PREDICTIONS = f"""
     WITH RECURSIVE {RECORDS}, {REFITTED_FEED}
     SELECT message_id, batch_no, p_name, leaf_no, prediction

@@ -1 +1 @@
-"""Structured Streaming building blocks: restartable sinks, running state and log replay."""
+"""Structured Streaming building blocks: restartable sinks and running state."""

@@ -78,7 +78,6 @@ STATED_IN_SQL = {
     streams.score_stream_to_table: streams_sql.SCORED_RECORDS,
     streams.score_live_topic: streams_sql.SCORED_RECORDS,
     streams.score_with_imported_tree: streams_sql.IMPORTED_TREE_PREDICTIONS,
-    streams.resume_scoring_after_stop: streams_sql.PREDICTIONS_BY_RUN,
     streams.score_stream_refit_per_batch: streams_sql.REFITTED_PREDICTIONS,
     streams.score_stream_without_replays: streams_sql.FIRST_COPIES,
     streams.upsert_latest_predictions: streams_sql.LATEST_PREDICTIONS,
