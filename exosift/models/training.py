@@ -27,6 +27,7 @@ from exosift.models.classifier import (
     RANDOM_FOREST,
 )
 from exosift.models.features import FeatureSpec
+from exosift.operators.reshape import with_struct_fields
 from exosift.operators.splits import SEED
 from exosift.schema import CLASSES, KEY, LABEL
 from exosift.session import map_concurrently
@@ -38,11 +39,13 @@ MAX_BINS = 300
 UsedCodes = Mapping[int, Sequence[float]]
 
 # The least gain keeps out splits whose gain is only rounding noise.
+LEAST_GAIN = 1e-12
+
 _TREE_SETTINGS = {
     "impurity": "gini",
     "maxDepth": 5,
     "maxBins": MAX_BINS,
-    "minInfoGain": 1e-12,
+    "minInfoGain": LEAST_GAIN,
     "seed": SEED,
 }
 
@@ -111,6 +114,15 @@ class TrainingSet:
         with cached(dealt.sortWithinPartitions(*self.examples.columns)) as examples:
             yield replace(self, examples=examples)
 
+    def check_categories(self, bins: int) -> None:
+        """Fail if a text has more categories than a tree has bins."""
+        for no, codes in self.used_codes.items():
+            if len(codes) > bins:
+                raise ValueError(
+                    f"{self.spec.columns[no]} has {len(codes)} categories in the training rows,"
+                    f" but a tree has only {bins} bins"
+                )
+
     def fit(self, name: str = DECISION_TREE, **settings: int) -> Fitted:
         """Fit one classifier. `settings` are MLlib parameters that override the defaults.
 
@@ -120,12 +132,7 @@ class TrainingSet:
         used_codes = {}
         if "maxBins" in defaults:
             used_codes, settings = self.used_codes, {"maxBins": self.max_bins, **settings}
-        for no, codes in used_codes.items():
-            if len(codes) > settings["maxBins"]:
-                raise ValueError(
-                    f"{self.spec.columns[no]} has {len(codes)} categories in the training rows,"
-                    f" but a tree has only {settings['maxBins']} bins"
-                )
+            self.check_categories(settings["maxBins"])
         nominal = [{"idx": no, "num_vals": len(codes)} for no, codes in used_codes.items()]
         attributes = {"nominal": nominal} if nominal else {}
         features = {"ml_attr": {"num_attrs": len(self.spec.features), "attrs": attributes}}
@@ -158,9 +165,9 @@ def training_set(
 def predict(model: Fitted, rows: DataFrame) -> DataFrame:
     """Add a fitted model's probabilities and ``prediction`` to unprepared rows."""
     scored = model.transform(rows.select("*", _feature_array(rows, model.spec)))
-    shares = scored.withColumn("shares", vector_to_array("probability")).selectExpr(
-        *rows.columns, *(f"shares[{each}] AS {name}" for each, name in zip(CLASSES, PROBABILITIES))
-    )
+    listed = scored.select(*rows.columns, vector_to_array("probability").alias("shares"))
+    fields = ", ".join(f"shares[{each}] AS {name}" for each, name in zip(CLASSES, PROBABILITIES))
+    shares = with_struct_fields(listed, f"struct({fields})").drop("shares")
     return shares.selectExpr("*", f"{position_of_largest(PROBABILITIES)} AS prediction")
 
 

@@ -1,8 +1,8 @@
 """Choosing a tree's depth and least leaf size by cross-validation.
 
 A tree is grown greedily, level by level, so a shallow tree is the top of a deep one. Only the
-deepest tree is fitted for each fold and leaf size, and the shallower ones are read off it. For
-the default grid that is 9 fits instead of 27, with the same scores.
+deepest tree is grown for each fold and leaf size, and the shallower ones are read off it. All
+these trees share one scan per level, and score the same as a separate fit per setting and fold.
 """
 
 import itertools
@@ -11,11 +11,13 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from exosift.models.export import export_model
+from exosift.models.fold_trees import bin_in_blocks, count_correct, find_bins, grow
+from exosift.models.histograms import GrowingTree
 from exosift.models.training import Fitted, TrainingSet
 from exosift.operators.splits import FOLDS
-from exosift.schema import LABEL
+from exosift.schema import CLASSES
 from exosift.session import map_concurrently
+from exosift.storage import cached
 
 DEPTHS = (5, 10, 15)
 LEAF_SIZES = (1, 2, 4)
@@ -41,32 +43,24 @@ def cross_validate(
     folds: int = FOLDS,
 ) -> list[SettingScore]:
     """Score every setting on a training set that has kept its ``fold_no`` column."""
+    if min(depths) < 0 or min(leaf_sizes) < 1:
+        raise ValueError("a depth must be at least 0, and a leaf size at least 1")
     spark = training.examples.sparkSession
     fold_sizes = dict(training.examples.groupBy("fold_no").count().collect())
     if set(fold_sizes) != set(range(folds)):
         raise ValueError(f"each of the {folds} folds needs rows, but they have {fold_sizes}")
     trials = list(itertools.product(leaf_sizes, range(folds)))
-
-    def validate(trial: tuple[int, int]) -> dict[int, float]:
-        min_rows, fold = trial
-        model = others[fold].fit(maxDepth=max(depths), minInstancesPerNode=min_rows)
-        reached = model.transform(shared.examples.where(F.col("fold_no") == fold), leafCol="leaf")
-        arrivals = reached.groupBy(F.col("leaf").cast("int"), LABEL).count().collect()
-        paths = list(export_model(spark, model).paths())
-
-        def correct(depth: int) -> int:
-            predictions = [path[: depth + 1][-1].prediction for path in paths]
-            return sum(rows for leaf, label, rows in arrivals if predictions[leaf] == label)
-
-        return {depth: correct(depth) / fold_sizes[fold] for depth in depths}
-
     with training.laid_out(fits=len(trials)) as shared:
         outside = [F.col("fold_no") != fold for fold in range(folds)]
-        others = map_concurrently(spark, shared.where, outside, folds)
-        results = dict(zip(trials, map_concurrently(spark, validate, trials, len(trials))))
+        bins = find_bins(map_concurrently(spark, shared.where, outside, folds))
+
+    trees = {(min_rows, fold): GrowingTree(bins[fold], len(CLASSES)) for min_rows, fold in trials}
+    with cached(bin_in_blocks(training.examples, bins)) as blocks:
+        grow(trees, blocks, max(depths))
+        correct = count_correct(trees, blocks, depths)
     return [
-        SettingScore(depth, min_rows, [results[min_rows, fold][depth] for fold in range(folds)])
-        for depth, min_rows in itertools.product(depths, leaf_sizes)
+        SettingScore(*setting, [correct[*setting, no] / fold_sizes[no] for no in range(folds)])
+        for setting in itertools.product(depths, leaf_sizes)
     ]
 
 
