@@ -31,7 +31,7 @@ from exosift.operators.splits import (
 from exosift.schema import CLASSES, KEY, LABEL, RECORD, candidates
 from exosift.session import run_side_by_side
 from exosift.sources.csv_export import Export, store_inferred
-from exosift.storage import materialize
+from exosift.storage import materialize, temporary_folder
 
 TUNED_TREE = "tuned_tree"
 
@@ -198,7 +198,12 @@ def import_tree(
 
 
 def _store_with_key(rows: DataFrame) -> DataFrame:
-    return materialize(with_content_key(drop_unused(rows), KEY), "export")
+    # Numbering copies scans its input twice, so the parsed rows are written down first.
+    spark, used = rows.sparkSession, drop_unused(rows)
+    with temporary_folder(spark, "parsed") as scratch:
+        used.write.parquet(f"{scratch}/rows")
+        parsed = spark.read.schema(used.schema).parquet(f"{scratch}/rows")
+        return materialize(with_content_key(parsed, KEY), "export")
 
 
 def _describe_input(export: Export, table: DataFrame, columns: Sequence[str]) -> dict[str, Any]:

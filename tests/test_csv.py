@@ -4,14 +4,16 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from exosift.jobs.ingest import load_export
 from exosift.jobs.publish import publish_export
+from exosift.jobs.train import _store_with_key
 from exosift.plans import exports
 from exosift.plans.common_sql import CSV_ROWS
 from exosift.schema import CATALOG, RECORD
 from exosift.sources.csv_archive import restore_files
-from exosift.sources.csv_export import read_inferred
+from exosift.sources.csv_export import read_inferred, store_inferred
 from tests import awkward
 from tests.support import assert_same_rows, frame_of, is_missing, run_sql, temporary_settings
 
@@ -135,3 +137,21 @@ def test_published_messages_decode_to_the_csv_rows(spark, request, folder):
     published = exports.publish_csv_as_messages(spark, data_dir).collect()
     assert all(list(json.loads(row.payload)) == HEADER.split(",") for row in published)
     assert_same_rows([row[1:] for row in published], expected)
+
+
+def test_training_parses_each_line_once_and_keeps_its_copies(spark, tmp_path):
+    lines = [line(p_name=f"planet {no % 4}", p_habitable="1") for no in range(10)]
+    path = write_export(tmp_path / "export", {"a.csv": [HEADER, *lines]})
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(name):
+        parsed.add(1)
+        return True
+
+    def store(rows):
+        return _store_with_key(rows.where(counted("p_name")))
+
+    export = store_inferred(spark, path, store)
+    assert export.fields.select("row_id").distinct().count() == len(lines)
+    assert parsed.value == len(lines)
