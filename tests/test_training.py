@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from exosift.jobs.train import train_from_export
+from exosift.models.classifier import DECISION_TREE, MODEL_NAMES
 from exosift.models.store import SavedModels
-from exosift.models.training import training_set
+from exosift.models.training import TrainingSet, training_set
 from exosift.models.tuning import SettingScore, best_setting, cross_validate
 from exosift.operators.columns import labelled
 from exosift.operators.splits import with_folds, with_split
@@ -210,3 +211,17 @@ def test_the_tree_tuned_on_the_export_beats_guessing_on_the_feed(spark, sample_d
     assert len(set(names)) == 15 and not set(names) <= set(RECORD)
     assert all(len(row.features) == 15 and not any(map(is_missing, row.features)) for row in rows)
     assert errors_against_guessing([row for row in rows if row.p_habitable in (0, 1, 2)]) <= 0.6
+
+
+def test_the_chain_fits_only_the_compared_models_and_the_winner(spark, awkward_dir, monkeypatch):
+    fitted, fit = [], TrainingSet.fit
+
+    def recorded(data, name=DECISION_TREE, **settings):
+        fitted.append(name)
+        return fit(data, name, **settings)
+
+    monkeypatch.setattr(TrainingSet, "fit", recorded)
+    rows = exports.train_from_csv_and_score_stream(spark, awkward_dir).collect()
+    log = read_rows(awkward_dir, "planet_messages")
+    assert len(rows) == sum(message["topic"] == "topic2" for message in log)
+    assert sorted(fitted) == sorted([*MODEL_NAMES, DECISION_TREE])
