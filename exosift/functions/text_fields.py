@@ -4,7 +4,7 @@ Spark's casts forgive too much to validate an export: they take ' 5', '1d', 'inf
 '2020-1-1'. A field *fits* a type here only if it is spelled in that type's plain form.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 # The plain spelling of each type.
 _SPELLINGS = {
@@ -14,11 +14,19 @@ _SPELLINGS = {
     "date": r"(?!0000)\d{4}-\d\d-\d\d",
 }
 
+# A whole number with so many digits that it may be beyond an int.
+_LONG_WHOLE_NUMBER = r"[+-]?\d{10,}+(?![.eE])"
+
 
 def _spelled_as(field: str, data_type: str) -> str:
     return rf"{field} RLIKE r'\A(?:{_SPELLINGS[data_type]})\z'"
 
 
+def _all_match(fields: Iterable[str], pattern: str) -> str:
+    joined = ", ".join([r"'\n'", "''", *fields])
+    return rf"concat_ws({joined}) RLIKE r'\A(?:\n(?:{pattern}))*+\z'"
+
+
 def _fits(field: str, data_type: str) -> str:
     if data_type == "double":
         return f"({_spelled_as(field, data_type)})"
@@ -31,8 +39,7 @@ def all_fit(types: Mapping[str, str]) -> str:
     The doubles are joined and matched at once, which costs far less than a match for each.
     """
     doubles = [field for field, data_type in types.items() if data_type == "double"]
-    joined = ", ".join([r"'\n'", "''", *doubles])
-    checks = [rf"concat_ws({joined}) RLIKE r'\A(?:\n(?:{_SPELLINGS['double']}))*+\z'"]
+    checks = [_all_match(doubles, _SPELLINGS["double"])]
     checks += [
         f"({field} IS NULL OR {_fits(field, data_type)})"
         for field, data_type in types.items()
@@ -49,12 +56,31 @@ def converted(field: str, data_type: str) -> str:
 
 
 def narrowest_type(field: str) -> str:
-    """Return the name of the first of int, bigint, double, date and string that `field` fits."""
+    """Return the name of the first of int, bigint, double, date and string that `field` fits.
+
+    Apart from NaN, no number or date sorts after the digits, so most words need no match.
+    """
     return f"""
         CASE
+            WHEN {field} >= ':' THEN IF({field} = 'NaN', 'double', 'string')
             WHEN NOT {_fits(field, "double")} THEN IF({_fits(field, "date")}, 'date', 'string')
             WHEN contains({field}, '.') THEN 'double'
             WHEN {_fits(field, "int")} THEN 'int'
             WHEN {_fits(field, "bigint")} THEN 'bigint'
             ELSE 'double'
         END"""
+
+
+def all_plain_numbers(fields: Iterable[str]) -> str:
+    """Return, by one match, whether each one-line text expression is null or a plain number.
+
+    A plain number fits double and, if it is whole, has at most nine digits. So its narrowest
+    type is int if it `is_whole`, and otherwise double.
+    """
+    return _all_match(fields, f"(?!{_LONG_WHOLE_NUMBER})(?:{_SPELLINGS['double']})")
+
+
+def is_whole(number: str) -> str:
+    """Return whether a text expression that fits double has only a sign and digits."""
+    marks = " OR ".join(f"contains({number}, '{mark}')" for mark in ".eEN")
+    return f"(NOT ({marks}))"

@@ -29,9 +29,9 @@ from exosift.operators.splits import (
     with_split,
 )
 from exosift.schema import CLASSES, KEY, LABEL, RECORD, candidates
-from exosift.session import run_side_by_side
+from exosift.session import for_wide_rows, in_session, run_side_by_side
 from exosift.sources.csv_export import Export, store_inferred
-from exosift.storage import materialize, temporary_folder
+from exosift.storage import materialize
 
 TUNED_TREE = "tuned_tree"
 
@@ -78,7 +78,7 @@ def train_from_export(
     `max_bins` bins per feature, so text columns with that many values or more are left out. The
     report lists them, and is logged and saved with the model.
     """
-    export = store_inferred(spark, csv_path, _store_with_key)
+    export = store_inferred(for_wide_rows(spark), csv_path, _store_with_key)
     usable = select_by_role(export.rows(), "key", "label", "numeric", "categorical")
     table = with_folds(with_split(usable, KEY), KEY)
     rows = labelled(table)
@@ -109,7 +109,7 @@ def train_from_export(
     }
     save_models(spark, model_path, spec, {DECISION_TREE: export_model(spark, tuned)}, report)
     _log.info("saved the tuned tree at %s: %s", model_path, json.dumps(report))
-    return TrainingRun(report, rows)
+    return TrainingRun(report, in_session(spark, rows))
 
 
 def retrain_for_messages(catalog: DataFrame, model_path: str, max_bins: int = MAX_BINS) -> None:
@@ -198,12 +198,7 @@ def import_tree(
 
 
 def _store_with_key(rows: DataFrame) -> DataFrame:
-    # Numbering copies scans its input twice, so the parsed rows are written down first.
-    spark, used = rows.sparkSession, drop_unused(rows)
-    with temporary_folder(spark, "parsed") as scratch:
-        used.write.parquet(f"{scratch}/rows")
-        parsed = spark.read.schema(used.schema).parquet(f"{scratch}/rows")
-        return materialize(with_content_key(parsed, KEY), "export")
+    return with_content_key(drop_unused(rows), KEY, lambda keyed: materialize(keyed, "export"))
 
 
 def _describe_input(export: Export, table: DataFrame, columns: Sequence[str]) -> dict[str, Any]:

@@ -1,6 +1,6 @@
 """Numbering the rows of groups that are too large to sort in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from exosift.functions.sql import quote
 from exosift.operators.reshape import small_frame
 from exosift.storage import materialize
 
+# Writes rows down, perhaps with more columns, and returns what it has stored.
+Store = Callable[[DataFrame], DataFrame]
+
 _COPIES_PER_TASK = 100_000
 
 
@@ -45,19 +48,34 @@ def number_within(
 
 
 def number_copies(
-    frame: DataFrame, name: str, copies_per_task: int = _COPIES_PER_TASK
+    frame: DataFrame, name: str, copies_per_task: int = _COPIES_PER_TASK, store: Store | None = None
 ) -> DataFrame:
     """Add column `name`, which counts from 0 through each set of equal rows.
 
     Equal rows are counted before the one shuffle and written out again after it. Only a row with
     more than `copies_per_task` copies is dealt out once more, in runs of that length.
+
+    Finding those rows may scan `frame` again. Given a `store`, each numbered row goes through it
+    once, and they are looked up among the stored rows instead.
     """
-    counted = frame.groupBy(*map(quote, frame.columns)).agg(F.count("*").alias("_copies"))
-    later_starts = f"explode(sequence({copies_per_task}, _copies - 1, {copies_per_task})) AS _first"
-    later_runs = counted.where(f"_copies > {copies_per_task}").selectExpr("*", later_starts)
-    runs = counted.selectExpr("*", "0L AS _first").union(
-        later_runs.repartition(*map(quote, later_runs.columns))
-    )
-    last = f"least(_first + {copies_per_task}, _copies) - 1"
-    numbered = runs.selectExpr("*", f"explode(sequence(_first, {last})) AS {name}")
-    return numbered.drop("_copies", "_first")
+    columns = [quote(column) for column in frame.columns]
+    is_crowd = f"_copies > {copies_per_task}"
+
+    def later_runs(crowds: DataFrame) -> DataFrame:
+        starts = f"explode(sequence({copies_per_task}, _copies - 1, {copies_per_task})) AS _first"
+        runs = crowds.selectExpr(*columns, "_copies", starts)
+        return runs.repartition(*columns, "_copies", "_first")
+
+    def numbered(runs: DataFrame) -> DataFrame:
+        last = f"least(_first + {copies_per_task}, _copies) - 1"
+        return runs.selectExpr("*", f"explode(sequence(_first, {last})) AS {name}").drop("_first")
+
+    counted = frame.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    first_runs = counted.selectExpr("*", "0L AS _first")
+    if store is None:
+        return numbered(first_runs.union(later_runs(counted.where(is_crowd)))).drop("_copies")
+    stored = store(numbered(first_runs))
+    crowds = stored.where(f"{is_crowd} AND {name} = 0")
+    if not crowds.isEmpty():
+        stored = stored.union(store(numbered(later_runs(crowds))))
+    return stored.drop("_copies")

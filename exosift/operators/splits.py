@@ -7,7 +7,8 @@ sort, and a task that is run again after a lost executor makes the same choices.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exosift.operators.ranking import number_copies
+from exosift.functions.sql import quote
+from exosift.operators.ranking import Store, number_copies
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -38,12 +39,19 @@ def with_folds(frame: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED)
     return frame.withColumn("fold_no", F.when(F.expr(IS_TRAINING), fold))
 
 
-def with_content_key(frame: DataFrame, key: str) -> DataFrame:
+def with_content_key(frame: DataFrame, key: str, store: Store | None = None) -> DataFrame:
     """Give rows that have no identifier a key to draw on, made from their values.
 
-    Equal rows get different keys, so that many copies of one row cannot tilt a split.
+    Equal rows get different keys, so that many copies of one row cannot tilt a split. Given a
+    `store`, the keyed rows are kept by it, and `frame` is computed only once.
     """
-    return number_copies(frame, "_copy").withColumn(key, F.expr("xxhash64(*)")).drop("_copy")
+
+    def keyed(numbered: DataFrame) -> DataFrame:
+        return numbered.withColumn(key, F.xxhash64(*map(quote, frame.columns), "_copy"))
+
+    if store is None:
+        return keyed(number_copies(frame, "_copy")).drop("_copy")
+    return number_copies(frame, "_copy", store=lambda rows: store(keyed(rows))).drop("_copy")
 
 
 def count_classes(frame: DataFrame, label: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Creating a Spark session, and sharing one between concurrent pieces of work."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -35,12 +36,15 @@ def build_session(
     if hive:
         builder = builder.enableHiveSupport().config(map=_HIVE_SETTINGS)
     spark = builder.getOrCreate()
-    for key, value in WIDE_ROW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in _not_yet_set(spark, WIDE_ROW_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def _not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks of the session run in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -55,6 +59,24 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Return a session suited to wide tables: the given one if it has its own such settings."""
+    missing = _not_yet_set(spark, WIDE_ROW_SETTINGS)
+    return session_with(spark, missing) if missing else spark
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Return a frame of another session of the application as one of `spark`. Nothing is run."""
+    if frame.sparkSession is spark:
+        return frame
+    name = f"handed_over_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int
 ) -> list[Result]:

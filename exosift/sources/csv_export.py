@@ -18,10 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exosift.functions.sql import array, column_list, constant, quote
-from exosift.functions.text_fields import all_fit, converted, narrowest_type
+from exosift.functions.text_fields import (
+    all_fit,
+    all_plain_numbers,
+    converted,
+    is_whole,
+    narrowest_type,
+)
 from exosift.operators.columns import cast_columns, replace_columns
 from exosift.operators.reshape import melt_texts, one_row_per_column
-from exosift.schema import CATALOG, Fields
+from exosift.schema import CATALOG, Fields, is_numeric
 
 DIALECT = {"quote": '"', "escape": '"'}
 
@@ -29,7 +35,9 @@ DIALECT = {"quote": '"', "escape": '"'}
 _UNEVEN_LINE = "_uneven_line"
 _LINE_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": _UNEVEN_LINE}
 
-_TYPES = constant(["int", "bigint", "double", "date", "string"], "array<string>")
+# The digit that stands for each type. That of a null is 0.
+_DIGITS = {"int": "'1'", "bigint": "'2'", "double": "'3'", "date": "'4'", "string": "'5'"}
+_TYPES = constant(list(_DIGITS), "array<string>")
 
 # The types whose values all fit another type as well.
 _NARROWER_TYPES = {"bigint": ("int",), "double": ("int", "bigint")}
@@ -141,28 +149,43 @@ def store_inferred(
     it stored. The export's fields are those stored columns.
     """
     fields = _read_lower_case(spark, path)
-    digit = f"IF(value IS NULL, 0, array_position({_TYPES}, {narrowest_type('value')}))"
-    digits = f"array_join(transform({array(map(quote, fields.columns))}, value -> {digit}), '')"
-
-    def type_of(column_no: int | str) -> str:
-        return f"get({_TYPES}, int(substr(_types, {column_no} + 1, 1)) - 1)"
-
+    numbers = [name for name in fields.columns if is_numeric(CATALOG.get(name, "string"))]
+    checked = fields.selectExpr("*", f"{all_plain_numbers(map(quote, numbers))} AS _plain")
+    marked = checked.selectExpr("*", f"{_type_digits(fields.columns, numbers)} AS _types")
     typed = {}
-    for column_no, name in enumerate(fields.columns):
+    for place, name in enumerate(fields.columns, start=1):
         if (declared := CATALOG.get(name, "string")) != "string":
-            fitting = ", ".join(map(repr, [declared, *_NARROWER_TYPES.get(declared, ())]))
-            fits = f"{type_of(column_no)} IN ({fitting})"
+            fitting = ", ".join(map(_DIGITS.get, [declared, *_NARROWER_TYPES.get(declared, ())]))
+            fits = f"substr(_types, {place}, 1) IN ({fitting})"
+            if declared == "double":
+                fits = f"_plain OR {fits}"
             typed[name] = f"IF({fits}, CAST({quote(name)} AS {declared}), NULL)"
-    stored = store(replace_columns(fields.selectExpr("*", f"{digits} AS _types"), typed))
+    stored = store(replace_columns(marked, typed).drop("_plain"))
+    type_name = f"get({_TYPES}, int(substr(_types, column_no + 1, 1)) - 1)"
     seen = (
         stored.select("_types")
         .distinct()
         .selectExpr("*", f"explode(sequence(0, {len(fields.columns) - 1})) AS column_no")
-        .selectExpr("column_no", f"{type_of('column_no')} AS type")
+        .selectExpr("column_no", f"{type_name} AS type")
     )
     return Export(stored.drop("_types"), _by_name(_common_types(seen.dropna(), fields.columns)))
 
 
+def _type_digits(columns: Sequence[str], numbers: Sequence[str]) -> str:
+    """Return a digit per column. Where ``_plain`` vouches for the `numbers`, they need no match."""
+
+    def matched(field: str) -> str:
+        return f"string(IF({field} IS NULL, 0, array_position({_TYPES}, {narrowest_type(field)})))"
+
+    def at_sight(field: str) -> str:
+        digit = f"IF({is_whole(field)}, {_DIGITS['int']}, {_DIGITS['double']})"
+        return f"IF({field} IS NULL, '0', {digit})"
+
+    quick = ((at_sight if name in numbers else matched)(quote(name)) for name in columns)
+    careful = f"transform({array(map(quote, columns))}, value -> {matched('value')})"
+    return f"array_join(IF(_plain, {array(quick)}, {careful}), '')"
+
+
 def _read_lower_case(spark: SparkSession, path: str) -> DataFrame:
     fields = read_fields(spark, path)
     return fields.toDF(*(name.lower() for name in fields.columns))

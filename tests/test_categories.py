@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from exosift.operators.categories import Vocabulary, leading_categories
 from exosift.operators.joins import salted_join
 from exosift.operators.ranking import number_copies, number_within
+from exosift.storage import materialize
 from tests.awkward import TEXTS
 from tests.support import assert_same_rows, frame_of, physical_plan, temporary_settings
 
@@ -125,3 +126,15 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     assert all(row.value == (row.key * 2 if 0 <= row.key < 8000 else None) for row in rows)
     for hot_key in (1, -1):
         assert max(Counter(row.task for row in rows if row.key == hot_key).values()) < 1000
+
+
+def test_stored_copies_are_numbered_to_the_end_of_a_crowd(spark):
+    sizes = {"crowd": 100, None: 31, "full": 30, "single": 1}
+    frame = frame_of(spark, [(text,) for text in sizes for _ in range(sizes[text])], "text string")
+
+    def store(rows):
+        return materialize(rows.selectExpr("*", "copy + 1 AS place"), "copies")
+
+    numbered = number_copies(frame, "copy", copies_per_task=30, store=store)
+    expected = [(text, no, no + 1) for text in sizes for no in range(sizes[text])]
+    assert_same_rows(numbered.collect(), expected)

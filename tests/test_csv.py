@@ -1,17 +1,21 @@
 """Reading, loading and publishing CSV exports. The faulty lines here are made up."""
 
+import itertools
 import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from exosift.functions.text_fields import all_plain_numbers, converted, is_whole, narrowest_type
 from exosift.jobs.ingest import load_export
 from exosift.jobs.publish import publish_export
 from exosift.jobs.train import _store_with_key
 from exosift.plans import exports
 from exosift.plans.common_sql import CSV_ROWS
 from exosift.schema import CATALOG, RECORD
+from exosift.sources import csv_export
 from exosift.sources.csv_archive import restore_files
 from exosift.sources.csv_export import read_inferred, store_inferred
 from tests import awkward
@@ -155,3 +159,74 @@ def test_training_parses_each_line_once_and_keeps_its_copies(spark, tmp_path):
     export = store_inferred(spark, path, store)
     assert export.fields.select("row_id").distinct().count() == len(lines)
     assert parsed.value == len(lines)
+
+
+def test_training_writes_the_parsed_rows_once(spark, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        write(writer, path, **options)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    path = write_export(tmp_path, {"a.csv": ["P_NAME,P_RADIUS", "a,1.5", "a,1.5", "b,2"]})
+    assert store_inferred(spark, path, _store_with_key).fields.count() == 3
+    assert written == [3]
+
+
+def test_plain_numbers_are_typed_without_a_match_for_each(spark, tmp_path, monkeypatch):
+    def only_for_the_name(field):
+        return f"IF({field} = 'a', {narrowest_type(field)}, raise_error('matched ' || {field}))"
+
+    monkeypatch.setattr(csv_export, "narrowest_type", only_for_the_name)
+    lines = ["P_NAME,P_YEAR,P_RADIUS", "a,2019,1e-3", "a,2019.0,2", "a,,"]
+    export = store_inferred(spark, write_export(tmp_path, {"a.csv": lines}), lambda rows: rows)
+    assert export.inferred == {"p_name": "string", "p_year": "double", "p_radius": "double"}
+    expected = [("a", 2019, 0.001), ("a", None, 2.0), ("a", None, None)]
+    assert_same_rows(export.rows().collect(), expected)
+
+
+def test_a_field_is_typed_alike_with_and_without_a_misfit_in_its_line(spark, tmp_path):
+    cases = {
+        "": ("0", None, None),
+        "+999999999": ("1", 999999999, 999999999.0),
+        "-2147483648": ("1", -(2**31), -(2.0**31)),
+        "00000000007": ("1", 7, 7.0),
+        "2147483648": ("2", None, 2.0**31),
+        "9223372036854775808": ("3", None, 2.0**63),
+        "12345678901.": ("3", None, 12345678901.0),
+        "1E3": ("3", None, 1000.0),
+        "NaN": ("3", None, float("nan")),
+        "2020-02-29": ("4", None, None),
+        **dict.fromkeys(["2021-02-29", "1d", " 2", "Infinity", "é"], ("5", None, None)),
+    }
+    others = {"1.5": "3", "n/a": "5"}
+    lines = [f"{text},{text},{text},{other}" for text in cases for other in others]
+    path = write_export(tmp_path, {"a.csv": ["P_NAME,P_YEAR,P_RADIUS,P_ESI", *lines]})
+    stored = []
+
+    def store(rows):
+        stored.extend(rows.select("p_name", "_types", "p_year", "p_radius").collect())
+        return rows
+
+    store_inferred(spark, path, store)
+    expected = [
+        (text or None, digit * 3 + last, whole, number)
+        for text, (digit, whole, number) in cases.items()
+        for last in others.values()
+    ]
+    assert_same_rows(stored, expected)
+
+
+def test_types_told_without_a_match_agree_with_strict_conversion(spark):
+    letters = (each for size in range(5) for each in itertools.product("09+-.eENa :", repeat=size))
+    texts = frame_of(spark, [("".join(each),) for each in letters], "text string")
+    strict = f"""
+        CASE
+            WHEN {converted("text", "int")} IS NOT NULL THEN 'int'
+            WHEN {converted("text", "double")} IS NOT NULL THEN 'double'
+            ELSE 'string'
+        END"""
+    quick = f"IF({all_plain_numbers(['text'])}, IF({is_whole('text')}, 'int', 'double'), 'string')"
+    found = set(texts.selectExpr(strict, quick, narrowest_type("text")).collect())
+    assert found == {(kind,) * 3 for kind in ("int", "double", "string")}

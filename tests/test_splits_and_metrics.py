@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from exosift.operators.metrics import by_class, tally, with_overall_metrics
 from exosift.operators.splits import with_content_key, with_folds, with_split
 from exosift.plans import training
+from exosift.storage import materialize
 from tests.support import frame_of, read_rows
 
 PAIR = "prediction double, p_habitable double"
@@ -76,3 +77,10 @@ def test_a_class_that_is_only_predicted_keeps_its_row_and_column(spark):
     matrix = by_class(tally(pairs), only_occurring=True)
     rows = matrix.select("class_no", "predicted_0", "predicted_1", "predicted_2").collect()
     assert sorted(rows) == [(0, 2, 0, 1), (1, 1, 1, 0), (2, 0, 0, 0)]
+
+
+def test_stored_rows_get_the_same_content_keys(spark):
+    frame = frame_of(spark, [("a", 1.5), (None, None)] * 2, "t string, x double")
+    stored = with_content_key(frame, "key", lambda rows: materialize(rows, "keyed"))
+    assert set(stored.collect()) == set(with_content_key(frame, "key").collect())
+    assert stored.count() == 4

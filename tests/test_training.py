@@ -17,6 +17,7 @@ from exosift.plans import exports, streams, training
 from exosift.plans.common import read_catalog, read_table
 from exosift.plans.common_sql import CSV_ROWS
 from exosift.schema import RECORD
+from exosift.session import WIDE_ROW_SETTINGS, session_with
 from exosift.sources.csv_archive import restored
 from tests.support import is_missing, path_through, read_rows, run_sql, saved_vector
 
@@ -194,6 +195,26 @@ def test_the_training_job_reports_and_learns_from_training_rows_alone(spark, awk
             assert fill == pytest.approx(np.mean(values))
 
 
+def test_training_suits_wide_rows_without_changing_the_session(spark, tmp_path, monkeypatch):
+    [(setting, value)] = WIDE_ROW_SETTINGS.items()
+    plain = session_with(spark, {})
+    plain.conf.unset(setting)
+    used, fit = set(), TrainingSet.fit
+
+    def recorded(data, *args, **settings):
+        used.add(data.examples.sparkSession.conf.get(setting, None))
+        return fit(data, *args, **settings)
+
+    monkeypatch.setattr(TrainingSet, "fit", recorded)
+    export = tmp_path / "export.csv"
+    export.write_text("P_RADIUS,P_HABITABLE\n" + "".join(f"{no},{no // 30}\n" for no in range(90)))
+    rows = train_from_export(plain, str(export), str(tmp_path / "model")).rows
+    assert used == {value}
+    assert plain.conf.get(setting, None) is None
+    assert rows.sparkSession is plain and rows.count() == 90
+    assert not plain.catalog.listTables("global_temp")
+
+
 def test_a_retrained_model_beats_guessing_on_the_feed(spark, sample_dir):
     rows = streams.retrain_and_score_stream(spark, sample_dir).collect()
     log = read_rows(sample_dir, "planet_messages")
